@@ -1,0 +1,161 @@
+"""Graph algorithms on tables of links from ``src`` to ``dst``, whose nodes are strings.
+
+All three share one pattern (Tian et al., "From 'Think Like a Vertex' to 'Think Like a Graph'", 2013). Spark
+deals the links out in blocks of bounded size, each task takes its block as far as it can go on its own, and
+a shuffle carries the outcome across blocks. That needs far fewer shuffles than one per hop.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from itertools import count
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kerbline.staging import stage, stage_and_measure
+
+BLOCK_LINKS_SETTING = "spark.kerbline.graphBlockLinks"
+DEFAULT_BLOCK_LINKS = 500_000
+ORIGINS_PER_TASK = 24
+
+
+def _block_links(links: DataFrame) -> int:
+    return int(links.sparkSession.conf.get(BLOCK_LINKS_SETTING, str(DEFAULT_BLOCK_LINKS)))
+
+
+def _block(node: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(blocks))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component``, which is named after one of its members. Direction is ignored.
+
+    Every pass contracts the pieces that tasks can see into single nodes. Because a task sees its nodes'
+    neighbours and picks representatives at random, the graph shrinks by a constant factor per pass.
+    """
+    block_links, contractions = _block_links(links), []
+    for seed in count():
+        both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").hint("rebalance", "src")
+        pieces = stage(both_ways.mapInPandas(_local_roots(seed, block_links), "node string, root string"))
+        parents, found = stage_and_measure(
+            pieces.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("rival")),
+            disputed=F.expr("count_if(component != rival)"),
+        )
+        contractions.append(parents.select("node", "component"))
+        if not found["disputed"]:
+            break
+        links = (
+            pieces.join(parents.where("component != rival"), "node")
+            .where("root != component")
+            .selectExpr("root AS src", "component AS dst")
+            .distinct()
+        )
+
+    labels = contractions.pop()
+    for parents in reversed(contractions):
+        joined = parents.join(labels.toDF("component", "merged"), "component", "left")
+        labels = joined.selectExpr("node", "coalesce(merged, component) AS component")
+    return labels
+
+
+def _local_roots(seed: int, block_links: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def contract(block: pd.DataFrame) -> pd.DataFrame:
+        codes, nodes = pd.factorize(np.concatenate([block["src"], block["dst"]]))
+        shuffled = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}"))
+        src, dst = np.argsort(shuffled)[codes].reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[src] != root[dst]).any():
+            np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+            while (root[root] != root).any():
+                root = root[root]
+        return pd.DataFrame({"node": nodes[shuffled], "root": nodes[shuffled][root]})
+
+    def contract_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= block_links:
+                yield contract(pd.concat(held))
+                held = []
+        if held:
+            yield contract(pd.concat(held))
+
+    return contract_blocks
+
+
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """Each ``node`` with its ``score``, for distinct links with a positive ``weight``. Scores add up to 1.
+
+    A node without links out spreads its score evenly, just as a random jump does. The scores are therefore
+    proportional to the solution of ``mass = 1 + damping * inflow``, which needs no global sum per step.
+    """
+    outflow = links.groupBy("src").agg(F.sum("weight").alias("outflow"))
+    flows = links.join(outflow, "src").select("src", "dst", (damping * F.col("weight") / F.col("outflow")).alias("share"))
+    # A link to itself that carries nothing gives a place to each node that nothing leads to.
+    flows = flows.unionByName(outflow.selectExpr("src", "src AS dst", "0D AS share"))
+    flows, size = stage_and_measure(flows, links=F.count("*"))
+    blocks = max(math.ceil(size["links"] / _block_links(links)), 1)
+
+    def settle(inflows: pd.DataFrame) -> pd.DataFrame:
+        dst, nodes = pd.factorize(inflows["dst"])
+        src, share = nodes.get_indexer(inflows["src"]), inflows["share"].to_numpy()
+        outside, mass = inflows["mass"].to_numpy(), np.ones(len(nodes))
+        for _ in range(math.ceil(math.log(tolerance / 100) / math.log(damping))):
+            mass = 1 + np.bincount(dst, share * np.where(src >= 0, mass[src], outside))
+        return pd.DataFrame({"node": nodes, "mass": mass})
+
+    # Starting from below, every mass only grows, so the growth of their total bounds every change.
+    inflows, total = flows.withColumn("mass", F.lit(1.0)), 0.0
+    while True:
+        settled = inflows.groupBy(_block("dst", blocks)).applyInPandas(settle, "node string, mass double")
+        masses, now = stage_and_measure(settled, total=F.sum("mass"))
+        if blocks == 1 or now["total"] - total <= tolerance * now["total"]:
+            return masses.select("node", (F.col("mass") / F.lit(now["total"])).alias("score"))
+        inflows, total = flows.join(masses.withColumnRenamed("node", "src"), "src"), now["total"]
+
+
+def shortest_paths(links: DataFrame) -> DataFrame:
+    """The least total ``cost`` from ``src`` to every other ``dst`` it can reach, for positive integer costs.
+
+    A task extends the paths of a few origins through one block of links. Only paths that got shorter are
+    extended again in the next pass.
+    """
+    size = links.agg(F.count("*").alias("links"), F.approx_count_distinct("src").alias("origins")).first()
+    blocks = max(math.ceil(size["links"] / _block_links(links)), 1)
+    batches = max(math.ceil(size["origins"] / ORIGINS_PER_TASK), 1)
+    roads = links.select(
+        F.explode(F.sequence(F.lit(0), F.lit(batches - 1).cast("long"))).alias("road_batch"),
+        _block("src", blocks).alias("road_block"),
+        *(F.col(name).alias(alias) for name, alias in (("src", "tail"), ("dst", "head"), ("cost", "length"))),
+    ).groupBy("road_batch", "road_block")
+
+    def extend(paths: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        origin, origins = pd.factorize(paths["src"])
+        codes, nodes = pd.factorize(np.concatenate([block["tail"], block["head"], paths["dst"]]))
+        tail, head, reached = np.split(codes, [len(block), 2 * len(block)])
+        cost, length = np.full((len(origins), len(nodes)), np.inf), block["length"].to_numpy()
+        np.minimum.at(cost, (origin, reached), paths["cost"].to_numpy())
+        for from_origin in cost:
+            while (shorter := from_origin[tail] + length < from_origin[head]).any():
+                np.minimum.at(from_origin, head[shorter], from_origin[tail[shorter]] + length[shorter])
+        row, column = np.nonzero(np.isfinite(cost))
+        return pd.DataFrame({"src": origins[row], "dst": nodes[column], "cost": cost[row, column].astype("int64")})
+
+    best = links.select("src", "dst", "cost", F.lit(True).alias("is_new"))
+    while True:
+        frontier = best.where("is_new").groupBy(_block("src", batches), _block("dst", blocks))
+        extended = frontier.cogroup(roads).applyInPandas(extend, "src string, dst string, cost long")
+        best, progress = stage_and_measure(
+            extended.selectExpr("*", "NULL AS known")
+            .unionByName(best.selectExpr("src", "dst", "cost", "cost AS known"))
+            .where("src != dst")
+            .groupBy("src", "dst")
+            .agg(F.min("cost").alias("cost"), F.expr("NOT min(known) <=> min(cost) AS is_new")),
+            shortened=F.count_if("is_new"),
+        )
+        if blocks == 1 or not progress["shortened"]:
+            return best.drop("is_new")
