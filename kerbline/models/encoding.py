@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def with_encoded_features(model: Estimator, categories: Sequence[str], numbers: Sequence[str] = ()) -> Pipeline:
@@ -19,3 +22,18 @@ def with_encoded_features(model: Estimator, categories: Sequence[str], numbers:
             model,
         ]
     )
+
+
+def category_effects(fitted: PipelineModel) -> dict[str, dict[str, float]]:
+    """The coefficient of every value of every category in a fitted :func:`with_encoded_features`."""
+    indexer, encoder, _, model = fitted.stages
+    coefficients, effects = model.coefficients.toArray().tolist(), {}
+    for name, values, size in zip(indexer.getInputCols(), indexer.labelsArray, encoder.categorySizes):
+        effects[name], coefficients = dict(zip(values, coefficients)), coefficients[size:]
+    return effects
+
+
+def summed_effects(effects: Mapping[str, Mapping[str, float]]) -> Column:
+    """The sum of a row's :func:`category_effects`, as a native expression."""
+    tables = {name: F.from_json(F.lit(json.dumps(values)), "map<string, double>") for name, values in effects.items()}
+    return sum((F.coalesce(table[F.col(name).cast("string")], F.lit(0.0)) for name, table in tables.items()), F.lit(0.0))

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import hour_of_day, is_weekend
-from kerbline.models.encoding import with_encoded_features
+from kerbline.models.encoding import category_effects, summed_effects, with_encoded_features
 from kerbline.models.holdout import Evaluation, is_training_day
 from kerbline.staging import stage, stage_and_measure
 
@@ -34,7 +33,8 @@ class QuickFareModel:
     those weighted counts, whose number does not grow with the trips.
     """
 
-    regression: PipelineModel | None
+    intercept: float
+    effects: Mapping[str, Mapping[str, float]]
 
     @classmethod
     def fit(cls, waits: DataFrame) -> QuickFareModel:
@@ -42,18 +42,17 @@ class QuickFareModel:
         counts = _with_situation(waits).groupBy(*SITUATION, F.col("quick").cast("double").alias("label")).count()
         counts, seen = stage_and_measure(counts, waits=F.sum("count"))
         if not seen["waits"]:
-            return cls(None)
+            return cls(0.0, {})
         logistic = LogisticRegression(
             family="binomial", weightCol="count", regParam=PRIOR_PRECISION / seen["waits"], standardization=False, tol=1e-4
         )
-        return cls(with_encoded_features(logistic, SITUATION).fit(counts))
+        fitted = with_encoded_features(logistic, SITUATION).fit(counts)
+        return cls(fitted.stages[-1].intercept, category_effects(fitted))
 
     def predict(self, dropoffs: DataFrame) -> DataFrame:
         """Add the ``probability`` of a quick fare."""
-        if self.regression is None:
-            return dropoffs.withColumn("probability", F.lit(0.5))
-        scored = self.regression.transform(_with_situation(dropoffs))
-        return scored.select(*dropoffs.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+        log_odds = self.intercept + summed_effects(self.effects)
+        return _with_situation(dropoffs).select(*dropoffs.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def evaluate_quick_fares(waits: DataFrame, quick_secs: int = QUICK_SECS) -> Evaluation:

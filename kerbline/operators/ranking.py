@@ -17,11 +17,11 @@ def top(rows: DataFrame, limit: int, order: Sequence[Column | str], rank: str) -
 
 
 def summarise(rows: DataFrame, column: str) -> DataFrame:
-    """One row with the ``count``, ``max``, ``mean``, exact ``median`` and ``min`` of a column without nulls.
+    """One row with the ``count``, ``max``, ``mean``, exact ``median`` and ``min`` of a column's known values.
 
     Spark's own median gathers all distinct values in one task. This finds the middle by a running count.
     """
-    counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("times"))
+    counts = rows.where(F.isnotnull(column)).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("times"))
     counts = stage(counts.withColumn("series", F.lit(0)))
     total = counts.agg(F.sum("times")).first()[0] or 0
     ranked = look_back(counts, ["series"], ["value"], running={"reached": F.col("times")})

@@ -128,6 +128,7 @@ def contains(rings: str, point: planar.Point) -> str:
     side = planar.orientation(*planar.ends("edge"), point)
     crossings = f"""int(edge.starts_right AND edge.y1 > {y}) + int(edge.ends_right AND edge.y2 > {y}) + CASE
         WHEN {y} < edge.y1 OR {y} > edge.y2 OR ({x} > edge.x1 AND {x} > edge.x2) THEN 0
+        WHEN {x} < edge.x1 AND {x} < edge.x2 THEN int({y} < edge.y2)
         ELSE element_at(array(0, NULL, int({y} < edge.y2)), {side} + 2) END"""
     count = f"aggregate(ring.edges, ring.parity, (crossed, edge) -> crossed + {crossings})"
     return f"exists(array(transform({rings}, ring -> {count} % 2 * ring.tag)), tags -> {_in_shell_not_hole('tags')})"

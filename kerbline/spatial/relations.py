@@ -126,17 +126,16 @@ def _mark_facts(side: str, kind: int, in_other: int) -> str:
 
 
 def _crossing_facts() -> str:
-    """Each segment passes from one side of the other to its far side; both sides of a line are exterior."""
+    """Crossing a ring leads from its exterior to its interior. Crossing a line says nothing about either side."""
     on_a, on_b = (f"IF({side}_dimension = 2, {BOUNDARY}, {INTERIOR})" for side in "ab")
-    beside_a, beside_b = ((f"IF({side}_dimension = 2, {INTERIOR}, {EXTERIOR})", EXTERIOR) for side in "ab")
-    return " | ".join(
-        [
-            _fact(on_a, on_b, 0),
-            *(_fact(on_a, in_b, 1) for in_b in beside_b),
-            *(_fact(in_a, on_b, 1) for in_a in beside_a),
-            *(_fact(in_a, in_b, 2) for in_a, in_b in product(beside_a, beside_b)),
-        ]
-    )
+    both_sides = (INTERIOR, EXTERIOR)
+    implied = {
+        "true": [_fact(on_a, on_b, 0)],
+        "b_dimension = 2": [_fact(on_a, in_b, 1) for in_b in both_sides],
+        "a_dimension = 2": [_fact(in_a, on_b, 1) for in_a in both_sides],
+        "a_dimension = 2 AND b_dimension = 2": [_fact(*parts, 2) for parts in product(both_sides, both_sides)],
+    }
+    return " | ".join(f"IF({condition}, {' | '.join(facts)}, 0)" for condition, facts in implied.items())
 
 
 def _segment_facts(met: DataFrame) -> DataFrame:
