@@ -1 +1,5 @@
-"""Expressions on single rows: strict casts, trip measures, JSON, GeoJSON and plane geometry."""
+"""Expressions on single rows: strict casts, trip measures, JSON, GeoJSON and plane geometry.
+
+All are native Spark expressions. The long ones take column names and are put together as SQL text, because
+every ``Column`` operation costs a call into the JVM.
+"""

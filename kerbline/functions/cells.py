@@ -16,19 +16,22 @@ INTEGER_CHARACTERS = r"^[-+0123456789]*\z"
 DECIMAL_CHARACTERS = r"^[-+0123456789.eE ]*\z"
 
 
-def timestamp_cell(text: Column) -> Column:
+def _strict(cell: str, pattern: str, cast: str, zero: str) -> Column:
+    return F.expr(f"CASE WHEN {cell} IS NULL THEN {zero} WHEN {cell} RLIKE r'{pattern}' THEN {cast} END")
+
+
+def timestamp_cell(cell: str) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss`` time in UTC; the start of 1970 if the cell is missing."""
-    parsed = F.concat(text, F.lit("Z")).try_cast("timestamp")
-    return F.when(text.isNull(), F.timestamp_seconds(F.lit(0))).when(text.rlike(TIMESTAMP_LAYOUT), parsed)
+    return _strict(cell, TIMESTAMP_LAYOUT, f"try_cast({cell} || 'Z' AS TIMESTAMP_LTZ)", "timestamp_seconds(0)")
 
 
-def integer_cell(text: Column) -> Column:
+def integer_cell(cell: str) -> Column:
     """A 64-bit integer written as an optional sign and digits; 0 if the cell is missing."""
-    return F.when(text.isNull(), 0).when(text.rlike(INTEGER_CHARACTERS), text.try_cast("long"))
+    return _strict(cell, INTEGER_CHARACTERS, f"try_cast({cell} AS BIGINT)", "0L")
 
 
-def decimal_cell(text: Column) -> Column:
+def decimal_cell(cell: str) -> Column:
     """A finite decimal number, possibly with an exponent or padding; 0.0 if the cell is missing."""
     # The remainder by infinity leaves finite numbers as they are and turns an overflow into NaN.
-    finite = F.nanvl(text.try_cast("double") % float("inf"), F.lit(None))
-    return F.when(text.isNull(), 0.0).when(text.rlike(DECIMAL_CHARACTERS), finite)
+    finite = f"nanvl(try_cast({cell} AS DOUBLE) % double('Infinity'), NULL)"
+    return _strict(cell, DECIMAL_CHARACTERS, finite, "0D")

@@ -1,4 +1,4 @@
-"""GeoJSON to typed columns and back.
+"""GeoJSON text to typed columns and back.
 
 One type holds all six kinds of geometry, by padding the coordinates to the depth of a MultiPolygon::
 
@@ -6,7 +6,8 @@ One type holds all six kinds of geometry, by padding the coordinates to the dept
     feature  = struct<id: variant, properties: map<string, variant>, geometry: geometry>
 
 ``parts`` runs member, path, position, ``[x, y]``. A Point is one member with one path of one position, and
-a polygon's first path is its shell. The decoders take a variant and give null for anything unreadable.
+a polygon's first path is its shell. Heights and unknown members are dropped. The decoders give null for
+anything unreadable.
 """
 
 from __future__ import annotations
@@ -16,121 +17,111 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.json_values import let, stable_json
+from kerbline.functions.sql_text import let
 
 WGS84 = 4326
-PARTS_TYPE = "array<array<array<array<double>>>>"
-
-# In compact JSON: a token that is no number, or a list of fewer than two numbers.
-_BAD_COORDINATES = r"[^-+.,\[\]0123456789eE]|\[[-+.0123456789eE]*+\]"
-
-
-def decode_geometry(value: Column, srid: int = WGS84) -> Column:
-    """A GeoJSON geometry as a typed one. Heights and unknown members are dropped."""
-    source = F.struct(
-        F.try_variant_get(value, "$.type", "string").alias("type"),
-        F.to_json(F.try_variant_get(value, "$.coordinates", "variant")).alias("coordinates"),
-    )
-
-    def geometry(kind: Column, parts: Column) -> Column:
-        typed = F.struct(kind.alias("type"), parts.alias("parts"), F.lit(srid).alias("srid"))
-        return F.when(F.forall(F.flatten(parts), lambda path: _is_complete(kind, path)), typed)
-
-    return let(
-        source, lambda raw: let(_parts(raw["type"], raw["coordinates"]), lambda parts: geometry(raw["type"], parts))
-    )
-
-
-def _parts(kind: Column, coordinates: Column) -> Column:
-    def nested(depth: int, text: Column) -> Column:
-        return F.concat(F.lit("[" * depth), text, F.lit("]" * depth))
-
-    def members(separator: str) -> Column:
-        return F.replace(coordinates, F.lit(separator), F.lit("]]],[[["))
-
-    padded = (
-        F.when(coordinates.rlike(_BAD_COORDINATES), None)
-        .when(kind == "Point", nested(3, coordinates))
-        .when(kind == "MultiPoint", nested(2, members("],[")))
-        .when(kind == "LineString", nested(2, coordinates))
-        .when(kind == "MultiLineString", nested(1, members("]],[[")))
-        .when(kind == "Polygon", nested(1, coordinates))
-        .when(kind == "MultiPolygon", coordinates)
-    )
-
-    def flat(path: Column) -> Column:
-        # Adding zero turns -0.0 into 0.0, so that equal positions are also written alike.
-        return F.transform(path, lambda position: F.array(position[0] + 0.0, position[1] + 0.0))
-
-    return F.transform(F.from_json(padded, PARTS_TYPE), lambda member: F.transform(member, flat))
+FEATURE_COLLECTION_START = '{"type":"FeatureCollection","features":['
+GEOMETRY_COLLECTION_START = '{"type":"GeometryCollection","geometries":['
+COLLECTION_END = "]}"
 
 
-def _is_complete(kind: Column, path: Column) -> Column:
-    ordinates = F.flatten(path)
-    finite = (F.array_min(ordinates) > float("-inf")) & (F.array_max(ordinates) < float("inf"))
-    return finite & (
-        F.when(kind.endswith("Polygon"), (F.size(path) >= 4) & (path[0] == F.element_at(path, -1)))
-        .when(kind.endswith("LineString"), F.size(path) >= 2)
-        .otherwise(True)
-    )
+def decode_geometry(text: str = "geojson", srid: int = WGS84) -> Column:
+    """The geometry in a column of text."""
+    return _from_document(text, lambda value, path: _geometry(value, path, srid))
 
 
-def decode_feature(value: Column) -> Column:
-    """A GeoJSON Feature. The id is optional; properties and a readable geometry are required."""
-    feature = F.struct(
-        F.try_variant_get(value, "$.id", "variant").alias("id"),
-        F.try_variant_get(value, "$.properties", "map<string, variant>").alias("properties"),
-        decode_geometry(F.try_variant_get(value, "$.geometry", "variant")).alias("geometry"),
-    )
-    return let(feature, lambda read: F.when(read["properties"].isNotNull() & read["geometry"].isNotNull(), read))
+def decode_feature(text: str = "geojson") -> Column:
+    """The Feature in a column of text. The id is optional; properties and a readable geometry are required."""
+    return _from_document(text, _feature)
 
 
-def decode_feature_collection(value: Column) -> Column:
+def decode_feature_collection(text: str = "geojson") -> Column:
     """The features of a FeatureCollection in order; null if any of them is unreadable."""
-    return _decode_all(value, "$.features", decode_feature)
+    return _from_document(text, lambda value, path: _all_of(value, f"{path}.features", _feature))
 
 
-def decode_geometry_collection(value: Column) -> Column:
+def decode_geometry_collection(text: str = "geojson") -> Column:
     """The members of a GeometryCollection in order; null if any of them is unreadable."""
-    return _decode_all(value, "$.geometries", decode_geometry)
-
-
-def _decode_all(value: Column, path: str, decode: Callable[[Column], Column]) -> Column:
-    decoded = F.transform(F.try_variant_get(value, path, "array<variant>"), lambda element: decode(element))
-    return let(decoded, lambda elements: F.when(F.forall(elements, F.isnotnull), elements))
-
-
-def encode_geometry(geometry: Column) -> Column:
+    return _from_document(text, lambda value, path: _all_of(value, f"{path}.geometries", _geometry))
+
+
+def _from_document(text: str, decode: Callable[[str, str], str]) -> Column:
+    """Apply ``decode(variant, path)`` to the JSON value that makes up the whole text.
+
+    Spark's parser ignores whatever follows the first value. Putting the text in an array, ahead of its own
+    hash, forces the parser to read to the end.
+    """
+    seal = f"string(xxhash64({text}))"
+    whole = f"IF(try_variant_get(document, '$[1]', 'string') = {seal}, {decode('document', '$[0]')}, NULL)"
+    return F.expr(let("document", f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))", whole))
+
+
+def _geometry(value: str, path: str, srid: int = WGS84) -> str:
+    # Casting a variant would turn "1" and true into numbers, so the coordinates go through compact text.
+    source = f"""named_struct(
+        'type', try_variant_get({value}, '{path}.type', 'string'),
+        'text', to_json(try_variant_get({value}, '{path}.coordinates')))"""
+    padded = r"""CASE
+        WHEN NOT source.text RLIKE r'^[-+.,\[\]0123456789E]*\z' OR contains(source.text, '[]') THEN NULL
+        WHEN source.type = 'Point' THEN concat('[[[', source.text, ']]]')
+        WHEN source.type = 'MultiPoint' THEN concat('[[', replace(source.text, '],[', ']]],[[['), ']]')
+        WHEN source.type = 'LineString' THEN concat('[[', source.text, ']]')
+        WHEN source.type = 'MultiLineString' THEN concat('[', replace(source.text, ']],[[', ']]],[[['), ']')
+        WHEN source.type = 'Polygon' THEN concat('[', source.text, ']')
+        WHEN source.type = 'MultiPolygon' THEN source.text END"""
+    # Adding zero turns -0.0 into 0.0, so that equal positions are also written alike.
+    parts = f"""transform(from_json({padded}, 'array<array<array<array<double>>>>'), member ->
+        transform(member, path -> transform(path, at -> array(at[0] + 0D, get(at, 1) + 0D))))"""
+    is_complete = """forall(flatten(parts), path ->
+        forall(flatten(path), ordinate -> abs(ordinate) < double('Infinity')) AND CASE
+            WHEN endswith(source.type, 'Polygon') THEN size(path) >= 4 AND path[0] = element_at(path, -1)
+            WHEN endswith(source.type, 'LineString') THEN size(path) >= 2
+            ELSE true END)"""
+    typed = f"IF({is_complete}, named_struct('type', source.type, 'parts', parts, 'srid', {srid:d}), NULL)"
+    return let("source", source, let("parts", parts, typed))
+
+
+def _feature(value: str, path: str) -> str:
+    members = f"""named_struct(
+        'id', try_variant_get({value}, '{path}.id'),
+        'properties', try_variant_get({value}, '{path}.properties', 'map<string, variant>'),
+        'geometry', {_geometry(value, f"{path}.geometry")})"""
+    return let("read", members, "IF(read.properties IS NULL OR read.geometry IS NULL, NULL, read)")
+
+
+def _all_of(value: str, path: str, decode: Callable[[str, str], str]) -> str:
+    each = f"transform(try_variant_get({value}, '{path}', 'array<variant>'), element -> {decode('element', '$')})"
+    return let("elements", each, "IF(forall(elements, one -> one IS NOT NULL), elements, NULL)")
+
+
+def encode_geometry(geometry: str = "geometry") -> Column:
     """A typed geometry as one line of GeoJSON."""
-    kind, parts = geometry["type"], geometry["parts"]
-    coordinates = (
-        F.when(kind == "Point", F.to_json(parts[0][0][0]))
-        .when(kind.isin("MultiPoint", "LineString"), F.to_json(F.flatten(F.flatten(parts))))
-        .when(kind.isin("MultiLineString", "Polygon"), F.to_json(F.flatten(parts)))
-        .otherwise(F.to_json(parts))
-    )
-    return F.concat(F.lit('{"type":"'), kind, F.lit('","coordinates":'), coordinates, F.lit("}"))
+    return F.expr(_geometry_text(geometry))
 
 
-def encode_feature(identifier: Column, properties: Column, geometry: Column) -> Column:
+def encode_feature(identifier: str = "id", properties: str = "properties", geometry: str = "geometry") -> Column:
     """A feature as one line of GeoJSON. An absent id is left out; a JSON null is written."""
-    return F.concat(
-        F.lit('{"type":"Feature"'),
-        F.coalesce(F.concat(F.lit(',"id":'), stable_json(identifier)), F.lit("")),
-        F.lit(',"properties":'),
-        stable_json(properties),
-        F.lit(',"geometry":'),
-        encode_geometry(geometry),
-        F.lit("}"),
-    )
+    return F.expr(_feature_text(identifier, properties, geometry))
 
 
-FEATURE_COLLECTION_START = '{"type":"FeatureCollection","features":['
-GEOMETRY_COLLECTION_START = '{"type":"GeometryCollection","geometries":['
-COLLECTION_END = "]}"
+def encode_feature_collection(features: str = "features") -> Column:
+    """An array of features as one line of GeoJSON."""
+    texts = f"transform({features}, one -> {_feature_text('one.id', 'one.properties', 'one.geometry')})"
+    return F.expr(f"concat('{FEATURE_COLLECTION_START}', array_join({texts}, ','), '{COLLECTION_END}')")
 
 
-def encode_feature_collection(features: Column) -> Column:
-    """An array of features as one line of GeoJSON."""
-    texts = F.transform(features, lambda one: encode_feature(one["id"], one["properties"], one["geometry"]))
-    return F.concat(F.lit(FEATURE_COLLECTION_START), F.array_join(texts, ","), F.lit(COLLECTION_END))
+def _geometry_text(geometry: str) -> str:
+    kind, parts = f"{geometry}.type", f"{geometry}.parts"
+    coordinates = f"""CASE
+        WHEN {kind} = 'Point' THEN to_json({parts}[0][0][0])
+        WHEN {kind} IN ('MultiPoint', 'LineString') THEN to_json(flatten(flatten({parts})))
+        WHEN {kind} IN ('MultiLineString', 'Polygon') THEN to_json(flatten({parts}))
+        ELSE to_json({parts}) END"""
+    return f"""concat('{{"type":"', {kind}, '","coordinates":', {coordinates}, '}}')"""
+
+
+def _feature_text(identifier: str, properties: str, geometry: str) -> str:
+    # Values are written twice to reach a spelling that stays: 1e2 becomes 100.0, and only then 100.
+    identifier, properties = (f"to_json(parse_json(to_json({value})))" for value in (identifier, properties))
+    return f"""concat('{{"type":"Feature"', coalesce(',"id":' || {identifier}, ''),
+        ',"properties":', {properties}, ',"geometry":', {_geometry_text(geometry)}, '}}')"""

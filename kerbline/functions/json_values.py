@@ -2,33 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def parse_document(text: Column) -> Column:
-    """The JSON value that makes up the whole text, or null.
-
-    Spark's parser ignores whatever follows the first value. Putting the text in an array, ahead of its own
-    hash, forces the parser to read to the end.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return let(
-        sealed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == seal, F.try_variant_get(pair, "$[0]", "variant")
-        ),
-    )
-
-
 def json_kind(value: Column) -> Column:
     """One of absent, null, string, number, boolean, array and object."""
     schema = F.schema_of_variant(value)
@@ -73,11 +50,3 @@ def json_integer(value: Column) -> Column:
 def to_json_value(value: Column) -> Column:
     """A scalar column as a variant, with SQL null as JSON null."""
     return F.coalesce(value.cast("variant"), F.parse_json(F.lit("null")))
-
-
-def stable_json(value: Column) -> Column:
-    """JSON text that reading and writing again leaves unchanged.
-
-    One pass is not enough: ``1e2`` is first written as ``100.0`` and only then as ``100``.
-    """
-    return F.to_json(F.parse_json(F.to_json(value)))

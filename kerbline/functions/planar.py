@@ -1,7 +1,7 @@
 """Predicates and distances on points and segments, as Spark SQL text.
 
-A point is a pair of SQL expressions for x and y. Text is used because these formulas have hundreds of
-terms, and every ``Column`` operation costs a call into the JVM.
+A point is a pair of SQL expressions for x and y. The predicates are exact as long as products of coordinates
+neither overflow nor underflow, that is for zero and for magnitudes from about 1e-140 to 1e140.
 """
 
 from __future__ import annotations
@@ -10,28 +10,40 @@ Point = tuple[str, str]
 Segment = tuple[Point, Point]
 
 # From Shewchuk, "Adaptive Precision Floating-Point Arithmetic and Fast Robust Geometric Predicates" (1997):
-# a bound on the relative rounding error of the determinant, and the factor that splits a double in two.
-_ROUNDING_BOUND = "4e-16"
+# a bound on the determinant's rounding error relative to either of its two products when they nearly cancel,
+# and the factor that splits a double in two halves.
+_ROUNDING_BOUND = "8e-16"
 _SPLITTER = "134217729D"
 
 
+def position(array: str) -> Point:
+    """The point in an ``[x, y]`` array."""
+    return f"{array}[0]", f"{array}[1]"
+
+
 def ends(segment: str) -> Segment:
     """The two ends of a struct with the fields x1, y1, x2 and y2."""
     return (f"{segment}.x1", f"{segment}.y1"), (f"{segment}.x2", f"{segment}.y2")
 
 
 def orientation(a: Point, b: Point, c: Point) -> str:
-    """1 if ``c`` lies left of the line from ``a`` to ``b``, -1 if right of it and 0 if exactly on it.
+    """1 if ``c`` lies left of the line from ``a`` to ``b``, -1 if right of it and 0 if exactly on it."""
+    return f"coalesce({quick_orientation(a, b, c)}, {exact_orientation(a, b, c)})"
 
-    Plain arithmetic decides nearly every case. Only when the result is within its own rounding error is
-    the determinant summed without rounding.
-    """
+
+def quick_orientation(a: Point, b: Point, c: Point) -> str:
+    """The orientation by plain arithmetic, or null in the rare case that rounding could have changed it."""
     (ax, ay), (bx, by), (cx, cy) = a, b, c
     left, right = f"({ax} - {cx}) * ({by} - {cy})", f"({ay} - {cy}) * ({bx} - {cx})"
-    exact = _exact_dot_product(f"array({ax}, {bx}, {cx}, -{ax}, -{bx}, -{cx})", f"array({by}, {cy}, {ay}, {cy}, {ay}, {by})")
-    return f"""try_cast(signum(
-        IF(abs({left} - {right}) >= {_ROUNDING_BOUND} * (abs({left}) + abs({right})), {left} - {right}, {exact})
-    ) AS INT)"""
+    is_certain = f"abs({left} - {right}) >= {_ROUNDING_BOUND} * abs({left})"
+    return f"IF({is_certain}, try_cast(signum({left} - {right}) AS INT), NULL)"
+
+
+def exact_orientation(a: Point, b: Point, c: Point) -> str:
+    """The orientation by summing the determinant without any rounding, which is slow."""
+    (ax, ay), (bx, by), (cx, cy) = a, b, c
+    xs, ys = f"array({ax}, {bx}, {cx}, -{ax}, -{bx}, -{cx})", f"array({by}, {cy}, {ay}, {cy}, {ay}, {by})"
+    return f"try_cast(signum({_exact_dot_product(xs, ys)}) AS INT)"
 
 
 def _exact_dot_product(us: str, vs: str) -> str:

@@ -5,68 +5,52 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.json_values import let
+from kerbline.functions import planar
+from kerbline.functions.sql_text import let
 
-POINTS, LINES, AREAS = 0, 1, 2
 
-
-def dimension(geometry: Column) -> Column:
+def dimension(geometry: str = "geometry") -> Column:
     """0 for points, 1 for lines and 2 for polygons."""
-    kind = geometry["type"]
-    return F.when(kind.endswith("Polygon"), AREAS).when(kind.endswith("LineString"), LINES).otherwise(POINTS)
+    return F.expr(f"IF({geometry}.type LIKE '%Polygon', 2, int({geometry}.type LIKE '%LineString'))")
+
+
+def is_polygonal(geometry: str = "geometry") -> Column:
+    """Whether it is a Polygon or a MultiPolygon."""
+    return F.expr(f"{geometry}.type LIKE '%Polygon'")
 
 
-def positions(geometry: Column) -> Column:
+def positions(geometry: str = "geometry") -> Column:
     """All ``[x, y]`` positions in document order, closing ones included."""
-    return F.flatten(F.flatten(geometry["parts"]))
+    return F.expr(f"flatten(flatten({geometry}.parts))")
 
 
-def vertex_count(geometry: Column) -> Column:
+def vertex_count(geometry: str = "geometry") -> Column:
     """The number of positions."""
-    return F.size(positions(geometry))
+    return F.array_size(positions(geometry))
 
 
-def bounds(geometry: Column) -> dict[str, Column]:
-    """The bounding box, as the columns xmin, ymin, xmax and ymax."""
-    corners = positions(geometry)
-    heights = F.transform(corners, lambda position: position[1])
-    return {
-        "xmin": F.array_min(corners)[0],
-        "ymin": F.array_min(heights),
-        "xmax": F.array_max(corners)[0],
-        "ymax": F.array_max(heights),
-    }
+def bounds(geometry: str = "geometry") -> Column:
+    """The bounding box, a struct of xmin, ymin, xmax and ymax."""
+    axes = ", ".join(f"transform(corners, at -> at[{axis}])" for axis in (0, 1))
+    box = """struct(array_min(axes[0]) AS xmin, array_min(axes[1]) AS ymin,
+                    array_max(axes[0]) AS xmax, array_max(axes[1]) AS ymax)"""
+    return F.expr(let("corners", f"flatten(flatten({geometry}.parts))", let("axes", f"array({axes})", box)))
 
 
-def area(geometry: Column) -> Column:
+def area(geometry: str = "geometry") -> Column:
     """Shells minus holes; exactly 0 for points and lines.
 
-    The result does not depend on where a ring starts or which way it runs, not even in the last bit, so
-    equal shapes tie when they are ordered by area.
+    Triangles are measured from a ring's leftmost vertex, which keeps small shapes accurate far from the origin.
+    They are added in order of size, both ways, so that neither where a ring starts nor which way it runs
+    changes even the last bit. Equal shapes therefore tie when they are ordered by area.
     """
-
-    def signed(ring: Column, place: Column) -> Column:
-        return F.when(place == 0, 1.0).otherwise(-1.0) * _ring_area(ring)
-
-    rings = F.flatten(F.transform(geometry["parts"], lambda member: F.transform(member, signed)))
-    return F.when(dimension(geometry) == AREAS, _ordered_sum(rings)).otherwise(0.0)
-
-
-def _ring_area(ring: Column) -> Column:
-    # Measuring from a vertex of the ring keeps small shapes accurate far from the origin.
-    def triangles(origin: Column) -> Column:
-        def doubled(start: Column, end: Column) -> Column:
-            x, y = origin[0], origin[1]
-            return (start[0] - x) * (end[1] - y) - (end[0] - x) * (start[1] - y)
-
-        edges = F.size(ring) - 1
-        return F.zip_with(F.slice(ring, 1, edges), F.slice(ring, 2, edges), doubled)
-
-    return let(
-        let(F.array_min(ring), triangles),
-        lambda terms: F.abs(_ordered_sum(terms) + _ordered_sum(terms, ascending=False)) / 4,
-    )
+    doubled = planar.cross(*map(planar.position, ("origin", "a", "b")))
+    triangles = f"zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), (a, b) -> {doubled})"
+    both_ways = f"{_sum('sort_array(terms)')} + {_sum('sort_array(terms, false)')}"
+    enclosed = let("terms", let("origin", "array_min(ring)", triangles), f"abs({both_ways}) / 4")
+    rings = f"transform({geometry}.parts, member -> transform(member, (ring, n) -> IF(n = 0, 1, -1) * {enclosed}))"
+    return F.expr(f"IF({geometry}.type LIKE '%Polygon', {_sum(f'sort_array(flatten({rings}))')}, 0D)")
 
 
-def _ordered_sum(terms: Column, ascending: bool = True) -> Column:
-    return F.aggregate(F.sort_array(terms, ascending), F.lit(0.0), lambda total, term: total + term)
+def _sum(terms: str) -> str:
+    return f"aggregate({terms}, 0D, (total, term) -> total + term)"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import geojson
-from kerbline.functions.json_values import is_missing, parse_document, to_json_value
+from kerbline.functions.json_values import is_missing, to_json_value
 from kerbline.functions.shapes import vertex_count
 from kerbline.sources.geojson_files import write_geojson_files
 from kerbline.spatial.segments import paths
@@ -21,29 +21,28 @@ from kerbline.staging import stage, with_columns_once
 ELEMENTS_PER_RUN = 1024
 
 
-def _decode(documents: DataFrame, name: str, decoder: Callable[[Column], Column]) -> DataFrame:
-    decoded = with_columns_once(documents, **{name: decoder(parse_document(F.col("geojson")))})
-    return decoded.withColumn("readable", F.isnotnull(name))
+def _decode(documents: DataFrame, name: str, decoded: Column) -> DataFrame:
+    return with_columns_once(documents, **{name: decoded}).withColumn("readable", F.isnotnull(name))
 
 
 def decode_geometries(documents: DataFrame) -> DataFrame:
     """Add the typed ``geometry`` of each bare geometry document."""
-    return _decode(documents, "geometry", geojson.decode_geometry)
+    return _decode(documents, "geometry", geojson.decode_geometry())
 
 
 def decode_features(documents: DataFrame) -> DataFrame:
     """Add the ``id``, ``properties`` and ``geometry`` of each Feature document."""
-    return _decode(documents, "feature", geojson.decode_feature).select("*", "feature.*").drop("feature")
+    return _decode(documents, "feature", geojson.decode_feature()).select("*", "feature.*").drop("feature")
 
 
 def decode_feature_collections(documents: DataFrame) -> DataFrame:
     """Add the array ``features`` of each FeatureCollection. One bad feature makes the whole unreadable."""
-    return _decode(documents, "features", geojson.decode_feature_collection)
+    return _decode(documents, "features", geojson.decode_feature_collection())
 
 
 def decode_geometry_collections(documents: DataFrame) -> DataFrame:
     """Add the array ``geometries`` of each GeometryCollection. One bad member makes the whole unreadable."""
-    return _decode(documents, "geometries", geojson.decode_geometry_collection)
+    return _decode(documents, "geometries", geojson.decode_geometry_collection())
 
 
 def readable(decoded: DataFrame) -> DataFrame:
@@ -102,12 +101,12 @@ def set_properties(features: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def encode_geometries(shapes: DataFrame) -> DataFrame:
     """Write ``geometry`` as GeoJSON text in ``geojson``."""
-    return shapes.withColumn("geojson", geojson.encode_geometry(F.col("geometry")))
+    return shapes.withColumn("geojson", geojson.encode_geometry())
 
 
 def encode_features(features: DataFrame) -> DataFrame:
     """Write ``id``, ``properties`` and ``geometry`` as a Feature document in ``geojson``."""
-    return features.withColumn("geojson", geojson.encode_feature(F.col("id"), F.col("properties"), F.col("geometry")))
+    return features.withColumn("geojson", geojson.encode_feature())
 
 
 @dataclass(frozen=True)
@@ -138,7 +137,7 @@ class Collections:
             elements.groupBy(key, F.expr(f"{order} div {ELEMENTS_PER_RUN} AS run_no"))
             .agg(
                 F.sort_array(F.collect_list(F.struct(order, "geometry.type", "geojson"))).alias("run"),
-                F.sum(vertex_count(F.col("geometry"))).alias("vertices"),
+                F.sum(vertex_count()).alias("vertices"),
             )
             .selectExpr(
                 key,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.geojson import encode_feature_collection
-from kerbline.functions.shapes import vertex_count
 from kerbline.operators.features import decode_feature_collections
 from kerbline.sources.geojson_files import read_geojson_files, set_aside_unreadable, write_geojson_files
 from kerbline.staging import stage
@@ -18,13 +17,13 @@ def normalise_collections(files: DataFrame, key: str, folder: str) -> DataFrame:
     Returns the unique integer ``key``, the numbers of ``features`` and ``vertices``, and the new ``geojson``.
     """
     collections = set_aside_unreadable(decode_feature_collections(files), f"{folder}/unreadable")
-    vertices = F.aggregate("features", F.lit(0).cast("long"), lambda total, one: total + vertex_count(one["geometry"]))
+    vertices = F.expr("bigint(size(flatten(flatten(flatten(features.geometry.parts)))))")
     documents = stage(
         collections.select(
             key,
             F.size("features").alias("features"),
             vertices.alias("vertices"),
-            encode_feature_collection(F.col("features")).alias("geojson"),
+            encode_feature_collection().alias("geojson"),
         )
     )
     write_geojson_files(documents, f"{folder}/collections", key)
@@ -36,7 +35,7 @@ def verify_collections(documents: DataFrame, key: str, folder: str) -> None:
     """Raise unless the files in ``folder``, read and written again, are exactly the given documents."""
     again = decode_feature_collections(read_geojson_files(documents.sparkSession, folder)).select(
         F.regexp_extract("file_path", f".*/{key}=([^/]+)/", 1).alias("key"),
-        F.sha2(encode_feature_collection(F.col("features")), 256).alias("second"),
+        F.sha2(encode_feature_collection(), 256).alias("second"),
     )
     first = documents.select(F.col(key).cast("string").alias("key"), F.sha2("geojson", 256).alias("first"))
     changed = first.join(again, "key", "full").where("NOT first <=> second").agg(F.count("*"), F.min("key")).first()

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.shapes import AREAS, area, dimension
+from kerbline.functions.shapes import area, is_polygonal
 from kerbline.operators.demand import ending_outside
 from kerbline.operators.trips import DROPOFF, PICKUP
-from kerbline.operators.zones import ZoneIndex
+from kerbline.operators.zones import Zoning
 from kerbline.spatial.containment import points_in_polygons
 from kerbline.spatial.nearest import nearest_shape
 from kerbline.spatial.overlay import shared_areas
@@ -18,7 +18,7 @@ from kerbline.staging import lookup_table, stage
 
 
 def _polygons(shapes: DataFrame) -> DataFrame:
-    return shapes.where(dimension(F.col("geometry")) == AREAS)
+    return shapes.where(is_polygonal())
 
 
 def features_at_pickups(trips: DataFrame, features: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def fence_activity(trips: DataFrame, fences: DataFrame) -> DataFrame:
     return fences.join(activity, "digest", "left").fillna(0, ["pickups", "dropoffs", "drivers"]).drop("digest", "geometry")
 
 
-def nearest_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def nearest_zones(trips: DataFrame, zoning: Zoning) -> DataFrame:
     """For each ``trip_id`` that ends in no zone, the ``nearest_zone`` and its ``distance`` in degrees."""
-    outside = ending_outside(trips, ZoneIndex.of(zones))
+    zones, outside = zoning.zones, ending_outside(trips, zoning.index())
     nearest = nearest_shape(outside, zones.select("zone_rank", "geometry"), "trip_id", DROPOFF, "zone_rank")
     names = lookup_table(zones.selectExpr("zone_rank", "zone AS nearest_zone"))
     return nearest.join(names, "zone_rank", "left").select("trip_id", "nearest_zone", "distance")
@@ -67,7 +67,7 @@ def neighbouring_zones(zones: DataFrame) -> DataFrame:
 
 def areas_by_zone(features: DataFrame, zones: DataFrame) -> DataFrame:
     """The ``area`` of each polygon ``feature_id`` in each zone, and that ``share`` of its whole area."""
-    sized = _polygons(features).select("feature_id", area(F.col("geometry")).alias("whole_area"), "geometry")
+    sized = _polygons(features).select("feature_id", area().alias("whole_area"), "geometry")
     return shared_areas(sized, zones.select("zone_rank", "zone", "geometry")).selectExpr(
         "feature_id", "zone_rank", "zone", "shared_area AS area", "least(try_divide(shared_area, whole_area), 1D) AS share"
     )

@@ -11,7 +11,7 @@ from kerbline.functions.measures import count_total, date_of
 from kerbline.operators import demand, drivers, speed, waits
 from kerbline.operators.features import set_properties
 from kerbline.operators.trips import has_coordinates, has_plausible_duration, with_end_zones
-from kerbline.operators.zones import NO_ZONE, ZoneIndex
+from kerbline.operators.zones import NO_ZONE, ZoneIndex, Zoning
 from kerbline.staging import stage
 
 FASTEST_ZONES = 10
@@ -77,10 +77,10 @@ def _section(name: str, rows: DataFrame, subject: str, total: str, hour: str = "
     )
 
 
-def zones_with_figures(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def zones_with_figures(trips: DataFrame, zoning: Zoning) -> DataFrame:
     """Add the :data:`ZONE_FIGURES` to each zone, as columns and as properties. Figures belong to a zone's name."""
     facts = stage(
-        with_end_zones(trips, ZoneIndex.of(zones)).select(
+        with_end_zones(trips, zoning.index()).select(
             F.col("pickup_zone").alias("zone"),
             "pickup_hour",
             speed.local_speed().alias("speed_kmh"),
@@ -104,4 +104,4 @@ def zones_with_figures(trips: DataFrame, zones: DataFrame) -> DataFrame:
     short_waits = waits.between_fares(waits.waits_after(facts.where("is_clean")))
     by_dropoff = waits.wait_stats(short_waits, "dropoff_zone").selectExpr("dropoff_zone AS zone", "avg_wait_secs")
     figures = by_pickup.join(by_dropoff, "zone", "full").where(F.col("zone") != NO_ZONE)
-    return set_properties(zones.join(figures, "zone", "left").fillna(0, ["pickups"]), ZONE_FIGURES)
+    return set_properties(zoning.zones.join(figures, "zone", "left").fillna(0, ["pickups"]), ZONE_FIGURES)

@@ -6,16 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import great_circle_km
-from kerbline.functions.shapes import LINES, dimension
 from kerbline.operators.ranking import top
-from kerbline.operators.zones import ZoneIndex
+from kerbline.operators.zones import Zoning
 from kerbline.spatial.overlay import cut_at_borders
-from kerbline.spatial.segments import SEGMENT, segments
+from kerbline.spatial.segments import SEGMENT, segments, turned_where
 
 
 def _lines() -> Column:
-    members = F.filter("geometries", lambda member: dimension(member) == LINES)
-    return F.flatten(F.flatten(members["parts"]))
+    return F.expr("flatten(flatten(filter(geometries, member -> member.type LIKE '%LineString').parts))")
 
 
 def route_km() -> Column:
@@ -33,9 +31,7 @@ def route_km() -> Column:
 def driven_segments(routes: DataFrame) -> DataFrame:
     """One row per ``trip_id`` and step between two different positions, with the lower end first."""
     steps = segments(routes.select("trip_id", F.explode(_lines()).alias("path"))).where("x1 != x2 OR y1 != y2")
-    return steps.withColumn("in_order", F.expr("x1 < x2 OR (x1 = x2 AND y1 < y2)")).selectExpr(
-        "trip_id", *(f"IF(in_order, {name}, {other}) AS {name}" for name, other in zip(SEGMENT, SEGMENT[2:] + SEGMENT[:2]))
-    )
+    return turned_where(steps, "x1 > x2 OR (x1 = x2 AND y1 > y2)").select("trip_id", *SEGMENT)
 
 
 def busiest_segments(routes: DataFrame, limit: int = 100) -> DataFrame:
@@ -44,16 +40,16 @@ def busiest_segments(routes: DataFrame, limit: int = 100) -> DataFrame:
     return top(usage, limit, [F.desc("trips"), *SEGMENT], "segment_rank").select("segment_rank", *SEGMENT, "trips")
 
 
-def length_by_zone(routes: DataFrame, zones: DataFrame, min_length: float = 1e-9) -> DataFrame:
+def length_by_zone(routes: DataFrame, zoning: Zoning, min_length: float = 1e-9) -> DataFrame:
     """The ``route_length`` in degrees driven in each ``zone``, ``NA`` included, and its ``share`` of all.
 
     A road is cut at the borders once, however often it was driven. A stretch along a border is in neither
     neighbour.
     """
     roads = driven_segments(routes).groupBy(*SEGMENT).agg(F.count("*").alias("passes"))
-    stretches = cut_at_borders(roads, zones, "zone_rank")
+    stretches = cut_at_borders(roads, zoning.zones, "zone_rank")
     return (
-        ZoneIndex.of(zones)
+        zoning.index()
         .label(stretches, skipped_ranks="along", zone=("x", "y"))
         .groupBy("zone")
         .agg(F.expr("sum(passes * length) AS route_length"))

@@ -55,14 +55,15 @@ def parse_records(raw: DataFrame) -> DataFrame:
     A missing cell parses as zero. A cell that fails leaves its field null, makes ``parsed`` false and is
     named in the comma-separated ``errors``.
     """
-    typed = with_columns_once(raw, **{field: cast(F.col(cell)) for cell, (field, cast) in PARSED_CELLS.items()})
-    failures = {cell: F.isnull(field) for cell, (field, _) in PARSED_CELLS.items()}
+    typed = with_columns_once(raw, **{field: cast(cell) for cell, (field, cast) in PARSED_CELLS.items()})
+    failures = {cell: f"{field} IS NULL" for cell, (field, _) in PARSED_CELLS.items()}
+    errors = ", ".join(f"IF({failed}, '{cell}', NULL)" for cell, failed in failures.items())
     return typed.withColumns(
         {
             "license": F.col("hack_license"),
             "pickup_hour": hour_of_day("pickup_ts"),
-            "parsed": ~reduce(or_, failures.values()),
-            "errors": F.concat_ws(",", *(F.when(failed, cell) for cell, failed in failures.items())),
+            "parsed": F.expr(f"NOT ({' OR '.join(failures.values())})"),
+            "errors": F.expr(f"concat_ws(',', {errors})"),
         }
     )
 

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.geojson import decode_feature_collection
-from kerbline.functions.json_values import json_integer, json_string, parse_document
+from kerbline.functions.json_values import json_integer, json_string
 from kerbline.functions.planar import Point
 from kerbline.functions.shapes import area
-from kerbline.spatial.containment import CELL, contains, polygon_cells
+from kerbline.spatial.containment import CELL, DEFAULT_CELLS, contains, polygon_cells, size_profile, with_sizes
 from kerbline.staging import broadcast_if_small, size_in_bytes, stage_and_measure, with_columns_once
 
 log = logging.getLogger(__name__)
@@ -22,11 +21,28 @@ log = logging.getLogger(__name__)
 NO_ZONE = "NA"
 
 
-class Zoning(NamedTuple):
-    """The zones of the accepted boundary files, and the ``problem`` of each rejected one."""
+@dataclass(frozen=True)
+class Zoning:
+    """The ``zones`` of the accepted boundary files, and the ``problem`` of each ``rejected`` one."""
 
     zones: DataFrame
     rejected: DataFrame
+    profile: Mapping[str, float]
+
+    def index(self, least_cells: int = DEFAULT_CELLS) -> ZoneIndex:
+        """The lookup for these zones, which must be of one layer. Finer cells pay off for more points."""
+        cells = (
+            polygon_cells(self.zones, ["zone_rank", "zone"], self.profile, least_cells)
+            .selectExpr(*CELL, "struct(zone_rank, zone) AS label", "rings")
+            .groupBy(*CELL)
+            .agg(
+                F.expr("min(IF(rings IS NULL, label, NULL)) AS covering"),
+                F.expr("collect_list(IF(rings IS NULL, NULL, struct(label, rings))) AS near"),
+            )
+            .withColumn("near", F.expr("filter(near, one -> covering IS NULL OR one.label < covering)"))
+        )
+        cells, measured = stage_and_measure(cells, scales=F.collect_set("scale"), bytes=size_in_bytes(cells))
+        return ZoneIndex(broadcast_if_small(cells, measured["bytes"]), sorted(measured["scales"]) or [1.0])
 
 
 def load_zones(files: DataFrame, label: str = "name", priority: str = "cartodb_id") -> Zoning:
@@ -37,43 +53,34 @@ def load_zones(files: DataFrame, label: str = "name", priority: str = "cartodb_i
     then file order; where zones overlap, the lowest rank wins.
     """
 
-    def name_of(feature: Column) -> Column:
-        return json_string(feature["properties"][label])
-
-    def priority_of(feature: Column) -> Column:
-        return json_integer(feature["properties"][priority])
+    def with_zone(feature: Column) -> Column:
+        properties = feature["properties"]
+        return feature.withField("zone", json_string(properties[label])).withField("priority", json_integer(properties[priority]))
 
     problem = (
         F.when(F.isnull("features"), "not a readable feature collection")
-        .when(F.exists("features", lambda one: name_of(one).isNull()), f"a feature has no string '{label}'")
-        .when(F.exists("features", lambda one: priority_of(one).isNull()), f"a feature has no integer '{priority}'")
+        .when(F.exists("features.zone", F.isnull), f"a feature has no string '{label}'")
+        .when(F.exists("features.priority", F.isnull), f"a feature has no integer '{priority}'")
     )
-    feature = F.col("feature")
-    order = Window.partitionBy("layer").orderBy(F.asc_nulls_last("priority"), F.desc("area"), "file_name", "feature_pos")
+    rank = "row_number() OVER (PARTITION BY layer ORDER BY priority NULLS LAST, area DESC, file_name, feature_pos)"
     features = (
-        with_columns_once(files, features=decode_feature_collection(parse_document(F.col("geojson"))))
-        .select("file_name", "layer", "features", problem.alias("problem"))
-        .selectExpr(
-            "file_name", "layer", "problem", "posexplode_outer(IF(problem IS NULL, features, NULL)) AS (feature_pos, feature)"
-        )
-        .select(
-            "*",
-            name_of(feature).alias("zone"),
-            priority_of(feature).alias("priority"),
-            area(feature["geometry"]).alias("area"),
-            "feature.*",
-        )
-        .drop("feature")
-        .withColumn("zone_rank", F.row_number().over(order))
+        with_columns_once(files, features=F.transform(decode_feature_collection(), with_zone))
+        .select("file_name", "layer", problem.alias("problem"), "features")
+        .selectExpr("*", "posexplode_outer(IF(problem IS NULL, features, NULL)) AS (feature_pos, feature)")
+        .select("file_name", "layer", "problem", "feature_pos", "feature.*", area("feature.geometry").alias("area"))
     )
-    features, rejects = stage_and_measure(
-        features, files=F.count("problem"), example=F.expr("min(concat(file_name, ': ', problem))")
+    features, found = stage_and_measure(
+        with_sizes(features).withColumn("zone_rank", F.expr(rank)),
+        rejected=F.count("problem"),
+        example=F.expr("min(concat(file_name, ': ', problem))"),
+        **size_profile(),
     )
-    if rejects["files"]:
-        log.warning("Rejected %d boundary file(s), such as %s", rejects["files"], rejects["example"])
+    if found["rejected"]:
+        log.warning("Rejected %d boundary file(s), such as %s", found["rejected"], found["example"])
     return Zoning(
         zones=features.where("feature_pos IS NOT NULL").drop("problem"),
         rejected=features.where("problem IS NOT NULL").select("file_name", "layer", "problem"),
+        profile=found,
     )
 
 
@@ -88,21 +95,6 @@ class ZoneIndex:
     cells: DataFrame
     scales: Sequence[float]
 
-    @classmethod
-    def of(cls, zones: DataFrame) -> ZoneIndex:
-        """Index rows of ``zone_rank``, ``zone`` and ``geometry``."""
-        cells = (
-            polygon_cells(zones.select("zone_rank", "zone", "geometry"))
-            .groupBy(*CELL)
-            .agg(
-                F.expr("min(IF(rings IS NULL, struct(zone_rank, zone), NULL)) AS covering"),
-                F.expr("collect_list(IF(rings IS NULL, NULL, struct(struct(zone_rank, zone) AS label, rings))) AS near"),
-            )
-            .withColumn("near", F.expr("filter(near, one -> covering IS NULL OR one.label < covering)"))
-        )
-        cells, measured = stage_and_measure(cells, scales=F.collect_set("scale"), bytes=size_in_bytes(cells))
-        return cls(broadcast_if_small(cells, measured["bytes"]), sorted(measured["scales"]) or [1.0])
-
     def label(self, rows: DataFrame, skipped_ranks: str | None = None, **points: Point) -> DataFrame:
         """For each ``name=(x, y)``, add a column with the first zone that contains the point, else ``NA``.
 

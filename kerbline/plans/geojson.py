@@ -26,11 +26,11 @@ MAP_PROPERTIES = (
 
 
 def _type_and_vertices() -> list[Column]:
-    return [F.col("geometry.type").alias("geometry_type"), shapes.vertex_count(F.col("geometry")).alias("vertices")]
+    return [F.col("geometry.type").alias("geometry_type"), shapes.vertex_count().alias("vertices")]
 
 
 def _position(name: str, place: int) -> list[Column]:
-    position = F.element_at(shapes.positions(F.col("geometry")), place)
+    position = F.element_at(shapes.positions(), place)
     return [position[0].alias(f"{name}_x"), position[1].alias(f"{name}_y")]
 
 
@@ -116,7 +116,7 @@ FROM (SELECT feature_id, properties -> 'name' AS n, properties -> 'cartodb_id' A
 def feature_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planar area of every readable map feature, in square degrees."""
     return inputs.map_features(spark, data_dir).select(
-        "feature_id", F.col("geometry.type").alias("geometry_type"), shapes.area(F.col("geometry")).alias("area")
+        "feature_id", F.col("geometry.type").alias("geometry_type"), shapes.area().alias("area")
     )
 
 
@@ -134,7 +134,7 @@ def export_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature_id",
         F.isnotnull("id").alias("has_id"),
         _property_count(),
-        shapes.vertex_count(F.col("geometry")).alias("vertices"),
+        shapes.vertex_count().alias("vertices"),
         "geojson",
     )
     documents = stage(documents)

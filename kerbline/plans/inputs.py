@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators import features, trips
-from kerbline.operators.zones import ZoneIndex, load_zones
-from kerbline.sources.tables import read_documents, read_table
+from kerbline.operators.zones import ZoneIndex, Zoning, load_zones
+from kerbline.sources.tables import read_documents, read_table, table_bytes
 
 BOROUGHS, REVISED_BOROUGHS, DISTRICTS = "borough", "borough_revised", "district"
 
+TRIP_BYTES_PER_CELL = 700
+MAX_INDEX_CELLS = 200_000
+
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meter records as text."""
@@ -27,14 +30,15 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.clean_trips(good_trips(spark, data_dir))
 
 
-def zones(spark: SparkSession, data_dir: str, layer: str = BOROUGHS) -> DataFrame:
+def zoning(spark: SparkSession, data_dir: str, layer: str = BOROUGHS) -> Zoning:
     """The ranked zones of one layer of the boundary files."""
-    return load_zones(read_table(spark, data_dir, "boundary_files").where(F.col("layer") == layer)).zones
+    return load_zones(read_table(spark, data_dir, "boundary_files").where(F.col("layer") == layer))
 
 
 def zone_index(spark: SparkSession, data_dir: str, layer: str = BOROUGHS) -> ZoneIndex:
-    """The lookup for one layer."""
-    return ZoneIndex.of(zones(spark, data_dir, layer))
+    """The lookup for one layer, the finer the more trips there are to label."""
+    cells = table_bytes(spark, data_dir, "raw_trips") // TRIP_BYTES_PER_CELL
+    return zoning(spark, data_dir, layer).index(min(max(cells, 1), MAX_INDEX_CELLS))
 
 
 def zoned_clean_trips(spark: SparkSession, data_dir: str, layer: str = BOROUGHS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators import features, report, trips
-from kerbline.operators.zones import ZoneIndex, load_zones
+from kerbline.operators.zones import load_zones
 from kerbline.plans import demand, drivers, inputs, speed
 from kerbline.sources.tables import read_table
 from kerbline.staging import new_folder, stage
@@ -25,7 +25,7 @@ def report_on(raw: DataFrame, boundary_files: DataFrame, label: str = "name", pr
     good = trips.good_trips(raw)
     with redirect_stdout(sys.stderr):
         good.select(*trips.TRIP_FIELDS).show(PREVIEW_ROWS)
-    return report.standard_report(good, ZoneIndex.of(load_zones(boundary_files, label, priority).zones))
+    return report.standard_report(good, load_zones(boundary_files, label, priority).index())
 
 
 def taxi_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ UNION ALL SELECT 'passengers', license, NULL, passengers, per_day FROM ({drivers
 
 def district_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the districts as one FeatureCollection with demand, speed and wait figures as properties."""
-    districts = inputs.zones(spark, data_dir, inputs.DISTRICTS)
+    districts = inputs.zoning(spark, data_dir, inputs.DISTRICTS)
     described = stage(report.zones_with_figures(inputs.good_trips(spark, data_dir), districts))
     features.Collections.of_features(described, "layer", "zone_rank").write(new_folder(spark, "district-map"))
     return features.encode_features(described).selectExpr("zone_rank", "zone AS district", *report.ZONE_FIGURES, "geojson")

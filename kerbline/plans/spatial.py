@@ -113,7 +113,7 @@ def nearest_stands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def areas_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each polygon map feature lies in each district."""
-    apportioned = places.areas_by_zone(inputs.map_features(spark, data_dir), inputs.zones(spark, data_dir, inputs.DISTRICTS))
+    apportioned = places.areas_by_zone(inputs.map_features(spark, data_dir), inputs.zoning(spark, data_dir, inputs.DISTRICTS).zones)
     return apportioned.withColumnRenamed("zone", "district")
 
 
@@ -131,4 +131,4 @@ WHERE a <> b GROUP BY a, b QUALIFY segment_rank <= 100"""
 
 def route_length_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance driven in each borough, through traffic included."""
-    return routes.length_by_zone(features.readable(inputs.decoded_routes(spark, data_dir)), inputs.zones(spark, data_dir))
+    return routes.length_by_zone(features.readable(inputs.decoded_routes(spark, data_dir)), inputs.zoning(spark, data_dir))

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.measures import as_utc, count_total, date_of
 from kerbline.plans import inputs
 from kerbline.plans.inputs_sql import ROUTES_SQL, SPEEDS_SQL, TRIPS_SQL, great_circle_sql, waits_sql, zoned_trips_sql
-from kerbline.sources.files import stored_bytes
-from kerbline.sources.tables import TRIP_CELLS, read_table
+from kerbline.sources.tables import TRIP_CELLS, read_table, table_bytes
 from kerbline.staging import new_folder
 from kerbline.streaming import jobs
 from kerbline.streaming.runner import drain, read_landing, replay
@@ -31,7 +30,7 @@ _TIMELY_SQL = "received_at BETWEEN pickup_ts AND pickup_ts + INTERVAL 24 HOUR"
 
 
 def _state_partitions(spark: SparkSession, data_dir: str) -> int:
-    size = stored_bytes(spark, f"{data_dir}/raw_trips.parquet")
+    size = table_bytes(spark, data_dir, "raw_trips")
     worthwhile = min(math.ceil(size / MIN_PARTITION_BYTES), spark.sparkContext.defaultParallelism)
     return max(worthwhile, math.ceil(size / MAX_PARTITION_BYTES), 1)
 

@@ -64,7 +64,7 @@ FROM zoned WHERE {_PLAUSIBLE_SQL} GROUP BY ALL"""
 
 def nearest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest borough of each clean trip that ends in none, to tell position noise from real outliers."""
-    return places.nearest_zones(inputs.clean_trips(spark, data_dir), inputs.zones(spark, data_dir))
+    return places.nearest_zones(inputs.clean_trips(spark, data_dir), inputs.zoning(spark, data_dir))
 
 
 NEAREST_ZONES_SQL = f"""WITH {zoned_trips_sql()},
@@ -78,5 +78,5 @@ FROM (FROM gaps QUALIFY gap IS NULL OR gap <= min(gap) OVER (PARTITION BY trip_i
 
 def district_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which districts are neighbours, and how long a border they share."""
-    neighbours = places.neighbouring_zones(inputs.zones(spark, data_dir, inputs.DISTRICTS))
+    neighbours = places.neighbouring_zones(inputs.zoning(spark, data_dir, inputs.DISTRICTS).zones)
     return neighbours.withColumnsRenamed({"zone_a": "district_a", "zone_b": "district_b"})

@@ -43,11 +43,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The stored size of one of the tables."""
+    return stored_bytes(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of GeoJSON text, dealt out to all cores if its files are too small to occupy them."""
     documents = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if stored_bytes(spark, f"{data_dir}/{name}.parquet") < cores * DOCUMENT_BYTES_PER_CORE:
+    if table_bytes(spark, data_dir, name) < cores * DOCUMENT_BYTES_PER_CORE:
         return documents.repartition(cores, documents.columns[0])
     return documents
 

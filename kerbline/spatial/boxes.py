@@ -20,8 +20,12 @@ from kerbline.staging import stage_and_measure
 
 BOX = ("xmin", "ymin", "xmax", "ymax")
 
-# log2 of a box's size. The lower limits keep cell numbers within 64 bits, also for points.
-LOG_SIZE = "least(log2(greatest(xmax - xmin, ymax - ymin, 1e-11 * greatest(abs(xmin), abs(ymin), 256D))), 1020D)"
+
+def log_size(box: Sequence[str] = BOX) -> str:
+    """SQL for log2 of a box's size. Its lower limit keeps cell numbers within 64 bits, also for points."""
+    xmin, ymin, xmax, ymax = box
+    least_size = f"1e-11 * greatest(abs({xmin}), abs({ymin}), 256D)"
+    return f"least(log2(greatest({xmax} - {xmin}, {ymax} - {ymin}, {least_size})), 1020D)"
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,7 @@ class Boxes:
     @classmethod
     def of(cls, rows: DataFrame) -> Boxes:
         """Place each row on the finest grid whose cells are at least half its size."""
-        placed = rows.withColumn("home", F.expr(f"int(ceil(({LOG_SIZE} - 1) / 4))"))
+        placed = rows.withColumn("home", F.expr(f"int(ceil(({log_size()} - 1) / 4))"))
         staged, measured = stage_and_measure(placed, levels=F.collect_set("home"))
         return cls(staged, sorted(measured["levels"]) or [0])
 

@@ -11,39 +11,62 @@ A polygon contains the points that lie inside a shell, outside that shell's hole
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions import planar
-from kerbline.functions.shapes import AREAS, bounds, dimension, vertex_count
-from kerbline.spatial.boxes import LOG_SIZE
-from kerbline.spatial.segments import paths, segments
-from kerbline.staging import broadcast_if_small, size_in_bytes, stage_and_measure
+from kerbline.functions.shapes import bounds, is_polygonal, vertex_count
+from kerbline.functions.sql_text import let
+from kerbline.spatial.boxes import BOX, log_size
+from kerbline.spatial.segments import paths, rising, segments
+from kerbline.staging import broadcast_if_small, size_in_bytes, stage_and_measure, with_columns_once
 
 # A cell is 1 / scale wide. Scales are powers of two, so finding a point's cell involves no rounding.
 CELL = ("scale", "cell_x", "cell_y")
 
 EDGES_PER_CELL = 12
-SMALL_LAYER_CELLS = 24_000
-VERTICES_PER_TASK = 100_000
+DEFAULT_CELLS = 20_000
+FEW_VERTICES = 250_000
 
 
-def polygon_cells(shapes: DataFrame) -> DataFrame:
-    """One row per polygon and cell that it reaches. The columns beside ``geometry`` identify a polygon.
+def with_sizes(shapes: DataFrame) -> DataFrame:
+    """Add ``box``, ``vertices`` and ``log_size``, on which the choice of a grid depends."""
+    boxed = shapes.select("*", bounds().alias("box"), vertex_count().alias("vertices"))
+    return boxed.selectExpr("*", f"{log_size([f'box.{name}' for name in BOX])} AS log_size")
+
+
+def size_profile() -> dict[str, Column]:
+    """Aggregates over :func:`with_sizes` that describe the typical polygon of a table."""
+    weight = "IF(geometry.type LIKE '%Polygon', vertices, NULL)"
+    return {
+        "polygons": F.expr(f"count({weight})"),
+        "vertices": F.expr(f"coalesce(sum({weight}), 0)"),
+        "log_size": F.expr(f"coalesce(sum({weight} * log_size) / sum({weight}), 0)"),
+        "log_edge": F.expr(f"coalesce(sum({weight} * (log_size + log2(pi() / vertices))) / sum({weight}), 0)"),
+    }
+
+
+def polygon_cells(
+    sized: DataFrame, keys: Sequence[str], profile: Mapping[str, float], least_cells: int = DEFAULT_CELLS
+) -> DataFrame:
+    """One row per polygon, identified by ``keys``, and cell that it reaches. Points and lines give none.
 
     ``rings`` is null where the polygon covers the whole cell, and otherwise the input of :func:`contains`.
-    Points and lines give no rows.
+    More cells take longer to build and leave fewer points to test.
     """
-    keys = [name for name in shapes.columns if name != "geometry"]
+    polygons = sized.where(is_polygonal()).select(*keys, _scale(profile, least_cells).alias("scale"), "geometry")
+    if profile["vertices"] <= FEW_VERTICES:
+        # Rows of the grid are fine enough a division here, and it also serves a later grouping by cell.
+        edges = _edge_cells(polygons).repartition(sized.sparkSession.sparkContext.defaultParallelism, "cell_y")
+    else:
+        edges = _edge_cells(polygons.hint("rebalance")).repartition(*keys, "cell_y")
     ring_row = [*keys, "scale", "cell_y", "member_pos", "ring_pos"]
     along_row = Window.partitionBy(*ring_row).orderBy("cell_x")
     border = (
-        _edge_cells(segments(paths(_with_scale(shapes))))
-        .repartition(*keys, "cell_y")
-        .groupBy(*ring_row, "cell_x")
-        .agg(F.collect_list("edge").alias("edges"), F.count_if("leaves_row").alias("exits"))
+        edges.groupBy(*ring_row, "cell_x")
+        .agg(F.expr("concat(collect_list(edge), collect_list(beyond)) AS edges"), F.count_if("leaves_row").alias("exits"))
         .withColumns({"parity": F.sum("exits").over(along_row) % 2, "next_x": F.lead("cell_x").over(along_row)})
     )
     # Where the parity is odd, the cells up to the next border cell lie inside the ring.
@@ -58,41 +81,20 @@ def polygon_cells(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _with_scale(shapes: DataFrame) -> DataFrame:
-    """Give each polygon a grid: a common one, unless the polygon is far too large or too small for it."""
-    geometry = F.col("geometry")
-    sized, typical = stage_and_measure(
-        shapes.where(dimension(geometry) == AREAS)
-        .withColumns(bounds(geometry))
-        .select(*shapes.columns, F.expr(LOG_SIZE).alias("log_size"), vertex_count(geometry).alias("vertices")),
-        polygons=F.count("*"),
-        vertices=F.sum("vertices"),
-        log_size=F.expr("sum(vertices * log_size) / sum(vertices)"),
-        log_edge=F.expr("sum(vertices * (log_size + log2(pi() / vertices))) / sum(vertices)"),
-    )
-    if not typical["polygons"]:
-        return sized.select(*shapes.columns, F.lit(1.0).alias("scale"))
-    by_detail = typical["log_edge"] + math.log2(EDGES_PER_CELL)
-    by_budget = typical["log_size"] + math.log2(typical["polygons"] / SMALL_LAYER_CELLS) / 2
-    log_cell = round(min(by_detail, by_budget, typical["log_size"] + 1))
-    # In steps of 16, keep a polygon between a sixteenth of a cell and 16 * sqrt(vertices) cells across.
-    coarser = f"greatest(ceil((log_size - log2(16 * sqrt(vertices)) - ({log_cell})) / 4), 0)"
+def _scale(profile: Mapping[str, float], least_cells: int) -> Column:
+    """Each polygon's grid: a common one, unless the polygon is far too large or too small for it."""
+    by_detail = profile["log_edge"] + math.log2(EDGES_PER_CELL)
+    by_budget = profile["log_size"] + math.log2(max(profile["polygons"], 1) / least_cells) / 2
+    log_cell = round(min(by_detail, by_budget, profile["log_size"] + 1))
+    # In steps of 16, keep a polygon between a sixteenth of a cell and 64 * sqrt(vertices) cells across.
+    coarser = f"greatest(ceil((log_size - log2(64 * sqrt(vertices)) - ({log_cell})) / 4), 0)"
     finer = f"least(floor((log_size + 4 - ({log_cell})) / 4), 0)"
-    if typical["vertices"] > VERTICES_PER_TASK:
-        sized = sized.hint("rebalance")
-    return sized.selectExpr(*shapes.columns, f"pow(2, -({log_cell}) - 4 * ({coarser} + {finer})) AS scale")
+    return F.expr(f"pow(2, -({log_cell}) - 4 * ({coarser} + {finer}))")
 
 
-def _edge_cells(edges: DataFrame) -> DataFrame:
+def _edge_cells(polygons: DataFrame) -> DataFrame:
     """Point each edge upward and repeat it for every cell that it may pass through."""
-    upward = edges.withColumns(
-        {
-            "x1": F.expr("IF(y1 <= y2, x1, x2)"),
-            "y1": F.least("y1", "y2"),
-            "x2": F.expr("IF(y1 <= y2, x2, x1)"),
-            "y2": F.greatest("y1", "y2"),
-        }
-    )
+    upward = rising(segments(paths(polygons)))
     rows = upward.selectExpr("*", "explode(sequence(floor(y1 * scale), floor(y2 * scale))) AS cell_y").selectExpr(
         "*",
         "IF(y1 * scale >= cell_y, x1, x1 + (cell_y / scale - y1) / (y2 - y1) * (x2 - x1)) AS x_in",
@@ -108,30 +110,32 @@ def _edge_cells(edges: DataFrame) -> DataFrame:
         f"{column_at(f'least(x_in, x_out) - {rounding}')} AS first_x",
         f"{column_at(f'greatest(x_in, x_out) + {rounding}')} AS last_x",
     )
+    ends_beyond = "floor(greatest(x1, x2) * scale) > cell_x AND floor(IF(x1 > x2, y1, y2) * scale) = cell_y"
+    far = "double('Infinity')"
     return spans.selectExpr("*", "explode(sequence(first_x, last_x)) AS cell_x").selectExpr(
         "*",
         "cell_x = first_x AND floor(y2 * scale) > cell_y AS leaves_row",
-        """struct(x1, y1, x2, y2,
-                  floor(y1 * scale) = cell_y AND floor(x1 * scale) > cell_x AS starts_right,
-                  floor(y2 * scale) = cell_y AND floor(x2 * scale) > cell_x AS ends_right) AS edge""",
+        "struct(x1, y1, x2, y2) AS edge",
+        f"IF({ends_beyond}, struct({far} AS x1, -{far} AS y1, {far} AS x2, IF(x1 > x2, y1, y2) AS y2), NULL) AS beyond",
     )
 
 
 def contains(rings: str, point: planar.Point) -> str:
     """SQL that is true if a polygon contains a point, given its ``rings`` in the point's cell.
 
-    It counts the edges that a ray to the right crosses. Edges beyond the cell form chains that either leave
-    the row, which ``parity`` accounts for, or start where one of the cell's own edges ends. A point on an
-    edge makes the count null.
+    It counts the edges that a ray to the right crosses; a point on an edge makes the count null. The edges
+    right of the cell form chains, and whether the ray crosses a chain depends only on the heights of its two
+    ends. ``parity`` accounts for the ends above the row. Each end inside the row is where one of the cell's
+    own edges stops, and is stood in for by an edge far to the right that rises to its height.
     """
     x, y = point
     side = planar.orientation(*planar.ends("edge"), point)
-    crossings = f"""int(edge.starts_right AND edge.y1 > {y}) + int(edge.ends_right AND edge.y2 > {y}) + CASE
-        WHEN {y} < edge.y1 OR {y} > edge.y2 OR ({x} > edge.x1 AND {x} > edge.x2) THEN 0
+    step = f"""IF({y} < edge.y1 OR {y} > edge.y2, crossed, crossed + CASE
+        WHEN {x} > edge.x1 AND {x} > edge.x2 THEN 0
         WHEN {x} < edge.x1 AND {x} < edge.x2 THEN int({y} < edge.y2)
-        ELSE element_at(array(0, NULL, int({y} < edge.y2)), {side} + 2) END"""
-    count = f"aggregate(ring.edges, ring.parity, (crossed, edge) -> crossed + {crossings})"
-    return f"exists(array(transform({rings}, ring -> {count} % 2 * ring.tag)), tags -> {_in_shell_not_hole('tags')})"
+        ELSE element_at(array(0, NULL, int({y} < edge.y2)), {side} + 2) END)"""
+    tags = f"transform({rings}, ring -> aggregate(ring.edges, ring.parity, (crossed, edge) -> {step}) % 2 * ring.tag)"
+    return let("tags", tags, _in_shell_not_hole("tags"))
 
 
 def _in_shell_not_hole(tags: str) -> str:
@@ -139,21 +143,28 @@ def _in_shell_not_hole(tags: str) -> str:
     return f"exists({tags}, tag -> tag > 0 AND NOT array_contains({tags}, -tag))"
 
 
-def points_in_polygons(
-    points: DataFrame, polygons: DataFrame, at: planar.Point = ("x", "y"), on: Sequence[str] = ()
-) -> DataFrame:
-    """Inner join of points with every polygon that contains them and agrees in the columns ``on``.
+def points_in_polygons(points: DataFrame, polygons: DataFrame, at: planar.Point = ("x", "y")) -> DataFrame:
+    """Inner join of points with every polygon that contains them.
 
-    The result has the columns of both sides but ``geometry``. Either side may be large: the cells are
-    broadcast only if their measured size allows.
+    The columns beside ``geometry`` identify a polygon and are added to the points. Both sides may be large.
     """
-    cells = polygon_cells(polygons)
+    sized, profile = stage_and_measure(with_sizes(polygons.where(is_polygonal())), **size_profile())
+    keys = [name for name in polygons.columns if name != "geometry"]
+    return points_in_cells(points, polygon_cells(sized, [*keys, "box"], profile), at)
+
+
+def points_in_cells(points: DataFrame, cells: DataFrame, at: planar.Point, on: Sequence[str] = ()) -> DataFrame:
+    """Join points with the :func:`polygon_cells`, keyed with ``box``, that contain them and agree in ``on``.
+
+    The cells are broadcast only if their measured size allows.
+    """
+    x, y = at
     cells, measured = stage_and_measure(cells, scales=F.collect_set("scale"), bytes=size_in_bytes(cells))
-    placed = points.withColumn("scale", F.explode(F.lit(sorted(measured["scales"]) or [1.0]))).withColumns(
-        {"cell_x": F.expr(f"floor({at[0]} * scale)"), "cell_y": F.expr(f"floor({at[1]} * scale)")}
-    )
-    return (
-        placed.join(broadcast_if_small(cells, measured["bytes"]), [*on, *CELL])
-        .where(f"rings IS NULL OR {contains('rings', at)}")
-        .drop(*CELL, "rings")
+    in_box = (
+        points.withColumn("scale", F.explode(F.lit(sorted(measured["scales"]) or [1.0])))
+        .selectExpr("*", f"floor({x} * scale) AS cell_x", f"floor({y} * scale) AS cell_y")
+        .join(broadcast_if_small(cells, measured["bytes"]), [*on, *CELL])
+        .where(f"{x} > box.xmin AND {x} < box.xmax AND {y} > box.ymin AND {y} < box.ymax")
     )
+    tested = with_columns_once(in_box, is_inside=F.expr(f"rings IS NULL OR {contains('rings', at)}"))
+    return tested.where("is_inside").drop(*CELL, "rings", "box", "is_inside")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import planar
-from kerbline.functions.shapes import AREAS, bounds, dimension
+from kerbline.functions.shapes import bounds, is_polygonal
 from kerbline.spatial.boxes import Boxes, overlapping_boxes
-from kerbline.spatial.segments import END, SEGMENT, START, contacts, paths, segment_bounds, segments, with_inner_side
+from kerbline.spatial.segments import END, SEGMENT, START, contacts, paths, rising, segment_bounds, segments, with_inner_side
 from kerbline.staging import stage_and_measure
 
 
@@ -55,23 +55,11 @@ def shared_areas(shapes: DataFrame, zones: DataFrame, min_area: float = 1e-14) -
 
 def _rising_edges(shapes: DataFrame) -> DataFrame:
     """Sloping polygon edges from bottom to top, with ``sign`` 1 if the polygon lies to their left."""
-    keys = [name for name in shapes.columns if name != "geometry"]
-    box = bounds(F.col("geometry"))
-    polygons = shapes.where(dimension(F.col("geometry")) == AREAS).withColumns({"west": box["xmin"], "east": box["xmax"]})
-    return (
-        segments(with_inner_side(paths(polygons)))
-        .where("y1 != y2")
-        .selectExpr(
-            *keys,
-            "west",
-            "east",
-            "IF(y1 < y2, inner_side, -inner_side) AS sign",
-            "IF(y1 < y2, x1, x2) AS x1",
-            "least(y1, y2) AS y1",
-            "IF(y1 < y2, x2, x1) AS x2",
-            "greatest(y1, y2) AS y2",
-        )
-    )
+    polygons = shapes.where(is_polygonal()).withColumn("box", bounds())
+    rings = paths(polygons.selectExpr(*shapes.columns, "box.xmin AS west", "box.xmax AS east"))
+    edges = segments(with_inner_side(rings)).where("y1 != y2")
+    signed = edges.selectExpr("*", "IF(y1 < y2, inner_side, -inner_side) AS sign")
+    return rising(signed).drop("member_pos", "ring_pos", "segment_pos", "inner_side")
 
 
 def cut_at_borders(lines: DataFrame, zones: DataFrame, zone_id: str) -> DataFrame:
@@ -80,7 +68,7 @@ def cut_at_borders(lines: DataFrame, zones: DataFrame, zone_id: str) -> DataFram
     Each stretch keeps its segment's columns and gets its ``length``, its middle (``x``, ``y``) and ``along``,
     the ids of the zones on whose outline it lies. All its points are then in the same zones as the middle.
     """
-    polygons = zones.where(dimension(F.col("geometry")) == AREAS).select(zone_id, "geometry")
+    polygons = zones.where(is_polygonal()).select(zone_id, "geometry")
     borders = Boxes.of(segments(paths(polygons)).select(zone_id, *SEGMENT).withColumns(segment_bounds()))
     placed = Boxes.of(lines.withColumns(segment_bounds()))
 

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.shapes import AREAS, dimension
+from kerbline.functions.shapes import dimension
 from kerbline.spatial.boxes import Boxes, overlapping_boxes
-from kerbline.spatial.containment import points_in_polygons
+from kerbline.spatial.containment import points_in_cells, polygon_cells, size_profile, with_sizes
 from kerbline.spatial.segments import SEGMENT, paths, segment_bounds, segments, with_inner_side
-from kerbline.staging import lookup_table, stage, stage_and_measure
+from kerbline.staging import broadcast_if_small, size_in_bytes, stage_and_measure
 
 # A shape's marks are the places where its paths start or end. A path that meets nothing lies where its mark
 # lies. The kinds: a point by itself, where an even or an odd number of line ends fall, and a ring's start.
@@ -31,39 +31,46 @@ class ShapePairs:
     """Finds evidence about pairs of a left shape ``a_shape`` and a right shape ``b_shape``.
 
     Both tables have ``geometry`` and the columns ``on``, in which a pair must agree. Their other columns must
-    differ in name, and come back through :meth:`with_rows`.
+    differ in name, and come back through :meth:`with_rows`. ``may_pair`` rules out pairs early. It is SQL in
+    which ``{a}`` and ``{b}`` stand for structs of each shape's ``dimension``, xmin, ymin, xmax and ymax.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> None:
-        self.on = list(on)
+    def __init__(self, left: DataFrame, right: DataFrame, on: Sequence[str] = (), may_pair: str | None = None) -> None:
+        self.on, self.may_pair = list(on), may_pair
         self.columns = {
             side: [name for name in table.columns if name not in ("geometry", *on)]
             for side, table in (("a", left), ("b", right))
         }
-        rows = left.withColumn("is_left", F.lit(True)).unionByName(
-            right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
-        )
-        rows = stage(rows.withColumn("digest", shape_digest("is_left", *on)))
+        left, right = left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))
+        rows = left.unionByName(right, allowMissingColumns=True).withColumn("digest", shape_digest("is_left", *on))
+        self._rows, measured = stage_and_measure(rows, bytes=size_in_bytes(rows.drop("geometry")))
+        self._row_bytes = measured["bytes"]
         distinct = (
-            rows.groupBy("digest", "is_left", *on)
+            self._rows.groupBy("digest", "is_left", *on)
             .agg(F.first("geometry").alias("geometry"), F.count("*").alias("copies"))
-            .withColumns({"shape": F.monotonically_increasing_id(), "dimension": dimension(F.col("geometry"))})
+            .withColumns({"shape": F.monotonically_increasing_id(), "dimension": dimension()})
         )
-        self.shapes, counted = stage_and_measure(_with_marks(distinct), left_rows=F.expr("sum(IF(is_left, copies, 0))"))
-        self.left_rows = counted["left_rows"] or 0
-        mark_counts = ", ".join(f"size(filter(marks.kind, kind -> kind = {kind}))" for kind in MARK_KINDS)
-        facts = self.shapes.selectExpr("digest", "shape", "dimension", f"array({mark_counts}) AS mark_counts")
-        self._members = lookup_table(rows.drop("geometry").join(facts.hint("merge"), "digest").drop("digest"))
+        outlined = with_sizes(_with_marks(distinct)).selectExpr("*", "struct(dimension, box.*) AS outline")
+        self.shapes, self._profile = stage_and_measure(outlined, **size_profile())
 
     def rows(self, side: str) -> DataFrame:
-        """The input rows of side ``a`` or ``b``, with its ``_shape``, ``_dimension`` and ``_mark_counts``."""
-        described = (f"{name} AS {side}_{name}" for name in ("shape", "dimension", "mark_counts"))
-        own = self._members.where(F.col("is_left") == (side == "a"))
-        return own.selectExpr(*(self.on if side == "a" else ()), *self.columns[side], *described)
+        """The input rows of side ``a`` or ``b``, with its ``_shape``, ``_outline`` and ``_mark_counts``."""
+        is_own = F.col("is_left") == (side == "a")
+        mark_counts = ", ".join(f"size(marks) - size(array_remove(marks.kind, {kind}))" for kind in MARK_KINDS)
+        described = self.shapes.where(is_own).selectExpr(
+            "digest", f"shape AS {side}_shape", f"outline AS {side}_outline", f"array({mark_counts}) AS {side}_mark_counts"
+        )
+        own = self._rows.where(is_own).select("digest", *(self.on if side == "a" else ()), *self.columns[side])
+        return own.join(self._sized(described), "digest").drop("digest")
 
     def with_rows(self, pairs: DataFrame) -> DataFrame:
         """Turn pairs of distinct shapes into pairs of input rows."""
-        return pairs.join(self.rows("a"), "a_shape").join(self.rows("b"), "b_shape")
+        joined = pairs.join(self._sized(self.rows("a")), "a_shape").join(self._sized(self.rows("b")), "b_shape")
+        return joined.where(self.may_pair.format(a="a_outline", b="b_outline")) if self.may_pair else joined
+
+    def _sized(self, per_row: DataFrame) -> DataFrame:
+        # What describes a shape takes less than twice the room of its digest and id.
+        return broadcast_if_small(per_row, 3 * self._row_bytes)
 
     def row_columns(self) -> list[str]:
         """The columns of both inputs, without ``geometry``."""
@@ -74,8 +81,8 @@ class ShapePairs:
 
         A piece is a segment or, with length zero and its kind in ``mark``, a mark.
         """
-        owner = ["shape", "is_left", *self.on, "is_area"]
-        shapes = self.shapes.withColumn("is_area", F.col("dimension") == AREAS)
+        owner = ["shape", "is_left", *self.on, "is_area", *(["outline"] if self.may_pair else [])]
+        shapes = self.shapes.withColumn("is_area", F.col("dimension") == 2)
         edges = (
             segments(with_inner_side(paths(shapes.select(*owner, "geometry"))))
             .where("x1 != x2 OR y1 != y2")
@@ -84,13 +91,17 @@ class ShapePairs:
         marks = shapes.selectExpr(*owner, "inline(marks)").selectExpr(*owner, "x", "y", "x", "y", "0", "kind")
         pieces = edges.union(marks).withColumns({"piece": F.monotonically_increasing_id(), **segment_bounds(reach / 2)})
         boxes = Boxes.of(pieces)
-        return overlapping_boxes(boxes.where("is_left"), boxes.where("NOT is_left"), self.on).drop(*self.on)
+        pairs = overlapping_boxes(boxes.where("is_left"), boxes.where("NOT is_left"), self.on)
+        if self.may_pair:
+            pairs = pairs.where(self.may_pair.format(a="a.outline", b="b.outline"))
+        return pairs.select(*(F.col(side).dropFields("is_left", "outline").alias(side) for side in "ab"))
 
     def enclosed_marks(self) -> DataFrame:
         """One row per mark that lies strictly inside a polygon of the other side, with ``of_a`` and ``kind``."""
         marks = self.shapes.selectExpr("shape AS marked", "is_left AS of_a", *self.on, "inline(marks)")
-        polygons = self.shapes.selectExpr("shape", "NOT is_left AS of_a", *self.on, "geometry")
-        return points_in_polygons(marks, polygons, on=["of_a", *self.on]).selectExpr(
+        polygons = self.shapes.withColumn("of_a", ~F.col("is_left"))
+        cells = polygon_cells(polygons, ["shape", "of_a", *self.on, "box"], self._profile, least_cells=1)
+        return points_in_cells(marks, cells, ("x", "y"), ["of_a", *self.on]).selectExpr(
             "IF(of_a, marked, shape) AS a_shape", "IF(of_a, shape, marked) AS b_shape", "of_a", "kind"
         )
 
@@ -106,7 +117,7 @@ def _with_marks(shapes: DataFrame) -> DataFrame:
         f"filter(transform(tips, (tip, place) -> place), place -> NOT tips[place] <=> get(tips, place {step}))"
         for step in ("- 1", "+ 1")
     )
-    kind = f"CASE WHEN dimension = {AREAS} THEN {RING_START} WHEN (high - low) % 2 = 0 THEN {LINE_END} ELSE {LINE_JOINT} END"
+    kind = f"CASE WHEN dimension = 2 THEN {RING_START} WHEN (high - low) % 2 = 0 THEN {LINE_END} ELSE {LINE_JOINT} END"
     marks = f"""concat(
         zip_with({firsts}, {lasts}, (low, high) -> named_struct('x', tips[low][0], 'y', tips[low][1], 'kind', {kind})),
         transform({still}, path -> named_struct('x', path[0][0], 'y', path[0][1], 'kind', {LONE_POINT})))"""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import planar
 from kerbline.spatial.pairs import LINE_END, LINE_JOINT, LONE_POINT, MARK_KINDS, RING_START, ShapePairs
-from kerbline.spatial.segments import contacts
+from kerbline.spatial.segments import contacts, touch_points
 from kerbline.staging import stage
 
 INTERIOR, BOUNDARY, EXTERIOR = range(3)
@@ -40,6 +40,16 @@ RELATIONS = {
                        ELSE a_dimension = 1 AND matrix LIKE '0%' END""",
 }
 
+# What a relation demands of the shapes' dimensions and boxes. Other pairs need no matrix.
+_COVERS = """{a}.dimension >= {b}.dimension AND {a}.xmin <= {b}.xmin AND {a}.ymin <= {b}.ymin
+             AND {a}.xmax >= {b}.xmax AND {a}.ymax >= {b}.ymax"""
+_PRECONDITIONS = {
+    "contains": _COVERS,
+    "within": _COVERS.format(a="{b}", b="{a}"),
+    "overlaps": "{a}.dimension = {b}.dimension",
+    "crosses": "{a}.dimension != {b}.dimension OR {a}.dimension = 1",
+}
+
 # The parts of a shape, with their dimensions, that lie at and around each kind of mark.
 _AROUND_MARK = {
     LONE_POINT: [(INTERIOR, 0)],
@@ -51,13 +61,14 @@ _PAIR = ("a_shape", "b_shape")
 _PLACED = {(side, kind): f"{side}_placed_{kind}" for side, kind in product("ab", MARK_KINDS)}
 
 
-def relate(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+def relate(left: DataFrame, right: DataFrame, on: Sequence[str] = (), may_pair: str | None = None) -> DataFrame:
     """One row per pair of shapes that have a point in common and agree in the columns ``on``.
 
     The result has the inputs' columns but ``geometry``, the nine-character ``matrix``, ``a_dimension``,
-    ``b_dimension`` and the ``shared_length`` of the segments that lie on each other.
+    ``b_dimension`` and the ``shared_length`` of the segments that lie on each other. ``may_pair`` is as in
+    :class:`ShapePairs`.
     """
-    pairs = ShapePairs(left, right, on)
+    pairs = ShapePairs(left, right, on, may_pair)
     met = stage(contacts(pairs.nearby_pieces()).selectExpr("a.shape AS a_shape", "b.shape AS b_shape", "*"))
     evidence = (
         _node_facts(_nodes(met))
@@ -76,6 +87,7 @@ def relate(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFra
     cells = (f"substr('F0112222', 1 + (shiftright(facts, {3 * cell}) & 7), 1)" for cell in range(9))
     return (
         pairs.with_rows(merged)
+        .selectExpr("*", "a_outline.dimension AS a_dimension", "b_outline.dimension AS b_dimension")
         .withColumn("facts", F.expr(facts))
         .selectExpr(
             *pairs.row_columns(), f"concat({', '.join(cells)}) AS matrix", "a_dimension", "b_dimension", "shared_length"
@@ -91,7 +103,7 @@ def holds(relation: str) -> Column:
 def spatial_join(left: DataFrame, right: DataFrame, relation: str) -> DataFrame:
     """The rows of :func:`relate` for which ``relation`` holds."""
     condition = holds(relation)
-    return relate(left, right).where(condition)
+    return relate(left, right, may_pair=_PRECONDITIONS.get(relation)).where(condition)
 
 
 def count_disjoint(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -108,10 +120,11 @@ def count_disjoint(left: DataFrame, right: DataFrame) -> DataFrame:
         .groupBy("b_shape")
         .agg(F.sum("copies").alias("met"))
     )
+    (left_rows,) = pairs.shapes.where("is_left").selectExpr("coalesce(sum(copies), 0)").first()
     return (
         pairs.rows("b")
         .join(met, "b_shape", "left")
-        .selectExpr(*pairs.columns["b"], f"{pairs.left_rows}L - coalesce(met, 0) AS disjoint", "met IS NULL AS isolated")
+        .selectExpr(*pairs.columns["b"], f"{left_rows}L - coalesce(met, 0) AS disjoint", "met IS NULL AS isolated")
     )
 
 
@@ -156,7 +169,7 @@ def _nodes(met: DataFrame) -> DataFrame:
     Two segments can also pass through a node that is a third one's vertex. They are found by testing the
     nodes inside a segment against whatever crosses or overlaps it. ``absorbed`` counts such crossings.
     """
-    direct = met.selectExpr(*_PAIR, "a", "b", "is_crossing", "inline(touches)")
+    direct = touch_points(met).select(*_PAIR, "a", "b", "is_crossing", "x", "y")
     either_way = "stack(2, a, b, b, a) AS (host, guest)"
     inner_nodes = (
         direct.selectExpr("x", "y", either_way)

@@ -11,6 +11,10 @@ from kerbline.staging import with_columns_once
 SEGMENT = ("x1", "y1", "x2", "y2")
 START, END = ("x1", "y1"), ("x2", "y2")
 
+# For a pair of segments, each one's line with each end of the other.
+_A, _B = planar.ends("a"), planar.ends("b")
+_END_TESTS = [(*_A, _B[0]), (*_A, _B[1]), (*_B, _A[0]), (*_B, _A[1])]
+
 
 def paths(shapes: DataFrame) -> DataFrame:
     """One row per point, line or ring of ``geometry``, with ``member_pos``, ``ring_pos`` and ``path``."""
@@ -34,7 +38,7 @@ def with_inner_side(rings: DataFrame) -> DataFrame:
     around = corners.selectExpr(
         "*", "get(path, IF(corner = 0, size(path) - 2, corner - 1)) AS p", "path[corner] AS q", "get(path, corner + 1) AS r"
     )
-    turn = planar.orientation(*((f"{name}[0]", f"{name}[1]") for name in "pqr"))
+    turn = planar.orientation(*map(planar.position, "pqr"))
     return around.selectExpr(*rings.columns, f"IF(size(path) < 4, 0, IF(ring_pos = 0, 1, -1) * {turn}) AS inner_side")
 
 
@@ -55,6 +59,17 @@ def segments(path_rows: DataFrame) -> DataFrame:
     )
 
 
+def turned_where(steps: DataFrame, is_backward: str) -> DataFrame:
+    """Swap the two ends of the segments for which a SQL condition holds."""
+    swapped = zip(SEGMENT, END + START)
+    return steps.withColumns({name: F.expr(f"IF({is_backward}, {other}, {name})") for name, other in swapped})
+
+
+def rising(steps: DataFrame) -> DataFrame:
+    """Put each segment's lower end first."""
+    return turned_where(steps, "y1 > y2")
+
+
 def segment_bounds(margin: float = 0.0) -> dict[str, Column]:
     """The box of a segment, grown by ``margin``, as the columns xmin, ymin, xmax and ymax."""
     return {
@@ -68,25 +83,34 @@ def segment_bounds(margin: float = 0.0) -> dict[str, Column]:
 def contacts(pairs: DataFrame) -> DataFrame:
     """Of pairs of segments ``a`` and ``b`` with overlapping boxes, those that have a point in common.
 
-    ``is_crossing`` says that they cross inside both, ``overlap`` is the length of the stretch they share, and
-    ``touches`` lists the ends (``x``, ``y``) of either that lie on the other.
+    ``is_crossing`` says that they cross inside both, and ``overlap`` is the length of the stretch they share.
     """
-    a, b = planar.ends("a"), planar.ends("b")
-    tests = [(*a, b[0]), (*a, b[1]), (*b, a[0]), (*b, a[1])]
-    triples = ", ".join(f"array({', '.join(p + q + r)})" for p, q, r in tests)
-    side = planar.orientation(("t[0]", "t[1]"), ("t[2]", "t[3]"), ("t[4]", "t[5]"))
-    touches = ", ".join(
-        f"IF(sides[{place}] = 0 AND {planar.in_box(p, q, r)}, named_struct('x', {r[0]}, 'y', {r[1]}), NULL)"
-        for place, (p, q, r) in enumerate(tests)
-    )
-    width, height = (planar.shared_extent(a, b, axis) for axis in (0, 1))
+    quick = ", ".join(planar.quick_orientation(*test) for test in _END_TESTS)
+    triples = ", ".join(f"array({', '.join(p + q + r)})" for p, q, r in _END_TESTS)
+    exact = planar.exact_orientation(("t[0]", "t[1]"), ("t[2]", "t[3]"), ("t[4]", "t[5]"))
+    resolved = f"""IF(sides[0] + sides[1] + sides[2] + sides[3] IS NULL,
+        zip_with(sides, array({triples}), (side, t) -> coalesce(side, {exact})), sides)"""
+    may_meet = "(sides[0] * sides[1] <= 0 AND sides[2] * sides[3] <= 0) IS NOT FALSE"
+    width, height = (planar.shared_extent(_A, _B, axis) for axis in (0, 1))
+    # The first test runs in generated code and settles nearly all pairs.
+    likely = with_columns_once(pairs, sides=F.expr(f"array({quick})")).where(may_meet)
     return (
-        with_columns_once(pairs, sides=F.expr(f"transform(array({triples}), t -> {side})"))
-        .where("sides[0] * sides[1] <= 0 AND sides[2] * sides[3] <= 0")
+        with_columns_once(likely, sides=F.expr(resolved))
+        .where(may_meet)
         .selectExpr(
-            *pairs.columns,
+            "*",
             "NOT array_contains(sides, 0) AS is_crossing",
             f"IF(sides = array(0, 0, 0, 0), hypot({width}, {height}), 0D) AS overlap",
-            f"array_compact(array({touches})) AS touches",
         )
     )
+
+
+def touch_points(met: DataFrame) -> DataFrame:
+    """One row per row of :func:`contacts` and end (``x``, ``y``) of either segment that lies on the other."""
+    # An end that coincides with an earlier one is listed only once.
+    ends = [end for *_, end in _END_TESTS]
+    rows = []
+    for place, (p, q, (x, y)) in enumerate(_END_TESTS):
+        is_new = (f"({x} != {other_x} OR {y} != {other_y})" for other_x, other_y in ends[:place])
+        rows.append(f"{x}, {y}, {' AND '.join([f'sides[{place}] = 0', planar.in_box(p, q, (x, y)), *is_new])}")
+    return met.selectExpr("*", f"stack(4, {', '.join(rows)}) AS (x, y, touches)").where("touches").drop("touches")

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.shapes import AREAS, dimension
+from kerbline.functions.shapes import is_polygonal
 from kerbline.operators.graphs import connected_components
 from kerbline.spatial.boxes import Boxes, overlapping_boxes
 from kerbline.spatial.relations import holds, relate
-from kerbline.spatial.segments import contacts, paths, segment_bounds, segments, without_repeats
+from kerbline.spatial.segments import contacts, paths, segment_bounds, segments, touch_points, without_repeats
 from kerbline.staging import stage, stage_and_measure
 
 
@@ -23,7 +23,7 @@ def audit_polygons(shapes: DataFrame) -> DataFrame:
     MultiPolygon must not overlap.
     """
     polygons = stage(
-        shapes.where(dimension(F.col("geometry")) == AREAS).withColumn("polygon", F.monotonically_increasing_id())
+        shapes.where(is_polygonal()).withColumn("polygon", F.monotonically_increasing_id())
     )
     rings = paths(polygons.selectExpr("polygon", "size(flatten(geometry.parts)) > 1 AS has_siblings", "geometry"))
     rings = without_repeats(rings).withColumn("edges", F.size("path") - 1)
@@ -83,11 +83,10 @@ def _nesting_faults(rings: DataFrame) -> DataFrame:
 def _split_interiors(met: DataFrame) -> list[DataFrame]:
     """Rings that touch in a closed chain cut the interior apart: the graph of rings and touch points has a cycle."""
     links, found = stage_and_measure(
-        met.where("NOT in_one_ring AND a.member_pos = b.member_pos")
-        .selectExpr("*", "explode(touches) AS touch")
+        touch_points(met.where("NOT in_one_ring AND a.member_pos = b.member_pos"))
         .selectExpr("*", "explode(array(a.ring_pos, b.ring_pos)) AS ring_pos")
         .selectExpr(
-            "polygon", "to_json(struct(polygon, a.member_pos, ring_pos)) AS src", "to_json(struct(polygon, a.member_pos, touch)) AS dst"
+            "polygon", "to_json(struct(polygon, a.member_pos, ring_pos)) AS src", "to_json(struct(polygon, a.member_pos, x, y)) AS dst"
         )
         .distinct(),
         links=F.count("*"),

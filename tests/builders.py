@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbline.operators import features
-from kerbline.operators.zones import ZoneIndex, load_zones
+from kerbline.operators.zones import load_zones
 from kerbline.sources import files
 from kerbline.sources.tables import SCHEMAS
 
@@ -85,14 +85,14 @@ def shapes(spark, geometries, key):
     return features.readable(features.decode_geometries(documents))
 
 
-def zones(spark, named_shapes):
+def zoning(spark, named_shapes):
     """Zones whose priority is their order."""
     members = (feature(geometry, name=name, cartodb_id=place) for place, (name, geometry) in enumerate(named_shapes))
-    return load_zones(frame(spark, [("zones", "borough", collection(*members))], SCHEMAS["boundary_files"])).zones
+    return load_zones(frame(spark, [("zones", "borough", collection(*members))], SCHEMAS["boundary_files"]))
 
 
 def zone_index(spark, named_shapes):
-    return ZoneIndex.of(zones(spark, named_shapes))
+    return zoning(spark, named_shapes).index(100)
 
 
 def write_tables(folder, **tables):

@@ -81,6 +81,6 @@ def sql():
 def zones_read_once():
     """Dozens of jobs start by indexing the same boundaries. Sharing that step halves the time of the tests."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(inputs, "zones", functools.cache(inputs.zones))
+        patch.setattr(inputs, "zoning", functools.cache(inputs.zoning))
         patch.setattr(inputs, "zone_index", functools.cache(inputs.zone_index))
         yield

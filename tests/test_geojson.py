@@ -121,7 +121,7 @@ def test_areas(spark):
         shape("LineString", ring(0, 0, 4, 4)),
         box(170, 80, 170 + tiny, 80 + tiny),
     ]
-    assert tuples(shapes(spark, geometries, "key"), "key", area(F.col("geometry"))) == list(enumerate([12.0, 14.0, 0.0, tiny**2]))
+    assert tuples(shapes(spark, geometries, "key"), "key", area()) == list(enumerate([12.0, 14.0, 0.0, tiny**2]))
 
 
 def test_collections_are_written_in_order_across_runs(spark, tmp_path, monkeypatch):

@@ -23,7 +23,7 @@ from kerbline.spatial.overlay import shared_areas
 from kerbline.spatial.validity import audit_polygons
 from kerbline.staging import BROADCAST_LIMIT_SETTING
 from tests import brute_force as exact
-from tests.builders import assert_same, box, collection, feature, frame, ring, shape, shapes, tuples, zone_index, zones
+from tests.builders import assert_same, box, collection, feature, frame, ring, shape, shapes, tuples, zone_index, zoning
 
 POINTS = "point long, x double, y double"
 
@@ -42,9 +42,8 @@ def circle(x, y, radius, corners):
 
 
 @pytest.mark.parametrize("broadcast_limit, cells", [(2**26, 20_000), (0, 1)], ids=["fine", "coarse and shuffled"])
-def test_containment_and_labels_equal_brute_force(spark, setting, monkeypatch, broadcast_limit, cells):
+def test_containment_and_labels_equal_brute_force(spark, setting, broadcast_limit, cells):
     setting(BROADCAST_LIMIT_SETTING, broadcast_limit)
-    monkeypatch.setattr("kerbline.spatial.containment.SMALL_LAYER_CELLS", cells)
     rng = random.Random(broadcast_limit)
     # Invalid polygons are included, and sizes differ enough to need several grids.
     polygons = [box(2, 2, 2.0001, 2.0001), *(exact.random_polygon(rng) for _ in range(10)), circle(3, 3, 3, 60), box(-900, -900, 5, 900)]
@@ -58,7 +57,7 @@ def test_containment_and_labels_equal_brute_force(spark, setting, monkeypatch, b
     points = numbered(spark, positions)
     assert tuples(points_in_polygons(points, shapes(spark, polygons, "polygon")), "point", "polygon") == inside
 
-    index = zone_index(spark, [(str(number), polygon) for number, polygon in enumerate(polygons)])
+    index = zoning(spark, [(str(number), polygon) for number, polygon in enumerate(polygons)]).index(cells)
     first = dict(reversed(inside))
     assert len(index.scales) > 1
     labels = tuples(index.label(points, zone=("x", "y")), "point", "zone")
@@ -171,7 +170,7 @@ def test_route_lengths_equal_brute_force(spark):
             inside = (str(n) for n, one in enumerate(outlines) if one.locate(exact.middle(start, end)) == exact.INTERIOR)
             expected[next(inside, "NA")] += math.dist(start, end)
     driven = shapes(spark, lines, "trip_id").select("trip_id", F.array("geometry").alias("geometries"))
-    found = routes.length_by_zone(driven, zones(spark, [(str(n), one) for n, one in enumerate(polygons)])).collect()
+    found = routes.length_by_zone(driven, zoning(spark, [(str(n), one) for n, one in enumerate(polygons)])).collect()
     assert {row.zone: row.route_length for row in found} == pytest.approx(expected)
     assert sum(row.share for row in found) == pytest.approx(1)
 
@@ -179,7 +178,7 @@ def test_route_lengths_equal_brute_force(spark):
 def test_neighbours_share_edges_or_corners_but_no_area(spark):
     extra_vertex = shape("Polygon", [[[2, 0], [2, 0.5], [2, 3], [4, 3], [4, 0], [2, 0]]])
     layer = [("a", box(0, 0, 2, 2)), ("b", extra_vertex), ("a", box(4, 3, 5, 4)), ("over a", box(-1, -1, 1, 1))]
-    assert tuples(places.neighbouring_zones(zones(spark, layer))) == [(1, 2, "a", "b", 2.0), (2, 3, "b", "a", 0.0)]
+    assert tuples(places.neighbouring_zones(zoning(spark, layer).zones)) == [(1, 2, "a", "b", 2.0), (2, 3, "b", "a", 0.0)]
 
 
 def test_districts_with_a_common_edge_are_neighbours(spark, sql, small_data_dir):
