@@ -19,6 +19,11 @@ def is_polygonal(geometry: str = "geometry") -> Column:
     return F.expr(f"{geometry}.type LIKE '%Polygon'")
 
 
+def shape_digest(*columns: str) -> Column:
+    """A short key that is equal exactly for rows whose ``geometry`` and further ``columns`` are equal."""
+    return F.unhex(F.sha2(F.to_json(F.struct("geometry", *columns)), 256))
+
+
 def positions(geometry: str = "geometry") -> Column:
     """All ``[x, y]`` positions in document order, closing ones included."""
     return F.expr(f"flatten(flatten({geometry}.parts))")

@@ -45,7 +45,8 @@ def learn_norms(signals: DataFrame) -> DataFrame:
     The row for all trips has a null ``zone``. Quartiles are not moved by the anomalies among the trips.
     """
     quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75], 500).alias(name) for name in SIGNALS)
-    norms = signals.groupingSets([PEERS, []], *PEERS).agg(F.count("*").alias("peers"), F.struct(*quartiles).alias("norm"))
+    groups = signals.groupingSets([PEERS, []], *PEERS)
+    norms = groups.agg(F.count("*").alias("peers"), F.struct(*quartiles).alias("norm"))
     return norms.where(F.isnull("zone") | (F.col("peers") >= MIN_PEERS))
 
 
@@ -71,5 +72,6 @@ def score_trips(trips: DataFrame, threshold: float = 5.0) -> DataFrame:
         signals.join(norms, list(PEERS), "left")
         .withColumn("norm", F.coalesce("norm", overall))
         .withColumn("worst", F.greatest(*map(_finding, SIGNALS)))
-        .select("trip_id", "zone", "worst.score", "worst.reason", (F.col("worst.score") > threshold).alias("is_anomaly"))
+        .select("trip_id", "zone", "worst.*")
+        .withColumn("is_anomaly", F.col("score") > threshold)
     )

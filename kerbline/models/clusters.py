@@ -26,8 +26,9 @@ def learn_centres(pickups: DataFrame, centres: int = 20, seed: int = 1) -> list[
     """
 
     def merged(*place: Column | str) -> tuple[DataFrame, dict]:
-        means = pickups.groupBy(*place).agg(F.avg(PICKUP[0]).alias("x"), F.avg(PICKUP[1]).alias("y"), F.count("*").alias("trips"))
-        return stage_and_measure(means.select("x", "y", "trips"), rows=F.count("*"), spread=F.expr("sqrt(var_pop(x) + var_pop(y))"))
+        means = pickups.groupBy(*place).agg(*map(F.expr, ("avg(pickup_lon) x", "avg(pickup_lat) y", "count(*) trips")))
+        spread = F.expr("sqrt(var_pop(x) + var_pop(y))")
+        return stage_and_measure(means.select("x", "y", "trips"), rows=F.count("*"), spread=spread)
 
     points, found = merged(*(grid_cell(name, CELLS_PER_DEGREE) for name in PICKUP))
     if found["rows"] < MIN_CELLS_PER_CENTRE * centres:

@@ -39,7 +39,7 @@ def _with_features(trips: DataFrame) -> DataFrame:
 class DurationModel:
     """A ridge regression of log seconds, so that hour and place each scale the time a distance takes.
 
-    It is solved from the normal equations, which takes one pass over the training trips.
+    For up to a few thousand places it is solved from the normal equations, in one pass over the trips.
     """
 
     regression: PipelineModel | None
@@ -49,7 +49,7 @@ class DurationModel:
         """Learn from trips with both points, the :data:`PLACES`, ``pickup_ts`` and positive ``actual_secs``."""
         if trips.isEmpty():
             return cls(None)
-        ridge = LinearRegression(solver="normal", regParam=1e-4)
+        ridge = LinearRegression(regParam=1e-4)
         distances = ("log_direct_km", "log_street_km", "log_street_km_squared")
         pipeline = with_encoded_features(ridge, (*PLACES, "time_slot"), distances)
         return cls(pipeline.fit(_with_features(trips).withColumn("label", F.log("actual_secs"))))
@@ -59,7 +59,8 @@ class DurationModel:
         if self.regression is None:
             return trips.withColumn("predicted_secs", F.lit(UNTRAINED_SECS))
         log_secs = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(TRIP_LIMIT_SECS)))
-        return self.regression.transform(_with_features(trips)).select(*trips.columns, F.exp(log_secs).alias("predicted_secs"))
+        scored = self.regression.transform(_with_features(trips))
+        return scored.select(*trips.columns, F.exp(log_secs).alias("predicted_secs"))
 
 
 def evaluate_durations(trips: DataFrame) -> Evaluation:

@@ -36,4 +36,5 @@ def category_effects(fitted: PipelineModel) -> dict[str, dict[str, float]]:
 def summed_effects(effects: Mapping[str, Mapping[str, float]]) -> Column:
     """The sum of a row's :func:`category_effects`, as a native expression."""
     tables = {name: F.from_json(F.lit(json.dumps(values)), "map<string, double>") for name, values in effects.items()}
-    return sum((F.coalesce(table[F.col(name).cast("string")], F.lit(0.0)) for name, table in tables.items()), F.lit(0.0))
+    zero = F.lit(0.0)
+    return sum((F.coalesce(table[F.col(name).cast("string")], zero) for name, table in tables.items()), zero)

@@ -33,7 +33,8 @@ def forecast_demand(pickups: DataFrame, first_day: dt.date, training_days: int,
         .distinct()
         .selectExpr("zone", f"explode(sequence({start}L, {end - 1}L)) AS hour")
         .join(counts, ["zone", "hour"], "left")
-        .selectExpr("zone", "hour", f"timestamp_seconds(hour * {SECS_PER_HOUR}) AS hour_start", "coalesce(count, 0) AS actual_trips")
+        .withColumn("hour_start", F.timestamp_seconds(F.col("hour") * SECS_PER_HOUR))
+        .selectExpr("zone", "hour", "hour_start", "coalesce(count, 0) AS actual_trips")
         .withColumn("zone_mean", F.avg(F.when(is_training, F.col("actual_trips"))).over(Window.partitionBy("zone")))
         .withColumn("forecast_trips", F.col("zone_mean"))
     )

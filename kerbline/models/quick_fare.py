@@ -44,7 +44,11 @@ class QuickFareModel:
         if not seen["waits"]:
             return cls(0.0, {})
         logistic = LogisticRegression(
-            family="binomial", weightCol="count", regParam=PRIOR_PRECISION / seen["waits"], standardization=False, tol=1e-4
+            family="binomial",
+            weightCol="count",
+            regParam=PRIOR_PRECISION / seen["waits"],
+            standardization=False,
+            tol=1e-4,
         )
         fitted = with_encoded_features(logistic, SITUATION).fit(counts)
         return cls(fitted.stages[-1].intercept, category_effects(fitted))
@@ -57,7 +61,8 @@ class QuickFareModel:
 
 def evaluate_quick_fares(waits: DataFrame, quick_secs: int = QUICK_SECS) -> Evaluation:
     """Train on the first days of the month and predict the rest. The baseline is the training share."""
-    waits = stage(waits.select("trip_id", "zone", "district", "dropoff_ts", (F.col("wait_secs") <= quick_secs).alias("quick")))
+    quick = (F.col("wait_secs") <= quick_secs).alias("quick")
+    waits = stage(waits.select("trip_id", "zone", "district", "dropoff_ts", quick))
     training, test = waits.where(is_training_day("dropoff_ts")), waits.where(~is_training_day("dropoff_ts"))
     outcome = F.col("quick").cast("double")
     share = training.agg(F.avg(outcome)).first()[0]

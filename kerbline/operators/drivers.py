@@ -39,7 +39,8 @@ def with_driver_mean(days: DataFrame) -> DataFrame:
 
 def per_active_day(days: DataFrame) -> DataFrame:
     """From :func:`daily_totals` to each licence's ``passengers``, ``active_days`` and their ratio ``per_day``."""
-    totals = days.groupBy("license").agg(count_total("passengers").alias("passengers"), F.count("*").alias("active_days"))
+    passengers, active_days = count_total("passengers").alias("passengers"), F.count("*").alias("active_days")
+    totals = days.groupBy("license").agg(passengers, active_days)
     return totals.withColumn("per_day", F.col("passengers") / F.col("active_days"))
 
 

@@ -166,13 +166,17 @@ class Collections:
 
         A Spark string holds at most 2 GB. Larger collections can only be written, with :meth:`write`.
         """
+
+        def in_order(text: str) -> Column:
+            return F.array_join(F.sort_array(F.collect_list(F.struct("run_no", text)))[text], ",")
+
         return (
             self.runs.groupBy(self.key)
             .agg(
                 F.sum("elements").cast("int").alias("elements"),
                 F.sum("vertices").alias("vertices"),
-                F.array_join(F.sort_array(F.collect_list(F.struct("run_no", "types")))["types"], ",").alias("geometry_types"),
-                F.array_join(F.sort_array(F.collect_list(F.struct("run_no", "text")))["text"], ",").alias("geojson"),
+                in_order("types").alias("geometry_types"),
+                in_order("text").alias("geojson"),
             )
             .withColumn("geojson", F.concat(F.lit(self.start), "geojson", F.lit(geojson.COLLECTION_END)))
         )

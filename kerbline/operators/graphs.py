@@ -94,7 +94,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     proportional to the solution of ``mass = 1 + damping * inflow``, which needs no global sum per step.
     """
     outflow = links.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    flows = links.join(outflow, "src").select("src", "dst", (damping * F.col("weight") / F.col("outflow")).alias("share"))
+    share = damping * F.col("weight") / F.col("outflow")
+    flows = links.join(outflow, "src").select("src", "dst", share.alias("share"))
     # A link to itself that carries nothing gives a place to each node that nothing leads to.
     flows = flows.unionByName(outflow.selectExpr("src", "src AS dst", "0D AS share"))
     flows, size = stage_and_measure(flows, links=F.count("*"))

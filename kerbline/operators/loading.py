@@ -19,20 +19,17 @@ from kerbline.operators.drivers import daily_totals
 from kerbline.operators.trips import (
     DROPOFF,
     PICKUP,
-    TRIP_FIELDS,
     USED_CELLS,
     good_trips,
-    keep_failed,
-    keep_good,
     parse_records,
     with_end_zones,
     with_verdict,
 )
 from kerbline.operators.zones import ZoneIndex
 from kerbline.sources.stored_table import StoredTable
-from kerbline.sources.tables import write_table
+from kerbline.sources.tables import write_with_quarantine
 from kerbline.sources.trip_csv import TripFiles
-from kerbline.staging import lookup_table, stage, stage_and_measure
+from kerbline.staging import lookup_table, stage_and_measure
 
 TRIP_VERSIONS = """trip_id long, medallion string, license string, pickup_ts timestamp, dropoff_ts timestamp,
     pickup_lon double, pickup_lat double, dropoff_lon double, dropoff_lat double, distance_miles double,
@@ -40,7 +37,7 @@ TRIP_VERSIONS = """trip_id long, medallion string, license string, pickup_ts tim
 DRIVER_DAYS = "license string, pickup_date date, trips long, passengers long, deliveries long, last_delivery date"
 
 
-def ingest_files(delivered: TripFiles, trips_folder: str, quarantine_folder: str) -> DataFrame:
+def ingest_files(delivered: TripFiles, folder: str) -> DataFrame:
     """Store the good trips and the failed records of CSV files, and account for every file.
 
     All records of a file fail if its header lacks a column that trips need. The figures come from what was
@@ -48,27 +45,18 @@ def ingest_files(delivered: TripFiles, trips_folder: str, quarantine_folder: str
     """
     is_complete = F.size(F.array_except(F.lit(list(USED_CELLS)), "names")) == 0
     headers = delivered.headers.select("file_name", is_complete.alias("header_ok"))
-    records = parse_records(delivered.records).join(lookup_table(headers), "file_name")
-    records = stage(
-        records.withColumns(
-            {
-                "parsed": F.expr("parsed AND header_ok"),
-                "errors": F.expr("concat_ws(',', IF(header_ok, NULL, 'header'), nullif(errors, ''))"),
-            }
-        ).drop("header_ok")
+    errors = F.expr("concat_ws(',', IF(header_ok, NULL, 'header'), nullif(errors, ''))")
+    records = parse_records(delivered.records).join(lookup_table(headers), "file_name").withColumn("errors", errors)
+    records = records.drop("parsed", "header_ok")
+    trips, quarantine = write_with_quarantine(records, F.col("errors") == "", USED_CELLS, folder)
+    good = trips.groupBy("file_name").agg(
+        F.count("*").alias("good"),
+        count_total("passengers").alias("passengers"),
+        F.sum("distance_miles").alias("distance_miles"),
+        F.min("pickup_ts").alias("first_pickup"),
+        F.max("pickup_ts").alias("last_pickup"),
     )
-    good = (
-        write_table(keep_good(records), trips_folder)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("good"),
-            count_total("passengers").alias("passengers"),
-            F.sum("distance_miles").alias("distance_miles"),
-            F.min("pickup_ts").alias("first_pickup"),
-            F.max("pickup_ts").alias("last_pickup"),
-        )
-    )
-    failed = write_table(keep_failed(records), quarantine_folder).groupBy("file_name").agg(F.count("*").alias("failed"))
+    failed = quarantine.groupBy("file_name").agg(F.count("*").alias("failed"))
     return (
         headers.join(good, "file_name", "left")
         .join(failed, "file_name", "left")
@@ -77,12 +65,11 @@ def ingest_files(delivered: TripFiles, trips_folder: str, quarantine_folder: str
     )
 
 
-def validate_records(raw: DataFrame, zones: ZoneIndex, accepted_folder: str, rejected_folder: str) -> DataFrame:
-    """Store strictly valid trips typed and the other records raw. Returns each ``vendor_id`` and ``verdict``."""
-    judged = stage(with_verdict(raw, zones))
-    accepted = write_table(keep_good(judged.where("verdict = 'ok'")).drop("verdict"), accepted_folder)
-    rejected = write_table(judged.where("verdict != 'ok'").drop(*TRIP_FIELDS, "parsed"), rejected_folder)
-    return accepted.selectExpr("vendor_id", "'ok' AS verdict").unionByName(rejected.select("vendor_id", "verdict"))
+def validate_records(raw: DataFrame, zones: ZoneIndex, folder: str) -> DataFrame:
+    """Store strictly valid trips typed, and the others with their raw cells. Returns all with their ``verdict``."""
+    judged = with_verdict(raw, zones).drop("parsed")
+    accepted, rejected = write_with_quarantine(judged, F.expr("verdict = 'ok'"), USED_CELLS, folder)
+    return accepted.unionByName(rejected.drop("raw"))
 
 
 def delivery_date() -> Column:
@@ -144,7 +131,8 @@ def add_driver_days(table: StoredTable, raw: DataFrame, deliveries: Sequence[dt.
     records, labels = _pending(table, raw, deliveries)
     if not labels:
         return
-    arrived = daily_totals(good_trips(records), delivery_date().alias("last_delivery")).selectExpr("*", "1L AS deliveries")
+    per_delivery = daily_totals(good_trips(records), delivery_date().alias("last_delivery"))
+    arrived = per_delivery.selectExpr("*", "1L AS deliveries")
 
     def added(stored: DataFrame, new: DataFrame) -> DataFrame:
         return (

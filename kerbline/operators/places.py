@@ -5,40 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.shapes import area, is_polygonal
+from kerbline.functions.shapes import area, is_polygonal, shape_digest
 from kerbline.operators.demand import ending_outside
 from kerbline.operators.trips import DROPOFF, PICKUP
 from kerbline.operators.zones import Zoning
 from kerbline.spatial.containment import points_in_polygons
 from kerbline.spatial.nearest import nearest_shape
 from kerbline.spatial.overlay import shared_areas
-from kerbline.spatial.pairs import shape_digest
 from kerbline.spatial.relations import spatial_join
 from kerbline.staging import lookup_table, stage
 
 
-def _polygons(shapes: DataFrame) -> DataFrame:
-    return shapes.where(is_polygonal())
+def _distinct_polygons(shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The polygon rows with a ``digest`` in place of their geometry, and each digest's geometry once."""
+    keyed = stage(shapes.where(is_polygonal()).withColumn("digest", shape_digest()))
+    return keyed.drop("geometry"), keyed.select("digest", "geometry").dropDuplicates(["digest"])
 
 
 def features_at_pickups(trips: DataFrame, features: DataFrame) -> DataFrame:
-    """Each ``trip_id`` with every feature that contains its pickup, numbered in ``match_no`` by ``feature_id``."""
-    matches = points_in_polygons(trips.select("trip_id", *PICKUP), features, at=PICKUP).drop(*PICKUP)
-    return matches.withColumn("match_no", F.row_number().over(Window.partitionBy("trip_id").orderBy("feature_id")))
+    """Each ``trip_id`` with every feature that contains its pickup, numbered in ``match_no`` by ``feature_id``.
+
+    A point is tested once against all copies of a shape.
+    """
+    rows, polygons = _distinct_polygons(features)
+    matches = points_in_polygons(trips.select("trip_id", *PICKUP), polygons, at=PICKUP).select("trip_id", "digest")
+    in_file_order = Window.partitionBy("trip_id").orderBy("feature_id")
+    return matches.join(rows, "digest").drop("digest").withColumn("match_no", F.row_number().over(in_file_order))
 
 
 def fence_activity(trips: DataFrame, fences: DataFrame) -> DataFrame:
     """Each polygon fence with its ``pickups``, ``dropoffs``, distinct ``drivers`` and ``last_pickup``.
 
-    Fences with the same shape are counted once.
+    The figures are computed once for all fences with the same shape.
     """
-    fences = stage(_polygons(fences).withColumn("digest", shape_digest()))
+    rows, polygons = _distinct_polygons(fences)
     ends = trips.selectExpr(
         """stack(2, pickup_lon, pickup_lat, license, pickup_ts, dropoff_lon, dropoff_lat, NULL, NULL)
            AS (x, y, license, pickup_ts)"""
     )
     activity = (
-        points_in_polygons(ends, fences.select("digest", "geometry").dropDuplicates(["digest"]))
+        points_in_polygons(ends, polygons)
         .groupBy("digest")
         .agg(
             F.count("pickup_ts").alias("pickups"),
@@ -47,7 +53,7 @@ def fence_activity(trips: DataFrame, fences: DataFrame) -> DataFrame:
             F.max("pickup_ts").alias("last_pickup"),
         )
     )
-    return fences.join(activity, "digest", "left").fillna(0, ["pickups", "dropoffs", "drivers"]).drop("digest", "geometry")
+    return rows.join(activity, "digest", "left").fillna(0, ["pickups", "dropoffs", "drivers"]).drop("digest")
 
 
 def nearest_zones(trips: DataFrame, zoning: Zoning) -> DataFrame:
@@ -60,14 +66,19 @@ def nearest_zones(trips: DataFrame, zoning: Zoning) -> DataFrame:
 
 def neighbouring_zones(zones: DataFrame) -> DataFrame:
     """Pairs of zones that touch, ``rank_a`` before ``rank_b``, with the ``shared_length`` of their border."""
-    a, b = (_polygons(zones).selectExpr(f"zone_rank AS rank_{side}", f"zone AS zone_{side}", "geometry") for side in "ab")
+    polygons = zones.where(is_polygonal()).select("zone_rank", "zone", "geometry")
+    a, b = (polygons.toDF(f"rank_{side}", f"zone_{side}", "geometry") for side in "ab")
     touching = spatial_join(a, b, "touches").where("rank_a < rank_b")
     return touching.select("rank_a", "rank_b", "zone_a", "zone_b", "shared_length")
 
 
 def areas_by_zone(features: DataFrame, zones: DataFrame) -> DataFrame:
     """The ``area`` of each polygon ``feature_id`` in each zone, and that ``share`` of its whole area."""
-    sized = _polygons(features).select("feature_id", area().alias("whole_area"), "geometry")
+    sized = features.select("feature_id", area().alias("whole_area"), "geometry")
     return shared_areas(sized, zones.select("zone_rank", "zone", "geometry")).selectExpr(
-        "feature_id", "zone_rank", "zone", "shared_area AS area", "least(try_divide(shared_area, whole_area), 1D) AS share"
+        "feature_id",
+        "zone_rank",
+        "zone",
+        "shared_area AS area",
+        "least(try_divide(shared_area, whole_area), 1D) AS share",
     )

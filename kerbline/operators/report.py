@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import count_total, date_of
@@ -18,6 +18,11 @@ FASTEST_ZONES = 10
 ZONE_FIGURES = ("pickups", "peak_hour", "avg_speed_kmh", "avg_wait_secs")
 
 
+def _trip_totals() -> list[Column]:
+    """Counts and sums from which both the busiest hour and the mean speed follow."""
+    return [F.expr(total) for total in ("count(*) trips", "count(speed_kmh) timed_trips", "sum(speed_kmh) speed_sum")]
+
+
 def standard_report(trips: DataFrame, zones: ZoneIndex) -> DataFrame:
     """All four sections in one table of ``section``, ``subject``, ``pickup_hour``, ``total`` and ``mean``.
 
@@ -42,27 +47,20 @@ def standard_report(trips: DataFrame, zones: ZoneIndex) -> DataFrame:
         speed.local_speed().alias("speed_kmh"),
     )
     by_zone, by_driver = ["zone", "pickup_hour"], ["license", "pickup_date"]
-    totals = stage(
-        facts.groupingSets([by_zone, by_driver], *by_zone, *by_driver).agg(
-            F.count("*").alias("trips"),
-            count_total("passengers").alias("passengers"),
-            F.count("speed_kmh").alias("timed_trips"),
-            F.sum("speed_kmh").alias("speed_sum"),
-        )
-    )
+    groups = facts.groupingSets([by_zone, by_driver], *by_zone, *by_driver)
+    totals = stage(groups.agg(*_trip_totals(), count_total("passengers").alias("passengers")))
     hours, days = totals.where(F.col("zone") != NO_ZONE), totals.where(F.isnull("zone"))
     speeds = (
         hours.where("timed_trips > 0")
         .groupBy("zone")
         .agg(F.sum("timed_trips").alias("trips"), F.expr("sum(speed_sum) / sum(timed_trips) AS avg_speed_kmh"))
     )
+    per_driver = drivers.per_active_day(days.where(drivers.has_driver()))
     sections = [
         _section("licenses", drivers.count_licenses(days), "'all'", "drivers"),
         _section("speed", speed.rank_zones(speeds, FASTEST_ZONES), "zone", "trips", mean="avg_speed_kmh"),
         _section("peak_hour", demand.peak_hours(hours), "zone", "trips", hour="pickup_hour"),
-        _section(
-            "passengers", drivers.per_active_day(days.where(drivers.has_driver())), "license", "passengers", mean="per_day"
-        ),
+        _section("passengers", per_driver, "license", "passengers", mean="per_day"),
     ]
     return reduce(DataFrame.unionByName, sections)
 
@@ -93,7 +91,7 @@ def zones_with_figures(trips: DataFrame, zoning: Zoning) -> DataFrame:
     )
     by_pickup = (
         facts.groupBy("zone", "pickup_hour")
-        .agg(F.count("*").alias("trips"), F.count("speed_kmh").alias("timed_trips"), F.sum("speed_kmh").alias("speed_sum"))
+        .agg(*_trip_totals())
         .groupBy("zone")
         .agg(
             F.sum("trips").alias("pickups"),

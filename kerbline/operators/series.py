@@ -86,9 +86,13 @@ class _Blocks:
         placed = rows.join(cuts, list(key), "left").withColumn("passed", F.lit(0))
         for power in reversed(range(most_cuts.bit_length())):
             step = 1 << power
-            placed = placed.withColumn("passed", F.expr(f"passed + IF(get(cuts, passed + {step - 1}) < {place}, {step}, 0)"))
+            is_beyond = f"get(cuts, passed + {step - 1}) < {place}"
+            placed = placed.withColumn("passed", F.expr(f"passed + IF({is_beyond}, {step}, 0)"))
         copies = placed.selectExpr("*", f"get(cuts, passed) <=> {place} AS is_cut").selectExpr(
-            *rows.columns, "cuts IS NOT NULL AS is_long", "is_cut", "posexplode(sequence(passed, passed + int(is_cut))) AS (copy, block)"
+            *rows.columns,
+            "cuts IS NOT NULL AS is_long",
+            "is_cut",
+            "posexplode(sequence(passed, passed + int(is_cut))) AS (copy, block)",
         )
         marked = copies.selectExpr("*", "copy = 1 AS opens_block", "is_cut AND copy = 0 AS closes_block")
         return cls(marked, Window.partitionBy(*key, "block").orderBy(*order), are_cut=True)

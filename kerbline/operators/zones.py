@@ -55,7 +55,8 @@ def load_zones(files: DataFrame, label: str = "name", priority: str = "cartodb_i
 
     def with_zone(feature: Column) -> Column:
         properties = feature["properties"]
-        return feature.withField("zone", json_string(properties[label])).withField("priority", json_integer(properties[priority]))
+        named = feature.withField("zone", json_string(properties[label]))
+        return named.withField("priority", json_integer(properties[priority]))
 
     problem = (
         F.when(F.isnull("features"), "not a readable feature collection")

@@ -49,6 +49,12 @@ def estimated_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.estimated_drivers(_pickups(spark, data_dir))
 
 
+EXACT_DRIVERS_SQL = f"""WITH {zoned_trips_sql()}
+SELECT pickup_zone AS zone, coalesce(CAST(pickup_date AS VARCHAR), 'all') AS period, count(*) AS trips,
+       count(DISTINCT license) AS drivers
+FROM zoned WHERE license <> 'null' AND pickup_zone <> 'NA' GROUP BY pickup_zone, ROLLUP (pickup_date)"""
+
+
 def load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clean trips and passengers are under way at every whole minute."""
     return demand.load_curve(inputs.clean_trips(spark, data_dir))
@@ -56,7 +62,8 @@ def load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOAD_CURVE_SQL = f"""WITH {TRIPS_SQL}
 SELECT minute_ts, count(*) AS trips, CAST(sum(passengers) AS BIGINT) AS passengers
-FROM (SELECT pickup_ts, passengers, unnest(range(date_trunc('minute', pickup_ts), dropoff_ts, INTERVAL 1 MINUTE)) AS minute_ts
+FROM (SELECT pickup_ts, passengers,
+             unnest(range(date_trunc('minute', pickup_ts), dropoff_ts, INTERVAL 1 MINUTE)) AS minute_ts
       FROM clean)
 WHERE minute_ts >= pickup_ts GROUP BY ALL"""
 
@@ -78,7 +85,8 @@ WHERE x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90 GROUP BY ALL"""
 
 def hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid cells that are dense with pickups, grown into connected hotspots."""
-    return demand.hotspots(demand.known_pickups(inputs.clean_trips(spark, data_dir), inputs.zone_index(spark, data_dir)))
+    pickups = demand.known_pickups(inputs.clean_trips(spark, data_dir), inputs.zone_index(spark, data_dir))
+    return demand.hotspots(pickups)
 
 
 def frequent_corridors(spark: SparkSession, data_dir: str) -> DataFrame:

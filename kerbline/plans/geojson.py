@@ -42,7 +42,7 @@ def fence_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the geofences into one row per position. Unreadable ones are logged and set aside."""
     decoded = features.decode_geometries(read_documents(spark, data_dir, "geofences"))
     fences = set_aside_unreadable(decoded, new_folder(spark, "unreadable-geofences"))
-    vertices = features.each_vertex(fences.selectExpr("fence_id", "geometry.type AS geometry_type", "geometry.srid", "geometry"))
+    vertices = features.each_vertex(fences.selectExpr("*", "geometry.type AS geometry_type", "geometry.srid"))
     return vertices.select("fence_id", "member_pos", "ring_pos", "vertex_pos", "geometry_type", "x", "y", "srid")
 
 
@@ -125,7 +125,8 @@ FEATURE_AREAS_SQL = f"WITH {FEATURES_SQL} SELECT feature_id, geometry_type, {ARE
 
 def export_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable geofence, written again as plain two-dimensional GeoJSON."""
-    return features.encode_geometries(inputs.geofences(spark, data_dir)).select("fence_id", *_type_and_vertices(), "geojson")
+    written = features.encode_geometries(inputs.geofences(spark, data_dir))
+    return written.select("fence_id", *_type_and_vertices(), "geojson")
 
 
 def export_features(spark: SparkSession, data_dir: str) -> DataFrame:

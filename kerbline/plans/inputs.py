@@ -58,4 +58,5 @@ def geofences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decoded_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's route once, readable or not."""
-    return features.decode_geometry_collections(read_documents(spark, data_dir, "trip_routes").dropDuplicates(["trip_id"]))
+    distinct = read_documents(spark, data_dir, "trip_routes").dropDuplicates(["trip_id"])
+    return features.decode_geometry_collections(distinct)

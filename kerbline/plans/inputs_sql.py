@@ -16,7 +16,8 @@ def _timestamp_sql(cell: str) -> str:
 
 
 def _integer_sql(cell: str) -> str:
-    return f"CASE WHEN {cell} IS NULL THEN 0 WHEN regexp_full_match({cell}, '[+-]?[0-9]+') THEN TRY_CAST({cell} AS BIGINT) END"
+    return f"""CASE WHEN {cell} IS NULL THEN 0
+        WHEN regexp_full_match({cell}, '[+-]?[0-9]+') THEN TRY_CAST({cell} AS BIGINT) END"""
 
 
 def _decimal_sql(cell: str) -> str:
@@ -57,7 +58,8 @@ def geometry_sql(source: str, name: str) -> str:
     """Defines ``name``: the rows of ``source`` whose JSON ``geometry`` is readable, with ``parts``."""
     return rf"""
 {name}_text AS (
-    SELECT *, geometry ->> 'type' AS geometry_type, CAST(geometry -> 'coordinates' AS VARCHAR) AS numbers FROM {source}),
+    SELECT *, geometry ->> 'type' AS geometry_type, CAST(geometry -> 'coordinates' AS VARCHAR) AS numbers
+    FROM {source}),
 {name}_parts AS MATERIALIZED (
     SELECT *, CASE geometry_type
         WHEN 'Point' THEN [[[TRY_CAST(json(numbers) AS DOUBLE[])]]]
@@ -126,7 +128,8 @@ def containment_sql(points: str, shapes: str, key: str) -> str:
 def whole_number_sql(value: str) -> str:
     """A JSON value as an integer if it is a number with a whole 32-bit value, else null."""
     number = f"TRY_CAST({value} AS DOUBLE)"
-    return f"IF(json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND {number} % 1 = 0, TRY_CAST({number} AS INT), NULL)"
+    is_whole = f"json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND {number} % 1 = 0"
+    return f"IF({is_whole}, TRY_CAST({number} AS INT), NULL)"
 
 
 def string_sql(value: str) -> str:
@@ -143,7 +146,8 @@ boundaries AS (
     FROM ({elements_sql("boundary_files", "features")})),
 {geometry_sql("boundaries", "boundary_shapes")},
 zones AS MATERIALIZED (
-    SELECT *, CAST(row_number() OVER (PARTITION BY layer ORDER BY priority, area DESC, file_name, pos) AS INT) AS zone_rank
+    SELECT *,
+           CAST(row_number() OVER (PARTITION BY layer ORDER BY priority, area DESC, file_name, pos) AS INT) AS zone_rank
     FROM (SELECT *, {AREA_SQL} AS area FROM boundary_shapes WHERE zone IS NOT NULL AND priority IS NOT NULL
           QUALIFY count(*) OVER (PARTITION BY file_name) = elements))"""
 

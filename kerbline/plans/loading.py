@@ -46,13 +46,14 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV files into a typed table and a quarantine, and account for each file."""
     folder = new_folder(spark, "trip-ingest")
     delivered = restore_trip_csv(read_table(spark, data_dir, "trip_lines"), f"{folder}/csv")
-    return loading.ingest_files(delivered, f"{folder}/trips", f"{folder}/quarantine")
+    return loading.ingest_files(delivered, f"{folder}/trips")
 
 
 FILE_ACCOUNTS_SQL = f"""WITH {_CSV_SQL}, raw_trips AS (FROM csv_records), {TRIPS_SQL},
 judged AS (
     SELECT *, coalesce(list_has_all(names, {list(USED_CELLS)}), false) AS header_ok, parsed AND header_ok AS ok
-    FROM (SELECT DISTINCT file_name FROM trip_lines) LEFT JOIN headers USING (file_name) LEFT JOIN typed USING (file_name))
+    FROM (SELECT DISTINCT file_name FROM trip_lines)
+    LEFT JOIN headers USING (file_name) LEFT JOIN typed USING (file_name))
 SELECT file_name, header_ok, count(parsed) AS records, count(*) FILTER (ok) AS good,
        count(parsed) - count(*) FILTER (ok) AS failed,
        CAST(sum(passengers) FILTER (ok) AS BIGINT) AS passengers, sum(distance_miles) FILTER (ok) AS distance_miles,
@@ -65,13 +66,14 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = trips.keep_failed(trips.parse_records(inputs.raw_trips(spark, data_dir)))
     first_error = F.substring_index("errors", ",", 1)
     first_bad_text = F.coalesce(*(F.when(first_error == cell, F.col(cell)) for cell in PARSED_CELLS))
-    return write_table(failed, new_folder(spark, "quarantine")).select("trip_id", "errors", first_bad_text.alias("first_bad_text"))
+    stored = write_table(failed, new_folder(spark, "quarantine"))
+    return stored.select("trip_id", "errors", first_bad_text.alias("first_bad_text"))
 
 
+_BAD_NAMES_SQL = ", ".join(f"IF({field} IS NULL, '{cell}', NULL)" for cell, (field, _) in PARSED_CELLS.items())
+_BAD_CELLS_SQL = ", ".join(f"IF({field} IS NULL, {cell}, NULL)" for cell, (field, _) in PARSED_CELLS.items())
 QUARANTINE_SQL = f"""WITH {TRIPS_SQL}
-SELECT trip_id,
-       concat_ws(',', {", ".join(f"IF({field} IS NULL, '{cell}', NULL)" for cell, (field, _) in PARSED_CELLS.items())}) AS errors,
-       coalesce({", ".join(f"IF({field} IS NULL, {cell}, NULL)" for cell, (field, _) in PARSED_CELLS.items())}) AS first_bad_text
+SELECT trip_id, concat_ws(',', {_BAD_NAMES_SQL}) AS errors, coalesce({_BAD_CELLS_SQL}) AS first_bad_text
 FROM typed WHERE NOT parsed"""
 
 
@@ -99,9 +101,8 @@ FROM zoned_clean"""
 
 def validation_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate strictly, store accepted and rejected records, and count the verdicts per meter vendor."""
-    folder = new_folder(spark, "validation")
     raw, zones = inputs.raw_trips(spark, data_dir), inputs.zone_index(spark, data_dir)
-    return trips.verdict_shares(loading.validate_records(raw, zones, f"{folder}/accepted", f"{folder}/rejected"))
+    return trips.verdict_shares(loading.validate_records(raw, zones, new_folder(spark, "validation")))
 
 
 VALIDATION_BY_VENDOR_SQL = f"""WITH {zoned_trips_sql()},

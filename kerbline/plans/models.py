@@ -56,12 +56,14 @@ def quick_fare_chances(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_TRAINING_DAY) -> DataFrame:
     """Learn each borough's hourly pickups from 24 days and forecast the week after."""
     pickups = demand.known_pickups(inputs.good_trips(spark, data_dir), inputs.zone_index(spark, data_dir))
-    return _reported("demand-forecast", forecast.forecast_demand(pickups, first_day, LAST_TRAINING_DAY)).drop("zone_mean")
+    evaluation = forecast.forecast_demand(pickups, first_day, LAST_TRAINING_DAY)
+    return _reported("demand-forecast", evaluation).drop("zone_mean")
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each clean trip against comparable ones, to catch faults that the fixed cleaning limits miss."""
-    return anomalies.score_trips(inputs.zone_index(spark, data_dir).label(inputs.clean_trips(spark, data_dir), zone=PICKUP))
+    zones = inputs.zone_index(spark, data_dir)
+    return anomalies.score_trips(zones.label(inputs.clean_trips(spark, data_dir), zone=PICKUP))
 
 
 def repositioning_policy(spark: SparkSession, data_dir: str) -> DataFrame:

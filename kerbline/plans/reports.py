@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from kerbline.operators import features, report, trips
 from kerbline.operators.zones import load_zones
 from kerbline.plans import demand, drivers, inputs, speed
+from kerbline.plans.inputs_sql import SPEEDS_SQL, waits_sql, zoned_trips_sql
 from kerbline.sources.tables import read_table
 from kerbline.staging import new_folder, stage
 
 PREVIEW_ROWS = 10
 
 
-def report_on(raw: DataFrame, boundary_files: DataFrame, label: str = "name", priority: str = "cartodb_id") -> DataFrame:
+def report_on(
+    raw: DataFrame, boundary_files: DataFrame, label: str = "name", priority: str = "cartodb_id"
+) -> DataFrame:
     """The standard report for any meter records and one layer of boundary files.
 
     A few good trips are shown on standard error first, so that a wrong input is noticed early.
@@ -48,4 +51,17 @@ def district_map(spark: SparkSession, data_dir: str) -> DataFrame:
     districts = inputs.zoning(spark, data_dir, inputs.DISTRICTS)
     described = stage(report.zones_with_figures(inputs.good_trips(spark, data_dir), districts))
     features.Collections.of_features(described, "layer", "zone_rank").write(new_folder(spark, "district-map"))
-    return features.encode_features(described).selectExpr("zone_rank", "zone AS district", *report.ZONE_FIGURES, "geojson")
+    published = features.encode_features(described)
+    return published.selectExpr("zone_rank", "zone AS district", *report.ZONE_FIGURES, "geojson")
+
+
+# The figures of district_map, with each district's input feature as source in place of the published one.
+DISTRICT_FIGURES_SQL = f"""WITH {zoned_trips_sql(inputs.DISTRICTS)}, {SPEEDS_SQL}, {waits_sql("zoned_clean")}
+SELECT zone_rank, z.zone AS district,
+       (SELECT count(*) FROM zoned WHERE pickup_zone = z.zone) AS pickups,
+       (SELECT pickup_hour FROM zoned WHERE pickup_zone = z.zone
+        GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS peak_hour,
+       (SELECT avg(speed_kmh) FROM speeds s WHERE s.zone = z.zone) AS avg_speed_kmh,
+       (SELECT avg(wait_secs) FROM short_waits WHERE dropoff_zone = z.zone) AS avg_wait_secs,
+       CAST(element AS VARCHAR) AS source
+FROM zones z WHERE layer = 'district' ORDER BY zone_rank"""

@@ -9,7 +9,16 @@ from kerbline.functions.json_values import json_string
 from kerbline.operators import features, places, routes
 from kerbline.operators.trips import PICKUP
 from kerbline.plans import inputs
-from kerbline.plans.inputs_sql import FEATURES_SQL, FENCES_SQL, ROUTES_SQL, TRIPS_SQL, containment_sql, string_sql
+from kerbline.plans.inputs_sql import (
+    FEATURES_SQL,
+    FENCES_SQL,
+    ROUTES_SQL,
+    TRIPS_SQL,
+    containment_sql,
+    edges_sql,
+    segment_distance_sql,
+    string_sql,
+)
 from kerbline.sources.tables import read_documents
 from kerbline.spatial import relations
 from kerbline.spatial.distance import within_distance
@@ -28,7 +37,8 @@ def _fences_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def _related(spark: SparkSession, data_dir: str, relation: str, *more: str) -> DataFrame:
-    return relations.spatial_join(*_fences_and_features(spark, data_dir), relation).selectExpr("fence_id", "feature_id", *more)
+    pairs = relations.spatial_join(*_fences_and_features(spark, data_dir), relation)
+    return pairs.selectExpr("fence_id", "feature_id", *more)
 
 
 def relation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +73,8 @@ def fences_crossing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disjoint_fence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many geofences each map feature has no point in common with, and whether none reaches it."""
-    return relations.count_disjoint(*_fences_and_features(spark, data_dir)).withColumnRenamed("disjoint", "disjoint_fences")
+    counts = relations.count_disjoint(*_fences_and_features(spark, data_dir))
+    return counts.withColumnRenamed("disjoint", "disjoint_fences")
 
 
 def fences_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +92,16 @@ def features_at_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All map features that contain each good trip's pickup point, numbered in file order."""
     name = json_string(F.col("properties")["name"]).alias("name")
     named = inputs.map_features(spark, data_dir).select("feature_id", name, "geometry")
-    return places.features_at_pickups(inputs.good_trips(spark, data_dir), named).select("trip_id", "feature_id", "match_no", "name")
+    matches = places.features_at_pickups(inputs.good_trips(spark, data_dir), named)
+    return matches.select("trip_id", "feature_id", "match_no", "name")
 
 
 FEATURES_AT_PICKUPS_SQL = f"""WITH {TRIPS_SQL}, {FEATURES_SQL},
 pickups AS (SELECT trip_id, pickup_lon AS x, pickup_lat AS y FROM good)
 SELECT trip_id, feature_id, CAST(row_number() OVER (PARTITION BY trip_id ORDER BY feature_id) AS INT) AS match_no,
        {string_sql("json_extract(properties, '$.name')")} AS name
-FROM pickups JOIN ({containment_sql("pickups", "features", "feature_id")}) USING (x, y) JOIN features USING (feature_id)"""
+FROM pickups JOIN ({containment_sql("pickups", "features", "feature_id")}) USING (x, y)
+JOIN features USING (feature_id)"""
 
 
 def fence_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +124,25 @@ def nearest_stands(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_shape(inputs.clean_trips(spark, data_dir), stands, "trip_id", PICKUP, "fence_id")
 
 
+NEAREST_STANDS_SQL = f"""WITH {TRIPS_SQL}, {FENCES_SQL},
+stands AS (FROM fences WHERE kind = 'stand'),
+pickups AS (SELECT trip_id, pickup_lon AS x, pickup_lat AS y FROM clean),
+pieces AS (
+    SELECT fence_id, x1, y1, x2, y2 FROM ({edges_sql("stands", "fence_id")})
+    UNION SELECT fence_id, p[1], p[2], p[1], p[2] FROM (SELECT fence_id, unnest(positions) AS p FROM stands)),
+inside AS ({containment_sql("pickups", "stands", "fence_id")}),
+gaps AS (
+    SELECT trip_id, fence_id, min({segment_distance_sql("x", "y")}) AS gap
+    FROM pickups LEFT JOIN pieces ON true GROUP BY ALL
+    UNION ALL SELECT trip_id, fence_id, 0 FROM pickups JOIN inside USING (x, y))
+SELECT trip_id, min(fence_id) AS fence_id, min(gap) AS distance
+FROM (FROM gaps QUALIFY gap IS NULL OR gap <= min(gap) OVER (PARTITION BY trip_id) + 1e-10) GROUP BY ALL"""
+
+
 def areas_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each polygon map feature lies in each district."""
-    apportioned = places.areas_by_zone(inputs.map_features(spark, data_dir), inputs.zoning(spark, data_dir, inputs.DISTRICTS).zones)
+    districts = inputs.zoning(spark, data_dir, inputs.DISTRICTS).zones
+    apportioned = places.areas_by_zone(inputs.map_features(spark, data_dir), districts)
     return apportioned.withColumnRenamed("zone", "district")
 
 
@@ -131,4 +160,5 @@ WHERE a <> b GROUP BY a, b QUALIFY segment_rank <= 100"""
 
 def route_length_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance driven in each borough, through traffic included."""
-    return routes.length_by_zone(features.readable(inputs.decoded_routes(spark, data_dir)), inputs.zoning(spark, data_dir))
+    driven = features.readable(inputs.decoded_routes(spark, data_dir))
+    return routes.length_by_zone(driven, inputs.zoning(spark, data_dir))

@@ -8,7 +8,7 @@ their checkpoints, as they do when a scheduler runs them. Everything is written
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,16 +36,22 @@ def _state_partitions(spark: SparkSession, data_dir: str) -> int:
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, build: Callable[..., jobs.StreamJob], *arguments: object, with_routes: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    build: Callable[..., jobs.StreamJob],
+    *arguments: object,
+    tables: Sequence[str] = ("raw_trips",),
 ) -> DataFrame:
+    """The result of the job ``build(*streams, *arguments, folder)`` once all of ``tables`` has passed through it."""
     folder = new_folder(spark, "stream")
     # Routes have no time of arrival. In hash order some come before their trip and some after.
-    orders = {"raw_trips": F.unix_micros(as_utc("received_at"))} | ({"trip_routes": F.hash("trip_id")} if with_routes else {})
-    feeds = [replay(read_table(spark, data_dir, name), f"{folder}/landing/{name}", order, BATCHES) for name, order in orders.items()]
+    orders = {"raw_trips": F.unix_micros(as_utc("received_at")), "trip_routes": F.hash("trip_id")}
+    landing = {name: f"{folder}/landing/{name}" for name in tables}
+    feeds = [replay(read_table(spark, data_dir, name), landing[name], orders[name], BATCHES) for name in tables]
     partitions, job = _state_partitions(spark, data_dir), None
     for _ in zip(*feeds):
         if job is None:
-            job = build(*(read_landing(spark, f"{folder}/landing/{name}", name) for name in orders), *arguments, folder)
+            job = build(*(read_landing(spark, landing[name], name) for name in tables), *arguments, folder)
         drain(spark, job.queries, partitions)
     return job.result()
 
@@ -80,7 +86,8 @@ def sliding_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 SLIDING_SPEEDS_SQL = f"""WITH {zoned_trips_sql()}, {SPEEDS_SQL}
 SELECT zone, time_bucket(INTERVAL 15 MINUTE, pickup_ts) - to_minutes(earlier) AS period_start, count(*) AS trips,
        avg(speed_kmh) AS avg_speed_kmh
-FROM (SELECT zone, pickup_ts, speed_kmh, unnest([0, 15, 30, 45]) AS earlier FROM speeds WHERE {_TIMELY_SQL}) GROUP BY ALL"""
+FROM (SELECT zone, pickup_ts, speed_kmh, unnest([0, 15, 30, 45]) AS earlier FROM speeds WHERE {_TIMELY_SQL})
+GROUP BY ALL"""
 
 
 def driver_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +114,7 @@ FROM short_waits GROUP BY ALL"""
 
 def matched_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match records with their routes as both arrive, to compare the metered with the driven distance."""
-    return _replayed(spark, data_dir, jobs.match_routes, with_routes=True)
+    return _replayed(spark, data_dir, jobs.match_routes, tables=("raw_trips", "trip_routes"))
 
 
 MATCHED_ROUTES_SQL = f"""WITH {TRIPS_SQL}, {ROUTES_SQL},

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbline.functions import measures
 from kerbline.operators import speed, trips
-from kerbline.operators.trips import DROPOFF, PARSED_CELLS, PICKUP, TRIP_FIELDS
+from kerbline.operators.trips import DROPOFF, PICKUP, TRIP_FIELDS
 from kerbline.plans import inputs
 from kerbline.plans.inputs_sql import TRIPS_SQL
 
@@ -113,7 +112,8 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.trips_per_duration(inputs.good_trips(spark, data_dir))
 
 
-DURATION_HISTOGRAM_SQL = f"WITH {TRIPS_SQL} SELECT duration_secs // 3600 AS hours, count(*) AS trips FROM good GROUP BY ALL"
+DURATION_HISTOGRAM_SQL = f"""WITH {TRIPS_SQL}
+SELECT duration_secs // 3600 AS hours, count(*) AS trips FROM good GROUP BY ALL"""
 
 
 def pickup_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,4 +171,5 @@ def measures_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEASURES_SQL = f"""WITH {TRIPS_SQL}
-SELECT trip_id, duration_secs // 3600 AS trip_hours, speed_kmh, pickup_date - DATE '1970-01-01' AS epoch_day FROM good"""
+SELECT trip_id, duration_secs // 3600 AS trip_hours, speed_kmh, pickup_date - DATE '1970-01-01' AS epoch_day
+FROM good"""

@@ -12,6 +12,7 @@ from kerbline.plans.inputs_sql import TRIPS_SQL, great_circle_sql, waits_sql, zo
 
 WAIT_COLUMNS = ("trip_id", "next_trip_id", "license", "zone", "wait_secs")
 
+_SERIES_SQL = "(PARTITION BY license ORDER BY pickup_ts, trip_id)"
 _WAITS_SQL = f"WITH {TRIPS_SQL}, {waits_sql('clean')}"
 _ZONED_WAITS_SQL = f"WITH {zoned_trips_sql()}, {waits_sql('zoned_clean')}"
 
@@ -32,7 +33,7 @@ def trip_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRIP_SEQUENCE_SQL = f"""WITH {TRIPS_SQL}
 SELECT trip_id, license, pickup_ts, row_number() OVER series AS trip_no, lag(trip_id) OVER series AS previous_trip_id
-FROM clean WHERE license IS NOT NULL WINDOW series AS (PARTITION BY license ORDER BY pickup_ts, trip_id)"""
+FROM clean WHERE license IS NOT NULL WINDOW series AS {_SERIES_SQL}"""
 
 
 def all_waits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def wait_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return _waits(spark, data_dir).select("trip_id", "wait_secs", measures.wait_hours("wait_secs").alias("wait_hours"))
 
 
-WAIT_HOURS_SQL = f"{_WAITS_SQL} SELECT trip_id, wait_secs, CAST(floor(wait_secs / 3600) AS BIGINT) AS wait_hours FROM waits"
+WAIT_HOURS_SQL = f"""{_WAITS_SQL}
+SELECT trip_id, wait_secs, CAST(floor(wait_secs / 3600) AS BIGINT) AS wait_hours FROM waits"""
 
 
 def wait_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,8 @@ def stats_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATS_BY_ZONE_SQL = f"""{_ZONED_WAITS_SQL}
-SELECT dropoff_zone AS zone, count(*) AS waits, avg(wait_secs) AS avg_wait_secs, stddev_samp(wait_secs) AS stddev_wait_secs
+SELECT dropoff_zone AS zone, count(*) AS waits, avg(wait_secs) AS avg_wait_secs,
+       stddev_samp(wait_secs) AS stddev_wait_secs
 FROM short_waits GROUP BY ALL"""
 
 
@@ -88,9 +91,11 @@ def best_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BEST_DISTRICTS_SQL = f"""WITH {zoned_trips_sql(inputs.DISTRICTS)}, {waits_sql("zoned_clean")}
-SELECT dropoff_hour, CAST(row_number() OVER (PARTITION BY dropoff_hour ORDER BY avg_wait_secs, district) AS INT) AS wait_rank,
+SELECT dropoff_hour,
+       CAST(row_number() OVER (PARTITION BY dropoff_hour ORDER BY avg_wait_secs, district) AS INT) AS wait_rank,
        district, waits, avg_wait_secs
-FROM (SELECT hour(dropoff_ts) AS dropoff_hour, dropoff_zone AS district, count(*) AS waits, avg(wait_secs) AS avg_wait_secs
+FROM (SELECT hour(dropoff_ts) AS dropoff_hour, dropoff_zone AS district, count(*) AS waits,
+             avg(wait_secs) AS avg_wait_secs
       FROM short_waits WHERE dropoff_zone <> 'NA' GROUP BY 1, 2 HAVING count(*) >= 5)
 QUALIFY wait_rank <= 3"""
 
@@ -114,10 +119,10 @@ def shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHIFTS_SQL = f"""WITH {TRIPS_SQL},
 paused AS (
-    SELECT *, date_diff('second', lag(dropoff_ts) OVER (PARTITION BY license ORDER BY pickup_ts, trip_id), pickup_ts) AS pause
+    SELECT *, date_diff('second', lag(dropoff_ts) OVER {_SERIES_SQL}, pickup_ts) AS pause
     FROM clean WHERE license IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (pause IS NULL OR pause >= 14400) OVER (PARTITION BY license ORDER BY pickup_ts, trip_id) AS shift_no
+    SELECT *, count(*) FILTER (pause IS NULL OR pause >= 14400) OVER {_SERIES_SQL} AS shift_no
     FROM paused)
 SELECT license, shift_no, min(pickup_ts) AS start_ts, max(dropoff_ts) AS end_ts, count(*) AS trips,
        CAST(sum(passengers) AS BIGINT) AS passengers, CAST(sum(duration_secs) AS BIGINT) AS occupied_secs,

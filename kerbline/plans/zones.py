@@ -19,7 +19,8 @@ def priority_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return zoning.zones.select("file_name", "feature_pos", "layer", "zone", "priority", "area", "zone_rank")
 
 
-PRIORITY_ORDER_SQL = f"WITH {ZONES_SQL} SELECT file_name, pos AS feature_pos, layer, zone, priority, area, zone_rank FROM zones"
+PRIORITY_ORDER_SQL = f"""WITH {ZONES_SQL}
+SELECT file_name, pos AS feature_pos, layer, zone, priority, area, zone_rank FROM zones"""
 
 
 def pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ ENDPOINT_ZONES_SQL = f"WITH {zoned_trips_sql()} SELECT trip_id, pickup_zone, dro
 def trips_outside(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips of plausible duration that end in no borough, which point to bad positions or gaps in the map."""
     plausible = inputs.good_trips(spark, data_dir).where(trips.has_plausible_duration())
-    return demand.ending_outside(plausible, inputs.zone_index(spark, data_dir)).select("trip_id", "license", *trips.DROPOFF)
+    outside = demand.ending_outside(plausible, inputs.zone_index(spark, data_dir))
+    return outside.select("trip_id", "license", *trips.DROPOFF)
 
 
 TRIPS_OUTSIDE_SQL = f"""WITH {zoned_trips_sql()}

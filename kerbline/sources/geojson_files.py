@@ -15,6 +15,8 @@ from kerbline.staging import stage_and_measure
 
 log = logging.getLogger(__name__)
 
+DECODED_COLUMNS = ("readable", "id", "properties", "geometry", "features", "geometries")
+
 
 def read_geojson_files(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``file_path``, ``file_name`` and ``geojson`` per file under a path or glob."""
@@ -49,7 +51,6 @@ def set_aside_unreadable(decoded: DataFrame, folder: str) -> DataFrame:
     lean = decoded.withColumn("geojson", F.expr("IF(readable, NULL, geojson)"))
     lean, seen = stage_and_measure(lean, documents=F.count("*"), unreadable=F.expr("count_if(NOT readable)"))
     if seen["unreadable"]:
-        scalars = [name for name, kind in lean.dtypes if "<" not in kind and kind != "variant"]
-        lean.where("NOT readable").select(*scalars).drop("readable").write.parquet(folder)
+        lean.where("NOT readable").drop(*DECODED_COLUMNS).write.parquet(folder)
         log.warning("%d of %d documents are unreadable; see %s", seen["unreadable"], seen["documents"], folder)
     return lean.where("readable").drop("geojson", "readable")

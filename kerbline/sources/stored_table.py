@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection
 from typing import Any
 
@@ -23,12 +24,17 @@ class StoredTable:
     nothing, and one that runs again finds its labels in :meth:`applied`. Nothing is overwritten or deleted.
     There must be one writer at a time.
 
-    ``partition`` is an integer expression with a modest number of values, such as a day number.
+    ``partition`` is an integer expression with a modest number of values, such as a day number. A stream only
+    ever repeats its latest batch, so it can limit ``labels_kept`` and keep the manifest from growing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition: Column, labels_kept: int | None = None
+    ) -> None:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.partition = partition.cast("long")
+        self.partition, self.labels_kept = partition.cast("long"), labels_kept
+        published = files.list_names(spark, f"{self.path}/manifests")
+        self._version = int(published[-1].removesuffix(".json")) if published else 0
 
     def applied(self) -> set[str]:
         """The labels of all changes made so far."""
@@ -53,7 +59,9 @@ class StoredTable:
         """Add rows."""
         self.replace((), rows, labels)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], labels: Collection[str]) -> None:
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], labels: Collection[str]
+    ) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows, changes)``."""
         changes, touched = stage_and_measure(changes, parts=F.collect_set(self.partition))
         parts = set(touched["parts"])
@@ -78,8 +86,9 @@ class StoredTable:
         partitioned.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
         kept = [entry for entry in before["parts"] if entry[0] not in partitions]
         written = [[int(name.removeprefix("part=")), write] for name in files.list_names(self.spark, folder)]
-        after = {"version": before["version"] + 1, "parts": kept + written, "applied": [*before["applied"], *labels]}
-        files.publish_text(self.spark, f"{self.path}/manifests/{after['version']:012d}.json", json.dumps(after))
+        applied = deque([*before["applied"], *labels], maxlen=self.labels_kept)
+        after = {"version": before["version"] + 1, "parts": kept + written, "applied": list(applied)}
+        files.publish_text(self.spark, self._manifest_path(after["version"]), json.dumps(after))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to remove while no job is running."""
@@ -91,8 +100,12 @@ class StoredTable:
             if f"{write}/{part}" not in current
         ]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:012d}.json"
+
     def _manifest(self) -> dict[str, Any]:
-        versions = files.list_names(self.spark, f"{self.path}/manifests")
-        if not versions:
+        while files.exists(self.spark, self._manifest_path(self._version + 1)):
+            self._version += 1
+        if not self._version:
             return {"version": 0, "parts": [], "applied": []}
-        return json.loads(files.read_text(self.spark, f"{self.path}/manifests/{versions[-1]}"))
+        return json.loads(files.read_text(self.spark, self._manifest_path(self._version)))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline.sources.files import stored_bytes
 
@@ -61,3 +64,22 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write a Parquet table to a folder that does not exist yet, and return the rows as stored."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def write_with_quarantine(
+    rows: DataFrame, is_accepted: Column, raw_cells: Sequence[str], folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write ``folder/table=accepted`` and ``folder/table=quarantine`` in one pass, and return both as stored.
+
+    The ``raw_cells`` move into the struct ``raw``, which only quarantined rows fill.
+    """
+    sorted_out = rows.withColumns(
+        {
+            "raw": F.when(~is_accepted, F.struct(*raw_cells)),
+            "table": F.when(is_accepted, "accepted").otherwise("quarantine"),
+        }
+    ).drop(*raw_cells)
+    sorted_out.write.partitionBy("table").parquet(folder)
+    stored = rows.sparkSession.read.schema(sorted_out.schema).parquet(folder)
+    accepted, quarantined = (stored.where(F.col("table") == name).drop("table") for name in ("accepted", "quarantine"))
+    return accepted.drop("raw"), quarantined

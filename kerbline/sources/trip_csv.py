@@ -32,8 +32,8 @@ def _without_return(line: str) -> Column:
     return F.expr(rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
 
 
-def read_trip_csv(spark: SparkSession, path: str, file_name: Column | None = None) -> TripFiles:
-    """Read all files under a path or glob. ``file_name`` may derive a name from ``file_path``.
+def read_trip_csv(spark: SparkSession, path: str, file_name: str = "file_path") -> TripFiles:
+    """Read all files under a path or glob. ``file_name`` is SQL that derives a name from ``file_path``.
 
     Blank lines are skipped, and a file's first other line is its header. Cells are split at every comma and
     are not trimmed. An empty cell, one beyond the end of a short line and one that the header lacks are null.
@@ -44,31 +44,28 @@ def read_trip_csv(spark: SparkSession, path: str, file_name: Column | None = Non
         .where("trim(line) != ''")
     )
     # Within one split the generated ids rise in file order.
+    first_line = F.expr("min_by(line, struct(file_block_start, row_id)) AS header")
+    places = ", ".join(f"int(array_position(names, '{cell}')) - 1" for cell in TRIP_CELLS)
     headers = lookup_table(
-        lines.withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
+        lines.withColumn("row_id", F.monotonically_increasing_id())
         .groupBy("file_path")
-        .agg(F.min_by("line", "place").alias("header"))
-        .withColumn("names", F.transform(F.split("header", ","), lambda name: F.trim(name)))
-        .withColumn("places", F.array(*(F.array_position("names", cell).cast("int") - 1 for cell in TRIP_CELLS)))
+        .agg(first_line)
+        .selectExpr("*", f"{file_name} AS file_name", "transform(split(header, ','), name -> trim(name)) AS names")
+        .selectExpr("*", f"array({places}) AS places")
     )
-    matched = lines.join(headers.select("file_path", "header", "places"), "file_path")
+    matched = lines.join(headers, "file_path").select("file_name", "places", "line", "header")
     # Lines equal to the header are records too, all but one of them.
-    header_copies = (
-        matched.where("line = header")
-        .select("file_path", "line", "places")
-        .exceptAll(headers.select("file_path", "header", "places"))
-    )
-    name = (F.col("file_path") if file_name is None else file_name).alias("file_name")
+    like_header = matched.where("line = header").drop("header")
+    header_copies = like_header.exceptAll(headers.select("file_name", "places", "header"))
+    cells = (f"nullif(get(cells, places[{place}]), '') AS {cell}" for place, cell in enumerate(TRIP_CELLS))
     records = (
         matched.where("line != header")
-        .select("file_path", "line", "places")
-        .unionByName(header_copies)
-        .select(name, "places", F.split("line", ",").alias("cells"))
-        .selectExpr(
-            "file_name", *(f"nullif(get(cells, places[{place}]), '') AS {cell}" for place, cell in enumerate(TRIP_CELLS))
-        )
+        .drop("header")
+        .union(header_copies)
+        .withColumn("cells", F.split("line", ","))
+        .selectExpr("file_name", *cells)
     )
-    return TripFiles(records, headers.select(name, "names"))
+    return TripFiles(records, headers.select("file_name", "names"))
 
 
 def restore_trip_csv(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> TripFiles:
@@ -100,7 +97,7 @@ def restore_trip_csv(lines: DataFrame, folder: str, lines_per_part: int = LINES_
         .text(folder)
     )
 
-    written = read_trip_csv(lines.sparkSession, folder, F.regexp_extract("file_path", r".*/file_key=(\w+)/", 1))
+    written = read_trip_csv(lines.sparkSession, folder, "regexp_extract(file_path, '.*/file_key=([0-9a-f]+)/')")
     names = files.selectExpr("file_key AS file_name", "file_name AS archived_name")
     records = written.records.join(names, "file_name").selectExpr("archived_name AS file_name", *TRIP_CELLS)
     headers = names.join(written.headers.distinct(), "file_name", "left")

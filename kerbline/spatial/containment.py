@@ -66,7 +66,7 @@ def polygon_cells(
     along_row = Window.partitionBy(*ring_row).orderBy("cell_x")
     border = (
         edges.groupBy(*ring_row, "cell_x")
-        .agg(F.expr("concat(collect_list(edge), collect_list(beyond)) AS edges"), F.count_if("leaves_row").alias("exits"))
+        .agg(F.expr("concat(collect_list(edge), collect_list(beyond)) edges"), F.count_if("leaves_row").alias("exits"))
         .withColumns({"parity": F.sum("exits").over(along_row) % 2, "next_x": F.lead("cell_x").over(along_row)})
     )
     # Where the parity is odd, the cells up to the next border cell lie inside the ring.

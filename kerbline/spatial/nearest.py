@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions import planar
+from kerbline.functions.shapes import shape_digest
 from kerbline.spatial.containment import points_in_polygons
-from kerbline.spatial.pairs import shape_digest
 from kerbline.spatial.segments import END, SEGMENT, START, paths, segments
 from kerbline.staging import broadcast_if_small, lookup_table, stage, stage_and_measure
 
@@ -27,6 +27,9 @@ DROPPED_BITS = range(ADDRESS_BITS - 4, -1, -2)
 FEW_PER_POINT = 24
 FEW_PER_GROUP = 20_000
 
+# No row that describes cells is wider than this.
+ROW_BYTES = 120
+
 
 def nearest_shape(
     points: DataFrame, shapes: DataFrame, point_id: str, at: planar.Point, shape_id: str, tolerance: float = 1e-10
@@ -63,7 +66,8 @@ def nearest_shape(
     def measured(rows: DataFrame) -> DataFrame:
         near = _in_cell(rows.withColumn("level", F.explode(F.lit(levels))), "group", "level")
         gap = planar.distance_to_segment(START, END, ("x", "y"))
-        return near.join(candidates, ["level", "group_x", "group_y"]).selectExpr(*rows.columns, shape_id, f"{gap} AS gap")
+        paired = near.join(candidates, ["level", "group_x", "group_y"])
+        return paired.selectExpr(*rows.columns, shape_id, f"{gap} AS gap")
 
     # Measuring twice, first for the least distance and then for ties, shuffles one row per point.
     inside = stage(points_in_polygons(points, shapes).selectExpr(*points.columns, shape_id, "0D AS gap"))
@@ -88,9 +92,11 @@ def _candidates(points: DataFrame, pieces: DataFrame, tolerance: float) -> tuple
     pairs, progress = stage_and_measure(roots.distinct().withColumn("settled", F.lit(False)), open=F.count("*"))
     parent_bits, settled = ADDRESS_BITS, {}
     for bits in DROPPED_BITS:
-        still_open = broadcast_if_small(pairs.where("NOT settled").select(*cells), 48 * progress["open"])
+        still_open = broadcast_if_small(pairs.where("NOT settled").select(*cells), ROW_BYTES * progress["open"])
         groups = _children(points, "group", still_open, parent_bits, bits, ("x", "y", "x", "y"))
         clusters = _children(pieces, "cluster", still_open, parent_bits, bits, SEGMENT)
+        most_clusters = min(4 ** (ADDRESS_BITS - bits), 4 ** (parent_bits - bits) * progress["open"])
+        clusters = broadcast_if_small(clusters, ROW_BYTES * most_clusters)
         pairs, progress = stage_and_measure(
             _prune(groups.join(still_open, cells[:2]).join(clusters, cells[2:]), tolerance, is_last=bits == 0),
             open=F.expr("count_if(NOT settled)"),
@@ -111,14 +117,15 @@ def _candidates(points: DataFrame, pieces: DataFrame, tolerance: float) -> tuple
 def _children(
     rows: DataFrame, name: str, still_open: DataFrame, parent_bits: int, bits: int, segment: tuple[str, ...]
 ) -> DataFrame:
-    """Under each open cell, a struct ``name`` per occupied finer cell: its rows' count, box and one position."""
+    """Under each open cell, a struct ``<name>_of`` per occupied finer cell: its rows' count, box and one position."""
     x1, y1, x2, y2 = segment
     parent = [f"{name}_x", f"{name}_y"]
     summary = f"""struct(child_x AS x, child_y AS y, count(*) AS size, first({x1}) AS any_x, first({y1}) AS any_y,
         min(least({x1}, {x2})) AS xmin, min(least({y1}, {y2})) AS ymin,
         max(greatest({x1}, {x2})) AS xmax, max(greatest({y1}, {y2})) AS ymax)"""
     in_play = _in_cell(rows, name, parent_bits).join(still_open, parent, "left_semi")
-    return _in_cell(in_play, "child", bits).groupBy(*parent, "child_x", "child_y").agg(F.expr(summary).alias(f"{name}_of")).select(*parent, f"{name}_of")
+    children = _in_cell(in_play, "child", bits).groupBy(*parent, "child_x", "child_y")
+    return children.agg(F.expr(summary).alias(f"{name}_of")).drop("child_x", "child_y")
 
 
 def _prune(pairs: DataFrame, tolerance: float, is_last: bool) -> DataFrame:

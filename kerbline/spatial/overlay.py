@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from kerbline.functions import planar
 from kerbline.functions.shapes import bounds, is_polygonal
 from kerbline.spatial.boxes import Boxes, overlapping_boxes
-from kerbline.spatial.segments import END, SEGMENT, START, contacts, paths, rising, segment_bounds, segments, with_inner_side
+from kerbline.spatial.segments import (
+    END,
+    SEGMENT,
+    START,
+    contacts,
+    paths,
+    rising,
+    segment_bounds,
+    segments,
+    with_inner_side,
+)
 from kerbline.staging import stage_and_measure
 
 

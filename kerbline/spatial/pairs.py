@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.shapes import dimension
+from kerbline.functions.shapes import dimension, shape_digest
 from kerbline.spatial.boxes import Boxes, overlapping_boxes
 from kerbline.spatial.containment import points_in_cells, polygon_cells, size_profile, with_sizes
-from kerbline.spatial.segments import SEGMENT, paths, segment_bounds, segments, with_inner_side
+from kerbline.spatial.segments import SEGMENT, paths, segment_bounds, segments, turned_where, with_inner_side
 from kerbline.staging import broadcast_if_small, size_in_bytes, stage_and_measure
 
 # A shape's marks are the places where its paths start or end. A path that meets nothing lies where its mark
@@ -22,11 +22,6 @@ from kerbline.staging import broadcast_if_small, size_in_bytes, stage_and_measur
 LONE_POINT, LINE_JOINT, LINE_END, RING_START = MARK_KINDS = range(4)
 
 
-def shape_digest(*columns: str) -> Column:
-    """A key that is equal for rows whose ``geometry`` and further ``columns`` are equal."""
-    return F.unhex(F.sha2(F.to_json(F.struct("geometry", *columns)), 256))
-
-
 class ShapePairs:
     """Finds evidence about pairs of a left shape ``a_shape`` and a right shape ``b_shape``.
 
@@ -58,7 +53,10 @@ class ShapePairs:
         is_own = F.col("is_left") == (side == "a")
         mark_counts = ", ".join(f"size(marks) - size(array_remove(marks.kind, {kind}))" for kind in MARK_KINDS)
         described = self.shapes.where(is_own).selectExpr(
-            "digest", f"shape AS {side}_shape", f"outline AS {side}_outline", f"array({mark_counts}) AS {side}_mark_counts"
+            "digest",
+            f"shape AS {side}_shape",
+            f"outline AS {side}_outline",
+            f"array({mark_counts}) AS {side}_mark_counts",
         )
         own = self._rows.where(is_own).select("digest", *(self.on if side == "a" else ()), *self.columns[side])
         return own.join(self._sized(described), "digest").drop("digest")
@@ -83,11 +81,14 @@ class ShapePairs:
         """
         owner = ["shape", "is_left", *self.on, "is_area", *(["outline"] if self.may_pair else [])]
         shapes = self.shapes.withColumn("is_area", F.col("dimension") == 2)
-        edges = (
+        # A stretch that a line runs over again and again counts once, whichever way it is run.
+        backward = "x1 > x2 OR (x1 = x2 AND y1 > y2)"
+        steps = (
             segments(with_inner_side(paths(shapes.select(*owner, "geometry"))))
             .where("x1 != x2 OR y1 != y2")
-            .selectExpr(*owner, *SEGMENT, "IF(is_area, inner_side, 0) AS inner_side", "int(NULL) AS mark")
+            .selectExpr(*owner, *SEGMENT, f"IF(is_area, inner_side * IF({backward}, -1, 1), 0) AS inner_side")
         )
+        edges = turned_where(steps, backward).distinct().selectExpr("*", "int(NULL) AS mark")
         marks = shapes.selectExpr(*owner, "inline(marks)").selectExpr(*owner, "x", "y", "x", "y", "0", "kind")
         pieces = edges.union(marks).withColumns({"piece": F.monotonically_increasing_id(), **segment_bounds(reach / 2)})
         boxes = Boxes.of(pieces)
@@ -107,18 +108,18 @@ class ShapePairs:
 
 
 def _with_marks(shapes: DataFrame) -> DataFrame:
-    moving = "filter(flatten(geometry.parts), path -> array_min(path) != array_max(path))"
-    still = "filter(flatten(geometry.parts), path -> array_min(path) = array_max(path))"
-    tipped = shapes.selectExpr(
-        "*", f"sort_array(flatten(transform({moving}, path -> array(path[0], element_at(path, -1))))) AS tips"
-    )
+    """Add ``marks``, an array of distinct structs of x, y and ``kind``."""
+    tips = """sort_array(flatten(transform(flatten(geometry.parts), path -> transform(
+        array(path[0], element_at(path, -1)),
+        tip -> struct(tip[0] AS x, tip[1] AS y, exists(path, position -> position != tip) AS moves)))))"""
     # Equal tips are adjacent, so their number follows from the first and last place of each run.
     firsts, lasts = (
-        f"filter(transform(tips, (tip, place) -> place), place -> NOT tips[place] <=> get(tips, place {step}))"
+        f"filter(sequence(0, size(tips) - 1), place -> NOT tips[place] <=> get(tips, place {step}))"
         for step in ("- 1", "+ 1")
     )
-    kind = f"CASE WHEN dimension = 2 THEN {RING_START} WHEN (high - low) % 2 = 0 THEN {LINE_END} ELSE {LINE_JOINT} END"
-    marks = f"""concat(
-        zip_with({firsts}, {lasts}, (low, high) -> named_struct('x', tips[low][0], 'y', tips[low][1], 'kind', {kind})),
-        transform({still}, path -> named_struct('x', path[0][0], 'y', path[0][1], 'kind', {LONE_POINT})))"""
-    return tipped.selectExpr(*shapes.columns, f"{marks} AS marks")
+    kind = f"""CASE WHEN NOT tips[low].moves THEN {LONE_POINT}
+                    WHEN dimension = 2 THEN {RING_START}
+                    WHEN (high - low) % 2 = 0 THEN {LINE_END}
+                    ELSE {LINE_JOINT} END"""
+    marks = f"zip_with({firsts}, {lasts}, (low, high) -> struct(tips[low].x AS x, tips[low].y AS y, {kind} AS kind))"
+    return shapes.selectExpr("*", f"{tips} AS tips").selectExpr(*shapes.columns, f"{marks} AS marks")

@@ -219,7 +219,8 @@ def _node_facts(nodes: DataFrame) -> DataFrame:
     facts = f"""aggregate(transform(ranked, ray -> struct({", ".join(nearest)})), {_fact(*at_node, 0)},
         (facts, seen) -> facts | {_fact(*along, 1)} | {_fact(*sector.values(), 2)})"""
     placed = (
-        f"size(filter({side}_pieces, piece -> piece.mark <=> {kind})) AS {name}" for (side, kind), name in _PLACED.items()
+        f"size(filter({side}_pieces, piece -> piece.mark <=> {kind})) AS {name}"
+        for (side, kind), name in _PLACED.items()
     )
     return (
         nodes.selectExpr("*", f"{rays} AS rays", *placed)

@@ -36,7 +36,10 @@ def with_inner_side(rings: DataFrame) -> DataFrame:
     """
     corners = without_repeats(rings).withColumn("corner", F.expr("int(array_position(path, array_min(path))) - 1"))
     around = corners.selectExpr(
-        "*", "get(path, IF(corner = 0, size(path) - 2, corner - 1)) AS p", "path[corner] AS q", "get(path, corner + 1) AS r"
+        "*",
+        "get(path, IF(corner = 0, size(path) - 2, corner - 1)) AS p",
+        "path[corner] AS q",
+        "get(path, corner + 1) AS r",
     )
     turn = planar.orientation(*map(planar.position, "pqr"))
     return around.selectExpr(*rings.columns, f"IF(size(path) < 4, 0, IF(ring_pos = 0, 1, -1) * {turn}) AS inner_side")

@@ -39,9 +39,9 @@ def audit_polygons(shapes: DataFrame) -> DataFrame:
 
     faults = [collapsed, _edge_faults(met), _nesting_faults(rings.where("has_siblings")), *_split_interiors(met)]
     ranked = (found.withColumn("check", F.lit(place)) for place, found in enumerate(faults))
-    first_fault = reduce(DataFrame.union, ranked).groupBy("polygon").agg(F.expr("min(struct(check, reason)).reason AS reason"))
+    first_fault = reduce(DataFrame.union, ranked).groupBy("polygon").agg(F.expr("min(struct(check, reason)) AS fault"))
     kept = (name for name in shapes.columns if name != "geometry")
-    return polygons.join(first_fault, "polygon", "left").select(*kept, F.isnull("reason").alias("valid"), "reason")
+    return polygons.join(first_fault, "polygon", "left").select(*kept, F.isnull("fault").alias("valid"), "fault.reason")
 
 
 def _edge_faults(met: DataFrame) -> DataFrame:
@@ -86,7 +86,9 @@ def _split_interiors(met: DataFrame) -> list[DataFrame]:
         touch_points(met.where("NOT in_one_ring AND a.member_pos = b.member_pos"))
         .selectExpr("*", "explode(array(a.ring_pos, b.ring_pos)) AS ring_pos")
         .selectExpr(
-            "polygon", "to_json(struct(polygon, a.member_pos, ring_pos)) AS src", "to_json(struct(polygon, a.member_pos, x, y)) AS dst"
+            "polygon",
+            "to_json(struct(polygon, a.member_pos, ring_pos)) AS src",
+            "to_json(struct(polygon, a.member_pos, x, y)) AS dst",
         )
         .distinct(),
         links=F.count("*"),

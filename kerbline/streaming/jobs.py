@@ -6,9 +6,11 @@ Spark's file sink, and updates are labelled with their batch number in a :class:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -51,6 +53,20 @@ def _with_watermark(timely: DataFrame) -> DataFrame:
     return timely.withWatermark("pickup_ts", f"{MAX_DELAY_HOURS + 1} hours")
 
 
+def _first_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key over the whole life of the stream.
+
+    Streaming deduplication has no map-side step, so a flood of copies would all reach one task. Dropping the
+    repeats within each Arrow batch first keeps that from happening.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(distinct, rows.schema).dropDuplicates([key])
+
+
 def _appended(rows: DataFrame, folder: str, name: str, *more: DataStreamWriter) -> StreamJob:
     reader = rows.sparkSession.read.schema(rows.schema)
     return StreamJob([append_to(rows, folder, name), *more], lambda: reader.parquet(f"{folder}/{name}"))
@@ -61,8 +77,10 @@ def _each_batch(rows: DataFrame, folder: str, name: str, handle: Callable[[DataF
     return writer.foreachBatch(lambda batch, number: handle(batch, f"batch {number}"))
 
 
-def _upserted(rows: DataFrame, folder: str, name: str, key: list[str], partition: Column, *more: DataStreamWriter) -> StreamJob:
-    table = StoredTable(rows.sparkSession, f"{folder}/{name}", rows.schema, partition)
+def _upserted(
+    rows: DataFrame, folder: str, name: str, key: list[str], partition: Column, *more: DataStreamWriter
+) -> StreamJob:
+    table = StoredTable(rows.sparkSession, f"{folder}/{name}", rows.schema, partition, labels_kept=1)
     query = _each_batch(rows, folder, name, lambda batch, label: table.upsert(batch, key, [label]))
     return StreamJob([query, *more], table.read)
 
@@ -74,7 +92,7 @@ def ingest_trips(raw: DataFrame, folder: str) -> StreamJob:
     digest of every record and has no watermark.
     """
     digest = F.unhex(F.sha2(F.to_json(F.array(*TRIP_CELLS)), 256))
-    distinct = good_trips(raw.withColumn("digest", digest)).dropDuplicates(["digest"]).drop("digest")
+    distinct = _first_copies(good_trips(raw.withColumn("digest", digest)), "digest").drop("digest")
     return _appended(distinct, folder, "trips", append_to(keep_failed(parse_records(raw)), folder, "quarantine"))
 
 
@@ -134,4 +152,4 @@ def match_routes(raw: DataFrame, routes: DataFrame, folder: str) -> StreamJob:
     """
     metered = good_trips(raw).select("trip_id", "license", miles_to_km("distance_miles").alias("metered_km"))
     driven = readable(decode_geometry_collections(routes)).select("trip_id", route_km().alias("route_km"))
-    return _appended(metered.join(driven.dropDuplicates(["trip_id"]), "trip_id"), folder, "matches")
+    return _appended(metered.join(_first_copies(driven, "trip_id"), "trip_id"), folder, "matches")

@@ -12,7 +12,9 @@ from kerbline.sources.tables import SCHEMAS
 
 # State lives on executor disks, not on the heap, and each batch uploads only its changes to the checkpoint.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -25,7 +27,8 @@ def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 def append_to(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
     """A query that appends each row exactly once to the Parquet table ``folder/name``."""
-    return rows.writeStream.format("parquet").options(path=f"{folder}/{name}", checkpointLocation=f"{folder}/progress/{name}")
+    writer = rows.writeStream.format("parquet")
+    return writer.options(path=f"{folder}/{name}", checkpointLocation=f"{folder}/progress/{name}")
 
 
 def drain(spark: SparkSession, queries: Sequence[DataStreamWriter], state_partitions: int | None = None) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,11 +29,14 @@ class WaitLedger:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.trips = StoredTable(spark, f"{folder}/trips", StructType.fromDDL(TRIPS), epoch_day("pickup_ts"))
-        self.sums = StoredTable(spark, f"{folder}/wait_sums", StructType.fromDDL(SUMS), F.year("dropoff_date"))
+        def table(name: str, schema: str, partition: Column) -> StoredTable:
+            return StoredTable(spark, f"{folder}/{name}", StructType.fromDDL(schema), partition, labels_kept=1)
+
+        self.trips = table("trips", TRIPS, epoch_day("pickup_ts"))
+        self.sums = table("wait_sums", SUMS, F.year("dropoff_date"))
 
     def add(self, arrived: DataFrame, label: str) -> None:
-        """Take in a batch of clean trips. Doing so again under the same label changes nothing."""
+        """Take in a batch of clean trips. Repeating the latest batch under its label changes nothing."""
         arrived, seen = stage_and_measure(arrived, days=F.collect_set(epoch_day("pickup_ts")))
         # The sums go first, because they are computed from the trips as they were before this batch.
         if label not in self.sums.applied():
@@ -61,9 +64,8 @@ def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     period = F.floor(F.unix_seconds("pickup_ts") / REACH_SECS)
     affected = arrived.select("license", F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
     nearby = stored.withColumn("period", period).join(lookup_table(affected), ["license", "period"], "left_semi")
-    both_states = stage(
-        nearby.select(*arrived.columns, F.explode(F.lit([-1, 1])).alias("sign")).unionByName(arrived.withColumn("sign", F.lit(1)))
-    )
+    before_and_after = nearby.select(*arrived.columns, F.explode(F.lit([-1, 1])).alias("sign"))
+    both_states = stage(before_and_after.unionByName(arrived.withColumn("sign", F.lit(1))))
     signed = between_fares(waits_after(both_states, key=("license", "sign"))).select(
         "zone",
         date_of("dropoff_ts").alias("dropoff_date"),
@@ -75,4 +77,5 @@ def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def _total(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("zone", "dropoff_date").agg(*(F.sum(name).alias(name) for name in ("waits", "secs", "squared_secs")))
+    totals = (F.sum(name).alias(name) for name in ("waits", "secs", "squared_secs"))
+    return sums.groupBy("zone", "dropoff_date").agg(*totals)

@@ -120,12 +120,16 @@ class Shape:
         return INTERIOR if self.dimension == 2 and self.members_around(point) else EXTERIOR
 
     def members_around(self, point):
-        return sum(in_ring(point, shell) and not any(in_ring(point, hole) for hole in holes) for shell, *holes in self.members)
+        return sum(
+            in_ring(point, shell) and not any(in_ring(point, hole) for hole in holes) for shell, *holes in self.members
+        )
 
 
 def nodes_of(*shapes):
     segments = [segment for one in shapes for segment in one.segments]
-    nodes = set().union(*(one.vertices for one in shapes), *(common_points(*pair) for pair in combinations(segments, 2)))
+    nodes = set().union(
+        *(one.vertices for one in shapes), *(common_points(*pair) for pair in combinations(segments, 2))
+    )
     return segments, nodes
 
 
@@ -197,7 +201,9 @@ def is_valid(shape):
 def _connected(pieces):
     def adjoin(one, other):
         x = one[1] if one[1] == other[0] else one[0] if one[0] == other[1] else None
-        return x is not None and max(height(one[2], x), height(other[2], x)) < min(height(one[3], x), height(other[3], x))
+        return x is not None and max(
+            height(one[2], x), height(other[2], x)
+        ) < min(height(one[3], x), height(other[3], x))
 
     reached = pieces[:1]
     for one in reached:
@@ -237,7 +243,9 @@ def random_geometry(rng, size=6):
         path = points(1, 4)
         return path + path[:1] if len(path) == 1 or rng.random() < 0.2 else path
 
-    kind = rng.choice(["Point", "MultiPoint", "LineString", "LineString", "MultiLineString", "MultiLineString", *[None] * 5])
+    kind = rng.choice(
+        ["Point", "MultiPoint", "LineString", "LineString", "MultiLineString", "MultiLineString", *[None] * 5]
+    )
     if kind is None:
         while not is_valid(Shape(polygon := random_polygon(rng, size))):
             pass

@@ -24,7 +24,9 @@ def arrow_table(rows, schema):
     """Tuples or dictionaries as an Arrow table with a simple Spark schema."""
     fields = [(name, ARROW_TYPES[kind]) for name, kind in (column.split() for column in schema.split(","))]
     names = [name for name, _ in fields]
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(names, row)) for row in rows], pa.schema(fields))
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(names, row)) for row in rows], pa.schema(fields)
+    )
 
 
 def frame(spark, rows, schema):
@@ -81,7 +83,9 @@ def collection(*members):
 
 def shapes(spark, geometries, key):
     """Decoded geometries, numbered from 0 in the column ``key``."""
-    documents = frame(spark, [(place, json.dumps(one)) for place, one in enumerate(geometries)], f"{key} long, geojson string")
+    documents = frame(
+        spark, [(place, json.dumps(one)) for place, one in enumerate(geometries)], f"{key} long, geojson string"
+    )
     return features.readable(features.decode_geometries(documents))
 
 
@@ -113,7 +117,9 @@ def tuples(rows, *columns):
 
 def _sort_key(row):
     exact_first = sorted(row, key=lambda value: isinstance(value, float))
-    return [(type(value).__name__, value or 0) if not isinstance(value, str) else ("str", value) for value in exact_first]
+    return [
+        (type(value).__name__, value or 0) if not isinstance(value, str) else ("str", value) for value in exact_first
+    ]
 
 
 def assert_same(actual, expected):
@@ -123,7 +129,9 @@ def assert_same(actual, expected):
     assert len(found) == len(wanted)
     for one, other in zip(found, wanted):
         if one != other:
-            assert one == tuple(pytest.approx(cell, rel=1e-9, abs=1e-15) if isinstance(cell, float) else cell for cell in other)
+            assert one == tuple(
+                pytest.approx(cell, rel=1e-9, abs=1e-15) if isinstance(cell, float) else cell for cell in other
+            )
 
 
 def stops_once(after=0):

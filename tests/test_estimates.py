@@ -3,7 +3,6 @@
 from bisect import bisect_left, bisect_right
 
 from kerbline.plans import demand, speed, waits
-from kerbline.plans.inputs_sql import zoned_trips_sql
 
 
 def is_near_rank(value, values, share):
@@ -19,7 +18,9 @@ def test_median_speed(spark, sql, data_dir):
 
 
 def test_wait_quantiles(spark, sql, data_dir):
-    lists = sql(f"SELECT zone, list_sort(list(wait_secs)) AS secs FROM ({waits.WAITS_BETWEEN_FARES_SQL}) GROUP BY 1", data_dir)
+    lists = sql(
+        f"SELECT zone, list_sort(list(wait_secs)) AS secs FROM ({waits.WAITS_BETWEEN_FARES_SQL}) GROUP BY 1", data_dir
+    )
     by_zone = {row["zone"]: row["secs"] for row in lists.to_pylist()}
     rows = waits.quantiles_by_zone(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == [(zone, percent) for zone in sorted(by_zone) for percent in (50, 90, 99)]
@@ -28,10 +29,7 @@ def test_wait_quantiles(spark, sql, data_dir):
 
 
 def test_driver_estimates(spark, sql, data_dir):
-    query = f"""WITH {zoned_trips_sql()}
-    SELECT pickup_zone, coalesce(CAST(pickup_date AS VARCHAR), 'all') AS period, count(*) AS trips, count(DISTINCT license) AS drivers
-    FROM zoned WHERE license <> 'null' AND pickup_zone <> 'NA' GROUP BY pickup_zone, ROLLUP (pickup_date)"""
-    counted = {(row["pickup_zone"], row["period"]): row for row in sql(query, data_dir).to_pylist()}
+    counted = {(row["zone"], row["period"]): row for row in sql(demand.EXACT_DRIVERS_SQL, data_dir).to_pylist()}
     rows = demand.estimated_drivers(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(counted)
     for zone, period, trips, estimate in rows:

@@ -12,7 +12,6 @@ from kerbline.operators import features
 from kerbline.operators.normalising import normalise_collections, verify_collections
 from kerbline.plans import geojson as jobs
 from kerbline.plans import reports
-from kerbline.plans.inputs_sql import SPEEDS_SQL, waits_sql, zoned_trips_sql
 from kerbline.sources import geojson_files
 from tests import brute_force as exact
 from tests.builders import assert_same, box, collection, feature, frame, ring, shape, shapes, stored_rows, tuples
@@ -21,9 +20,24 @@ POINT = '{"type":"Point","coordinates":[1,2]}'
 
 # Deliberately broken documents, made up for the tests.
 UNREADABLE = [
-    *(None, "", "null", "[]", "7", POINT[:-1], POINT + " x", POINT + POINT, POINT + ",1", POINT + "]", json.dumps(POINT)),
+    *(
+        None,
+        "",
+        "null",
+        "[]",
+        "7",
+        POINT[:-1],
+        POINT + " x",
+        POINT + POINT,
+        POINT + ",1",
+        POINT + "]",
+        json.dumps(POINT),
+    ),
     *(POINT.replace("Point", name) for name in ("point", "Circle", "GeometryCollection", "MultiPoint", "LineString")),
-    *(POINT.replace("[1,2]", text) for text in ("[]", "[1]", '[1,"2"]', "[1,null]", "[1,2,true]", "[[1,2]]", '"[1,2]"', "3", "null")),
+    *(
+        POINT.replace("[1,2]", text)
+        for text in ("[]", "[1]", '[1,"2"]', "[1,null]", "[1,2,true]", "[[1,2]]", '"[1,2]"', "3", "null")
+    ),
     *(POINT.replace("[1,2]", text) for text in ("[1,NaN]", "[1,1e999]", "[1,2,[3]]", "[01,2]", "[1,2,]", "{}")),
     POINT.replace('"', "'"),
     POINT.replace("type", "Type"),
@@ -67,7 +81,10 @@ lines = st.lists(positions, min_size=2, max_size=4)
 polygons = st.lists(lines.map(lambda path: path + path[:1]), min_size=1, max_size=2)
 nested = st.recursive(numbers | st.none(), lambda inner: st.lists(inner, max_size=3), max_leaves=8)
 geometries = st.one_of(
-    *(st.builds(shape, st.just(kind), members) for kind, members in [("Point", positions), ("LineString", lines), ("Polygon", polygons)]),
+    *(
+        st.builds(shape, st.just(kind), members)
+        for kind, members in [("Point", positions), ("LineString", lines), ("Polygon", polygons)]
+    ),
     st.builds(shape, st.sampled_from(list(exact.DEPTHS)), st.lists(positions | lines | polygons, max_size=2) | nested),
 )
 
@@ -102,7 +119,9 @@ def test_properties_are_lifted_without_conversion(spark):
         {"name": 7, "cartodb_id": "41", "kind": ["x"], "height_m": "2", "lit": 1},
         {"Name": "x", "cartodb_id": 2**31, "address": {"name": "y"}},
     ]
-    decoded = features.decode_features(documents(spark, [json.dumps(feature(json.loads(POINT), **one)) for one in given_properties]))
+    decoded = features.decode_features(
+        documents(spark, [json.dumps(feature(json.loads(POINT), **one)) for one in given_properties])
+    )
     lifted = features.lift_properties(decoded, jobs.MAP_PROPERTIES)
     assert tuples(lifted, "key", "name", "cartodb_id", "kind", "height_m", "lit", "errors") == [
         (0, "", 7, None, 3.0, False, ""),
@@ -127,10 +146,14 @@ def test_areas(spark):
 def test_collections_are_written_in_order_across_runs(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(features, "ELEMENTS_PER_RUN", 4)
     points = [shape("Point", [n, 0]) for n in range(30)]
-    rows = shapes(spark, points, "key").selectExpr("key - 10 AS place", "int(key = 7) AS sheet", "geometry").repartition(5)
+    rows = shapes(spark, points, "key").selectExpr(
+        "key - 10 AS place", "int(key = 7) AS sheet", "geometry"
+    ).repartition(5)
     sheets = features.Collections.of_geometries(rows, "sheet", "place")
     sheets.write(str(tmp_path / "sheets"))
-    expected = [{"type": "GeometryCollection", "geometries": members} for members in (points[:7] + points[8:], points[7:8])]
+    expected = [
+        {"type": "GeometryCollection", "geometries": members} for members in (points[:7] + points[8:], points[7:8])
+    ]
     assert [json.loads(text) for _, text in tuples(sheets.documents(), "sheet", "geojson")] == expected
     written = geojson_files.read_geojson_files(spark, str(tmp_path / "sheets"))
     assert [json.loads(text) for _, text in tuples(written, "file_path", "geojson")] == expected
@@ -150,11 +173,15 @@ def test_whole_files_and_line_files_are_read(spark, tmp_path):
 
 
 def test_a_changed_file_fails_the_round_trip(spark, tmp_path):
-    normal = normalise_collections(documents(spark, [collection(), collection(feature(box(0, 0, 1, 1))), None]), "key", str(tmp_path))
+    normal = normalise_collections(
+        documents(spark, [collection(), collection(feature(box(0, 0, 1, 1))), None]), "key", str(tmp_path)
+    )
     assert tuples(normal, "key", "features", "vertices") == [(0, 0, 0), (1, 1, 5)]
     assert len(list(Path(tmp_path, "collections").glob("*/part-*"))) == 2
     with pytest.raises(ValueError, match="key=1"):
-        verify_collections(normal.withColumn("geojson", F.expr("replace(geojson, '1.0', '2.0')")), "key", f"{tmp_path}/collections")
+        verify_collections(
+            normal.withColumn("geojson", F.expr("replace(geojson, '1.0', '2.0')")), "key", f"{tmp_path}/collections"
+        )
 
 
 def positions_of(geometry):
@@ -168,7 +195,15 @@ def map_features(data_dir):
 
 
 def test_sample_features_are_scanned_and_exported(spark, data_dir, map_features):
-    kinds = {type(None): "null", str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
+    kinds = {
+        type(None): "null",
+        str: "string",
+        int: "number",
+        float: "number",
+        bool: "boolean",
+        list: "array",
+        dict: "object",
+    }
     scanned = {row.feature_id: row for row in jobs.scan_features(spark, data_dir).collect()}
     exported = {row.feature_id: row for row in jobs.export_features(spark, data_dir).collect()}
     assert len(scanned) == len(map_features)
@@ -184,7 +219,9 @@ def test_sample_features_are_scanned_and_exported(spark, data_dir, map_features)
         assert (*exported[key][1:4], json.loads(exported[key].geojson)) == ("id" in read, *counts, read)
 
 
-@pytest.mark.parametrize("job, member", [(jobs.export_sheet_features, "features"), (jobs.export_sheet_geometries, "geometries")])
+@pytest.mark.parametrize(
+    "job, member", [(jobs.export_sheet_features, "features"), (jobs.export_sheet_geometries, "geometries")]
+)
 def test_sample_sheets_are_exported(spark, data_dir, map_features, job, member):
     sheets = job(spark, data_dir).collect()
     assert sorted(row.sheet_id for row in sheets) == sorted({sheet for _, sheet, read in map_features if read} - {None})
@@ -192,35 +229,42 @@ def test_sample_sheets_are_exported(spark, data_dir, map_features, job, member):
         members = [read for _, sheet, read in map_features if read and sheet == row.sheet_id]
         outlines = [one["geometry"] for one in members]
         assert json.loads(row.geojson)[member] == (members if member == "features" else outlines)
-        assert row[1:4] == (len(members), sum(len(positions_of(one)) for one in outlines), ",".join(one["type"] for one in outlines))
+        assert row[1:4] == (
+            len(members),
+            sum(len(positions_of(one)) for one in outlines),
+            ",".join(one["type"] for one in outlines),
+        )
 
 
 def test_sample_fences_are_exported(spark, data_dir):
-    read = {row["fence_id"]: exact.read_geometry(exact.read_json(row["geojson"])) for row in stored_rows(data_dir, "geofences")}
+    read = {
+        row["fence_id"]: exact.read_geometry(exact.read_json(row["geojson"]))
+        for row in stored_rows(data_dir, "geofences")
+    }
     found = {row.fence_id: json.loads(row.geojson) for row in jobs.export_geometries(spark, data_dir).collect()}
     assert found == {key: geometry for key, geometry in read.items() if geometry}
 
 
 def test_sample_files_are_scanned_and_normalised(spark, data_dir):
     uploads = {row["file_id"]: exact.read_json(row["geojson"]) for row in stored_rows(data_dir, "feature_files")}
-    files = {key: read for key, value in uploads.items() if (read := exact.read_collection(value, "features", exact.read_feature)) is not None}
+    files = {
+        key: read
+        for key, value in uploads.items()
+        if (read := exact.read_collection(value, "features", exact.read_feature)) is not None
+    }
     normal = {row.file_id: json.loads(row.geojson) for row in jobs.normalise_feature_files(spark, data_dir).collect()}
     assert normal == {key: {"type": "FeatureCollection", "features": read} for key, read in files.items()}
     rows = jobs.scan_feature_files(spark, data_dir).collect()
     assert {row[:2]: (json.loads(row.properties_json), row.first_x, row.first_y) for row in rows} == {
-        (key, place): (one["properties"], *positions_of(one["geometry"])[0]) for key, read in files.items() for place, one in enumerate(read)
+        (key, place): (
+            one["properties"],
+            *positions_of(one["geometry"])[0],
+        ) for key, read in files.items() for place, one in enumerate(read)
     }
 
 
 def test_district_map_carries_its_figures(spark, sql, data_dir):
-    expected = f"""WITH {zoned_trips_sql("district")}, {SPEEDS_SQL}, {waits_sql("zoned_clean")}
-    SELECT zone_rank, z.zone AS district, (SELECT count(*) FROM zoned WHERE pickup_zone = z.zone) AS pickups,
-           (SELECT pickup_hour FROM zoned WHERE pickup_zone = z.zone GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS peak_hour,
-           (SELECT avg(speed_kmh) FROM speeds s WHERE s.zone = z.zone) AS avg_speed_kmh,
-           (SELECT avg(wait_secs) FROM short_waits WHERE dropoff_zone = z.zone) AS avg_wait_secs,
-           CAST(element AS VARCHAR) AS source
-    FROM zones z WHERE layer = 'district' ORDER BY zone_rank"""
-    expected, published = sql(expected, data_dir), reports.district_map(spark, data_dir)
+    expected, published = sql(reports.DISTRICT_FIGURES_SQL, data_dir), reports.district_map(spark, data_dir)
     assert_same(published.drop("geojson"), expected.drop_columns("source"))
     for row, source in zip(published.orderBy("zone_rank").collect(), expected["source"].to_pylist()):
         read = exact.read_feature(json.loads(source))

@@ -38,7 +38,12 @@ def solved_page_rank(links, damping):
     nodes, weights = dense(links, 0.0)
     weights[weights.sum(axis=1) == 0] = 1
     steps = weights / weights.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * steps.T, np.full(len(nodes), (1 - damping) / len(nodes)))))
+    return dict(
+        zip(
+            nodes,
+            np.linalg.solve(np.eye(len(nodes)) - damping * steps.T, np.full(len(nodes), (1 - damping) / len(nodes))),
+        )
+    )
 
 
 def floyd_warshall(links):
@@ -51,7 +56,11 @@ def floyd_warshall(links):
 def random_links(seed, nodes, count):
     rng = random.Random(seed)
     pairs = sorted({tuple(map(str, rng.sample(range(nodes), 2))) for _ in range(count)})
-    return [(*pair, rng.randint(1, 50)) for pair in pairs] + [("source", "0", 3), ("1", "dead end", 9), ("far", "away", 1)]
+    return [(*pair, rng.randint(1, 50)) for pair in pairs] + [
+        ("source", "0", 3),
+        ("1", "dead end", 9),
+        ("far", "away", 1),
+    ]
 
 
 def test_components_over_many_small_blocks(spark, setting):
@@ -77,7 +86,9 @@ def test_page_rank_over_several_blocks(spark, setting):
 def test_shortest_paths_over_several_blocks(spark, setting):
     setting(graphs.BLOCK_LINKS_SETTING, 40)
     links = random_links(3, 40, 110)
-    assert tuples(graphs.shortest_paths(frame(spark, links, "src string, dst string, cost long"))) == floyd_warshall(links)
+    assert tuples(
+        graphs.shortest_paths(frame(spark, links, "src string, dst string, cost long"))
+    ) == floyd_warshall(links)
 
 
 def rows_of(table):
@@ -98,13 +109,18 @@ def test_flow_rank_of_the_sample_tables(spark, sql, data_dir):
 
 def test_travel_times_of_the_sample_tables(spark, sql, data_dir):
     lower_median = "list_sort(list(duration_secs))[(count(*) + 1) // 2]"
-    links = rows_of(sql(f"{DISTRICT_LINKS}, {lower_median} FROM crossing WHERE duration_secs > 0 GROUP BY 1, 2", data_dir))
+    links = rows_of(
+        sql(f"{DISTRICT_LINKS}, {lower_median} FROM crossing WHERE duration_secs > 0 GROUP BY 1, 2", data_dir)
+    )
     direct = {(src, dst): secs for src, dst, secs in links}
-    assert tuples(demand.travel_times(spark, data_dir)) == [(*best, direct.get(best[:2])) for best in floyd_warshall(links)]
+    assert tuples(demand.travel_times(spark, data_dir)) == [
+        (*best, direct.get(best[:2])) for best in floyd_warshall(links)
+    ]
 
 
 def test_fleets_of_the_sample_tables(spark, sql, data_dir):
-    links = rows_of(sql(f"WITH {TRIPS_SQL} SELECT DISTINCT license, medallion FROM good WHERE license <> 'null' AND medallion <> ''", data_dir))
+    query = f"WITH {TRIPS_SQL} SELECT DISTINCT license, medallion FROM good WHERE license <> 'null' AND medallion <> ''"
+    links = rows_of(sql(query, data_dir))
     groups, expected = groups_of((license, (cab,)) for license, cab in links), []
     for license, own_cabs in sorted(Counter(license for license, _ in links).items()):
         members = [node for node in groups[license] if isinstance(node, str)]
@@ -114,10 +130,15 @@ def test_fleets_of_the_sample_tables(spark, sql, data_dir):
 
 def test_hotspots_of_the_sample_tables(spark, sql, data_dir):
     query = f"""WITH {zoned_trips_sql()}
-    SELECT CAST(floor(pickup_lon * 512) AS BIGINT) AS x, CAST(floor(pickup_lat * 512) AS BIGINT) AS y, count(*) AS pickups
-    FROM zoned_clean WHERE pickup_zone <> 'NA' GROUP BY 1, 2 QUALIFY pickups >= greatest(2, sum(count(*)) OVER () / 10000)"""
+    SELECT CAST(floor(pickup_lon * 512) AS BIGINT) AS x, CAST(floor(pickup_lat * 512) AS BIGINT) AS y,
+           count(*) AS pickups
+    FROM zoned_clean WHERE pickup_zone <> 'NA' GROUP BY 1, 2
+    QUALIFY pickups >= greatest(2, sum(count(*)) OVER () / 10000)"""
     cells = {(x, y): pickups for x, y, pickups in rows_of(sql(query, data_dir))}
     steps = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
     groups = groups_of(((x, y), (x + dx, y + dy)) for x, y in cells for dx, dy in steps if (x + dx, y + dy) in cells)
-    expected = [(*cell, cells[cell], *min(groups[cell]), len(groups[cell]), sum(map(cells.get, groups[cell]))) for cell in sorted(cells)]
+    expected = [
+        (*cell, cells[cell], *min(groups[cell]), len(groups[cell]), sum(map(cells.get, groups[cell])))
+        for cell in sorted(cells)
+    ]
     assert tuples(demand.hotspots(spark, data_dir)) == expected

@@ -79,6 +79,7 @@ JOBS = [
     (geojson.feature_areas, geojson.FEATURE_AREAS_SQL),
     (spatial.features_at_pickups, spatial.FEATURES_AT_PICKUPS_SQL),
     (spatial.fence_activity, spatial.FENCE_ACTIVITY_SQL),
+    (spatial.nearest_stands, spatial.NEAREST_STANDS_SQL),
     (spatial.busiest_segments, spatial.BUSIEST_SEGMENTS_SQL),
     (streams.ingested_trips, streams.INGESTED_TRIPS_SQL),
     (streams.hourly_pickups, streams.HOURLY_PICKUPS_SQL),
@@ -89,7 +90,9 @@ JOBS = [
 ]
 
 
-@pytest.mark.parametrize("job, query", JOBS, ids=[f"{job.__module__.rpartition('.')[2]}.{job.__name__}" for job, _ in JOBS])
+@pytest.mark.parametrize(
+    "job, query", JOBS, ids=[f"{job.__module__.rpartition('.')[2]}.{job.__name__}" for job, _ in JOBS]
+)
 def test_job_equals_its_sql(spark, sql, data_dir, job, query):
     expected = sql(query, data_dir)
     assert expected.num_rows

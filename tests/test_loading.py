@@ -24,14 +24,34 @@ def csv_line(order=TRIP_CELLS, **cells):
 def archive_dir(tmp_path_factory):
     # Deliberately untidy files, made up for the test.
     contents = {
-        "plain.csv": [HEADER, csv_line(), csv_line(), HEADER, "", "a,b", csv_line() + ",extra", HEADER + "\r", "\t", '"x,y",z\rw'],
-        "../odd name=%/é": ["", "  ", "\r", "", ", ".join(TRIP_CELLS[::-1]) + "\r", csv_line(TRIP_CELLS[::-1], medallion=" pad ") + "\r"],
+        "plain.csv": [
+            HEADER,
+            csv_line(),
+            csv_line(),
+            HEADER,
+            "",
+            "a,b",
+            csv_line() + ",extra",
+            HEADER + "\r",
+            "\t",
+            '"x,y",z\rw',
+        ],
+        "../odd name=%/é": [
+            "",
+            "  ",
+            "\r",
+            "",
+            ", ".join(TRIP_CELLS[::-1]) + "\r",
+            csv_line(TRIP_CELLS[::-1], medallion=" pad ") + "\r",
+        ],
         "_hidden": ["hack_license,Medallion,hack_license,unknown", *(f"{n},b,c,d" for n in range(9))],
         "header only": [HEADER],
         "": [" ", ""],
     }
     lines = [(name, place + 1, text) for name, texts in contents.items() for place, text in enumerate(texts)]
-    return write_tables(tmp_path_factory.mktemp("archive"), trip_lines=[(n, *line) for n, line in enumerate(reversed(lines))])
+    return write_tables(
+        tmp_path_factory.mktemp("archive"), trip_lines=[(n, *line) for n, line in enumerate(reversed(lines))]
+    )
 
 
 def test_untidy_files_are_read_in_parts(spark, sql, archive_dir, tmp_path):
@@ -46,7 +66,9 @@ def test_every_untidy_file_is_accounted_for(spark, sql, archive_dir):
 def test_a_file_read_in_many_splits_has_one_header(spark, setting, tmp_path):
     setting("spark.sql.files.maxPartitionBytes", 100)
     (tmp_path / "a.csv").write_text("\n" * 150 + "vendor_id,medallion\n" + "".join(f"V,{n:03d}\n" for n in range(200)))
-    assert tuples(read_trip_csv(spark, str(tmp_path)).records, "medallion", "vendor_id") == [(f"{n:03d}", "V") for n in range(200)]
+    assert tuples(
+        read_trip_csv(spark, str(tmp_path)).records, "medallion", "vendor_id"
+    ) == [(f"{n:03d}", "V") for n in range(200)]
 
 
 def test_a_change_rewrites_only_its_partitions_and_applies_once(spark, tmp_path):
@@ -121,4 +143,8 @@ def test_backfill_resumes_and_leaves_unchanged_days_alone(spark, tmp_path):
     with stops_once(after=1), pytest.raises(OSError):
         loading.relabel_zones(table, new, "recheck", days_per_step=2)
     loading.relabel_zones(table, new, "recheck")
-    assert tuples(loading.zone_changes(table.read())) == [("NA", "b", 1, 0, True), ("a", "a", 2, 1, False), ("a", "b", 0, 2, True)]
+    assert tuples(loading.zone_changes(table.read())) == [
+        ("NA", "b", 1, 0, True),
+        ("a", "a", 2, 1, False),
+        ("a", "b", 0, 2, True),
+    ]

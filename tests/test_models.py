@@ -21,12 +21,15 @@ def test_durations_halve_the_error_of_the_median(spark, sql, data_dir):
     ids, actual, predicted = np.array(tuples(models.predicted_durations(spark, data_dir))).T
     assert np.array_equal([ids, actual], known[known.held_out][["trip_id", "duration_secs"]].T)
     assert predicted.min() > 0
-    assert np.abs(actual - predicted).mean() <= 0.5 * np.abs(actual - known[~known.held_out].duration_secs.median()).mean()
+    assert np.abs(actual - predicted).mean() <= 0.5 * np.abs(
+        actual - known[~known.held_out].duration_secs.median()
+    ).mean()
 
 
 def test_quick_fare_chances_beat_the_overall_share(spark, sql, data_dir):
     query = f"""WITH {zoned_trips_sql()}, {waits_sql("clean")}
-                SELECT trip_id, CAST(wait_secs <= 600 AS INT) AS quick, day(dropoff_ts) > 24 AS held_out FROM short_waits ORDER BY 1"""
+                SELECT trip_id, CAST(wait_secs <= 600 AS INT) AS quick, day(dropoff_ts) > 24 AS held_out
+                FROM short_waits ORDER BY 1"""
     known = sql(query, data_dir).to_pandas()
     ids, quick, chance = np.array(tuples(models.quick_fare_chances(spark, data_dir))).T
     assert np.array_equal([ids, quick], known[known.held_out][["trip_id", "quick"]].T)
@@ -36,22 +39,31 @@ def test_quick_fare_chances_beat_the_overall_share(spark, sql, data_dir):
 
 def test_forecast_beats_the_zone_mean(spark, sql, data_dir):
     query = f"""WITH {zoned_trips_sql()}
-    SELECT pickup_zone AS zone, count(*) FILTER (day(pickup_ts) <= 24) / 576 AS mean, count(*) FILTER (day(pickup_ts) > 24) AS later
-    FROM zoned WHERE pickup_zone <> 'NA' AND pickup_date BETWEEN '2023-01-01' AND '2023-01-31' GROUP BY 1 HAVING mean > 0"""
+    SELECT pickup_zone AS zone, count(*) FILTER (day(pickup_ts) <= 24) / 576 AS mean,
+           count(*) FILTER (day(pickup_ts) > 24) AS later
+    FROM zoned WHERE pickup_zone <> 'NA' AND pickup_date BETWEEN '2023-01-01' AND '2023-01-31'
+    GROUP BY 1 HAVING mean > 0"""
     zones = sql(query, data_dir).to_pandas().set_index("zone")
     found = models.demand_forecast(spark, data_dir).toArrow().to_pandas()
     assert len(found) == len(found.drop_duplicates(["zone", "hour_start"])) == 168 * len(zones)
     assert found.groupby("zone").actual_trips.sum().to_dict() == zones.later.to_dict()
     assert found.forecast_trips.min() >= 0
     baseline = found.zone.map(zones["mean"])
-    assert ((found.actual_trips - found.forecast_trips) ** 2).sum() <= 0.7 * ((found.actual_trips - baseline) ** 2).sum()
+    assert (
+        (found.actual_trips - found.forecast_trips) ** 2
+    ).sum() <= 0.7 * ((found.actual_trips - baseline) ** 2).sum()
 
 
 def month_of_trips(spark, late_factor, days=range(-9, 22)):
     """The same trips in every call, except that those after day 24 take ``late_factor`` times as long."""
     rng = random.Random(1)
     rows = [
-        record(n, day * 86400, rng.randint(100, 900) * (late_factor if day > 14 else 1), dropoff_longitude=str(rng.uniform(1, 2)))
+        record(
+            n,
+            day * 86400,
+            rng.randint(100, 900) * (late_factor if day > 14 else 1),
+            dropoff_longitude=str(rng.uniform(1, 2)),
+        )
         for n, day in enumerate(list(days) * 4)
     ]
     places = dict.fromkeys((*duration.PLACES, "zone", "district"), F.expr("string(trip_id % 3)"))
@@ -75,15 +87,23 @@ def test_models_predict_with_almost_no_training(spark, evaluate, training_trips)
 
 def test_held_out_pickups_do_not_move_the_forecast(spark):
     whole, cut = (
-        tuples(forecast.forecast_demand(month, dt.date(2023, 1, 1), 24).predictions, "zone", "hour_start", F.round("forecast_trips", 9))
+        tuples(
+            forecast.forecast_demand(month, dt.date(2023, 1, 1), 24).predictions,
+            "zone",
+            "hour_start",
+            F.round("forecast_trips", 9),
+        )
         for month in (month_of_trips(spark, 1), month_of_trips(spark, 1).where("trip_id % 31 < 24"))
     )
     assert whole == cut
 
 
 def test_clusters_are_tight_and_settled(spark, sql, data_dir):
-    query = f"WITH {zoned_trips_sql()} SELECT trip_id, pickup_lon, pickup_lat FROM zoned_clean WHERE pickup_zone <> 'NA' ORDER BY 1"
-    pickups, found = sql(query, data_dir).to_pandas().to_numpy(), np.array(tuples(models.pickup_clusters(spark, data_dir)))
+    query = f"""WITH {zoned_trips_sql()}
+                SELECT trip_id, pickup_lon, pickup_lat FROM zoned_clean WHERE pickup_zone <> 'NA' ORDER BY 1"""
+    pickups, found = sql(query, data_dir).to_pandas().to_numpy(), np.array(
+        tuples(models.pickup_clusters(spark, data_dir))
+    )
     assert np.array_equal(found[:, 0], pickups[:, 0])
     points, number, centres = pickups[:, 1:], found[:, 1], np.unique(found[:, 2:], axis=0)
     costs = ((points - found[:, 2:]) ** 2).sum(axis=1)
@@ -109,7 +129,9 @@ def test_planted_faults_are_flagged_with_their_reason(spark, data_dir):
             "passengers": F.when(fault == 2, 80).otherwise(F.col("passengers")),
         }
     )
-    scores = anomalies.score_trips(inputs.zone_index(spark, data_dir).label(spoiled, zone=trips.PICKUP)).toArrow().to_pandas()
+    scores = anomalies.score_trips(
+        inputs.zone_index(spark, data_dir).label(spoiled, zone=trips.PICKUP)
+    ).toArrow().to_pandas()
     assert len(scores) == spoiled.count() and np.isfinite(scores.score).all()
     for planted, reason in enumerate(["detour", "meter_time_too_long", "too_many_passengers"]):
         faulty = scores[scores.trip_id % 200 == planted]
@@ -121,13 +143,25 @@ def test_policy_moves_only_when_the_wait_exceeds_an_average_fare(spark):
     # From, to, and the seconds of the trip and of the wait after it. Fares from the outer zones lead back to the
     # hub and take as long as driving there empty. So waiting pays exactly if it is shorter than an average
     # fare with its wait, which takes about 1,300 seconds.
-    day = [("hub", "hub", 300, 60), ("hub", "near", 300, 2400), ("near", "hub", 300, 60), ("hub", "far", 1700, 600), ("far", "hub", 1700, 60)]
+    day = [
+        ("hub", "hub", 300, 60),
+        ("hub", "near", 300, 2400),
+        ("near", "hub", 300, 60),
+        ("hub", "far", 1700, 600),
+        ("far", "hub", 1700, 60),
+    ]
     rows, clock = [], 0
     for trip_id, (origin, destination, secs, wait) in enumerate(day * 300):
         rows.append(record(trip_id, clock, secs, medallion=origin, vendor_id=destination))
         clock += secs + wait
-    labelled = trips.good_trips(records(spark, rows)).withColumnsRenamed({"medallion": "pickup_zone", "vendor_id": "dropoff_zone"})
+    labelled = trips.good_trips(records(spark, rows)).withColumnsRenamed(
+        {"medallion": "pickup_zone", "vendor_id": "dropoff_zone"}
+    )
     policy = repositioning.learn_policy(labelled).collect()
     assert len(policy) == 3 * 24
-    assert {(row.zone, row.action, row.target) for row in policy} == {("hub", "stay", "hub"), ("near", "move", "hub"), ("far", "stay", "far")}
+    assert {(row.zone, row.action, row.target) for row in policy} == {
+        ("hub", "stay", "hub"),
+        ("near", "move", "hub"),
+        ("far", "stay", "far"),
+    }
     assert all(row.secs_saved > 0 if row.action == "move" else row.secs_saved == 0 for row in policy)

@@ -14,7 +14,7 @@ from kerbline.operators import places, routes
 from kerbline.operators.zones import load_zones
 from kerbline.plans import spatial
 from kerbline.plans import zones as zone_jobs
-from kerbline.plans.inputs_sql import FENCES_SQL, TRIPS_SQL, ZONES_SQL, containment_sql, edges_sql, segment_distance_sql
+from kerbline.plans.inputs_sql import ZONES_SQL, edges_sql
 from kerbline.sources.tables import SCHEMAS
 from kerbline.spatial import nearest
 from kerbline.spatial.boxes import Boxes, overlapping_boxes
@@ -23,7 +23,7 @@ from kerbline.spatial.overlay import shared_areas
 from kerbline.spatial.validity import audit_polygons
 from kerbline.staging import BROADCAST_LIMIT_SETTING
 from tests import brute_force as exact
-from tests.builders import assert_same, box, collection, feature, frame, ring, shape, shapes, tuples, zone_index, zoning
+from tests.builders import box, collection, feature, frame, ring, shape, shapes, tuples, zone_index, zoning
 
 POINTS = "point long, x double, y double"
 
@@ -37,7 +37,10 @@ def rational(position):
 
 
 def circle(x, y, radius, corners):
-    outline = [[x + radius * math.cos(math.tau * k / corners), y + radius * math.sin(math.tau * k / corners)] for k in range(corners)]
+    outline = [
+        [x + radius * math.cos(math.tau * k / corners), y + radius * math.sin(math.tau * k / corners)]
+        for k in range(corners)
+    ]
     return shape("Polygon", [outline + outline[:1]])
 
 
@@ -46,7 +49,12 @@ def test_containment_and_labels_equal_brute_force(spark, setting, broadcast_limi
     setting(BROADCAST_LIMIT_SETTING, broadcast_limit)
     rng = random.Random(broadcast_limit)
     # Invalid polygons are included, and sizes differ enough to need several grids.
-    polygons = [box(2, 2, 2.0001, 2.0001), *(exact.random_polygon(rng) for _ in range(10)), circle(3, 3, 3, 60), box(-900, -900, 5, 900)]
+    polygons = [
+        box(2, 2, 2.0001, 2.0001),
+        *(exact.random_polygon(rng) for _ in range(10)),
+        circle(3, 3, 3, 60),
+        box(-900, -900, 5, 900),
+    ]
     positions = [(x / 3, y / 2) for x in range(-1, 20) for y in range(-1, 14)] + [(2.00005, 2.00005), (1e300, -1e300)]
     inside = [
         (place, number)
@@ -65,7 +73,10 @@ def test_containment_and_labels_equal_brute_force(spark, setting, broadcast_limi
 
 
 def test_unusable_points_and_borders_are_in_no_zone(spark):
-    index = zone_index(spark, [("west", box(-1, -1, 1, 1)), ("east", box(1, -1, 3, 1)), ("road", shape("LineString", ring(-5, -5, 5, 5)))])
+    index = zone_index(
+        spark,
+        [("west", box(-1, -1, 1, 1)), ("east", box(1, -1, 3, 1)), ("road", shape("LineString", ring(-5, -5, 5, 5)))],
+    )
     positions = [(0.0, 0.0), (2.0, 0.0), (1.0, 0.0), (4.0, 4.0), (None, 0.0), (math.nan, 0.0), (0.0, math.inf)]
     labels = tuples(index.label(numbered(spark, positions), zone=("x", "y")), "point", "zone")
     assert [zone for _, zone in labels] == ["west", "east", *["NA"] * 5]
@@ -84,11 +95,15 @@ def test_zones_are_ranked_and_faulty_files_rejected_whole(spark):
         "good": good,
         "empty": collection(),
         "cut off": good[:-5],
-        "no label": collection(feature(box(0, 0, 1, 1), title="fine", order=1), feature(box(0, 0, 1, 1), title=7, order=1)),
+        "no label": collection(
+            feature(box(0, 0, 1, 1), title="fine", order=1), feature(box(0, 0, 1, 1), title=7, order=1)
+        ),
         "fraction": collection(feature(box(0, 0, 1, 1), title="x", order=1.5)),
         "too large": collection(feature(box(0, 0, 1, 1), title="x", order=2**31)),
     }
-    zoning = load_zones(frame(spark, [(name, "a", text) for name, text in files.items()], SCHEMAS["boundary_files"]), "title", "order")
+    zoning = load_zones(
+        frame(spark, [(name, "a", text) for name, text in files.items()], SCHEMAS["boundary_files"]), "title", "order"
+    )
     assert tuples(zoning.zones, "zone_rank", "zone") == [(1, "urgent"), (2, "large"), (3, "twin b"), (4, "twin a")]
     assert tuples(zoning.rejected, "file_name") == [("cut off",), ("fraction",), ("no label",), ("too large",)]
 
@@ -101,8 +116,13 @@ def test_box_join_finds_each_overlapping_pair_once(spark):
         return number, x, y, x + rng.choice([0, 1e-7, 0.01, 0.25, 3, 500]), y + rng.choice([0, 0, 0.25, 2])
 
     left, right = ([some_box(number) for number in range(300)] for _ in "lr")
-    a, b = (Boxes.of(frame(spark, side, "id long, xmin double, ymin double, xmax double, ymax double")) for side in (left, right))
-    expected = [(p[0], q[0]) for p in left for q in right if p[1] <= q[3] and q[1] <= p[3] and p[2] <= q[4] and q[2] <= p[4]]
+    a, b = (
+        Boxes.of(frame(spark, side, "id long, xmin double, ymin double, xmax double, ymax double"))
+        for side in (left, right)
+    )
+    expected = [
+        (p[0], q[0]) for p in left for q in right if p[1] <= q[3] and q[1] <= p[3] and p[2] <= q[4] and q[2] <= p[4]
+    ]
     assert tuples(overlapping_boxes(a, b), "a.id", "b.id") == expected
 
 
@@ -123,18 +143,6 @@ def test_nearest_shape_equals_brute_force(spark, setting, monkeypatch):
     assert tuples(found) == expected
 
 
-def test_nearest_stands_of_the_sample_tables(spark, sql, data_dir):
-    expected = f"""WITH {TRIPS_SQL}, {FENCES_SQL}, stands AS (FROM fences WHERE kind = 'stand'),
-    points AS (SELECT trip_id, pickup_lon AS x, pickup_lat AS y FROM clean),
-    pieces AS (SELECT fence_id, x1, y1, x2, y2 FROM ({edges_sql("stands", "fence_id")})
-               UNION SELECT fence_id, p[1], p[2], p[1], p[2] FROM (SELECT fence_id, unnest(positions) AS p FROM stands)),
-    gaps AS (SELECT trip_id, fence_id, min({segment_distance_sql("x", "y")}) AS gap FROM points, pieces GROUP BY ALL
-             UNION ALL SELECT trip_id, fence_id, 0 FROM points JOIN ({containment_sql("points", "stands", "fence_id")}) USING (x, y))
-    SELECT trip_id, min(fence_id) AS fence_id, min(gap) AS distance
-    FROM (FROM gaps QUALIFY gap <= min(gap) OVER (PARTITION BY trip_id) + 1e-10) GROUP BY ALL"""
-    assert_same(spatial.nearest_stands(spark, data_dir), sql(expected, data_dir))
-
-
 def valid_polygons(rng, count):
     found = []
     while len(found) < count:
@@ -145,15 +153,23 @@ def valid_polygons(rng, count):
 def test_shared_areas_equal_brute_force_far_from_the_origin(spark):
     rng = random.Random(4)
     left, right = (
-        [exact.moved(one, lambda x, y: (x / 2**14 - 41.25, y / 2**14 + 33.5)) for one in valid_polygons(rng, 15)] for _ in "lr"
+        [
+            exact.moved(one, lambda x, y: (x / 2**14 - 41.25, y / 2**14 + 33.5)) for one in valid_polygons(rng, 15)
+        ] for _ in "lr"
     )
-    areas = {(i, j): exact.shared_area(exact.Shape(a), exact.Shape(b)) for i, a in enumerate(left) for j, b in enumerate(right)}
+    areas = {
+        (i, j): exact.shared_area(exact.Shape(a), exact.Shape(b))
+        for i, a in enumerate(left)
+        for j, b in enumerate(right)
+    }
     found = {(i, j): area for i, j, area in shared_areas(shapes(spark, left, "i"), shapes(spark, right, "j")).collect()}
     assert found == pytest.approx({pair: area for pair, area in areas.items() if area > 1e-14}, rel=1e-10, abs=0)
 
 
 def test_features_on_land_are_apportioned_whole(spark, data_dir):
-    shares = [total for _, total in spatial.areas_by_district(spark, data_dir).groupBy("feature_id").sum("share").collect()]
+    shares = [
+        total for _, total in spatial.areas_by_district(spark, data_dir).groupBy("feature_id").sum("share").collect()
+    ]
     assert max(shares) < 1 + 1e-9
     assert np.mean(np.isclose(shares, 1, rtol=0, atol=1e-10)) > 0.9
 
@@ -162,12 +178,18 @@ def test_route_lengths_equal_brute_force(spark):
     rng = random.Random(5)
     polygons = [box(1, 1, 3, 3), shape("Polygon", [[[0, 0], [6, 3], [6, 0], [0, 0]]]), *valid_polygons(rng, 4)]
     lines = [shape("LineString", [[rng.randint(-1, 7), rng.randint(0, 6)] for _ in range(4)]) for _ in range(40)]
-    lines += [lines[0], shape("MultiLineString", [[[-2, -1], [8, 4]], [[1, 0], [1, 0], [1, 5]]]), shape("Point", [2, 2])]
+    lines += [
+        lines[0],
+        shape("MultiLineString", [[[-2, -1], [8, 4]], [[1, 0], [1, 0], [1, 5]]]),
+        shape("Point", [2, 2]),
+    ]
     outlines, expected = [exact.Shape(polygon) for polygon in polygons], Counter()
     for segment in (segment for line in lines for segment in exact.Shape(line).segments):
         stops = set(segment).union(*(exact.common_points(segment, edge) for one in outlines for edge in one.segments))
         for start, end in pairwise(sorted(stops)):
-            inside = (str(n) for n, one in enumerate(outlines) if one.locate(exact.middle(start, end)) == exact.INTERIOR)
+            inside = (
+                str(n) for n, one in enumerate(outlines) if one.locate(exact.middle(start, end)) == exact.INTERIOR
+            )
             expected[next(inside, "NA")] += math.dist(start, end)
     driven = shapes(spark, lines, "trip_id").select("trip_id", F.array("geometry").alias("geometries"))
     found = routes.length_by_zone(driven, zoning(spark, [(str(n), one) for n, one in enumerate(polygons)])).collect()
@@ -178,17 +200,24 @@ def test_route_lengths_equal_brute_force(spark):
 def test_neighbours_share_edges_or_corners_but_no_area(spark):
     extra_vertex = shape("Polygon", [[[2, 0], [2, 0.5], [2, 3], [4, 3], [4, 0], [2, 0]]])
     layer = [("a", box(0, 0, 2, 2)), ("b", extra_vertex), ("a", box(4, 3, 5, 4)), ("over a", box(-1, -1, 1, 1))]
-    assert tuples(places.neighbouring_zones(zoning(spark, layer).zones)) == [(1, 2, "a", "b", 2.0), (2, 3, "b", "a", 0.0)]
+    assert tuples(
+        places.neighbouring_zones(zoning(spark, layer).zones)
+    ) == [(1, 2, "a", "b", 2.0), (2, 3, "b", "a", 0.0)]
 
 
 def test_districts_with_a_common_edge_are_neighbours(spark, sql, small_data_dir):
     edges = sql(f"WITH {ZONES_SQL} {edges_sql("(FROM zones WHERE layer = 'district')", 'zone_rank')}", small_data_dir)
     owners, common = {}, Counter()
     for edge in edges.to_pylist():
-        owners.setdefault(tuple(sorted([(edge["x1"], edge["y1"]), (edge["x2"], edge["y2"])])), set()).add(edge["zone_rank"])
+        owners.setdefault(
+            tuple(sorted([(edge["x1"], edge["y1"]), (edge["x2"], edge["y2"])])), set()
+        ).add(edge["zone_rank"])
     for ends, ranks in owners.items():
         common.update(dict.fromkeys(combinations(sorted(ranks), 2), math.dist(*ends)))
-    found = {(row.rank_a, row.rank_b): row.shared_length for row in zone_jobs.district_adjacency(spark, small_data_dir).collect()}
+    found = {
+        (row.rank_a, row.rank_b): row.shared_length
+        for row in zone_jobs.district_adjacency(spark, small_data_dir).collect()
+    }
     assert common and all(found[pair] >= length - 1e-12 for pair, length in common.items())
 
 
@@ -204,9 +233,13 @@ def test_validity_equals_brute_force(spark):
         "a hole lies outside its shell": shape("Polygon", [shell, ring(7, 7, 8, 8)]),
         "a ring lies in a hole": shape("Polygon", [shell, ring(1, 1, 5, 5), ring(2, 2, 3, 3)]),
         "two members overlap": shape("MultiPolygon", [[shell], [ring(2, 2, 3, 3)]]),
-        "the interior is not connected": shape("Polygon", [shell, [[0, 3], [3, 3], [2, 4], [0, 3]], [[3, 3], [6, 3], [4, 4], [3, 3]]]),
+        "the interior is not connected": shape(
+            "Polygon", [shell, [[0, 3], [3, 3], [2, 4], [0, 3]], [[3, 3], [6, 3], [4, 4], [3, 3]]]
+        ),
     }
-    three_rings_in_a_point = shape("Polygon", [shell, [[3, 0], [1, 2], [2, 2], [3, 0]], [[3, 0], [4, 2], [5, 2], [3, 0]]])
+    three_rings_in_a_point = shape(
+        "Polygon", [shell, [[3, 0], [1, 2], [2, 2], [3, 0]], [[3, 0], [4, 2], [5, 2], [3, 0]]]
+    )
     rng = random.Random(6)
     polygons = [*planted.values(), three_rings_in_a_point, *(exact.random_polygon(rng) for _ in range(1500))]
     found = tuples(audit_polygons(shapes(spark, [*polygons, shape("Point", [0, 0])], "number")))

@@ -6,6 +6,7 @@ import pytest
 from kerbline.functions import planar
 from kerbline.plans import spatial
 from kerbline.spatial.distance import within_distance
+from kerbline.spatial.pairs import ShapePairs
 from kerbline.spatial.relations import RELATIONS, count_disjoint, holds, relate
 from kerbline.staging import BROADCAST_LIMIT_SETTING
 from tests import brute_force as exact
@@ -51,7 +52,9 @@ KNOWN_PAIRS = [
 
 def test_named_relations_of_known_pairs(spark):
     left, right = (
-        shapes(spark, [exact.moved(pair[side], lambda x, y: (x + 20 * n, y)) for n, pair in enumerate(KNOWN_PAIRS)], key)
+        shapes(
+            spark, [exact.moved(pair[side], lambda x, y: (x + 20 * n, y)) for n, pair in enumerate(KNOWN_PAIRS)], key
+        )
         for side, key in enumerate(("left_id", "right_id"))
     )
     names = sorted(set(RELATIONS) - {"intersects"})
@@ -64,7 +67,10 @@ def random_sides(seed, count, transform=lambda x, y: (x, y)):
     rng = random.Random(seed)
     left, right = ([exact.moved(exact.random_geometry(rng), transform) for _ in range(count)] for _ in "lr")
     # Rounding can make touching rings cross. Repeated shapes must pair separately.
-    left, right = ([one for one in side if "Polygon" not in one["type"] or exact.is_valid(exact.Shape(one))] for side in (left, right))
+    left, right = (
+        [one for one in side if "Polygon" not in one["type"] or exact.is_valid(exact.Shape(one))]
+        for side in (left, right)
+    )
     return left + left[:2], right + left[:3]
 
 
@@ -91,7 +97,10 @@ def test_matrix_equals_brute_force(spark, setting, seed, transform, broadcast_li
 def test_distances_equal_brute_force(spark):
     left, right = random_sides(3, 25)
     expected = {pair: gap for pair, gap in all_pairs(left, right, exact.distance).items() if gap <= 1.01}
-    found = {(i, j): gap for i, j, gap in within_distance(shapes(spark, left, "i"), shapes(spark, right, "j"), 1.01).collect()}
+    found = {
+        (i, j): gap
+        for i, j, gap in within_distance(shapes(spark, left, "i"), shapes(spark, right, "j"), 1.01).collect()
+    }
     assert found == pytest.approx(expected, rel=1e-12, abs=0)
 
 
@@ -104,9 +113,22 @@ def test_disjoint_counts_equal_brute_force(spark):
     assert tuples(count_disjoint(shapes(spark, left, "i"), shapes(spark, right, "j"))) == expected
 
 
+def test_copies_and_repeated_stretches_are_compared_once(spark):
+    shuttle, heap = line(*[(0, 0), (3, 1)] * 300), shape("MultiPoint", [[0, 0]] * 500)
+    left, right = (shapes(spark, [shuttle, heap] * 40, key) for key in "ij")
+    # Each side has one segment, two line ends and one point.
+    assert ShapePairs(left, right).nearby_pieces().count() <= 4 * 4
+
+
 def test_matrix_of_the_sample_tables(spark, small_data_dir):
-    fences = {row["fence_id"]: exact.read_geometry(exact.read_json(row["geojson"])) for row in stored_rows(small_data_dir, "geofences")}
-    features = {row["feature_id"]: exact.read_feature(exact.read_json(row["geojson"])) for row in stored_rows(small_data_dir, "map_features")}
+    fences = {
+        row["fence_id"]: exact.read_geometry(exact.read_json(row["geojson"]))
+        for row in stored_rows(small_data_dir, "geofences")
+    }
+    features = {
+        row["feature_id"]: exact.read_feature(exact.read_json(row["geojson"]))
+        for row in stored_rows(small_data_dir, "map_features")
+    }
     fences = {key: exact.Shape(one) for key, one in fences.items() if one}
     features = {key: exact.Shape(one["geometry"]) for key, one in features.items() if one}
     found = {(a, b): matrix for a, b, matrix in spatial.relation_matrix(spark, small_data_dir).collect()}
@@ -127,7 +149,9 @@ def test_orientation_is_exact_for_nearly_collinear_points(spark):
         triples.append((ax, ay, bx, by, ax + share * (bx - ax), ay + share * (by - ay)))
         triples.append((ax, ay, 2 * ax, 2 * ay, -4 * ax, -4 * ay))
     points = frame(spark, triples, "ax double, ay double, bx double, by double, cx double, cy double")
-    for *numbers, side in points.selectExpr("*", planar.orientation(("ax", "ay"), ("bx", "by"), ("cx", "cy"))).collect():
+    for *numbers, side in points.selectExpr(
+        "*", planar.orientation(("ax", "ay"), ("bx", "by"), ("cx", "cy"))
+    ).collect():
         ax, ay, bx, by, cx, cy = map(Fraction, numbers)
         turn = exact.turn((ax, ay), (bx, by), (cx, cy))
         assert side == (turn > 0) - (turn < 0)

@@ -13,7 +13,20 @@ from kerbline.plans import streams
 from kerbline.sources.tables import SCHEMAS
 from kerbline.streaming import jobs
 from kerbline.streaming.runner import STATE_SETTINGS, drain, read_landing
-from tests.builders import NOON, arrow_table, assert_same, box, collection, feature, record, shape, stops_once, tuples, write_tables, zone_index
+from tests.builders import (
+    NOON,
+    arrow_table,
+    assert_same,
+    box,
+    collection,
+    feature,
+    record,
+    shape,
+    stops_once,
+    tuples,
+    write_tables,
+    zone_index,
+)
 
 HOUR, DAY = 3600, 86400
 TOWN = box(0, 0, 2, 2)
@@ -44,7 +57,11 @@ def test_ingest_drops_late_copies_and_keeps_corrections(spark, tmp_path):
     settings = [spark.conf.get(name, None) for name in (*STATE_SETTINGS, "spark.sql.shuffle.partitions")]
     landing.deliver(record(1, medallion=None), record(2, medallion=None), record(3, trip_distance="?"))
     drain(spark, job.queries, 2)
-    landing.deliver(record(4, medallion=None, received_at=at(900 * DAY)), record(5, medallion=""), record(6, medallion=None, passenger_count="01"))
+    landing.deliver(
+        record(4, medallion=None, received_at=at(900 * DAY)),
+        record(5, medallion=""),
+        record(6, medallion=None, passenger_count="01"),
+    )
     drain(spark, job.queries, 2)
     assert tuples(job.result(), "trip_id")[1:] == [(5,), (6,)]
     assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "trip_id", "errors") == [(3, "trip_distance")]
@@ -68,7 +85,13 @@ def test_timely_trips_count_despite_wrong_clocks_and_a_failure(spark, tmp_path,
 def test_waits_are_exact_in_any_order_and_across_a_failure(spark, sql, tmp_path, town):
     rng = random.Random(1)
     rows = [
-        record(n, 1800 * rng.randint(0, 400), rng.choice([-3599, 600, 14399]), hack_license=rng.choice("abc"), dropoff_longitude=rng.choice("15"))
+        record(
+            n,
+            1800 * rng.randint(0, 400),
+            rng.choice([-3599, 600, 14399]),
+            hack_license=rng.choice("abc"),
+            dropoff_longitude=rng.choice("15"),
+        )
         for n in range(240)
     ]
     landing = Landing(spark, tmp_path)
@@ -81,7 +104,9 @@ def test_waits_are_exact_in_any_order_and_across_a_failure(spark, sql, tmp_path,
     landing.deliver(*rows[210:])
     drain(spark, job.queries, 2)
     boundary = ("town", "borough", collection(feature(TOWN, name="town", cartodb_id=1)))
-    assert_same(job.result(), sql(streams.DAILY_WAITS_SQL, write_tables(tmp_path, raw_trips=rows, boundary_files=[boundary])))
+    assert_same(
+        job.result(), sql(streams.DAILY_WAITS_SQL, write_tables(tmp_path, raw_trips=rows, boundary_files=[boundary]))
+    )
 
 
 def test_routes_match_once_whichever_side_comes_first(spark, tmp_path):

@@ -35,7 +35,9 @@ CELLS = {
         "5.": 5.0,
         " -4.5E+01 ": -45.0,
         "1e308": 1e308,
-        **dict.fromkeys(["", " ", ".", "1e", "1e999", "-1e999", "NaN", "inf", "1d", "1f", "0x1p3", "1\t", "1 2", "1.2.3", "2 mi"]),
+        **dict.fromkeys(
+            ["", " ", ".", "1e", "1e999", "-1e999", "NaN", "inf", "1d", "1f", "0x1p3", "1\t", "1 2", "1.2.3", "2 mi"]
+        ),
     },
 }
 
@@ -60,7 +62,10 @@ def test_cells_parse_strictly(spark, cell):
 def test_failed_records_keep_their_cells_and_all_errors(spark):
     raw = records(spark, [record(1), record(2, dropoff_latitude="abc", passenger_count="1.0")])
     (failed,) = trips.keep_failed(trips.parse_records(raw)).collect()
-    assert failed.asDict() == {**record(2, dropoff_latitude="abc", passenger_count="1.0"), "errors": "passenger_count,dropoff_latitude"}
+    assert failed.asDict() == {
+        **record(2, dropoff_latitude="abc", passenger_count="1.0"),
+        "errors": "passenger_count,dropoff_latitude",
+    }
 
 
 def test_a_missing_column_is_an_error(spark):
@@ -69,7 +74,10 @@ def test_a_missing_column_is_an_error(spark):
 
 
 def test_odd_licences(spark):
-    typed = good(spark, [record(n, hack_license=name) for n, name in enumerate([None, None, "", "null", "null", "NULL", "a", " a"])])
+    typed = good(
+        spark,
+        [record(n, hack_license=name) for n, name in enumerate([None, None, "", "null", "null", "NULL", "a", " a"])],
+    )
     assert tuples(drivers.count_licenses(typed)) == [(5,)]
     assert tuples(drivers.daily_totals(typed), "license") == [(" a",), ("NULL",), ("a",)]
     assert tuples(waits.waits_after(typed), "license") == [("null",)]
@@ -89,8 +97,12 @@ def test_durations_truncate_and_waits_round_down(spark):
 def test_sql_functions_agree_with_column_functions(spark):
     measures.register_sql_functions(spark)
     typed = good(spark, [record(1, secs=382), record(2, secs=0), record(3, pickup_datetime="1969-12-31 23:00:00")])
-    in_sql = typed.selectExpr("trip_hours(pickup_ts, dropoff_ts)", "speed_kmh(distance_miles, trip_secs)", "epoch_day(pickup_ts)")
-    assert tuples(in_sql) == tuples(typed, trips.duration_hours(), speed.metered_speed(), measures.epoch_day("pickup_ts"))
+    in_sql = typed.selectExpr(
+        "trip_hours(pickup_ts, dropoff_ts)", "speed_kmh(distance_miles, trip_secs)", "epoch_day(pickup_ts)"
+    )
+    assert tuples(in_sql) == tuples(
+        typed, trips.duration_hours(), speed.metered_speed(), measures.epoch_day("pickup_ts")
+    )
     assert tuples(typed.where("trip_id = 3"), measures.epoch_day("pickup_ts"), "pickup_hour") == [(-1, 23)]
 
 
@@ -122,12 +134,19 @@ def test_the_first_verdict_that_applies_counts(spark, town):
         "outside": record(5, dropoff_longitude="2"),
         "ok": record(6, secs=0),
     }
-    assert tuples(trips.with_verdict(records(spark, rows.values()), town), "trip_id", "verdict") == list(enumerate(rows))
+    assert tuples(
+        trips.with_verdict(records(spark, rows.values()), town), "trip_id", "verdict"
+    ) == list(enumerate(rows))
 
 
 def test_an_overflowing_total_spoils_only_its_own_group(spark):
     huge = str(2**63 - 1)
-    rows = [record(1, passenger_count=huge), record(2, passenger_count=huge), record(3, start=86400), record(4, hack_license="bob")]
+    rows = [
+        record(1, passenger_count=huge),
+        record(2, passenger_count=huge),
+        record(3, start=86400),
+        record(4, hack_license="bob"),
+    ]
     totals = drivers.per_active_day(drivers.daily_totals(good(spark, rows)))
     assert tuples(totals) == [("ann", None, 2, None), ("bob", 1, 1, 1.0)]
     assert tuples(drivers.per_day_summary(totals)) == [(1, 1.0, 1.0, 1.0, 1.0)]
@@ -143,7 +162,10 @@ def test_heatmap_levels_must_nest(spark):
         demand.heatmap(good(spark, [record(1)]), levels=(3, 4))
 
 
-@pytest.mark.parametrize("values, expected", [([], (0, None, None, None, None)), ([5, 1, 1, 9], (4, 9, 4, 3, 1)), ([2, 2, 8], (3, 8, 4, 2, 2))])
+@pytest.mark.parametrize(
+    "values, expected",
+    [([], (0, None, None, None, None)), ([5, 1, 1, 9], (4, 9, 4, 3, 1)), ([2, 2, 8], (3, 8, 4, 2, 2))],
+)
 def test_summary_has_the_exact_median(spark, values, expected):
     assert tuples(summarise(frame(spark, [(value,) for value in values], "v double"), "v")) == [expected]
 
