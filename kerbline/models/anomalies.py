@@ -66,10 +66,10 @@ def score_trips(trips: DataFrame, threshold: float = 5.0) -> DataFrame:
     few of them is compared with all trips.
     """
     signals = stage(with_signals(trips))
-    norms = lookup_table(learn_norms(signals))
+    norms = stage(learn_norms(signals))
     overall = norms.where(F.isnull("zone")).select("norm").scalar()
     return (
-        signals.join(norms, list(PEERS), "left")
+        signals.join(lookup_table(norms), list(PEERS), "left")
         .withColumn("norm", F.coalesce("norm", overall))
         .withColumn("worst", F.greatest(*map(_finding, SIGNALS)))
         .select("trip_id", "zone", "worst.*")

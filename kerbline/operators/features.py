@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbline.functions import geojson
 from kerbline.functions.json_values import is_missing, to_json_value
 from kerbline.functions.shapes import vertex_count
-from kerbline.sources.geojson_files import write_geojson_files
+from kerbline.sources.geojson_files import write_geojson_parts
 from kerbline.spatial.segments import paths
 from kerbline.staging import stage, with_columns_once
 
@@ -159,7 +159,7 @@ class Collections:
             F.when(F.expr("run_no = last_run"), geojson.COLLECTION_END).otherwise(""),
         )
         lines = self.runs.join(extent, self.key).select(self.key, "run_no", line.alias("geojson"))
-        write_geojson_files(lines, folder, self.key, order="run_no")
+        write_geojson_parts(lines, folder, self.key, order="run_no")
 
     def documents(self) -> DataFrame:
         """One row per key with ``elements``, ``vertices``, ``geometry_types`` and the document, ``geojson``.

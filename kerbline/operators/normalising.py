@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from kerbline.functions.geojson import encode_feature_collection
 from kerbline.operators.features import decode_feature_collections
 from kerbline.sources.geojson_files import read_geojson_files, set_aside_unreadable, write_geojson_files
-from kerbline.staging import stage
+from kerbline.staging import stage, stage_and_measure
 
 
 def normalise_collections(files: DataFrame, key: str, folder: str) -> DataFrame:
     """Rewrite each readable collection to ``folder/collections``, and the others to ``folder/unreadable``.
 
-    Returns the unique integer ``key``, the numbers of ``features`` and ``vertices``, and the new ``geojson``.
+    ``folder/index`` tells the ``file_path`` of each unique ``key``; a folder per key would be far slower to list.
+    Returns the key, the numbers of ``features`` and ``vertices``, and the new ``geojson``.
     """
     collections = set_aside_unreadable(decode_feature_collections(files), f"{folder}/unreadable")
     vertices = F.expr("bigint(size(flatten(flatten(flatten(features.geometry.parts)))))")
@@ -26,18 +27,26 @@ def normalise_collections(files: DataFrame, key: str, folder: str) -> DataFrame:
             encode_feature_collection().alias("geojson"),
         )
     )
-    write_geojson_files(documents, f"{folder}/collections", key)
-    verify_collections(documents, key, f"{folder}/collections")
+    write_geojson_files(documents, f"{folder}/collections")
+    verify_collections(documents, key, f"{folder}/collections").write.parquet(f"{folder}/index")
     return documents
 
 
-def verify_collections(documents: DataFrame, key: str, folder: str) -> None:
-    """Raise unless the files in ``folder``, read and written again, are exactly the given documents."""
-    again = decode_feature_collections(read_geojson_files(documents.sparkSession, folder)).select(
-        F.regexp_extract("file_path", f".*/{key}=([^/]+)/", 1).alias("key"),
-        F.sha2(encode_feature_collection(), 256).alias("second"),
+def verify_collections(documents: DataFrame, key: str, folder: str) -> DataFrame:
+    """Raise unless the files in ``folder``, read and written again, are exactly the given documents.
+
+    Returns each ``key`` with the ``file_path`` of a file that holds its document.
+    """
+    files = decode_feature_collections(read_geojson_files(documents.sparkSession, folder))
+    first = documents.select(key, F.sha2("geojson", 256).alias("digest"))
+    second = files.select("file_path", F.sha2(encode_feature_collection(), 256).alias("digest"))
+    paths, unmatched = stage_and_measure(
+        first.unionByName(second, allowMissingColumns=True)
+        .groupBy("digest")
+        .agg(F.min("file_path").alias("file_path"), (F.count(key) - F.count("file_path")).alias("surplus")),
+        texts=F.expr("count_if(surplus != 0)"),
+        example=F.expr("min(IF(surplus < 0, file_path, NULL))"),
     )
-    first = documents.select(F.col(key).cast("string").alias("key"), F.sha2("geojson", 256).alias("first"))
-    changed = first.join(again, "key", "full").where("NOT first <=> second").agg(F.count("*"), F.min("key")).first()
-    if changed[0]:
-        raise ValueError(f"{changed[0]} document(s) in {folder} change when rewritten, such as {key}={changed[1]}")
+    if unmatched["texts"]:
+        raise ValueError(f"Documents are lost or change when rewritten; see {unmatched['example'] or folder}")
+    return first.join(paths, "digest").select(key, "file_path")

@@ -75,10 +75,8 @@ def neighbouring_zones(zones: DataFrame) -> DataFrame:
 def areas_by_zone(features: DataFrame, zones: DataFrame) -> DataFrame:
     """The ``area`` of each polygon ``feature_id`` in each zone, and that ``share`` of its whole area."""
     sized = features.select("feature_id", area().alias("whole_area"), "geometry")
+    # A feature that lies in one zone gets exactly its own area, not that area less a rounding error.
+    counted = "IF(shared_area > whole_area * (1 - 1e-12), whole_area, shared_area)"
     return shared_areas(sized, zones.select("zone_rank", "zone", "geometry")).selectExpr(
-        "feature_id",
-        "zone_rank",
-        "zone",
-        "shared_area AS area",
-        "least(try_divide(shared_area, whole_area), 1D) AS share",
+        "feature_id", "zone_rank", "zone", f"{counted} AS area", f"try_divide({counted}, whole_area) AS share"
     )

@@ -35,15 +35,16 @@ def write_geojson_lines(documents: DataFrame, folder: str) -> None:
     documents.select("geojson").write.text(folder)
 
 
-def write_geojson_files(documents: DataFrame, folder: str, key: str, order: str | None = None) -> None:
-    """Write ``geojson`` to one file per ``key``, in ``folder/<key>=<value>/``.
-
-    Without ``order`` a key has one row. With it, a key's rows are the lines of its file in that order.
-    """
-    if order:
-        tasks = documents.sparkSession.sparkContext.defaultParallelism
-        documents = documents.repartition(tasks, key).sortWithinPartitions(key, order)
-    documents.select(key, "geojson").write.option("maxRecordsPerFile", 0).partitionBy(key).text(folder)
+def write_geojson_files(documents: DataFrame, folder: str) -> None:
+    """Write each row's ``geojson`` and a line feed to a file of its own."""
+    documents.select("geojson").write.option("maxRecordsPerFile", 1).text(folder)
+
+
+def write_geojson_parts(parts: DataFrame, folder: str, key: str, order: str) -> None:
+    """Write one file per ``key``, in ``folder/<key>=<value>/``, whose lines are its rows' ``geojson`` in ``order``."""
+    tasks = parts.sparkSession.sparkContext.defaultParallelism
+    in_order = parts.repartition(tasks, key).sortWithinPartitions(key, order)
+    in_order.select(key, "geojson").write.option("maxRecordsPerFile", 0).partitionBy(key).text(folder)
 
 
 def set_aside_unreadable(decoded: DataFrame, folder: str) -> DataFrame:

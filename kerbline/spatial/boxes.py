@@ -57,7 +57,7 @@ def overlapping_boxes(left: Boxes, right: Boxes, on: Sequence[str] = ()) -> Data
     lefts = _in_cells(left, "a", on, right.levels, "level > home").withColumn("left_hosts", F.col("hosts"))
     rights = _in_cells(right, "b", on, left.levels, "level >= home").withColumn("left_hosts", ~F.col("hosts"))
     return (
-        lefts.join(rights.hint("merge"), [*on, "left_hosts", "scale", "cell_x", "cell_y"])
+        lefts.join(rights.hint("merge"), [*on, "cell_x", "cell_y", "scale", "left_hosts"])
         .where("""a_xmin <= b_xmax AND b_xmin <= a_xmax AND a_ymin <= b_ymax AND b_ymin <= a_ymax
                   AND floor(greatest(a_xmin, b_xmin) * scale) = cell_x
                   AND floor(greatest(a_ymin, b_ymin) * scale) = cell_y""")

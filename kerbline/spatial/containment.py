@@ -24,7 +24,7 @@ from kerbline.spatial.segments import paths, rising, segments
 from kerbline.staging import broadcast_if_small, size_in_bytes, stage_and_measure, with_columns_once
 
 # A cell is 1 / scale wide. Scales are powers of two, so finding a point's cell involves no rounding.
-CELL = ("scale", "cell_x", "cell_y")
+CELL = ("cell_x", "cell_y", "scale")
 
 EDGES_PER_CELL = 12
 DEFAULT_CELLS = 20_000
@@ -163,7 +163,7 @@ def points_in_cells(points: DataFrame, cells: DataFrame, at: planar.Point, on: S
     in_box = (
         points.withColumn("scale", F.explode(F.lit(sorted(measured["scales"]) or [1.0])))
         .selectExpr("*", f"floor({x} * scale) AS cell_x", f"floor({y} * scale) AS cell_y")
-        .join(broadcast_if_small(cells, measured["bytes"]), [*on, *CELL])
+        .join(broadcast_if_small(cells, measured["bytes"]), [*CELL, *on])
         .where(f"{x} > box.xmin AND {x} < box.xmax AND {y} > box.ymin AND {y} < box.ymax")
     )
     tested = with_columns_once(in_box, is_inside=F.expr(f"rings IS NULL OR {contains('rings', at)}"))

@@ -134,11 +134,11 @@ def _prune(pairs: DataFrame, tolerance: float, is_last: bool) -> DataFrame:
     The places where that holds form a convex set, so it then holds for every point of the group.
     """
     group = Window.partitionBy("g.x", "g.y")
-    from_centre = planar.length(("(g.xmin + g.xmax) / 2", "(g.ymin + g.ymax) / 2"), ("c.any_x", "c.any_y"))
+    from_centre = "hypot(c.any_x - (g.xmin + g.xmax) / 2, c.any_y - (g.ymin + g.ymax) / 2)"
 
     def may_win(x: str, y: str) -> str:
-        to_box = planar.norm(f"greatest(c.xmin - {x}, {x} - c.xmax, 0D)", f"greatest(c.ymin - {y}, {y} - c.ymax, 0D)")
-        to_rival = planar.length((x, y), ("rival.any_x", "rival.any_y"))
+        to_box = f"hypot(greatest(c.xmin - {x}, {x} - c.xmax, 0D), greatest(c.ymin - {y}, {y} - c.ymax, 0D))"
+        to_rival = f"hypot(rival.any_x - {x}, rival.any_y - {y})"
         return f"{to_box} <= {to_rival} * (1 + 1e-12) + {2 * tolerance!r}D"
 
     candidates = F.sum("c.size").over(group)

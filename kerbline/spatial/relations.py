@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kerbline.functions import planar
 from kerbline.spatial.pairs import LINE_END, LINE_JOINT, LONE_POINT, MARK_KINDS, RING_START, ShapePairs
 from kerbline.spatial.segments import contacts, touch_points
-from kerbline.staging import stage
+from kerbline.staging import stage, with_columns_once
 
 INTERIOR, BOUNDARY, EXTERIOR = range(3)
 
@@ -57,6 +57,9 @@ _AROUND_MARK = {
     LINE_END: [(BOUNDARY, 0), (INTERIOR, 1)],
     RING_START: [(BOUNDARY, 1), (INTERIOR, 2), (EXTERIOR, 2)],
 }
+# The parts that lie across a segment of a line and of a polygon. Beside a line may lie more of the same line.
+_ACROSS_SEGMENT = {1: _AROUND_MARK[LINE_JOINT], 2: _AROUND_MARK[RING_START]}
+
 _PAIR = ("a_shape", "b_shape")
 _PLACED = {(side, kind): f"{side}_placed_{kind}" for side, kind in product("ab", MARK_KINDS)}
 
@@ -80,19 +83,19 @@ def relate(left: DataFrame, right: DataFrame, on: Sequence[str] = (), may_pair:
 
     # Marks that were found neither on the other shape nor inside it lie outside it.
     outside = (
-        f"IF({placed} < {side}_mark_counts[{kind}], {_mark_facts(side, kind, EXTERIOR)}, 0)"
+        f"IF({placed} < get({side}_mark_counts, {kind}), {_mark_facts(side, kind, EXTERIOR)}, 0)"
         for (side, kind), placed in _PLACED.items()
     )
-    facts = " | ".join(["facts", _fact(EXTERIOR, EXTERIOR, 2), f"IF(crossings > 0, {_crossing_facts()}, 0)", *outside])
-    cells = (f"substr('F0112222', 1 + (shiftright(facts, {3 * cell}) & 7), 1)" for cell in range(9))
-    return (
-        pairs.with_rows(merged)
-        .selectExpr("*", "a_outline.dimension AS a_dimension", "b_outline.dimension AS b_dimension")
-        .withColumn("facts", F.expr(facts))
-        .selectExpr(
-            *pairs.row_columns(), f"concat({', '.join(cells)}) AS matrix", "a_dimension", "b_dimension", "shared_length"
-        )
+    crossed = (
+        f"IF(crossings > 0 AND a_dimension = {a} AND b_dimension = {b}, {_crossing_facts(a, b)}, 0)"
+        for a, b in product(_ACROSS_SEGMENT, _ACROSS_SEGMENT)
     )
+    facts = " | ".join(["facts", _fact(EXTERIOR, EXTERIOR, 2), *crossed, *outside])
+    # A cell's three bits are one octal digit, and the highest of them is the cell's dimension.
+    matrix = f"translate(reverse(conv({facts}, 10, 8)), '01234567', 'F0112222')"
+    dimensions = (f"{side}_outline.dimension AS {side}_dimension" for side in "ab")
+    related = with_columns_once(pairs.with_rows(merged).selectExpr("*", *dimensions), matrix=F.expr(matrix))
+    return related.select(*pairs.row_columns(), "matrix", "a_dimension", "b_dimension", "shared_length")
 
 
 def holds(relation: str) -> Column:
@@ -138,17 +141,10 @@ def _mark_facts(side: str, kind: int, in_other: int) -> str:
     return " | ".join(_fact(own, in_other, size) if side == "a" else _fact(in_other, own, size) for own, size in parts)
 
 
-def _crossing_facts() -> str:
-    """Crossing a ring leads from its exterior to its interior. Crossing a line says nothing about either side."""
-    on_a, on_b = (f"IF({side}_dimension = 2, {BOUNDARY}, {INTERIOR})" for side in "ab")
-    both_sides = (INTERIOR, EXTERIOR)
-    implied = {
-        "true": [_fact(on_a, on_b, 0)],
-        "b_dimension = 2": [_fact(on_a, in_b, 1) for in_b in both_sides],
-        "a_dimension = 2": [_fact(in_a, on_b, 1) for in_a in both_sides],
-        "a_dimension = 2 AND b_dimension = 2": [_fact(*parts, 2) for parts in product(both_sides, both_sides)],
-    }
-    return " | ".join(f"IF({condition}, {' | '.join(facts)}, 0)" for condition, facts in implied.items())
+def _crossing_facts(a_dimension: int, b_dimension: int) -> str:
+    """Parts that cross in the plane meet in as many dimensions as they have together, less two."""
+    parts = product(_ACROSS_SEGMENT[a_dimension], _ACROSS_SEGMENT[b_dimension])
+    return " | ".join(_fact(in_a, in_b, a_size + b_size - 2) for (in_a, a_size), (in_b, b_size) in parts)
 
 
 def _segment_facts(met: DataFrame) -> DataFrame:
@@ -196,15 +192,16 @@ def _nodes(met: DataFrame) -> DataFrame:
 
 def _node_facts(nodes: DataFrame) -> DataFrame:
     """Order the rays around each node by angle, then locate the node, each ray and the sector after it."""
-    rays = """filter(
-        flatten(transform(concat(a_pieces, b_pieces), piece -> array(
-            named_struct('shape', piece.shape, 'x', piece.x2, 'y', piece.y2, 'opens', piece.inner_side > 0),
-            named_struct('shape', piece.shape, 'x', piece.x1, 'y', piece.y1, 'opens', piece.inner_side < 0)))),
-        ray -> ray.x != x OR ray.y != y)"""
-    other_below, ray_below = (f"({name}.y < y OR ({name}.y = y AND {name}.x < x))" for name in ("other", "ray"))
-    turn = planar.orientation(("x", "y"), ("other.x", "other.y"), ("ray.x", "ray.y"))
-    ranked = f"""transform(rays, ray -> struct(ray.shape AS shape, ray.opens AS opens,
-        size(filter(rays, other -> IF({other_below} = {ray_below}, {turn} > 0, {ray_below}))) AS angle))"""
+    ends = """flatten(transform(concat(a_pieces, b_pieces), piece -> array(
+        struct(piece.shape AS shape, piece.x2 AS x, piece.y2 AS y, piece.inner_side > 0 AS opens),
+        struct(piece.shape AS shape, piece.x1 AS x, piece.y1 AS y, piece.inner_side < 0 AS opens))))"""
+    rays = f"filter({ends}, ray -> ray.x != x OR ray.y != y)"
+    bearings = "transform(rays, ray -> atan2(ray.y - y, ray.x - x))"
+    # Rounded bearings order the rays that are clearly apart, and the exact turn orders the others.
+    turn = planar.orientation(("x", "y"), ("rays[m].x", "rays[m].y"), ("ray.x", "ray.y"))
+    is_before = f"m != n AND IF(abs(bearing - bearings[n]) > 1e-9, bearing < bearings[n], {turn} > 0)"
+    ranked = f"""transform(rays, (ray, n) -> struct(
+        ray.shape AS shape, ray.opens AS opens, size(filter(bearings, (bearing, m) -> {is_before})) AS angle))"""
 
     # A shape's nearest ray at or clockwise of a given one, as twice the gap plus 1 if its interior follows.
     nearest = (
@@ -224,6 +221,7 @@ def _node_facts(nodes: DataFrame) -> DataFrame:
     )
     return (
         nodes.selectExpr("*", f"{rays} AS rays", *placed)
+        .selectExpr("*", f"{bearings} AS bearings")
         .selectExpr("*", f"{ranked} AS ranked")
         .selectExpr(*_PAIR, f"{facts} AS facts", "-absorbed AS crossings", *_PLACED.values())
     )

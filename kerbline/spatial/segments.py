@@ -109,11 +109,14 @@ def contacts(pairs: DataFrame) -> DataFrame:
 
 
 def touch_points(met: DataFrame) -> DataFrame:
-    """One row per row of :func:`contacts` and end (``x``, ``y``) of either segment that lies on the other."""
-    # An end that coincides with an earlier one is listed only once.
+    """One row per row of :func:`contacts` and distinct end (``x``, ``y``) of either segment that lies on the other."""
     ends = [end for *_, end in _END_TESTS]
-    rows = []
-    for place, (p, q, (x, y)) in enumerate(_END_TESTS):
-        is_new = (f"({x} != {other_x} OR {y} != {other_y})" for other_x, other_y in ends[:place])
-        rows.append(f"{x}, {y}, {' AND '.join([f'sides[{place}] = 0', planar.in_box(p, q, (x, y)), *is_new])}")
-    return met.selectExpr("*", f"stack(4, {', '.join(rows)}) AS (x, y, touches)").where("touches").drop("touches")
+    each = ", ".join(f"struct({x} AS x, {y} AS y)" for x, y in ends)
+    in_both_boxes = " AND ".join(planar.in_box(*segment, ("x", "y")) for segment in (_A, _B))
+    is_repeat = " OR ".join(f"(end_no > {n} AND x = {x} AND y = {y})" for n, (x, y) in enumerate(ends[:-1]))
+    return (
+        met.selectExpr("*", f"posexplode(array({each})) AS (end_no, point)")
+        .selectExpr("*", "point.*")
+        .where(f"sides[end_no] = 0 AND {in_both_boxes} AND NOT ({is_repeat})")
+        .drop("end_no", "point")
+    )
