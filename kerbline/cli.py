@@ -1,4 +1,4 @@
-"""The command line: the standard report on plain files, and any ready-made job on a folder of tables."""
+"""Report on trip CSV and GeoJSON files, turn them into a folder of tables, and run jobs on such a folder."""
 
 from __future__ import annotations
 
@@ -17,7 +17,8 @@ from kerbline.plans import inputs
 from kerbline.plans.reports import report_on
 from kerbline.session import build_session
 from kerbline.sources.geojson_files import read_geojson_files
-from kerbline.sources.trip_csv import read_trip_csv
+from kerbline.sources.tables import TRIP_CELLS, table_path
+from kerbline.sources.trip_csv import read_trip_csv, with_trip_ids
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -33,27 +34,53 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
-    common.add_argument("--show", type=int, default=50, help="how many rows to show (default: %(default)s)")
-    common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    session, plain, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    plain.add_argument("--trips", required=True, help="a trip CSV file, folder or glob")
+    plain.add_argument("--boundaries", required=True, help="a FeatureCollection file, folder or glob of boroughs")
+    result.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
+    result.add_argument("--show", type=int, default=50, help="how many rows to show (default: %(default)s)")
 
     parser = argparse.ArgumentParser(prog="kerbline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the ready-made jobs")
 
-    run = commands.add_parser("run", parents=[common], help="run a ready-made job")
+    run = commands.add_parser("run", parents=[session, result], help="run a ready-made job")
     run.add_argument("job", choices=available_jobs(), metavar="job", help="a name that 'kerbline jobs' lists")
     run.add_argument("--data", required=True, help="the folder of input tables")
 
-    report = commands.add_parser("report", parents=[common], help="report on trip CSV and GeoJSON boundary files")
-    report.add_argument("--trips", required=True, help="a trip CSV file, folder or glob")
-    report.add_argument("--boundaries", required=True, help="a FeatureCollection file, folder or glob")
+    load = commands.add_parser("load", parents=[session, plain], help="turn plain files into a folder of tables")
+    load.add_argument("--districts", help="FeatureCollections of a finer zoning than the boroughs")
+    load.add_argument("--data", required=True, help="the folder in which to create the tables")
+
+    report = commands.add_parser("report", parents=[session, plain, result], help="report on plain files")
     report.add_argument("--label", default="name", help="the property that names a zone (default: %(default)s)")
     report.add_argument("--priority", default="cartodb_id", help="the one that orders zones (default: %(default)s)")
     return parser
 
 
+def _boundary_files(spark: SparkSession, path: str, layer: str) -> DataFrame:
+    files = read_geojson_files(spark, path)
+    return files.select(F.col("file_path").alias("file_name"), F.lit(layer).alias("layer"), "geojson")
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    records = with_trip_ids(read_trip_csv(spark, options.trips).records)
+    received = "convert_timezone('UTC', localtimestamp()) AS received_at"
+    records.selectExpr("trip_id", *TRIP_CELLS, received).write.parquet(table_path(options.data, "raw_trips"))
+    boundaries = _boundary_files(spark, options.boundaries, inputs.BOROUGHS)
+    if options.districts:
+        boundaries = boundaries.union(_boundary_files(spark, options.districts, inputs.DISTRICTS))
+    boundaries.write.parquet(table_path(options.data, "boundary_files"))
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.show, truncate=60)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
@@ -65,12 +92,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
-    if options.command == "run":
-        result = available_jobs()[options.job](spark, options.data)
+    if options.command == "load":
+        _load(spark, options)
+    elif options.command == "run":
+        _deliver(available_jobs()[options.job](spark, options.data), options)
     else:
-        boundaries = read_geojson_files(spark, options.boundaries).withColumn("layer", F.lit(inputs.BOROUGHS))
-        result = report_on(read_trip_csv(spark, options.trips).records, boundaries, options.label, options.priority)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.show, truncate=60)
+        records = read_trip_csv(spark, options.trips).records
+        boundaries = _boundary_files(spark, options.boundaries, inputs.BOROUGHS)
+        _deliver(report_on(records, boundaries, options.label, options.priority), options)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import count_total, date_of, grid_cell
+from kerbline.graphs import connected_components
 from kerbline.operators.drivers import has_driver
-from kerbline.operators.graphs import connected_components
 from kerbline.operators.trips import DROPOFF, PICKUP, has_coordinates
 from kerbline.operators.zones import NO_ZONE, ZoneIndex
 from kerbline.staging import stage_and_measure

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import count_total, date_of
-from kerbline.operators.graphs import connected_components
+from kerbline.graphs import connected_components
 from kerbline.operators.ranking import summarise, top
 from kerbline.staging import stage
 

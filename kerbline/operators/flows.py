@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import count_total, grid_cell
-from kerbline.operators.graphs import page_rank, shortest_paths
+from kerbline.graphs import page_rank, shortest_paths
 from kerbline.operators.trips import DROPOFF, PICKUP, duration_secs, has_known_ends
 from kerbline.staging import stage, stage_and_measure
 

@@ -28,7 +28,7 @@ from kerbline.operators.trips import (
 from kerbline.operators.zones import ZoneIndex
 from kerbline.sources.stored_table import StoredTable
 from kerbline.sources.tables import write_with_quarantine
-from kerbline.sources.trip_csv import TripFiles
+from kerbline.sources.trip_csv import TripFiles, with_trip_ids
 from kerbline.staging import lookup_table, stage_and_measure
 
 TRIP_VERSIONS = """trip_id long, medallion string, license string, pickup_ts timestamp, dropoff_ts timestamp,
@@ -46,8 +46,8 @@ def ingest_files(delivered: TripFiles, folder: str) -> DataFrame:
     is_complete = F.size(F.array_except(F.lit(list(USED_CELLS)), "names")) == 0
     headers = delivered.headers.select("file_name", is_complete.alias("header_ok"))
     errors = F.expr("concat_ws(',', IF(header_ok, NULL, 'header'), nullif(errors, ''))")
-    records = parse_records(delivered.records).join(lookup_table(headers), "file_name").withColumn("errors", errors)
-    records = records.drop("parsed", "header_ok")
+    records = parse_records(with_trip_ids(delivered.records)).join(lookup_table(headers), "file_name")
+    records = records.withColumn("errors", errors).drop("parsed", "header_ok")
     trips, quarantine = write_with_quarantine(records, F.col("errors") == "", USED_CELLS, folder)
     good = trips.groupBy("file_name").agg(
         F.count("*").alias("good"),

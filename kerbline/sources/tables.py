@@ -41,14 +41,19 @@ SCHEMAS = {
 DOCUMENT_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in :data:`SCHEMAS`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     """The stored size of one of the tables."""
-    return stored_bytes(spark, f"{data_dir}/{name}.parquet")
+    return stored_bytes(spark, table_path(data_dir, name))
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -68,6 +68,11 @@ def read_trip_csv(spark: SparkSession, path: str, file_name: str = "file_path")
     return TripFiles(records, headers.select("file_name", "names"))
 
 
+def with_trip_ids(records: DataFrame) -> DataFrame:
+    """Number records with a unique ``trip_id``. The numbers are stable only once the result is stored."""
+    return records.withColumn("trip_id", F.monotonically_increasing_id())
+
+
 def restore_trip_csv(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> TripFiles:
     """Lay archived lines (``file_name``, ``line_no``, ``line_id``, ``line_text``) out as files and read those.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.shapes import is_polygonal
-from kerbline.operators.graphs import connected_components
+from kerbline.graphs import connected_components
 from kerbline.spatial.boxes import Boxes, overlapping_boxes
 from kerbline.spatial.relations import holds, relate
 from kerbline.spatial.segments import contacts, paths, segment_bounds, segments, touch_points, without_repeats

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from kerbline.sources import files
 from kerbline.sources.tables import SCHEMAS
 
+MIN_ROWS_PER_FILE = 1000
+
 # State lives on executor disks, not on the heap, and each batch uploads only its changes to the checkpoint.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,9 +24,12 @@ STATE_SETTINGS = {
 }
 
 
-def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the schema of one of the input tables."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The Parquet files that arrive under a folder, as a stream with the schema of one of the input tables.
+
+    A batch takes all new files. A limit would split deliveries by file time, which is not the order of arrival.
+    """
+    return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
 
 
 def append_to(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
@@ -36,21 +43,13 @@ def drain(spark: SparkSession, queries: Sequence[DataStreamWriter], state_partit
 
     ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by a query's first run.
     """
-    settings = dict(STATE_SETTINGS)
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    # A query copies the session's settings when it starts, so they can be put back right afterwards.
-    before = {name: spark.conf.get(name, None) for name in settings}
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     running = []
     try:
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
+        # A query copies the session's settings when it starts, so they can be put back right afterwards.
+        with _changed_settings(spark, STATE_SETTINGS | partitions):
             for query in queries:
                 running.append(query.trigger(availableNow=True).start())
-        finally:
-            for name, value in before.items():
-                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
         for query in running:
             query.awaitTermination()
     finally:
@@ -58,14 +57,36 @@ def drain(spark: SparkSession, queries: Sequence[DataStreamWriter], state_partit
             query.stop()
 
 
+@contextmanager
+def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def replay(rows: DataFrame, folder: str, position: Column, batches: int) -> Iterator[int]:
     """Copy a table into a landing folder in about equal batches, ordered by a long ``position``.
 
     Yields after each batch, so that the caller can process it before the next one arrives.
     """
+    spark, waiting = rows.sparkSession, f"{folder}-waiting"
     shares = [step / batches for step in range(1, batches + 1)]
-    limits = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * batches
-    batch_no = sum(((position > limit).cast("int") for limit in limits[:-1]), F.lit(0))
+    count, limits = rows.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
+    batch_no = sum(((position > limit).cast("int") for limit in (limits or [])[:-1]), F.lit(0))
+    # Enough files for every core to share in reading each batch.
+    rows_per_file = max(count // (batches * spark.sparkContext.defaultParallelism), MIN_ROWS_PER_FILE)
+    writer = rows.withColumn("batch", batch_no).write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy("batch").parquet(waiting)
+    files.make_folder(spark, folder)
     for batch in range(batches):
-        rows.where(batch_no == batch).write.mode("append").parquet(folder)
+        if files.exists(spark, f"{waiting}/batch={batch}"):
+            files.move(spark, f"{waiting}/batch={batch}", f"{folder}/batch-{batch}")
         yield batch

@@ -5,13 +5,25 @@ from kerbline.sources.tables import TRIP_CELLS
 from tests.builders import box, collection, feature, record, tuples
 
 
-def test_report_on_plain_files(spark, tmp_path, capsys):
+@pytest.fixture
+def plain_files(tmp_path):
     rows = [record(1, secs=3600, trip_distance="10"), record(2, passenger_count="two")]
     lines = [TRIP_CELLS, *([row[cell] for cell in TRIP_CELLS] for row in rows)]
     (tmp_path / "trips.csv").write_text("\n".join(map(",".join, lines)))
-    (tmp_path / "map.geojson").write_text(collection(feature(box(0, 0, 2, 2), borough="Town", cartodb_id=1)))
-    paths = [f"--trips={tmp_path}/*.csv", f"--boundaries={tmp_path}/map.geojson", f"--output={tmp_path}/report"]
-    main(["report", *paths, "--label=borough"])
+    (tmp_path / "map.geojson").write_text(collection(feature(box(0, 0, 2, 2), name="T", borough="Town", cartodb_id=1)))
+    return [f"--trips={tmp_path}/*.csv", f"--boundaries={tmp_path}/map.geojson"]
+
+
+def test_plain_files_become_tables_that_jobs_can_use(spark, tmp_path, plain_files):
+    later = record(3, start=4000)
+    (tmp_path / "more.csv").write_text(",".join(TRIP_CELLS) + "\n" + ",".join(later[cell] for cell in TRIP_CELLS))
+    main(["load", *plain_files, f"--data={tmp_path}/tables"])
+    main(["run", "waits.stats_by_zone", f"--data={tmp_path}/tables", f"--output={tmp_path}/waits"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/waits")) == [("T", 1, 400.0, None)]
+
+
+def test_report_on_plain_files(spark, tmp_path, plain_files, capsys):
+    main(["report", *plain_files, "--label=borough", f"--output={tmp_path}/report"])
     assert "pickup_ts" in capsys.readouterr().err
     assert tuples(spark.read.parquet(f"{tmp_path}/report")) == [
         ("licenses", "all", None, 1, None),

@@ -178,7 +178,9 @@ def test_a_changed_file_fails_the_round_trip(spark, tmp_path):
     )
     assert tuples(normal, "key", "features", "vertices") == [(0, 0, 0), (1, 1, 5)]
     index = tuples(spark.read.parquet(f"{tmp_path}/index"))
-    assert [(key, Path(path.removeprefix("file:")).read_text()[:-1]) for key, path in index] == tuples(normal, "key", "geojson")
+    assert [
+        (key, Path(path.removeprefix("file:")).read_text()[:-1]) for key, path in index
+    ] == tuples(normal, "key", "geojson")
     with pytest.raises(ValueError, match="change when rewritten"):
         verify_collections(
             normal.withColumn("geojson", F.expr("replace(geojson, '1.0', '2.0')")), "key", f"{tmp_path}/collections"

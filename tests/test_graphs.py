@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from kerbline.operators import graphs
+from kerbline import graphs
 from kerbline.plans import demand, drivers
 from kerbline.plans.inputs_sql import TRIPS_SQL, zoned_trips_sql
 from tests.builders import frame, tuples
