@@ -12,7 +12,7 @@ from kerbline.operators.zones import Zoning
 from kerbline.spatial.containment import points_in_polygons
 from kerbline.spatial.nearest import nearest_shape
 from kerbline.spatial.overlay import shared_areas
-from kerbline.spatial.relations import spatial_join
+from kerbline.spatial.relations import holds, relate
 from kerbline.staging import lookup_table, stage
 
 
@@ -66,10 +66,14 @@ def nearest_zones(trips: DataFrame, zoning: Zoning) -> DataFrame:
 
 def neighbouring_zones(zones: DataFrame) -> DataFrame:
     """Pairs of zones that touch, ``rank_a`` before ``rank_b``, with the ``shared_length`` of their border."""
-    polygons = zones.where(is_polygonal()).select("zone_rank", "zone", "geometry")
-    a, b = (polygons.toDF(f"rank_{side}", f"zone_{side}", "geometry") for side in "ab")
-    touching = spatial_join(a, b, "touches").where("rank_a < rank_b")
-    return touching.select("rank_a", "rank_b", "zone_a", "zone_b", "shared_length")
+    polygons = zones.where(is_polygonal()).select(F.struct("zone_rank", "zone"), "geometry")
+    pairs = relate(polygons.toDF("one", "geometry"), polygons.toDF("other", "geometry"), may_pair="{a} < {b}")
+    return (
+        pairs.where(holds("touches"))
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "shared_length")
+        .select("a.zone_rank", "b.zone_rank", "a.zone", "b.zone", "shared_length")
+        .toDF("rank_a", "rank_b", "zone_a", "zone_b", "shared_length")
+    )
 
 
 def areas_by_zone(features: DataFrame, zones: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ class StoredTable:
     nothing, and one that runs again finds its labels in :meth:`applied`. Nothing is overwritten or deleted.
     There must be one writer at a time.
 
-    ``partition`` is an integer expression with a modest number of values, such as a day number. A stream only
+    ``partition`` is a number, never null, with few distinct whole parts, such as a day number. A stream only
     ever repeats its latest batch, so it can limit ``labels_kept`` and keep the manifest from growing.
     """
 

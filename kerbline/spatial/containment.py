@@ -26,8 +26,11 @@ from kerbline.staging import broadcast_if_small, size_in_bytes, stage_and_measur
 # A cell is 1 / scale wide. Scales are powers of two, so finding a point's cell involves no rounding.
 CELL = ("cell_x", "cell_y", "scale")
 
+# A cell is about this many typical edges wide, and a small table of polygons gets at least this many cells.
 EDGES_PER_CELL = 12
 DEFAULT_CELLS = 20_000
+
+# Up to this many vertices, even a row of the grid that held them all would fit one task.
 FEW_VERTICES = 250_000
 
 
@@ -58,7 +61,7 @@ def polygon_cells(
     """
     polygons = sized.where(is_polygonal()).select(*keys, _scale(profile, least_cells).alias("scale"), "geometry")
     if profile["vertices"] <= FEW_VERTICES:
-        # Rows of the grid are fine enough a division here, and it also serves a later grouping by cell.
+        # Dividing by row alone saves a shuffle when the cells are later merged across polygons.
         edges = _edge_cells(polygons).repartition(sized.sparkSession.sparkContext.defaultParallelism, "cell_y")
     else:
         edges = _edge_cells(polygons.hint("rebalance")).repartition(*keys, "cell_y")

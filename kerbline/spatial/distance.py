@@ -18,8 +18,8 @@ def within_distance(left: DataFrame, right: DataFrame, max_distance: float) -> D
     a, b = planar.ends("a"), planar.ends("b")
     gaps = (planar.distance_to_segment(*segment, end) for segment, other in ((a, b), (b, a)) for end in other)
     between_outlines = pairs.nearby_pieces(reach=max_distance * (1 + 1e-9)).selectExpr(
-        "a.shape AS a_shape",
-        "b.shape AS b_shape",
+        "a_shape",
+        "b_shape",
         f"IF({planar.segments_meet(a, b)}, 0D, least({', '.join(gaps)})) AS distance",
     )
     closest = (

@@ -19,7 +19,7 @@ from kerbline.spatial.containment import points_in_polygons
 from kerbline.spatial.segments import END, SEGMENT, START, paths, segments
 from kerbline.staging import broadcast_if_small, lookup_table, stage, stage_and_measure
 
-# Addresses have this many bits per axis across the shapes' extent. A step works without the last few of them.
+# Addresses have this many bits per axis. Each step drops the last few of them, and fewer than the step before.
 ADDRESS_BITS = 32
 DROPPED_BITS = range(ADDRESS_BITS - 4, -1, -2)
 
@@ -53,14 +53,19 @@ def nearest_shape(
         nothing = F.lit(None).cast(shapes.schema[shape_id].dataType)
         return points.select(point_id, nothing.alias(shape_id), F.lit(None).cast("double").alias("distance"))
 
+    points, spread = stage_and_measure(
+        points.selectExpr(point_id, f"{at[0]} AS x", f"{at[1]} AS y").hint("rebalance"),
+        typical=F.exp(F.avg(F.log(F.abs(F.col("x") - extent["x"]) + F.abs(F.col("y") - extent["y"])))),
+    )
+    # The grid spans the shapes, and the usual distance to the points if the shapes are few and close together.
+    scale = 0.999 * 2**ADDRESS_BITS / max(extent["size"], spread["typical"] or 0.0)
+
     def addressed(rows: DataFrame, position: planar.Point) -> DataFrame:
-        scale = 0.999 * 2**ADDRESS_BITS / extent["size"]
         return rows.withColumns(
             {f"address_{axis}": F.floor((F.col(name) - extent[axis]) * scale) for axis, name in zip("xy", position)}
         )
 
-    points = addressed(points.selectExpr(point_id, f"{at[0]} AS x", f"{at[1]} AS y"), ("x", "y"))
-    points, pieces = stage(points.hint("rebalance")), addressed(pieces, START)
+    points, pieces = addressed(points, ("x", "y")), addressed(pieces, START)
     candidates, levels = _candidates(points, pieces, tolerance)
 
     def measured(rows: DataFrame) -> DataFrame:

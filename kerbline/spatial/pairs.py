@@ -27,7 +27,8 @@ class ShapePairs:
 
     Both tables have ``geometry`` and the columns ``on``, in which a pair must agree. Their other columns must
     differ in name, and come back through :meth:`with_rows`. ``may_pair`` rules out pairs early. It is SQL in
-    which ``{a}`` and ``{b}`` stand for structs of each shape's ``dimension``, xmin, ymin, xmax and ymax.
+    which ``{a}`` and ``{b}`` stand for structs of each shape's ``dimension``, xmin, ymin, xmax, ymax and a
+    fingerprint, so that in a self-join ``{a} < {b}`` selects each pair of different shapes once.
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, on: Sequence[str] = (), may_pair: str | None = None) -> None:
@@ -45,7 +46,8 @@ class ShapePairs:
             .agg(F.first("geometry").alias("geometry"), F.count("*").alias("copies"))
             .withColumns({"shape": F.monotonically_increasing_id(), "dimension": dimension()})
         )
-        outlined = with_sizes(_with_marks(distinct)).selectExpr("*", "struct(dimension, box.*) AS outline")
+        fingerprint = "xxhash64(geometry, transform(flatten(geometry.parts), path -> size(path))) AS fingerprint"
+        outlined = with_sizes(_with_marks(distinct)).selectExpr("*", f"struct(dimension, box.*, {fingerprint}) outline")
         self.shapes, self._profile = stage_and_measure(outlined, **size_profile())
 
     def rows(self, side: str) -> DataFrame:
@@ -74,10 +76,10 @@ class ShapePairs:
         """The columns of both inputs, without ``geometry``."""
         return [*self.on, *self.columns["a"], *self.columns["b"]]
 
-    def nearby_pieces(self, reach: float = 0.0) -> DataFrame:
+    def nearby_pieces(self, reach: float = 0.0, mark_kinds: Sequence[int] = (LONE_POINT,)) -> DataFrame:
         """Pairs of pieces ``a`` and ``b`` whose boxes are at most ``reach`` apart.
 
-        A piece is a segment or, with length zero and its kind in ``mark``, a mark.
+        A piece is a segment, or a mark of one of the given kinds, which has length zero and its kind in ``mark``.
         """
         owner = ["shape", "is_left", *self.on, "is_area", *(["outline"] if self.may_pair else [])]
         shapes = self.shapes.withColumn("is_area", F.col("dimension") == 2)
@@ -89,13 +91,14 @@ class ShapePairs:
             .selectExpr(*owner, *SEGMENT, f"IF(is_area, inner_side * IF({backward}, -1, 1), 0) AS inner_side")
         )
         edges = turned_where(steps, backward).distinct().selectExpr("*", "int(NULL) AS mark")
-        marks = shapes.selectExpr(*owner, "inline(marks)").selectExpr(*owner, "x", "y", "x", "y", "0", "kind")
-        pieces = edges.union(marks).withColumns({"piece": F.monotonically_increasing_id(), **segment_bounds(reach / 2)})
-        boxes = Boxes.of(pieces)
+        marks = shapes.selectExpr(*owner, "inline(marks)").where(F.col("kind").isin(*mark_kinds))
+        pieces = edges.union(marks.selectExpr(*owner, "x", "y", "x", "y", "0", "kind"))
+        boxes = Boxes.of(pieces.withColumns({"piece": F.monotonically_increasing_id(), **segment_bounds(reach / 2)}))
         pairs = overlapping_boxes(boxes.where("is_left"), boxes.where("NOT is_left"), self.on)
         if self.may_pair:
             pairs = pairs.where(self.may_pair.format(a="a.outline", b="b.outline"))
-        return pairs.select(*(F.col(side).dropFields("is_left", "outline").alias(side) for side in "ab"))
+        lean = pairs.select(*(F.col(side).dropFields("is_left", "outline").alias(side) for side in "ab"))
+        return lean.selectExpr("a.shape AS a_shape", "b.shape AS b_shape", "a", "b")
 
     def enclosed_marks(self) -> DataFrame:
         """One row per mark that lies strictly inside a polygon of the other side, with ``of_a`` and ``kind``."""

@@ -41,8 +41,7 @@ RELATIONS = {
 }
 
 # What a relation demands of the shapes' dimensions and boxes. Other pairs need no matrix.
-_COVERS = """{a}.dimension >= {b}.dimension AND {a}.xmin <= {b}.xmin AND {a}.ymin <= {b}.ymin
-             AND {a}.xmax >= {b}.xmax AND {a}.ymax >= {b}.ymax"""
+_COVERS = "{a}.xmin <= {b}.xmin AND {a}.ymin <= {b}.ymin AND {a}.xmax >= {b}.xmax AND {a}.ymax >= {b}.ymax"
 _PRECONDITIONS = {
     "contains": _COVERS,
     "within": _COVERS.format(a="{b}", b="{a}"),
@@ -61,6 +60,7 @@ _AROUND_MARK = {
 _ACROSS_SEGMENT = {1: _AROUND_MARK[LINE_JOINT], 2: _AROUND_MARK[RING_START]}
 
 _PAIR = ("a_shape", "b_shape")
+# The columns that count how many marks of each side and kind were found on or inside the other shape.
 _PLACED = {(side, kind): f"{side}_placed_{kind}" for side, kind in product("ab", MARK_KINDS)}
 
 
@@ -72,7 +72,7 @@ def relate(left: DataFrame, right: DataFrame, on: Sequence[str] = (), may_pair:
     :class:`ShapePairs`.
     """
     pairs = ShapePairs(left, right, on, may_pair)
-    met = stage(contacts(pairs.nearby_pieces()).selectExpr("a.shape AS a_shape", "b.shape AS b_shape", "*"))
+    met = stage(contacts(pairs.nearby_pieces(mark_kinds=MARK_KINDS)))
     evidence = (
         _node_facts(_nodes(met))
         .unionByName(_segment_facts(met), allowMissingColumns=True)
@@ -115,7 +115,7 @@ def count_disjoint(left: DataFrame, right: DataFrame) -> DataFrame:
     Nearly all pairs are disjoint, so the pairs that meet are counted and subtracted.
     """
     pairs = ShapePairs(left, right)
-    touching = contacts(pairs.nearby_pieces()).selectExpr("a.shape AS a_shape", "b.shape AS b_shape")
+    touching = contacts(pairs.nearby_pieces()).select(*_PAIR)
     met = (
         touching.unionByName(pairs.enclosed_marks().select(*_PAIR))
         .distinct()
@@ -191,7 +191,10 @@ def _nodes(met: DataFrame) -> DataFrame:
 
 
 def _node_facts(nodes: DataFrame) -> DataFrame:
-    """Order the rays around each node by angle, then locate the node, each ray and the sector after it."""
+    """Order the rays around each node by angle, then locate the node, each ray and the sector after it.
+
+    A ray ``opens`` if its shape's interior lies counterclockwise of it. Rays that coincide get the same angle.
+    """
     ends = """flatten(transform(concat(a_pieces, b_pieces), piece -> array(
         struct(piece.shape AS shape, piece.x2 AS x, piece.y2 AS y, piece.inner_side > 0 AS opens),
         struct(piece.shape AS shape, piece.x1 AS x, piece.y1 AS y, piece.inner_side < 0 AS opens))))"""

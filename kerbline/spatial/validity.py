@@ -53,15 +53,13 @@ def _edge_faults(met: DataFrame) -> DataFrame:
 
 
 def _nesting_faults(rings: DataFrame) -> DataFrame:
-    """Treat each ring as a region of its own and check which rings it lies in."""
+    """Treat each ring as a region of its own and check which others it lies in. Equal rings are edge faults."""
     regions = rings.selectExpr(
         "polygon", "member_pos", "ring_pos", "named_struct('type', 'Polygon', 'parts', array(array(path))) AS geometry"
     )
     others = regions.withColumnsRenamed({"member_pos": "other_member", "ring_pos": "other_ring"})
-    related = (
-        relate(regions, others, on=["polygon"])
-        .where("member_pos != other_member OR ring_pos != other_ring")
-        .withColumns({"lies_in": holds("within"), "overlaps": holds("overlaps")})
+    related = relate(regions, others, on=["polygon"], may_pair="{a} != {b}").withColumns(
+        {"lies_in": holds("within"), "overlaps": holds("overlaps")}
     )
     reason = """CASE
         WHEN bool_or(overlaps) THEN 'two rings cross'

@@ -7,7 +7,7 @@ from kerbline.functions import planar
 from kerbline.plans import spatial
 from kerbline.spatial.distance import within_distance
 from kerbline.spatial.pairs import ShapePairs
-from kerbline.spatial.relations import RELATIONS, count_disjoint, holds, relate
+from kerbline.spatial.relations import RELATIONS, count_disjoint, holds, relate, spatial_join
 from kerbline.staging import BROADCAST_LIMIT_SETTING
 from tests import brute_force as exact
 from tests.builders import box, frame, ring, shape, shapes, stored_rows, tuples
@@ -41,6 +41,7 @@ KNOWN_PAIRS = [
     (line((0, 0), (4, 4)), line((0, 4), (4, 0)), {"crosses"}),
     (line((0, 0), (4, 0)), line((2, 0), (6, 0)), {"overlaps"}),
     (line((0, 0), (4, 0)), line((4, 0), (4, 4)), {"touches"}),
+    (shape("Point", [1, 1]), line((1, 1), (1, 1)), {"contains", "within"}),
     # The left line ends on itself exactly where the right one passes, so only its boundary is met.
     (line((0, 2), (4, 2), (4, 3), (2, 2)), line((2, 0), (2, 4)), {"touches"}),
     # A side branch starts in the middle of the stretch that covers the right line.
@@ -50,13 +51,22 @@ KNOWN_PAIRS = [
 ]
 
 
-def test_named_relations_of_known_pairs(spark):
-    left, right = (
-        shapes(
-            spark, [exact.moved(pair[side], lambda x, y: (x + 20 * n, y)) for n, pair in enumerate(KNOWN_PAIRS)], key
-        )
-        for side, key in enumerate(("left_id", "right_id"))
-    )
+@pytest.fixture
+def known_sides(spark):
+    """The left and the right shapes of the known pairs, each pair far from the others."""
+    placed = [
+        [exact.moved(one, lambda x, y: (x + 20 * n, y)) for one in pair[:2]] for n, pair in enumerate(KNOWN_PAIRS)
+    ]
+    return [shapes(spark, side, key) for side, key in zip(zip(*placed), ("left_id", "right_id"))]
+
+
+def test_ruling_pairs_out_early_loses_none(known_sides):
+    expected = [(n,) for n, (*_, names) in enumerate(KNOWN_PAIRS) if names and "within" in names]
+    assert tuples(spatial_join(*known_sides, "within"), "left_id") == expected
+
+
+def test_named_relations_of_known_pairs(known_sides):
+    left, right = known_sides
     names = sorted(set(RELATIONS) - {"intersects"})
     rows = relate(left, right).select("left_id", "right_id", *(holds(name).alias(name) for name in names)).collect()
     found = {(row.left_id, row.right_id): {name for name in names if row[name]} for row in rows}
@@ -116,8 +126,8 @@ def test_disjoint_counts_equal_brute_force(spark):
 def test_copies_and_repeated_stretches_are_compared_once(spark):
     shuttle, heap = line(*[(0, 0), (3, 1)] * 300), shape("MultiPoint", [[0, 0]] * 500)
     left, right = (shapes(spark, [shuttle, heap] * 40, key) for key in "ij")
-    # Each side has one segment, two line ends and one point.
-    assert ShapePairs(left, right).nearby_pieces().count() <= 4 * 4
+    # Each side has one segment and one point.
+    assert ShapePairs(left, right).nearby_pieces().count() == 2 * 2
 
 
 def test_matrix_of_the_sample_tables(spark, small_data_dir):
