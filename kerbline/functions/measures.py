@@ -93,7 +93,7 @@ def great_circle_km(lon1: Column | str, lat1: Column | str, lon2: Column | str,
     lon1, lat1, lon2, lat2 = map(_column, (lon1, lat1, lon2, lat2))
     north = F.sin(F.radians(lat2 - lat1) / 2) ** 2
     east = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.sin(F.radians(lon2 - lon1) / 2) ** 2
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.greatest(F.least(north + east, F.lit(1.0)), F.lit(0.0))))
+    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(F.abs(north + east)), F.sqrt(F.abs(1 - (north + east))))
 
 
 def grid_cell(degrees: Column | str, cells_per_degree: int) -> Column:

@@ -48,16 +48,18 @@ def dropoff_counts(trips: DataFrame, zones: ZoneIndex) -> DataFrame:
 def estimated_drivers(pickups: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """``trips`` and distinct ``est_drivers`` per ``zone`` and ``period``, a date or ``all``.
 
-    The daily HyperLogLog sketches are merged for the whole period, so the trips are read once. The default
-    size gives a standard error of 0.8%.
+    Daily theta sketches are merged for the whole period, so the trips are read once. The estimate depends only
+    on the set of licences, not on the order of the rows. With the default size it is exact up to 16,384 drivers
+    and has a standard error of 0.8% beyond.
     """
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", sketch_bits))
     return (
         pickups.where(has_driver())
         .groupBy("zone", date_of("pickup_ts").alias("day"))
-        .agg(F.count("*").alias("trips"), F.hll_sketch_agg("license", sketch_bits).alias("sketch"))
+        .agg(F.count("*").alias("trips"), F.theta_sketch_agg("license", sketch_bits).alias("sketch"))
         .withColumn("period", F.expr("explode(array(string(day), 'all'))"))
         .groupBy("zone", "period")
-        .agg(F.sum("trips").alias("trips"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_drivers"))
+        .agg(F.sum("trips").alias("trips"), estimate.alias("est_drivers"))
     )
 
 

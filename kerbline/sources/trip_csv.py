@@ -90,13 +90,15 @@ def restore_trip_csv(lines: DataFrame, folder: str, lines_per_part: int = LINES_
         .withColumn("file_key", F.sha2("file_name", 256))
     )
     repeated_headers = files.selectExpr("file_name", "explode(parts) AS part_no", "header.*").where("part_no > home")
+    # Spark drops a byte order mark that starts a file. A blank line ahead of it keeps the archived text intact.
+    intact = F.expr(r"IF(startswith(line_text, '\uFEFF'), '\n' || line_text, line_text)")
     (
         lines.select("file_name", "part_no", "place", "line_text")
         .unionByName(repeated_headers.drop("home"))
         .join(files.select("file_name", "file_key"), "file_name")
         .repartition("file_key", "part_no")
         .sortWithinPartitions("file_key", "part_no", "place")
-        .select("file_key", "part_no", "line_text")
+        .select("file_key", "part_no", intact.alias("line_text"))
         .write.option("maxRecordsPerFile", 0)
         .partitionBy("file_key", "part_no")
         .text(folder)

@@ -2,7 +2,9 @@
 
 from bisect import bisect_left, bisect_right
 
+from kerbline.operators.demand import estimated_drivers
 from kerbline.plans import demand, speed, waits
+from tests.builders import tuples
 
 
 def is_near_rank(value, values, share):
@@ -35,3 +37,15 @@ def test_driver_estimates(spark, sql, data_dir):
     for zone, period, trips, estimate in rows:
         true = counted[zone, period]
         assert trips == true["trips"] and abs(estimate - true["drivers"]) <= max(0.05 * true["drivers"], 2)
+
+
+def test_many_drivers_are_estimated_alike_whatever_the_order_and_repeats(spark):
+    pickups = spark.range(90_000).selectExpr(
+        "'a' AS zone", "string(id) AS license", "timestamp_seconds(id) AS pickup_ts"
+    )
+    once, shuffled = (
+        tuples(estimated_drivers(rows), "period", "est_drivers")
+        for rows in (pickups.coalesce(1), pickups.union(pickups.where("license LIKE '%7'")).repartition(7))
+    )
+    assert once == shuffled
+    assert abs(dict(once)["all"] - 90_000) < 0.05 * 90_000

@@ -46,6 +46,7 @@ def archive_dir(tmp_path_factory):
         ],
         "_hidden": ["hack_license,Medallion,hack_license,unknown", *(f"{n},b,c,d" for n in range(9))],
         "header only": [HEADER],
+        "marked": ["\ufeff" + HEADER, csv_line()],
         "": [" ", ""],
     }
     lines = [(name, place + 1, text) for name, texts in contents.items() for place, text in enumerate(texts)]
