@@ -8,6 +8,8 @@ table here has one row per zone or zone pair and hour, whatever the number of tr
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +26,20 @@ MIN_TRIPS_PER_MOVE = 3
 MAX_MOVE_SECS = 1800
 
 
-def learn_policy(trips: DataFrame, fares_ahead: int = 3, shift_hours: float = 8.0) -> DataFrame:
-    """Advice for each ``hour`` and each ``zone`` in which a fare starts or ends, from labelled clean trips.
+class CityModel(NamedTuple):
+    """What a driver can expect.
 
-    ``action`` is stay or move, ``target`` the zone to wait in, ``move_secs`` the drive there and ``wait_secs``
-    the expected wait there. ``secs_saved`` compares that with staying, and ``fares_per_shift`` is the pace of
-    the next fares over a whole shift. The advice is for one driver: it ignores what happens if all follow it.
+    ``waits`` has ``wait_secs`` for every ``zone`` and ``hour``. ``fares`` has the ``trips`` and mean ``secs`` from
+    each ``zone`` to a ``target``, and ``moves`` the ``secs`` of the empty drives on offer, staying put included.
     """
+
+    waits: DataFrame
+    fares: DataFrame
+    moves: DataFrame
+
+
+def learn_city(trips: DataFrame) -> CityModel:
+    """The model of all zones in which a fare starts or ends, from labelled clean trips."""
     trips = stage(trips.select("license", *TRIP_ORDER, "dropoff_ts", "pickup_zone", "dropoff_zone"))
     fares = stage(
         trips.where(has_known_ends() & (duration_secs() > 0))
@@ -43,7 +52,17 @@ def learn_policy(trips: DataFrame, fares_ahead: int = 3, shift_hours: float = 8.
     moves = moves.unionByName(waits.where("hour = 0").selectExpr("zone", "zone AS target", "0D AS secs"))
     # Where no fare has ever started, assume that one goes back the way the fares came.
     fares = fares.unionByName(fares.selectExpr("target AS zone", "zone AS target", "1e-9 * trips AS trips", "secs"))
+    return CityModel(waits, fares, moves)
 
+
+def best_policy(city: CityModel, fares_ahead: int = 3, shift_hours: float = 8.0) -> DataFrame:
+    """Advice for each ``zone`` and ``hour``.
+
+    ``action`` is stay or move, ``target`` the zone to wait in, ``move_secs`` the drive there and ``wait_secs``
+    the expected wait there. ``secs_saved`` compares that with staying, and ``fares_per_shift`` is the pace of
+    the next fares over a whole shift. The advice is for one cab: it ignores what happens if all follow it.
+    """
+    waits, fares, moves = city
     values = waits.selectExpr("zone", "hour", "0D AS value")
     for _ in range(fares_ahead):
         staying = (

@@ -68,5 +68,5 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repositioning_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each district and hour, whether an empty driver should stay or move, and where to."""
-    policy = repositioning.learn_policy(inputs.zoned_clean_trips(spark, data_dir, inputs.DISTRICTS))
-    return policy.withColumnsRenamed({"zone": "district", "target": "target_district"})
+    city = repositioning.learn_city(inputs.zoned_clean_trips(spark, data_dir, inputs.DISTRICTS))
+    return repositioning.best_policy(city).withColumnsRenamed({"zone": "district", "target": "target_district"})

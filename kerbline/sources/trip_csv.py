@@ -6,6 +6,7 @@ which columns they have, so the files are read as splittable text and every line
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,21 +54,31 @@ def read_trip_csv(spark: SparkSession, path: str, file_name: str = "file_path")
         .selectExpr("*", f"{file_name} AS file_name", "transform(split(header, ','), name -> trim(name)) AS names")
         .selectExpr("*", f"array({places}) AS places")
     )
-    matched = lines.join(headers, "file_path").select("file_name", "places", "line", "header")
-    # Lines equal to the header are records too, all but one of them.
-    like_header = matched.where("line = header").drop("header")
-    header_copies = like_header.exceptAll(headers.select("file_name", "places", "header"))
+    matched, columns = lines.join(headers, "file_path"), ("file_name", "places", "line")
     cells = (f"nullif(get(cells, places[{place}]), '') AS {cell}" for place, cell in enumerate(TRIP_CELLS))
     records = (
         matched.where("line != header")
-        .drop("header")
-        .union(header_copies)
+        .select(*columns)
+        .union(_all_but_one(matched.where("line = header"), columns))
         .withColumn("cells", F.split("line", ","))
         .selectExpr("file_name", *cells)
     )
     return TripFiles(records, headers.select("file_name", "names"))
 
 
+def _all_but_one(header_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Lines equal to their file's header are records too, except one. They are counted and restored per split."""
+    is_first_split = "row_number() OVER (PARTITION BY file_path ORDER BY file_block_start) = 1"
+    return (
+        header_lines.groupBy("file_path", "file_block_start", *columns)
+        .count()
+        .selectExpr(*columns, f"int(count) - int({is_first_split}) AS copies")
+        .repartition(header_lines.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("copy", F.expr("explode(array_repeat(true, copies))"))
+        .select(*columns)
+    )
+
+
 def with_trip_ids(records: DataFrame) -> DataFrame:
     """Number records with a unique ``trip_id``. The numbers are stable only once the result is stored."""
     return records.withColumn("trip_id", F.monotonically_increasing_id())

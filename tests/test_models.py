@@ -1,6 +1,7 @@
 """Models beat their baselines on held-out days, never see those days, and find what is planted."""
 
 import datetime as dt
+import functools
 import random
 
 import numpy as np
@@ -157,7 +158,7 @@ def test_policy_moves_only_when_the_wait_exceeds_an_average_fare(spark):
     labelled = trips.good_trips(records(spark, rows)).withColumnsRenamed(
         {"medallion": "pickup_zone", "vendor_id": "dropoff_zone"}
     )
-    policy = repositioning.learn_policy(labelled).collect()
+    policy = repositioning.best_policy(repositioning.learn_city(labelled)).collect()
     assert len(policy) == 3 * 24
     assert {(row.zone, row.action, row.target) for row in policy} == {
         ("hub", "stay", "hub"),
@@ -165,3 +166,34 @@ def test_policy_moves_only_when_the_wait_exceeds_an_average_fare(spark):
         ("far", "stay", "far"),
     }
     assert all(row.secs_saved > 0 if row.action == "move" else row.secs_saved == 0 for row in policy)
+
+
+def test_policy_equals_a_search_of_all_choices(spark):
+    rng, zones = random.Random(2), "abcd"
+    waits = {(zone, hour): rng.uniform(60, 3000) for zone in zones for hour in range(24)}
+    fares = [(zone, target, rng.uniform(1, 9), rng.uniform(200, 2000)) for zone in zones for target in zones]
+    moves = [(zone, target, 0.0 if zone == target else secs / 2) for zone, target, _, secs in fares]
+
+    def after(secs, value, left, zone, hour):
+        late = min(secs / 3600, 1)
+        return secs + (1 - late) * value(left, zone, hour) + late * value(left, zone, (hour + 1) % 24)
+
+    @functools.cache
+    def waiting(left, zone, hour):
+        own = [fare[1:] for fare in fares if fare[0] == zone]
+        times = [after(waits[zone, hour] + secs, empty, left - 1, target, hour) for target, _, secs in own]
+        return np.average(times, weights=[count for _, count, _ in own])
+
+    def best(left, zone, hour):
+        return min((after(secs, waiting, left, target, hour), target) for start, target, secs in moves if start == zone)
+
+    def empty(left, zone, hour):
+        return best(left, zone, hour)[0] if left else 0.0
+
+    city = repositioning.CityModel(
+        frame(spark, [(*state, secs) for state, secs in waits.items()], "zone string, hour long, wait_secs double"),
+        frame(spark, fares, "zone string, target string, trips double, secs double"),
+        frame(spark, moves, "zone string, target string, secs double"),
+    )
+    found = tuples(repositioning.best_policy(city, fares_ahead=2), "zone", "hour", "target", "fares_per_shift")
+    assert found == [(*state, best(2, *state)[1], pytest.approx(2 * 8 * 3600 / empty(2, *state))) for state in waits]
