@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline import plans
+from kerbline.operators.loading import usable_records
 from kerbline.plans import inputs
 from kerbline.plans.reports import report_on
 from kerbline.session import build_session
@@ -65,7 +66,7 @@ def _boundary_files(spark: SparkSession, path: str, layer: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    records = with_trip_ids(read_trip_csv(spark, options.trips).records)
+    records = with_trip_ids(usable_records(read_trip_csv(spark, options.trips)))
     received = "convert_timezone('UTC', localtimestamp()) AS received_at"
     records.selectExpr("trip_id", *TRIP_CELLS, received).write.parquet(table_path(options.data, "raw_trips"))
     boundaries = _boundary_files(spark, options.boundaries, inputs.BOROUGHS)
@@ -85,8 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in available_jobs().items():
-            print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:34}{inspect.getdoc(job).splitlines()[0]}" for name, job in available_jobs().items()))
         return
 
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -97,6 +97,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.command == "run":
         _deliver(available_jobs()[options.job](spark, options.data), options)
     else:
-        records = read_trip_csv(spark, options.trips).records
+        records = usable_records(read_trip_csv(spark, options.trips))
         boundaries = _boundary_files(spark, options.boundaries, inputs.BOROUGHS)
         _deliver(report_on(records, boundaries, options.label, options.priority), options)

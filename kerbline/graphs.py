@@ -34,10 +34,10 @@ def _block(node: str, blocks: int) -> Column:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after one of its members. Direction is ignored.
 
-    Every pass contracts the pieces that tasks can see into single nodes. Because a task sees its nodes'
+    Every pass collapses the pieces that tasks can see into single nodes. Because a task sees its nodes'
     neighbours and picks representatives at random, the graph shrinks by a constant factor per pass.
     """
-    block_links, contractions = _block_links(links), []
+    block_links, passes = _block_links(links), []
     for seed in count():
         both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").hint("rebalance", "src")
         pieces = stage(both_ways.mapInPandas(_local_roots(seed, block_links), "node string, root string"))
@@ -45,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             pieces.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("rival")),
             disputed=F.expr("count_if(component != rival)"),
         )
-        contractions.append(parents.select("node", "component"))
+        passes.append(parents.select("node", "component"))
         if not found["disputed"]:
             break
         links = (
@@ -55,15 +55,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    labels = contractions.pop()
-    for parents in reversed(contractions):
+    labels = passes.pop()
+    for parents in reversed(passes):
         joined = parents.join(labels.toDF("component", "merged"), "component", "left")
         labels = joined.selectExpr("node", "coalesce(merged, component) AS component")
     return labels
 
 
 def _local_roots(seed: int, block_links: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def contract(block: pd.DataFrame) -> pd.DataFrame:
+    def collapse(block: pd.DataFrame) -> pd.DataFrame:
         codes, nodes = pd.factorize(np.concatenate([block["src"], block["dst"]]))
         shuffled = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}"))
         src, dst = np.argsort(shuffled)[codes].reshape(2, -1)
@@ -74,17 +74,17 @@ def _local_roots(seed: int, block_links: int) -> Callable[[Iterator[pd.DataFrame
                 root = root[root]
         return pd.DataFrame({"node": nodes[shuffled], "root": nodes[shuffled][root]})
 
-    def contract_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def collapse_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= block_links:
-                yield contract(pd.concat(held))
+                yield collapse(pd.concat(held))
                 held = []
         if held:
-            yield contract(pd.concat(held))
+            yield collapse(pd.concat(held))
 
-    return contract_blocks
+    return collapse_blocks
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:

@@ -7,6 +7,7 @@ they can be stopped and run again at any time.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from itertools import batched
 
@@ -31,20 +32,36 @@ from kerbline.sources.tables import write_with_quarantine
 from kerbline.sources.trip_csv import TripFiles, with_trip_ids
 from kerbline.staging import lookup_table, stage_and_measure
 
+log = logging.getLogger(__name__)
+
 TRIP_VERSIONS = """trip_id long, medallion string, license string, pickup_ts timestamp, dropoff_ts timestamp,
     pickup_lon double, pickup_lat double, dropoff_lon double, dropoff_lat double, distance_miles double,
     trip_secs long, passengers long, received_at timestamp_ntz, keyless_id long, versions long"""
 DRIVER_DAYS = "license string, pickup_date date, trips long, passengers long, deliveries long, last_delivery date"
 
 
+def _checked_headers(delivered: TripFiles) -> DataFrame:
+    is_complete = F.size(F.array_except(F.lit(list(USED_CELLS)), "names")) == 0
+    return delivered.headers.select("file_name", is_complete.alias("header_ok"))
+
+
+def usable_records(delivered: TripFiles) -> DataFrame:
+    """The records of the files whose header has every column that trips need. Other files are logged."""
+    lacking = _checked_headers(delivered).where("NOT header_ok")
+    files, example = lacking.agg(F.count("*"), F.min("file_name")).first()
+    if not files:
+        return delivered.records
+    log.warning("Left out %d file(s) whose header lacks a needed column, such as %s", files, example)
+    return delivered.records.join(lookup_table(lacking), "file_name", "left_anti")
+
+
 def ingest_files(delivered: TripFiles, folder: str) -> DataFrame:
     """Store the good trips and the failed records of CSV files, and account for every file.
 
     All records of a file fail if its header lacks a column that trips need. The figures come from what was
     written.
     """
-    is_complete = F.size(F.array_except(F.lit(list(USED_CELLS)), "names")) == 0
-    headers = delivered.headers.select("file_name", is_complete.alias("header_ok"))
+    headers = _checked_headers(delivered)
     errors = F.expr("concat_ws(',', IF(header_ok, NULL, 'header'), nullif(errors, ''))")
     records = parse_records(with_trip_ids(delivered.records)).join(lookup_table(headers), "file_name")
     records = records.withColumn("errors", errors).drop("parsed", "header_ok")
@@ -67,8 +84,8 @@ def ingest_files(delivered: TripFiles, folder: str) -> DataFrame:
 
 def validate_records(raw: DataFrame, zones: ZoneIndex, folder: str) -> DataFrame:
     """Store strictly valid trips typed, and the others with their raw cells. Returns all with their ``verdict``."""
-    judged = with_verdict(raw, zones).drop("parsed")
-    accepted, rejected = write_with_quarantine(judged, F.expr("verdict = 'ok'"), USED_CELLS, folder)
+    checked = with_verdict(raw, zones).drop("parsed")
+    accepted, rejected = write_with_quarantine(checked, F.expr("verdict = 'ok'"), USED_CELLS, folder)
     return accepted.unionByName(rejected.drop("raw"))
 
 

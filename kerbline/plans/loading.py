@@ -50,7 +50,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILE_ACCOUNTS_SQL = f"""WITH {_CSV_SQL}, raw_trips AS (FROM csv_records), {TRIPS_SQL},
-judged AS (
+checked AS (
     SELECT *, coalesce(list_has_all(names, {list(USED_CELLS)}), false) AS header_ok, parsed AND header_ok AS ok
     FROM (SELECT DISTINCT file_name FROM trip_lines)
     LEFT JOIN headers USING (file_name) LEFT JOIN typed USING (file_name))
@@ -58,7 +58,7 @@ SELECT file_name, header_ok, count(parsed) AS records, count(*) FILTER (ok) AS g
        count(parsed) - count(*) FILTER (ok) AS failed,
        CAST(sum(passengers) FILTER (ok) AS BIGINT) AS passengers, sum(distance_miles) FILTER (ok) AS distance_miles,
        min(pickup_ts) FILTER (ok) AS first_pickup, max(pickup_ts) FILTER (ok) AS last_pickup
-FROM judged GROUP BY file_name, header_ok"""
+FROM checked GROUP BY file_name, header_ok"""
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def validation_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VALIDATION_BY_VENDOR_SQL = f"""WITH {zoned_trips_sql()},
-judged AS (
+checked AS (
     SELECT vendor_id, CASE
         WHEN NOT parsed THEN 'unparsable'
         WHEN license = '' OR {" OR ".join(f"{cell} IS NULL" for cell in USED_CELLS)} THEN 'missing'
@@ -117,7 +117,7 @@ judged AS (
         ELSE 'ok' END AS verdict
     FROM typed LEFT JOIN (SELECT trip_id, pickup_zone, dropoff_zone FROM zoned) USING (trip_id))
 SELECT vendor_id, verdict, count(*) AS records, count(*) / sum(count(*)) OVER (PARTITION BY vendor_id) AS share
-FROM judged GROUP BY vendor_id, verdict"""
+FROM checked GROUP BY vendor_id, verdict"""
 
 
 def _catch_up(

@@ -16,10 +16,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.staging import stage_and_measure
+from kerbline.staging import lookup_table, stage_and_measure
 
 BOX = ("xmin", "ymin", "xmax", "ymax")
 
+# A right side with this many times fewer rows than the left is worth measuring for a broadcast.
+LOPSIDED = 10
+
 
 def log_size(box: Sequence[str] = BOX) -> str:
     """SQL for log2 of a box's size. Its lower limit keeps cell numbers within 64 bits, also for points."""
@@ -30,20 +33,21 @@ def log_size(box: Sequence[str] = BOX) -> str:
 
 @dataclass(frozen=True)
 class Boxes:
-    """Staged rows with the columns in :data:`BOX`, and the grids on which they live."""
+    """Staged rows with the columns in :data:`BOX`, the grids on which they live, and their number."""
 
     rows: DataFrame
     levels: Sequence[int]
+    count: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> Boxes:
         """Place each row on the finest grid whose cells are at least half its size."""
         placed = rows.withColumn("home", F.expr(f"int(ceil(({log_size()} - 1) / 4))"))
-        staged, measured = stage_and_measure(placed, levels=F.collect_set("home"))
-        return cls(staged, sorted(measured["levels"]) or [0])
+        staged, measured = stage_and_measure(placed, levels=F.collect_set("home"), count=F.count("*"))
+        return cls(staged, sorted(measured["levels"]) or [0], measured["count"])
 
     def where(self, condition: Column | str) -> Boxes:
-        """Some of the rows, without staging them again."""
+        """Some of the rows, without staging or measuring them again."""
         return replace(self, rows=self.rows.where(condition))
 
 
@@ -56,8 +60,9 @@ def overlapping_boxes(left: Boxes, right: Boxes, on: Sequence[str] = ()) -> Data
     # Naming the host side in the key keeps visitors from being compared with each other.
     lefts = _in_cells(left, "a", on, right.levels, "level > home").withColumn("left_hosts", F.col("hosts"))
     rights = _in_cells(right, "b", on, left.levels, "level >= home").withColumn("left_hosts", ~F.col("hosts"))
+    rights = lookup_table(rights) if right.count * LOPSIDED < left.count else rights.hint("merge")
     return (
-        lefts.join(rights.hint("merge"), [*on, "cell_x", "cell_y", "scale", "left_hosts"])
+        lefts.join(rights, [*on, "cell_x", "cell_y", "scale", "left_hosts"])
         .where("""a_xmin <= b_xmax AND b_xmin <= a_xmax AND a_ymin <= b_ymax AND b_ymin <= a_ymax
                   AND floor(greatest(a_xmin, b_xmin) * scale) = cell_x
                   AND floor(greatest(a_ymin, b_ymin) * scale) = cell_y""")
@@ -66,10 +71,11 @@ def overlapping_boxes(left: Boxes, right: Boxes, on: Sequence[str] = ()) -> Data
 
 
 def _in_cells(boxes: Boxes, side: str, on: Sequence[str], other_levels: Sequence[int], visits: str) -> DataFrame:
+    """One row per box and cell: on its own grid, where it ``hosts``, and on the other side's grids it ``visits``."""
     payload = ", ".join(name for name in boxes.rows.columns if name not in (*on, *BOX, "home"))
-    stay = "explode(array(" + ", ".join(["NULL", *map(str, other_levels)]) + ")) AS level"
+    own_and_others = ", ".join(["NULL", *map(str, other_levels)])
     return (
-        boxes.rows.selectExpr("*", stay)
+        boxes.rows.selectExpr("*", f"explode(array({own_and_others})) AS level")
         .where(f"level IS NULL OR {visits}")
         .selectExpr("*", "level IS NULL AS hosts", "pow(16, -coalesce(level, home)) AS scale")
         .selectExpr("*", "explode(sequence(floor(xmin * scale), floor(xmax * scale))) AS cell_x")

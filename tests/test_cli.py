@@ -10,6 +10,7 @@ def plain_files(tmp_path):
     rows = [record(1, secs=3600, trip_distance="10"), record(2, passenger_count="two")]
     lines = [TRIP_CELLS, *([row[cell] for cell in TRIP_CELLS] for row in rows)]
     (tmp_path / "trips.csv").write_text("\n".join(map(",".join, lines)))
+    (tmp_path / "lacking columns.csv").write_text("hack_license,passenger_count\nbob,3\n")
     (tmp_path / "map.geojson").write_text(collection(feature(box(0, 0, 2, 2), name="T", borough="Town", cartodb_id=1)))
     return [f"--trips={tmp_path}/*.csv", f"--boundaries={tmp_path}/map.geojson"]
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from kerbline import staging
 from kerbline.plans import demand, drivers, speed, waits, zones
-from tests.builders import box, zone_index
+from kerbline.spatial.boxes import Boxes, overlapping_boxes
+from kerbline.spatial.containment import points_in_polygons
+from tests.builders import box, shapes, zone_index
 
 
 @pytest.fixture
@@ -46,6 +48,24 @@ def test_a_large_zone_index_is_not_broadcast(spark, setting, plan_of):
     assert "Broadcast" not in plan_of(zone_index(spark, [("a", box(0, 0, 1, 1))]).label(points, zone=("x", "y")))
 
 
+def test_a_hot_cell_is_split_when_nothing_is_broadcast(spark, setting, plan_of):
+    setting(staging.BROADCAST_LIMIT_SETTING, 0)
+    setting("spark.sql.shuffle.partitions", 32)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    points = spark.range(0, 30_000, 1, 6).selectExpr("id", "IF(id % 3 = 0, 0.5D, id / 300) AS x", "x AS y")
+    squares = [box(n, n, n + 1, n + 1) for n in range(100)]
+    as_boxes = Boxes.of(points.selectExpr("id", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax"))
+    world = Boxes.of(spark.range(1).selectExpr("id", "-180D AS xmin", "-90D AS ymin", "180D AS xmax", "90D AS ymax"))
+    for joined in (
+        zone_index(spark, [("a", square) for square in squares]).label(points, zone=("x", "y")),
+        points_in_polygons(points, shapes(spark, squares, "square")),
+        overlapping_boxes(as_boxes, world),
+    ):
+        assert joined.collect()
+        assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_sizes_include_strings_inside_arrays(spark):
     rows = spark.range(10).select(F.array_repeat(F.struct(F.repeat(F.lit("x"), 1000).alias("text")), 5).alias("items"))
     assert 50_000 < rows.select(staging.size_in_bytes(rows)).first()[0] < 55_000

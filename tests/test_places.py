@@ -108,14 +108,15 @@ def test_zones_are_ranked_and_faulty_files_rejected_whole(spark):
     assert tuples(zoning.rejected, "file_name") == [("cut off",), ("fraction",), ("no label",), ("too large",)]
 
 
-def test_box_join_finds_each_overlapping_pair_once(spark):
+@pytest.mark.parametrize("counts", [(300, 300), (600, 50)], ids=["shuffled", "broadcast"])
+def test_box_join_finds_each_overlapping_pair_once(spark, counts):
     rng = random.Random(2)
 
     def some_box(number):
         x, y = rng.randint(-20, 20) / 4, rng.randint(-20, 20) / 4
         return number, x, y, x + rng.choice([0, 1e-7, 0.01, 0.25, 3, 500]), y + rng.choice([0, 0, 0.25, 2])
 
-    left, right = ([some_box(number) for number in range(300)] for _ in "lr")
+    left, right = ([some_box(number) for number in range(count)] for count in counts)
     a, b = (
         Boxes.of(frame(spark, side, "id long, xmin double, ymin double, xmax double, ymax double"))
         for side in (left, right)
