@@ -94,15 +94,11 @@ def segments_meet(first: Segment, second: Segment) -> str:
     return f"({' AND '.join([*boxes, *straddles])})"
 
 
-def norm(dx: str, dy: str) -> str:
-    """The length of a step. ``hypot`` is slow, so it is kept for steps whose squares would overflow."""
-    squared = f"({dx}) * ({dx}) + ({dy}) * ({dy})"
-    return f"IF({squared} < 1e300, sqrt({squared}), hypot({dx}, {dy}))"
-
-
 def length(a: Point, b: Point) -> str:
-    """The distance between two points."""
-    return norm(f"{b[0]} - {a[0]}", f"{b[1]} - {a[1]}")
+    """The distance between two points. ``hypot`` is slow, so it is kept for steps whose squares would overflow."""
+    dx, dy = (f"({end} - {start})" for start, end in zip(a, b))
+    squared = f"{dx} * {dx} + {dy} * {dy}"
+    return f"IF({squared} < 1e300, sqrt({squared}), hypot({dx}, {dy}))"
 
 
 def cross(a: Point, b: Point, p: Point) -> str:

@@ -30,7 +30,8 @@ def features_at_pickups(trips: DataFrame, features: DataFrame) -> DataFrame:
     rows, polygons = _distinct_polygons(features)
     matches = points_in_polygons(trips.select("trip_id", *PICKUP), polygons, at=PICKUP).select("trip_id", "digest")
     in_file_order = Window.partitionBy("trip_id").orderBy("feature_id")
-    return matches.join(rows, "digest").drop("digest").withColumn("match_no", F.row_number().over(in_file_order))
+    named = matches.join(lookup_table(rows), "digest").drop("digest")
+    return named.withColumn("match_no", F.row_number().over(in_file_order))
 
 
 def fence_activity(trips: DataFrame, fences: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Estimates from compressed files can be far too low, so Spark may broadcast only what it has measured.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # Geometry rows are small but costly, so adaptive execution should merge only really tiny partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One spatial join generates more classes than the default cache holds.

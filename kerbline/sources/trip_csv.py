@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.sources.tables import TRIP_CELLS
-from kerbline.staging import lookup_table
+from kerbline.staging import lookup_table, with_columns_once
 
 LINES_PER_PART = 500_000
 
@@ -56,13 +56,9 @@ def read_trip_csv(spark: SparkSession, path: str, file_name: str = "file_path")
     )
     matched, columns = lines.join(headers, "file_path"), ("file_name", "places", "line")
     cells = (f"nullif(get(cells, places[{place}]), '') AS {cell}" for place, cell in enumerate(TRIP_CELLS))
-    records = (
-        matched.where("line != header")
-        .select(*columns)
-        .union(_all_but_one(matched.where("line = header"), columns))
-        .withColumn("cells", F.split("line", ","))
-        .selectExpr("file_name", *cells)
-    )
+    header_copies = _all_but_one(matched.where("line = header"), columns)
+    record_lines = matched.where("line != header").select(*columns).union(header_copies)
+    records = with_columns_once(record_lines, cells=F.split("line", ",")).selectExpr("file_name", *cells)
     return TripFiles(records, headers.select("file_name", "names"))
 
 

@@ -37,6 +37,7 @@ def nearest_shape(
     """One row per unique ``point_id`` with the nearest ``shape_id`` and the ``distance``, 0 on or inside it.
 
     Among shapes within ``tolerance`` of the least distance the lowest id wins. Without shapes both are null.
+    The points' coordinates must be finite.
     """
     shapes = stage(
         shapes.groupBy(shape_digest().alias("digest"))
@@ -54,7 +55,7 @@ def nearest_shape(
         return points.select(point_id, nothing.alias(shape_id), F.lit(None).cast("double").alias("distance"))
 
     points, spread = stage_and_measure(
-        points.selectExpr(point_id, f"{at[0]} AS x", f"{at[1]} AS y").hint("rebalance"),
+        points.selectExpr(point_id, f"{at[0]} AS x", f"{at[1]} AS y"),
         typical=F.exp(F.avg(F.log(F.abs(F.col("x") - extent["x"]) + F.abs(F.col("y") - extent["y"])))),
     )
     # The grid spans the shapes, and the usual distance to the points if the shapes are few and close together.
@@ -65,7 +66,15 @@ def nearest_shape(
             {f"address_{axis}": F.floor((F.col(name) - extent[axis]) * scale) for axis, name in zip("xy", position)}
         )
 
-    points, pieces = addressed(points, ("x", "y")), addressed(pieces, START)
+    points = addressed(points, ("x", "y"))
+    inside = stage(points_in_polygons(points, shapes).selectExpr(*points.columns, shape_id, "0D AS gap"))
+    return _closest(points, addressed(pieces, START), inside, point_id, shape_id, tolerance)
+
+
+def _closest(
+    points: DataFrame, pieces: DataFrame, inside: DataFrame, point_id: str, shape_id: str, tolerance: float
+) -> DataFrame:
+    """Measure the candidates twice, for the least distance and then for ties, so as to shuffle one row per point."""
     candidates, levels = _candidates(points, pieces, tolerance)
 
     def measured(rows: DataFrame) -> DataFrame:
@@ -74,8 +83,6 @@ def nearest_shape(
         paired = near.join(candidates, ["level", "group_x", "group_y"])
         return paired.selectExpr(*rows.columns, shape_id, f"{gap} AS gap")
 
-    # Measuring twice, first for the least distance and then for ties, shuffles one row per point.
-    inside = stage(points_in_polygons(points, shapes).selectExpr(*points.columns, shape_id, "0D AS gap"))
     least = measured(points).unionByName(inside).groupBy(*points.columns).agg(F.min("gap").alias("distance"))
     tied = measured(least).where(F.col("gap") <= F.col("distance") + tolerance)
     return (
