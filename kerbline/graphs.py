@@ -16,11 +16,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.staging import stage, stage_and_measure
+from kerbline.staging import ship_library, stage, stage_and_measure
 
 BLOCK_LINKS_SETTING = "spark.kerbline.graphBlockLinks"
 DEFAULT_BLOCK_LINKS = 500_000
 ORIGINS_PER_TASK = 24
+PIECES = "node string, root string"
 
 
 def _block_links(links: DataFrame) -> int:
@@ -37,19 +38,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every pass collapses the pieces that tasks can see into single nodes. Because a task sees its nodes'
     neighbours and picks representatives at random, the graph shrinks by a constant factor per pass.
     """
+    ship_library(links.sparkSession)
     block_links, passes = _block_links(links), []
     for seed in count():
-        both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").hint("rebalance", "src")
-        pieces = stage(both_ways.mapInPandas(_local_roots(seed, block_links), "node string, root string"))
-        parents, found = stage_and_measure(
-            pieces.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("rival")),
-            disputed=F.expr("count_if(component != rival)"),
-        )
-        passes.append(parents.select("node", "component"))
-        if not found["disputed"]:
+        links, size = stage_and_measure(links, ends=2 * F.count("*"))
+        blocks, collapse = math.ceil(size["ends"] / block_links), _local_roots(seed, block_links)
+        if blocks <= 1:
+            passes.append(stage(links.repartition(1).mapInPandas(collapse, PIECES)).toDF("node", "component"))
             break
+        both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+        dealt = both_ways.withColumn("block", _block("src", blocks)).hint("rebalance", "block")
+        pieces = stage(dealt.mapInPandas(collapse, PIECES))
+        parents = stage(pieces.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("rival")))
+        passes.append(parents.select("node", "component"))
         links = (
-            pieces.join(parents.where("component != rival"), "node")
+            pieces.join(parents.where("component != rival").hint("merge"), "node")
             .where("root != component")
             .selectExpr("root AS src", "component AS dst")
             .distinct()
@@ -57,21 +60,27 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = passes.pop()
     for parents in reversed(passes):
-        joined = parents.join(labels.toDF("component", "merged"), "component", "left")
+        joined = parents.join(labels.toDF("component", "merged").hint("merge"), "component", "left")
         labels = joined.selectExpr("node", "coalesce(merged, component) AS component")
     return labels
 
 
+def merge_roots(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Within a task: the least node of each node's piece, once the pieces in ``root`` are joined by more links."""
+    root = root.copy()
+    while (apart := root[src] != root[dst]).any():
+        src, dst = root[src[apart]], root[dst[apart]]
+        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _local_roots(seed: int, block_links: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def collapse(block: pd.DataFrame) -> pd.DataFrame:
         codes, nodes = pd.factorize(np.concatenate([block["src"], block["dst"]]))
         shuffled = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}"))
-        src, dst = np.argsort(shuffled)[codes].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[src] != root[dst]).any():
-            np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = merge_roots(np.arange(len(nodes)), *np.argsort(shuffled)[codes].reshape(2, -1))
         return pd.DataFrame({"node": nodes[shuffled], "root": nodes[shuffled][root]})
 
     def collapse_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

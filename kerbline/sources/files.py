@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -59,11 +65,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small metadata file that appears whole or not at all. It never replaces another."""
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Like :func:`publish_text`, for binary contents."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(contents)
     finally:
         stream.close()
     move(spark, draft, path)

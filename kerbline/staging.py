@@ -6,27 +6,41 @@ never loses it.
 
 from __future__ import annotations
 
-import tempfile
+import io
+import os
 import uuid
+import weakref
+import zipfile
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kerbline.sources.files import publish_bytes, qualified
+from kerbline.sources.tables import write_table
+
+LOCAL_SCRATCH_VARIABLE = "KERBLINE_LOCAL_SCRATCH"
 BROADCAST_LIMIT_SETTING = "spark.kerbline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_contexts_with_library = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
+    """The folder that all executors can reach.
+
+    A cluster must name it. A local session that names none uses the folder that its launcher put in the
+    environment variable ``KERBLINE_LOCAL_SCRATCH``, or else one in its warehouse.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="kerbline-")
+        folder = os.environ.get(LOCAL_SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_staging"
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,12 +51,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, even if it is not installed there."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    # A package that runs from an archive came with --py-files, so the executors have it already.
+    if context in _contexts_with_library or not package.is_dir():
+        return
+    contents = io.BytesIO()
+    with zipfile.ZipFile(contents, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = qualified(spark, f"{new_folder(spark, package.name)}.zip")
+    publish_bytes(spark, path, contents.getvalue())
+    context.addPyFile(path)
+    _contexts_with_library.add(context)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, keep them on shared storage and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def stage_columns(rows: DataFrame) -> DataFrame:
+    """Like :func:`stage`, but as Parquet: for wide rows of which each reader needs only some columns."""
+    return write_table(rows, new_folder(rows.sparkSession, "staged"))
+
+
 def stage_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`stage`, and evaluate the named aggregates in the same pass."""
     observation = Observation()
