@@ -4,8 +4,8 @@ Besides its own weight, every term has a short vector, and each pair of terms in
 their vectors. So an insult and the mention of a group can be harmless apart and toxic together, which no sum of
 single weights can express. All pairs are summed in time linear in the number of terms.
 
-A term is a word or its stem, and counts once wherever it stands, so one toxic sentence is not diluted by a long
-text. The model is fitted on a bounded sample and then scores every document in one pass without a shuffle.
+A term is a word or its stem. Its value does not depend on the length of the text, so one toxic sentence is not
+diluted by a long one. The model is fitted on a bounded sample and scores every document without a shuffle.
 """
 
 from __future__ import annotations
@@ -31,25 +31,27 @@ from kerbline.llm.learning import (
 )
 
 TERM_BITS = 22
-STEM_CHARS = 4
+STEM_CHARS = 5
+# As in BM25, a term's value is 1 for one occurrence and approaches 1 + SATURATION for many.
+SATURATION = 2
 MAX_TERMS = 4096
 # The G statistic that chance exceeds once in a hundred terms.
 MIN_EVIDENCE = 6.63
 FACTORS = 4
 WEIGHT_PENALTY = 0.5
-FACTOR_PENALTY = 2.0
+FACTOR_PENALTY = 4.0
 SMOOTHING = 0.05
 ITERATIONS = 100
 
 
 def toxicity_terms(texts: pa.Array) -> TermRows:
-    """Which hashed words and stems each text has."""
+    """The hashed words and stems of each text, with their saturated counts."""
     words = split_words(texts)
     numbers, vocabulary = words.numbered()
     plain = plain_words(vocabulary)
     kinds = plain, pc.utf8_slice_codeunits(plain, 0, STEM_CHARS)
     rows = count_terms(words.bounds, (hash_strings(kind, seed)[numbers] for seed, kind in enumerate(kinds)), TERM_BITS)
-    return TermRows(rows.bounds, rows.terms, np.ones(len(rows.terms)))
+    return TermRows(rows.bounds, rows.terms, (1 + SATURATION) * rows.values / (rows.values + SATURATION))
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def _telling_terms(rows: TermRows, targets: np.ndarray) -> np.ndarray:
     """The terms whose presence depends most on the label, by the G-test."""
     holders = np.bincount(rows.terms)
     terms = np.flatnonzero(holders > 1)
-    holders, toxic = holders[terms], rows.transposed_times(targets, len(holders))[terms]
+    holders, toxic = holders[terms], np.bincount(rows.terms, np.repeat(targets, np.diff(rows.bounds)))[terms]
 
     def log_likelihood(hits, trials):
         return sum(n * np.log(np.maximum(n, 1) / np.maximum(trials, 1)) for n in (hits, trials - hits))
