@@ -6,20 +6,20 @@ coding range among the three by how often each was right when the confidences we
 afresh in every block and learns from the ids already coded, so nothing but the coded ids is stored.
 
 A block is dealt into lanes of consecutive ids. Each lane has its own coder, all share the models, and they advance
-in step, so that one array operation codes an id in every lane. All arithmetic is on integers.
+in step, so that one array operation codes an id in every lane. All arithmetic is exact.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-LANE_IDS = 512
+LANE_IDS = 1024
 MIX_BITS, ID_BITS, WORD_BITS, CONTEXT_BITS = 10, 20, 32, 17
 WORD_MASK = (1 << WORD_BITS) - 1
 FULL_RANGE, LEAST_RANGE = (1 << 63) - 1, 1 << 31
 # Every id keeps at least one of the order-0 slots, so there must be slots to spare.
 MAX_VOCABULARY = 1 << (ID_BITS - 1)
-RECOUNT_AFTER_STEPS = (1, 4, 16, 48, 128, 256)
+RECOUNT_AFTER_STEPS = (1, 4, 16, 48, 128, 384)
 
 # A situation is both confidences and whether the predictions agree. An outcome adds which of them came true.
 _CONFIDENCE_2, _CONFIDENCE_1, _, _RIGHT_2, _RIGHT_1 = np.indices((4, 4, 2, 2, 2)).reshape(5, -1)
@@ -27,6 +27,11 @@ SITUATION_OF_OUTCOME = np.arange(len(_RIGHT_1)) // 4
 MODEL_OF_OUTCOME = np.where(_RIGHT_2, 0, np.where(_RIGHT_1, 1, 2))
 
 
+def _if_negative(test: np.ndarray, then: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+    """``np.where`` on 32-bit integers by masks. Its branches would be mispredicted half the time."""
+    return otherwise ^ ((then ^ otherwise) & (test >> 31))
+
+
 class Predictor:
     """For each context, an id and the confidence in it. A wrong id loses confidence and is replaced at none."""
 
@@ -43,7 +48,7 @@ class Predictor:
     def learn(self, ids: np.ndarray, outcomes: np.ndarray) -> None:
         """Where lanes share a context, the last one has its way."""
         confidence = self.next_confidence.take(outcomes)
-        self.entries.put(self.contexts, np.where(confidence < 0, ids << 2, self.ids << 2 | confidence))
+        self.entries[self.contexts] = _if_negative(confidence, ids << 2, self.ids << 2 | confidence)
 
 
 class Mixture:
@@ -57,6 +62,7 @@ class Mixture:
         self.ids, self.outcomes = np.zeros((steps, lanes), np.int32), np.zeros((steps, lanes), np.uint8)
         self.id_counts = np.zeros(vocabulary, np.int64)
         self.wins = np.ones((SITUATION_OF_OUTCOME[-1] + 1, 3), np.int64)
+        self.least_entry = np.where(_RIGHT_2 | _RIGHT_1, vocabulary, 0)
         self._recount()
 
     def _recount(self) -> None:
@@ -66,12 +72,14 @@ class Mixture:
         self.id_counts += np.bincount(ids[outcomes & 3 == 0], minlength=self.vocabulary)
         slots = _shares(16 * self.id_counts + 1, ID_BITS)
         # The entry after the last id stands for a predicted id, which has all of its model's share.
-        self.slots, self.first_slot = np.append(slots, 1 << ID_BITS), np.append(np.cumsum(slots) - slots, 0)
+        self.slots = np.append(slots, 1 << ID_BITS).astype(np.int32)
+        self.first_slot = np.append(np.cumsum(slots) - slots, 0).astype(np.int32)
 
         cells = SITUATION_OF_OUTCOME, MODEL_OF_OUTCOME
         np.add.at(self.wins, cells, np.bincount(outcomes, minlength=len(MODEL_OF_OUTCOME)))
         weights = _shares(self.wins, MIX_BITS)
-        self.weight, self.base = weights[cells], (np.cumsum(weights, axis=1) - weights)[cells] << ID_BITS
+        self.weight = weights[cells].astype(np.int32)
+        self.base = (np.cumsum(weights, axis=1) - weights)[cells].astype(np.int32) << ID_BITS
 
     def predict(self) -> None:
         """Prepare the distribution of every lane's next id."""
@@ -85,26 +93,27 @@ class Mixture:
         if self.id_of_slot is None:
             ids = np.arange(self.vocabulary, dtype=np.min_scalar_type(self.vocabulary))
             self.id_of_slot = np.repeat(ids, self.slots[:-1])
-        past_predictions = (points - self.base.take(self.both_wrong)).astype(np.int32)
-        slots = past_predictions // self.weight.take(self.both_wrong).astype(np.int32)
-        predicted = np.where(points < self.base.take(self.both_wrong + 1), self.order_2.ids, self.order_1.ids)
-        return np.where(past_predictions < 0, predicted, self.id_of_slot.take(slots, mode="clip")).astype(np.int32)
+        past_order_2, past_order_1 = (points - bases.take(self.both_wrong) for bases in (self.base[1:], self.base))
+        slots = (past_order_1 / self.weight.take(self.both_wrong)).astype(np.int64)
+        predicted = _if_negative(past_order_2, self.order_2.ids, self.order_1.ids)
+        return _if_negative(past_order_1, predicted, self.id_of_slot.take(slots, mode="clip").astype(np.int32))
 
     def consume(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the width of each id's interval. The models then learn from the ids."""
-        right = (ids == self.order_2.ids).view(np.uint8) * 2 + (ids == self.order_1.ids)
+        right = (ids == self.order_2.ids).view(np.uint8) * 2 + (ids == self.order_1.ids).view(np.uint8)
         outcomes = self.both_wrong + right
-        entries, weights = np.where(right, np.int64(self.vocabulary), ids), self.weight.take(outcomes)
-        interval = self.base.take(outcomes) + weights * self.first_slot.take(entries), weights * self.slots.take(entries)
+        self.last_but_one, self.last = self.last, ids.astype(np.int64)
+        entries, weights = np.maximum(self.last, self.least_entry.take(outcomes)), self.weight.take(outcomes)
+        start = self.base.take(outcomes) + weights * self.first_slot.take(entries)
+        width = weights * self.slots.take(entries)
 
         self.order_2.learn(ids, outcomes)
         self.order_1.learn(ids, outcomes)
-        self.last_but_one, self.last = self.last, ids.astype(np.int64)
         self.ids[self.step], self.outcomes[self.step] = ids, outcomes
         self.step += 1
         if self.step in RECOUNT_AFTER_STEPS:
             self._recount()
-        return interval
+        return start, width
 
 
 def _shares(counts: np.ndarray, bits: int) -> np.ndarray:
@@ -159,7 +168,7 @@ def decode_ids(coded: bytes, n_ids: int, vocabulary: int) -> np.ndarray:
     for _ in range(steps):
         mixture.predict()
         unit = size >> (MIX_BITS + ID_BITS)
-        start, width = mixture.consume(mixture.find(code // unit))
+        start, width = mixture.consume(mixture.find((code // unit).astype(np.int32)))
         code -= unit * start
         size = unit * width
         narrow = np.flatnonzero(size < LEAST_RANGE)

@@ -35,7 +35,7 @@ from kerbline.staging import stage
 MAGIC = b"KID1"
 HEADER, TRAILER = struct.Struct("<4sIQQQI"), struct.Struct("<I")
 TABLE_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
-BLOCK_IDS = 2 * 1024 * 1024
+BLOCK_IDS = 4 * 1024 * 1024
 BLOCKS = "shard long, offset long, n_bytes long, n_docs long, n_tokens long"
 BLOCKS_PER_TASK = 32
 

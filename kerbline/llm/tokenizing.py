@@ -1,15 +1,17 @@
 """Token ids for slices of texts, from a tokenizer file of the ``tokenizers`` library.
 
-Most words of a corpus have been seen before, and common tokenizers never merge across the space before a word.
-So texts are cut at those spaces, the library encodes only the words that this worker has not met, and array
-operations put the ids together. The ids are those of the whole text, at a fraction of the cost.
+Most words of a corpus have been seen before, and common tokenizers never merge across the edges of a word. So
+texts are cut there, the library encodes only the words that this worker has not met, and array operations put the
+ids together. The ids are those of the whole text, at a fraction of the cost.
 """
 
 from __future__ import annotations
 
 import os
+import string
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,16 @@ BYTES_PER_ENTRY = 140
 WORDS_PER_CALL = 128
 # New words are encoded many at a time with this rare one between them, which is cheaper than a call for each.
 DIVIDER = " ~"
-# The first bytes of characters that are surely not white space. A text is cut only before a space and one of them.
-OPENS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-PROBE_WORDS = ("It's", " a ", " probe,\n", " of", " the", " 12", " Ways\t", " (été)", " .", " end ")
+PROBE = "It's a  probe,\nof the 12, Ways.\n\nAnd\t (été).,. an.end "
+
+
+def _byte_set(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+IS_LETTER, IS_STOP = _byte_set(string.ascii_letters.encode()), _byte_set(b",.")
+# The first bytes of the characters that are surely not white space.
+OPENS_WORD = _byte_set(set(range(0x21, 256)) - {0xC2, 0xE1, 0xE2, 0xE3})
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -43,9 +52,12 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.remembered: dict[bytes, bytes] = {}
         self.remembered_bytes = 0
-        divider, whole, *pieces = self._ids([DIVIDER, "".join(PROBE_WORDS), *PROBE_WORDS])
-        # A tokenizer that fails the probe is given whole texts.
-        self.divider = divider[0] if len(divider) == 1 and np.array_equal(whole, np.concatenate(pieces)) else None
+        (divider,) = self._ids([DIVIDER])
+        self.divider = divider[0] if len(divider) == 1 else None
+        # A tokenizer that encodes the probe differently when it is cut is given whole texts.
+        probe = PROBE + " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        if not np.array_equal(self.encode(pa.array([probe]))[0], *self._ids([probe])):
+            self.divider, self.remembered, self.remembered_bytes = None, {}, 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text in them."""
@@ -53,8 +65,7 @@ class TextEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         if self.divider is not None:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces[OPENS_WORD[data[spaces + 1]]]] = True
+            is_cut[_word_edges(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = Words(cut_strings(data, cuts), np.searchsorted(cuts, text_bounds))
         numbers, vocabulary = words.numbered()
@@ -72,7 +83,7 @@ class TextEncoder:
             encoded[place] = learned[words[place]]
 
         self.remembered.update(learned)
-        self.remembered_bytes += sum(len(word) + len(ids) + BYTES_PER_ENTRY for word, ids in learned.items())
+        self.remembered_bytes += sum(map(len, chain(learned, learned.values()))) + BYTES_PER_ENTRY * len(learned)
         if self.remembered_bytes > REMEMBERED_BYTES:
             # Frequent words were met early, so the latest are the ones to forget.
             while self.remembered_bytes > 0.8 * REMEMBERED_BYTES:
@@ -85,10 +96,10 @@ class TextEncoder:
             after_cut = (word for word in words if len(word) > 1 and word[0] == ord(" ") and OPENS_WORD[word[1]])
             for group in batched(after_cut, WORDS_PER_CALL):
                 (ids,) = self._ids([DIVIDER.encode().join(group).decode()])
-                dividers = (ID_TYPE.itemsize * np.flatnonzero(ids == self.divider)).tolist()
+                dividers, raw = ID_TYPE.itemsize * np.flatnonzero(ids == self.divider), ids.tobytes()
                 if len(dividers) == len(group) - 1:
-                    raw, edges = ids.tobytes(), pairwise([-ID_TYPE.itemsize, *dividers, ids.nbytes])
-                    learned.update(zip(group, (raw[before + ID_TYPE.itemsize : after] for before, after in edges)))
+                    edges = zip([0, *(dividers + ID_TYPE.itemsize).tolist()], [*dividers.tolist(), len(raw)])
+                    learned.update(zip(group, [raw[start:end] for start, end in edges]))
         for group in batched([word for word in words if word not in learned], WORDS_PER_CALL):
             learned.update(zip(group, (ids.tobytes() for ids in self._ids([word.decode() for word in group]))))
         return learned
@@ -98,6 +109,16 @@ class TextEncoder:
         return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
 
 
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """Before a word's space, between a letter and a comma or full stop, and after a lone line feed between words."""
+    at = np.flatnonzero(data[1:-1] <= ord(".")) + 1
+    before, here, after = data[at - 1], data[at], data[at + 1]
+    opens = ((here == ord(" ")) & OPENS_WORD.take(after)) | (IS_LETTER.take(before) & IS_STOP.take(here))
+    breaks = at[here == ord("\n")]
+    is_lone = (IS_LETTER | IS_STOP)[data[breaks - 1]] & IS_LETTER[data[breaks + 1]]
+    return np.concatenate([at[opens], breaks[is_lone] + 1])
+
+
 @lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
     """This worker's encoder, which its tasks share. It uses one thread, as Spark gives a task one core."""
