@@ -5,13 +5,13 @@ from __future__ import annotations
 import functools
 import os
 import time
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from kerbline.plans import inputs
 from kerbline.session import build_session
-from kerbline.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -57,14 +57,20 @@ def setting(spark):
             spark.conf.set(name, value)
 
 
+def _samples(scale):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -73,8 +79,8 @@ def sql():
 
     def run(query, folder):
         with duckdb.connect() as connection:
-            for name in SCHEMAS:
-                connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+            for table in Path(folder).glob("*.parquet"):
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
             return connection.sql(query).to_arrow_table()
 
     return run
