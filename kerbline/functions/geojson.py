@@ -3,20 +3,20 @@
 One type holds all six kinds of geometry, by padding the coordinates to the depth of a MultiPolygon::
 
     geometry = struct<type: string, parts: array<array<array<array<double>>>>, srid: int>
-    feature  = struct<id: variant, properties: map<string, variant>, geometry: geometry>
+    feature  = struct<id: string, properties: map<string, string>, geometry: geometry>
 
 ``parts`` runs member, path, position, ``[x, y]``. A Point is one member with one path of one position, and
-a polygon's first path is its shell. Heights and unknown members are dropped. The decoders give null for
-anything unreadable.
+a polygon's first path is its shell. Heights and unknown members are dropped. The id and the property values are
+JSON text as it was written, so no value changes on its way through. The decoders give null for anything
+unreadable.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbline.functions.json_parts import array_of, object_of
 from kerbline.functions.sql_text import let
 
 WGS84 = 4326
@@ -24,45 +24,48 @@ FEATURE_COLLECTION_START = '{"type":"FeatureCollection","features":['
 GEOMETRY_COLLECTION_START = '{"type":"GeometryCollection","geometries":['
 COLLECTION_END = "]}"
 
+# The names by which a crs member states an EPSG code, and the name of WGS 84 with longitude first.
+EPSG_NAME = r"^(?:EPSG:|urn:ogc:def:crs:EPSG:[0-9.]*:)([0-9]+)\z"
+CRS84_NAME = r"^urn:ogc:def:crs:OGC:[0-9.]*:CRS84\z"
 
-def decode_geometry(text: str = "geojson", srid: int = WGS84) -> Column:
-    """The geometry in a column of text."""
-    return _from_document(text, lambda value, path: _geometry(value, path, srid))
+# How documents are cut into the texts of their parts, and the types that hold those.
+GEOMETRY_READER, GEOMETRY_PARTS = object_of({}), "struct<type: string, coordinates: string, crs: string>"
+FEATURE_READER = object_of({"properties": object_of({}), "geometry": GEOMETRY_READER})
+FEATURE_PARTS = f"struct<id: string, properties: map<string, string>, geometry: {GEOMETRY_PARTS}>"
+GEOMETRIES_READER = object_of({"geometries": array_of(GEOMETRY_READER)})
+GEOMETRIES_PARTS = f"struct<geometries: array<{GEOMETRY_PARTS}>>"
 
 
-def decode_feature(text: str = "geojson") -> Column:
-    """The Feature in a column of text. The id is optional; properties and a readable geometry are required."""
-    return _from_document(text, _feature)
+def typed_geometry(parts: str, own_crs: bool = False) -> Column:
+    """The geometry that a column of :data:`GEOMETRY_PARTS` describes.
 
+    Its ``srid`` is that of WGS 84, as the standard demands. With ``own_crs`` it is the one that a ``crs`` member
+    names, if there is one, and null if that name is unknown. Nothing is reprojected.
+    """
+    return F.expr(_geometry(parts, own_crs))
 
-def decode_feature_collection(text: str = "geojson") -> Column:
-    """The features of a FeatureCollection in order; null if any of them is unreadable."""
-    return _from_document(text, lambda value, path: _all_of(value, f"{path}.features", _feature))
 
+def typed_feature(parts: str) -> Column:
+    """The Feature in :data:`FEATURE_PARTS`. The id is optional; properties and a readable geometry are required."""
+    return F.expr(_feature(parts))
 
-def decode_geometry_collection(text: str = "geojson") -> Column:
-    """The members of a GeometryCollection in order; null if any of them is unreadable."""
-    return _from_document(text, lambda value, path: _all_of(value, f"{path}.geometries", _geometry))
 
+def typed_geometries(parts: str) -> Column:
+    """The members in :data:`GEOMETRIES_PARTS`, in order; null if any of them is unreadable."""
+    each = f"transform({parts}.geometries, element -> {_geometry('element')})"
+    return F.expr(let("elements", each, "IF(forall(elements, one -> one IS NOT NULL), elements, NULL)"))
 
-def _from_document(text: str, decode: Callable[[str, str], str]) -> Column:
-    """Apply ``decode(variant, path)`` to the JSON value that makes up the whole text.
 
-    Spark's parser ignores whatever follows the first value. Putting the text in an array, ahead of its own
-    hash, forces the parser to read to the end.
-    """
-    seal = f"string(xxhash64({text}))"
-    whole = f"IF(try_variant_get(document, '$[1]', 'string') = {seal}, {decode('document', '$[0]')}, NULL)"
-    return F.expr(let("document", f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))", whole))
+def _declared_srid(crs: str) -> str:
+    name = f"IF(get_json_object({crs}, '$.type') = 'name', get_json_object({crs}, '$.properties.name'), NULL)"
+    code = f"try_cast(regexp_extract({name}, r'{EPSG_NAME}') AS INT)"
+    return f"IF({crs} IS NULL OR {name} RLIKE r'{CRS84_NAME}', {WGS84}, {code})"
 
 
-def _geometry(value: str, path: str, srid: int = WGS84) -> str:
-    # Casting a variant would turn "1" and true into numbers, so the coordinates go through compact text.
-    source = f"""named_struct(
-        'type', try_variant_get({value}, '{path}.type', 'string'),
-        'text', to_json(try_variant_get({value}, '{path}.coordinates')))"""
+def _geometry(value: str, own_crs: bool = False) -> str:
+    source = f"named_struct('type', get_json_object({value}.type, '$'), 'text', {value}.coordinates)"
     padded = r"""CASE
-        WHEN NOT source.text RLIKE r'^[-+.,\[\]0123456789E]*\z' OR contains(source.text, '[]') THEN NULL
+        WHEN NOT source.text RLIKE r'^[-+.,\[\]0123456789eE]*\z' OR contains(source.text, '[]') THEN NULL
         WHEN source.type = 'Point' THEN concat('[[[', source.text, ']]]')
         WHEN source.type = 'MultiPoint' THEN concat('[[', replace(source.text, '],[', ']]],[[['), ']]')
         WHEN source.type = 'LineString' THEN concat('[[', source.text, ']]')
@@ -77,26 +80,26 @@ def _geometry(value: str, path: str, srid: int = WGS84) -> str:
             WHEN endswith(source.type, 'Polygon') THEN size(path) >= 4 AND path[0] = element_at(path, -1)
             WHEN endswith(source.type, 'LineString') THEN size(path) >= 2
             ELSE true END)"""
-    typed = f"IF({is_complete}, named_struct('type', source.type, 'parts', parts, 'srid', {srid:d}), NULL)"
+    srid = _declared_srid(f"{value}.crs") if own_crs else WGS84
+    typed = f"IF({is_complete}, named_struct('type', source.type, 'parts', parts, 'srid', {srid}), NULL)"
     return let("source", source, let("parts", parts, typed))
 
 
-def _feature(value: str, path: str) -> str:
+def _feature(value: str) -> str:
     members = f"""named_struct(
-        'id', try_variant_get({value}, '{path}.id'),
-        'properties', try_variant_get({value}, '{path}.properties', 'map<string, variant>'),
-        'geometry', {_geometry(value, f"{path}.geometry")})"""
+        'id', {value}.id, 'properties', {value}.properties, 'geometry', {_geometry(f"{value}.geometry")})"""
     return let("read", members, "IF(read.properties IS NULL OR read.geometry IS NULL, NULL, read)")
 
 
-def _all_of(value: str, path: str, decode: Callable[[str, str], str]) -> str:
-    each = f"transform(try_variant_get({value}, '{path}', 'array<variant>'), element -> {decode('element', '$')})"
-    return let("elements", each, "IF(forall(elements, one -> one IS NOT NULL), elements, NULL)")
+def encode_geometry(geometry: str = "geometry", with_crs: bool = False) -> Column:
+    """A typed geometry as one line of GeoJSON. ``with_crs`` declares its ``srid``, and gives null without one."""
+    crs = f"""concat(',"crs":{{"type":"name","properties":{{"name":"EPSG:', {geometry}.srid, '"}}}}')"""
+    return F.expr(_geometry_text(geometry, crs) if with_crs else _geometry_text(geometry))
 
 
-def encode_geometry(geometry: str = "geometry") -> Column:
-    """A typed geometry as one line of GeoJSON."""
-    return F.expr(_geometry_text(geometry))
+def encode_properties(properties: str = "properties") -> Column:
+    """A feature's properties as a JSON object."""
+    return F.expr(_properties_text(properties))
 
 
 def encode_feature(identifier: str = "id", properties: str = "properties", geometry: str = "geometry") -> Column:
@@ -104,24 +107,21 @@ def encode_feature(identifier: str = "id", properties: str = "properties", geome
     return F.expr(_feature_text(identifier, properties, geometry))
 
 
-def encode_feature_collection(features: str = "features") -> Column:
-    """An array of features as one line of GeoJSON."""
-    texts = f"transform({features}, one -> {_feature_text('one.id', 'one.properties', 'one.geometry')})"
-    return F.expr(f"concat('{FEATURE_COLLECTION_START}', array_join({texts}, ','), '{COLLECTION_END}')")
-
-
-def _geometry_text(geometry: str) -> str:
+def _geometry_text(geometry: str, more_members: str = "''") -> str:
     kind, parts = f"{geometry}.type", f"{geometry}.parts"
     coordinates = f"""CASE
         WHEN {kind} = 'Point' THEN to_json({parts}[0][0][0])
         WHEN {kind} IN ('MultiPoint', 'LineString') THEN to_json(flatten(flatten({parts})))
         WHEN {kind} IN ('MultiLineString', 'Polygon') THEN to_json(flatten({parts}))
         ELSE to_json({parts}) END"""
-    return f"""concat('{{"type":"', {kind}, '","coordinates":', {coordinates}, '}}')"""
+    return f"""concat('{{"type":"', {kind}, '","coordinates":', {coordinates}, {more_members}, '}}')"""
+
+
+def _properties_text(properties: str) -> str:
+    members = f"""transform(map_entries({properties}), member -> concat('"', member.key, '":', member.value))"""
+    return f"concat('{{', array_join({members}, ','), '}}')"
 
 
 def _feature_text(identifier: str, properties: str, geometry: str) -> str:
-    # Values are written twice to reach a spelling that stays: 1e2 becomes 100.0, and only then 100.
-    identifier, properties = (f"to_json(parse_json(to_json({value})))" for value in (identifier, properties))
     return f"""concat('{{"type":"Feature"', coalesce(',"id":' || {identifier}, ''),
-        ',"properties":', {properties}, ',"geometry":', {_geometry_text(geometry)}, '}}')"""
+        ',"properties":', {_properties_text(properties)}, ',"geometry":', {_geometry_text(geometry)}, '}}')"""

@@ -1,52 +1,51 @@
-"""Strict access to JSON values held as variants: nothing is converted from one kind to another."""
+"""Strict access to JSON values held as text: nothing is converted from one kind to another."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What the first character of a value tells. Any other begins a number.
+KINDS = {"n": "null", '"': "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+
 
 def json_kind(value: Column) -> Column:
     """One of absent, null, string, number, boolean, array and object."""
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), "absent")
-        .when(schema == "VOID", "null")
-        .when(schema == "STRING", "string")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema.startswith("ARRAY"), "array")
-        .when(schema.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+    kind = F.when(value.isNull(), "absent")
+    for first, name in KINDS.items():
+        kind = kind.when(value.startswith(first), name)
+    return kind.otherwise("number")
 
 
 def is_missing(value: Column) -> Column:
     """Whether the value is absent or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+    return value.isNull() | (value == "null")
 
 
 def json_string(value: Column) -> Column:
-    """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """The value, unescaped, if it is a JSON string, else null."""
+    return F.when(value.startswith('"'), F.get_json_object(value, "$"))
 
 
 def json_boolean(value: Column) -> Column:
     """The value if it is true or false, else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    return F.when(value.isin("true", "false"), value == "true")
 
 
 def json_number(value: Column) -> Column:
     """The value as a double if it is a JSON number, else null."""
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)"), value.try_cast("double"))
+    return value.try_cast("double")
 
 
 def json_integer(value: Column) -> Column:
     """The value if it is a JSON number with a whole 32-bit value, such as 7, 7.0 or 7e2, else null."""
-    no_decimals = F.schema_of_variant(value).rlike(r"^(BIGINT|DOUBLE|DECIMAL\(\d+,0\))")
-    number = value.try_cast("double")
-    return F.when(no_decimals & (number.try_cast("int") == number), number.try_cast("int"))
+    number = json_number(value)
+    # With so few significant digits, rounding to a double can hide a fraction only by reaching zero.
+    digits = F.length(F.btrim(F.regexp_replace(value, r"[eE].*|[-.]", ""), F.lit("0")))
+    is_exact = (digits <= 10) & ((number != 0) | (digits == 0))
+    return F.when(is_exact & (number.try_cast("int") == number), number.try_cast("int"))
 
 
 def to_json_value(value: Column) -> Column:
-    """A scalar column as a variant, with SQL null as JSON null."""
-    return F.coalesce(value.cast("variant"), F.parse_json(F.lit("null")))
+    """A scalar column as JSON text, with SQL null as JSON null."""
+    return F.coalesce(F.to_json(value.cast("variant")), F.lit("null"))

@@ -1,6 +1,6 @@
 """Tables of GeoJSON documents as tables of features and geometries, and back.
 
-The decoders read the text in ``geojson``, keep every row and add ``readable``.
+The decoders read the text in ``geojson``, drop no document and add ``readable``.
 """
 
 from __future__ import annotations
@@ -12,37 +12,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import geojson
+from kerbline.functions.json_parts import cut_documents, cut_elements, member_key
 from kerbline.functions.json_values import is_missing, to_json_value
 from kerbline.functions.shapes import vertex_count
-from kerbline.sources.geojson_files import write_geojson_parts
+from kerbline.sources.geojson_files import without_unreadable_files, write_geojson_parts
 from kerbline.spatial.segments import paths
-from kerbline.staging import stage, with_columns_once
+from kerbline.staging import broadcast_if_small, size_in_bytes, stage, stage_and_measure, with_columns_once
 
 ELEMENTS_PER_RUN = 1024
+# A Spark row holds less than 2 GiB.
+MAX_DOCUMENT_BYTES = 2_000_000_000
 
 
-def _decode(documents: DataFrame, name: str, decoded: Column) -> DataFrame:
-    return with_columns_once(documents, **{name: decoded}).withColumn("readable", F.isnotnull(name))
+def _typed(in_parts: DataFrame, name: str, typed: Column) -> DataFrame:
+    return with_columns_once(in_parts, **{name: typed}).withColumn("readable", F.isnotnull(name))
 
 
-def decode_geometries(documents: DataFrame) -> DataFrame:
-    """Add the typed ``geometry`` of each bare geometry document."""
-    return _decode(documents, "geometry", geojson.decode_geometry())
+def decode_geometries(documents: DataFrame, own_crs: bool = False) -> DataFrame:
+    """Add the typed ``geometry`` of each bare geometry document, with ``own_crs`` in the reference it declares."""
+    in_parts = cut_documents(documents, "geojson", geojson.GEOMETRY_READER, "geometry", geojson.GEOMETRY_PARTS)
+    return _typed(in_parts, "geometry", geojson.typed_geometry("geometry", own_crs))
+
+
+def _typed_features(in_parts: DataFrame) -> DataFrame:
+    return _typed(in_parts, "feature", geojson.typed_feature("feature")).select("*", "feature.*").drop("feature")
 
 
 def decode_features(documents: DataFrame) -> DataFrame:
     """Add the ``id``, ``properties`` and ``geometry`` of each Feature document."""
-    return _decode(documents, "feature", geojson.decode_feature()).select("*", "feature.*").drop("feature")
+    in_parts = cut_documents(documents, "geojson", geojson.FEATURE_READER, "feature", geojson.FEATURE_PARTS)
+    return _typed_features(in_parts)
 
 
 def decode_feature_collections(documents: DataFrame) -> DataFrame:
-    """Add the array ``features`` of each FeatureCollection. One bad feature makes the whole unreadable."""
-    return _decode(documents, "features", geojson.decode_feature_collection())
+    """Replace each FeatureCollection by a row for each feature, as above, with its ``feature_pos``.
+
+    A document without features gives one row without a position, ``readable`` only if it is an empty collection.
+    """
+    in_parts = cut_elements(documents, "geojson", "features", geojson.FEATURE_READER, "feature", geojson.FEATURE_PARTS)
+    is_readable = F.expr("readable OR (well_formed AND feature_pos IS NULL)")
+    return _typed_features(in_parts).withColumn("readable", is_readable).drop("well_formed")
 
 
 def decode_geometry_collections(documents: DataFrame) -> DataFrame:
     """Add the array ``geometries`` of each GeometryCollection. One bad member makes the whole unreadable."""
-    return _decode(documents, "geometries", geojson.decode_geometry_collection())
+    in_parts = cut_documents(documents, "geojson", geojson.GEOMETRIES_READER, "geometries", geojson.GEOMETRIES_PARTS)
+    return _typed(in_parts, "geometries", geojson.typed_geometries("geometries"))
 
 
 def readable(decoded: DataFrame) -> DataFrame:
@@ -50,10 +65,13 @@ def readable(decoded: DataFrame) -> DataFrame:
     return decoded.where("readable").drop("geojson", "readable")
 
 
-def each_feature(collections: DataFrame) -> DataFrame:
-    """One row per element of ``features``, with ``feature_pos``, ``id``, ``properties`` and ``geometry``."""
-    exploded = collections.select("*", F.posexplode("features").alias("feature_pos", "feature"))
-    return exploded.select("*", "feature.*").drop("features", "feature")
+def each_feature(files: DataFrame, key: str, rejects_folder: str | None = None) -> DataFrame:
+    """One row per feature of the FeatureCollections, each named by a unique ``key``, that are readable throughout.
+
+    The other files are counted in the log and written, if a ``rejects_folder`` is given.
+    """
+    rows = without_unreadable_files(decode_feature_collections(files), files, key, rejects_folder)
+    return rows.where(F.isnotnull("feature_pos"))
 
 
 def each_geometry(collections: DataFrame) -> DataFrame:
@@ -83,7 +101,7 @@ def lift_properties(features: DataFrame, wanted: Sequence[Property], strict: boo
     """
     columns, errors = {}, []
     for one in wanted:
-        value = F.col("properties")[one.name]
+        value = F.col("properties")[member_key(one.name)]
         columns[one.name] = one.read(value)
         errors.append(F.when(columns[one.name].isNull() & (F.lit(one.required) | ~is_missing(value)), one.name))
     lifted = features.withColumns({**columns, "errors": F.concat_ws(",", *errors)})
@@ -94,8 +112,9 @@ def lift_properties(features: DataFrame, wanted: Sequence[Property], strict: boo
 
 def set_properties(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Copy columns into ``properties``, in place of any with the same names. Null becomes JSON null."""
-    others = F.map_filter("properties", lambda name, _: ~name.isin(*columns))
-    added = F.map_from_arrays(F.lit(list(columns)), F.array(*(to_json_value(F.col(name)) for name in columns)))
+    keys = list(map(member_key, columns))
+    others = F.map_filter("properties", lambda key, _: ~key.isin(*keys))
+    added = F.map_from_arrays(F.lit(keys), F.array(*(to_json_value(F.col(name)) for name in columns)))
     return features.withColumn("properties", F.map_concat(others, added))
 
 
@@ -114,10 +133,13 @@ class Collections:
     """One ordered GeoJSON collection per ``key``, held as runs of at most :data:`ELEMENTS_PER_RUN` elements.
 
     Encoding, sorting and joining happen per run, so they spread over the cluster even for one huge
-    collection. ``order`` names an integer column without repeats within a key.
+    collection. ``order`` names an integer column without repeats within a key. ``sizes`` has each key's
+    ``elements``, ``vertices`` and ``bytes``, and ``largest`` is the number of bytes and the key of the largest.
     """
 
     runs: DataFrame
+    sizes: DataFrame
+    largest: tuple[int, object]
     key: str
     start: str
 
@@ -148,24 +170,37 @@ class Collections:
                 "array_join(run.geojson, ',') AS text",
             )
         )
-        return cls(stage(runs), key, start)
+        runs = stage(runs)
+        sizes = runs.groupBy(key).agg(
+            F.sum("elements").alias("elements"),
+            F.sum("vertices").alias("vertices"),
+            F.sum(F.octet_length("text") + F.octet_length("types")).alias("bytes"),
+            F.min("run_no").alias("first_run"),
+            F.max("run_no").alias("last_run"),
+        )
+        sizes, found = stage_and_measure(
+            sizes, bytes=size_in_bytes(sizes), most=F.max("bytes"), key=F.max_by(key, "bytes")
+        )
+        return cls(runs, broadcast_if_small(sizes, found["bytes"]), (found["most"] or 0, found["key"]), key, start)
 
     def write(self, folder: str) -> None:
         """Write one file per key. Runs are streamed into it line by line, so it can have any size."""
-        extent = self.runs.groupBy(self.key).agg(F.min("run_no").alias("first_run"), F.max("run_no").alias("last_run"))
         line = F.concat(
             F.when(F.expr("run_no = first_run"), self.start).otherwise(","),
             "text",
             F.when(F.expr("run_no = last_run"), geojson.COLLECTION_END).otherwise(""),
         )
-        lines = self.runs.join(extent, self.key).select(self.key, "run_no", line.alias("geojson"))
+        lines = self.runs.join(self.sizes, self.key).select(self.key, "run_no", line.alias("geojson"))
         write_geojson_parts(lines, folder, self.key, order="run_no")
 
     def documents(self) -> DataFrame:
         """One row per key with ``elements``, ``vertices``, ``geometry_types`` and the document, ``geojson``.
 
-        A Spark string holds at most 2 GB. Larger collections can only be written, with :meth:`write`.
+        Raises, naming the key, if a collection is too large for one row. :meth:`write` has no such limit.
         """
+        size, key = self.largest
+        if size > MAX_DOCUMENT_BYTES:
+            raise ValueError(f"The collection with {self.key} {key} takes {size} bytes, too many for one row")
 
         def in_order(text: str) -> Column:
             return F.array_join(F.sort_array(F.collect_list(F.struct("run_no", text)))[text], ",")

@@ -1,52 +1,99 @@
-"""Rewriting FeatureCollection files in a normal form, with a check that the form is stable."""
+"""Rewriting GeoJSON documents in a normal form, with a check that the form is stable."""
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.geojson import encode_feature_collection
-from kerbline.operators.features import decode_feature_collections
-from kerbline.sources.geojson_files import read_geojson_files, set_aside_unreadable, write_geojson_files
-from kerbline.staging import stage, stage_and_measure
+from kerbline.functions.geojson import COLLECTION_END, FEATURE_COLLECTION_START, encode_geometry
+from kerbline.functions.shapes import vertex_count
+from kerbline.operators.features import decode_feature_collections, decode_geometries, encode_features
+from kerbline.sources.files import list_names
+from kerbline.sources.geojson_files import (
+    read_geojson_files,
+    set_aside_unreadable,
+    without_unreadable_files,
+    write_geojson_files,
+)
+from kerbline.staging import broadcast_if_small, stage_and_measure, stage_columns
+
+log = logging.getLogger(__name__)
+
+FILES_PER_SHELF = 50_000
 
 
 def normalise_collections(files: DataFrame, key: str, folder: str) -> DataFrame:
     """Rewrite each readable collection to ``folder/collections``, and the others to ``folder/unreadable``.
 
-    ``folder/index`` tells the ``file_path`` of each unique ``key``; a folder per key would be far slower to list.
+    The files are dealt into subfolders of bounded size, which are read back one after another, so that no
+    listing holds them all. ``folder/index`` tells the ``file_path`` of each unique ``key``.
     Returns the key, the numbers of ``features`` and ``vertices``, and the new ``geojson``.
     """
-    collections = set_aside_unreadable(decode_feature_collections(files), f"{folder}/unreadable")
-    vertices = F.expr("bigint(size(flatten(flatten(flatten(features.geometry.parts)))))")
-    documents = stage(
-        collections.select(
-            key,
-            F.size("features").alias("features"),
-            vertices.alias("vertices"),
-            encode_feature_collection().alias("geojson"),
+    documents = without_unreadable_files(_rewritten(files, key), files, key, f"{folder}/unreadable")
+    shelves = max(math.ceil(documents.count() / FILES_PER_SHELF), 1)
+    shelf = F.pmod(F.xxhash64(key), F.lit(shelves))
+    write_geojson_files(documents, f"{folder}/collections", shelf)
+    digests = documents.select(key, F.sha2("geojson", 256).alias("digest"), shelf.alias("shelf"))
+    if shelves > 1:
+        digests = stage_columns(digests, partition_by=["shelf"])
+    for name in list_names(files.sparkSession, f"{folder}/collections"):
+        expected = digests.where(F.col("shelf") == int(name.removeprefix("shelf=")))
+        verify_collections(expected, key, f"{folder}/collections/{name}").write.parquet(f"{folder}/index/{name}")
+    return documents
+
+
+def _rewritten(files: DataFrame, key: str) -> DataFrame:
+    """Each file's features, encoded one by one and put together again. A group is no larger than its file."""
+    in_order = F.sort_array(F.collect_list(F.struct("feature_pos", "geojson")))["geojson"]
+    document = F.concat(F.lit(FEATURE_COLLECTION_START), F.array_join(in_order, ","), F.lit(COLLECTION_END))
+    return (
+        encode_features(decode_feature_collections(files.select(key, "geojson")))
+        .groupBy(key)
+        .agg(
+            F.count("feature_pos").cast("int").alias("features"),
+            F.coalesce(F.sum(vertex_count()), F.lit(0)).alias("vertices"),
+            document.alias("geojson"),
+            F.bool_and("readable").alias("readable"),
         )
     )
-    write_geojson_files(documents, f"{folder}/collections")
-    verify_collections(documents, key, f"{folder}/collections").write.parquet(f"{folder}/index")
-    return documents
 
 
-def verify_collections(documents: DataFrame, key: str, folder: str) -> DataFrame:
-    """Raise unless the files in ``folder``, read and written again, are exactly the given documents.
+def verify_collections(digests: DataFrame, key: str, folder: str) -> DataFrame:
+    """Raise unless the files in ``folder``, read and written again, are exactly the expected documents.
 
-    Returns each ``key`` with the ``file_path`` of a file that holds its document.
+    ``digests`` has the SHA-256 of each in ``digest``. Returns each ``key`` with a ``file_path`` that holds it.
     """
-    files = decode_feature_collections(read_geojson_files(documents.sparkSession, folder))
-    first = documents.select(key, F.sha2("geojson", 256).alias("digest"))
-    second = files.select("file_path", F.sha2(encode_feature_collection(), 256).alias("digest"))
+    files = _rewritten(read_geojson_files(digests.sparkSession, folder), "file_path")
+    first = digests.select(key, "digest")
+    second = files.select("file_path", F.sha2("geojson", 256).alias("digest"))
     paths, unmatched = stage_and_measure(
         first.unionByName(second, allowMissingColumns=True)
         .groupBy("digest")
         .agg(F.min("file_path").alias("file_path"), (F.count(key) - F.count("file_path")).alias("surplus")),
+        bytes=F.expr("coalesce(sum(128L + octet_length(file_path)), 0L)"),
         texts=F.expr("count_if(surplus != 0)"),
         example=F.expr("min(IF(surplus < 0, file_path, NULL))"),
     )
     if unmatched["texts"]:
         raise ValueError(f"Documents are lost or change when rewritten; see {unmatched['example'] or folder}")
-    return first.join(paths, "digest").select(key, "file_path")
+    return first.join(broadcast_if_small(paths, unmatched["bytes"]), "digest").select(key, "file_path")
+
+
+def normalise_references(documents: DataFrame, folder: str) -> DataFrame:
+    """Rewrite bare geometries so that each declares its own spatial reference as ``EPSG:<srid>``.
+
+    Returns the readable rows with their ``geometry`` and the new ``geojson``. That is null, like the ``srid``,
+    where the declared reference is unknown. Such rows are counted in the log and written as they came to
+    ``folder/unknown-reference``, and unreadable ones to ``folder/unreadable``.
+    """
+    decoded = decode_geometries(documents, own_crs=True)
+    decoded = decoded.withColumn("as_given", F.expr("IF(readable AND geometry.srid IS NULL, geojson, NULL)"))
+    shapes = set_aside_unreadable(decoded, f"{folder}/unreadable")
+    unknown = shapes.where("as_given IS NOT NULL").drop("geometry").withColumnRenamed("as_given", "geojson")
+    if count := unknown.count():
+        unknown.write.parquet(f"{folder}/unknown-reference")
+        log.warning("%d documents declare an unknown spatial reference; see %s/unknown-reference", count, folder)
+    return shapes.drop("as_given").withColumn("geojson", encode_geometry(with_crs=True))

@@ -6,13 +6,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.geojson import decode_feature_collection
+from kerbline.functions.json_parts import member_key
 from kerbline.functions.json_values import json_integer, json_string
 from kerbline.functions.planar import Point
 from kerbline.functions.shapes import area
+from kerbline.operators.features import decode_feature_collections
 from kerbline.spatial.containment import CELL, DEFAULT_CELLS, contains, polygon_cells, size_profile, with_sizes
 from kerbline.staging import broadcast_if_small, size_in_bytes, stage_and_measure, with_columns_once
 
@@ -21,6 +22,10 @@ log = logging.getLogger(__name__)
 NO_ZONE = "NA"
 
 
+class NoZonesError(ValueError):
+    """The boundary files hold no zone that points could be labelled with."""
+
+
 @dataclass(frozen=True)
 class Zoning:
     """The ``zones`` of the accepted boundary files, and the ``problem`` of each ``rejected`` one."""
@@ -29,6 +34,12 @@ class Zoning:
     rejected: DataFrame
     profile: Mapping[str, float]
 
+    def required(self) -> Zoning:
+        """This zoning. Raises if it has no polygon, for then every point would be labelled ``NA``."""
+        if not self.profile["polygons"]:
+            raise NoZonesError(f"The boundaries give no usable zone: {self.profile['example'] or 'no polygon found'}")
+        return self
+
     def index(self, least_cells: int = DEFAULT_CELLS) -> ZoneIndex:
         """The lookup for these zones, which must be of one layer. Finer cells pay off for more points."""
         cells = (
@@ -41,8 +52,7 @@ class Zoning:
             )
             .withColumn("near", F.expr("filter(near, one -> covering IS NULL OR one.label < covering)"))
         )
-        cells, measured = stage_and_measure(cells, scales=F.collect_set("scale"), bytes=size_in_bytes(cells))
-        return ZoneIndex(broadcast_if_small(cells, measured["bytes"]), sorted(measured["scales"]) or [1.0])
+        return ZoneIndex.of(cells)
 
 
 def load_zones(files: DataFrame, label: str = "name", priority: str = "cartodb_id") -> Zoning:
@@ -52,23 +62,24 @@ def load_zones(files: DataFrame, label: str = "name", priority: str = "cartodb_i
     an integer property ``priority``. ``zone_rank`` orders a layer's features by priority, then larger area,
     then file order; where zones overlap, the lowest rank wins.
     """
-
-    def with_zone(feature: Column) -> Column:
-        properties = feature["properties"]
-        named = feature.withField("zone", json_string(properties[label]))
-        return named.withField("priority", json_integer(properties[priority]))
-
     problem = (
-        F.when(F.isnull("features"), "not a readable feature collection")
-        .when(F.exists("features.zone", F.isnull), f"a feature has no string '{label}'")
-        .when(F.exists("features.priority", F.isnull), f"a feature has no integer '{priority}'")
+        F.when(~F.col("readable"), "not a readable feature collection")
+        .when(F.isnull("zone"), f"a feature has no string '{label}'")
+        .when(F.isnull("priority"), f"a feature has no integer '{priority}'")
     )
-    rank = "row_number() OVER (PARTITION BY layer ORDER BY priority NULLS LAST, area DESC, file_name, feature_pos)"
+    order = "problem IS NOT NULL, priority, area DESC, file_name, feature_pos"
+    rank = f"row_number() OVER (PARTITION BY layer ORDER BY {order})"
+    properties = F.col("properties")
     features = (
-        with_columns_once(files, features=F.transform(decode_feature_collection(), with_zone))
-        .select("file_name", "layer", problem.alias("problem"), "features")
-        .selectExpr("*", "posexplode_outer(IF(problem IS NULL, features, NULL)) AS (feature_pos, feature)")
-        .select("file_name", "layer", "problem", "feature_pos", "feature.*", area("feature.geometry").alias("area"))
+        decode_feature_collections(files.select("file_name", "layer", "geojson"))
+        .where("feature_pos IS NOT NULL OR NOT readable")
+        .withColumn("zone", json_string(properties[member_key(label)]))
+        .withColumns({"priority": json_integer(properties[member_key(priority)]), "area": area()})
+        .repartition("layer")
+        .withColumn("problem", F.max(problem).over(Window.partitionBy("layer", "file_name")))
+        .where("problem IS NULL OR coalesce(feature_pos, 0) = 0")
+        .drop("readable")
+        .withColumn("geometry", F.expr("IF(problem IS NULL, geometry, NULL)"))
     )
     features, found = stage_and_measure(
         with_sizes(features).withColumn("zone_rank", F.expr(rank)),
@@ -79,7 +90,7 @@ def load_zones(files: DataFrame, label: str = "name", priority: str = "cartodb_i
     if found["rejected"]:
         log.warning("Rejected %d boundary file(s), such as %s", found["rejected"], found["example"])
     return Zoning(
-        zones=features.where("feature_pos IS NOT NULL").drop("problem"),
+        zones=features.where("problem IS NULL").drop("problem"),
         rejected=features.where("problem IS NOT NULL").select("file_name", "layer", "problem"),
         profile=found,
     )
@@ -96,6 +107,12 @@ class ZoneIndex:
     cells: DataFrame
     scales: Sequence[float]
 
+    @classmethod
+    def of(cls, cells: DataFrame) -> ZoneIndex:
+        """The index that consists of these ``cells``, which may have been stored and read again."""
+        cells, measured = stage_and_measure(cells, scales=F.collect_set("scale"), bytes=size_in_bytes(cells))
+        return cls(broadcast_if_small(cells, measured["bytes"]), sorted(measured["scales"]) or [1.0])
+
     def label(self, rows: DataFrame, skipped_ranks: str | None = None, **points: Point) -> DataFrame:
         """For each ``name=(x, y)``, add a column with the first zone that contains the point, else ``NA``.
 

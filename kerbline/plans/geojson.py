@@ -1,4 +1,4 @@
-"""Jobs that read and write GeoJSON. Files go to a new folder under ``spark.checkpoint.dir``."""
+"""Jobs that read and write GeoJSON. Files go to ``output_dir``, by default a new folder that is logged."""
 
 from __future__ import annotations
 
@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions import shapes
+from kerbline.functions.geojson import encode_properties
 from kerbline.functions.json_values import json_boolean, json_integer, json_kind, json_number, json_string
 from kerbline.operators import features
 from kerbline.operators.features import Collections, Property
-from kerbline.operators.normalising import normalise_collections
+from kerbline.operators.normalising import normalise_collections, normalise_references
 from kerbline.plans import inputs
 from kerbline.plans.inputs_sql import AREA_SQL, FEATURES_SQL, FENCES_SQL, ROUTES_SQL, string_sql, whole_number_sql
 from kerbline.sources.geojson_files import set_aside_unreadable, write_geojson_lines
 from kerbline.sources.tables import read_documents
-from kerbline.staging import new_folder, stage
+from kerbline.staging import output_folder, stage
 
 MAP_PROPERTIES = (
     Property("name", json_string, required=True),
@@ -38,10 +39,10 @@ def _property_count() -> Column:
     return F.array_size(F.map_keys("properties")).alias("property_count")
 
 
-def fence_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+def fence_vertices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the geofences into one row per position. Unreadable ones are logged and set aside."""
     decoded = features.decode_geometries(read_documents(spark, data_dir, "geofences"))
-    fences = set_aside_unreadable(decoded, new_folder(spark, "unreadable-geofences"))
+    fences = set_aside_unreadable(decoded, output_folder(spark, "unreadable-geofences", output_dir))
     vertices = features.each_vertex(fences.selectExpr("*", "geometry.type AS geometry_type", "geometry.srid"))
     return vertices.select("fence_id", "member_pos", "ring_pos", "vertex_pos", "geometry_type", "x", "y", "srid")
 
@@ -60,30 +61,31 @@ def scan_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature_id",
         "readable",
         F.when(F.col("readable"), json_kind(F.col("id"))).alias("id_kind"),
-        F.to_json("id").alias("id_json"),
+        F.col("id").alias("id_json"),
         _property_count(),
-        F.to_json("properties").alias("properties_json"),
+        encode_properties().alias("properties_json"),
         *_type_and_vertices(),
     )
 
 
-def scan_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_feature_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per feature of the uploaded collections, in file order. Rejected files are logged and set aside."""
-    decoded = features.decode_feature_collections(read_documents(spark, data_dir, "feature_files"))
-    return features.each_feature(set_aside_unreadable(decoded, new_folder(spark, "unreadable-files"))).select(
+    files = read_documents(spark, data_dir, "feature_files")
+    return features.each_feature(files, "file_id", output_folder(spark, "unreadable-files", output_dir)).select(
         "file_id",
         "feature_pos",
         json_string(F.col("properties")["name"]).alias("name"),
         *_type_and_vertices(),
         *_position("first", 1),
-        F.to_json("id").alias("id_json"),
-        F.to_json("properties").alias("properties_json"),
+        F.col("id").alias("id_json"),
+        encode_properties().alias("properties_json"),
     )
 
 
-def route_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per member of each route, in order. Rejected routes are logged and set aside."""
-    routes = set_aside_unreadable(inputs.decoded_routes(spark, data_dir), new_folder(spark, "unreadable-routes"))
+    decoded = inputs.decoded_routes(spark, data_dir)
+    routes = set_aside_unreadable(decoded, output_folder(spark, "unreadable-routes", output_dir))
     return features.each_geometry(routes).select(
         "trip_id", "geometry_pos", *_type_and_vertices(), *_position("first", 1), *_position("last", -1)
     )
@@ -129,7 +131,7 @@ def export_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("fence_id", *_type_and_vertices(), "geojson")
 
 
-def export_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the readable map features as line-delimited GeoJSON, and return the lines."""
     documents = features.encode_features(inputs.map_features(spark, data_dir)).select(
         "feature_id",
@@ -139,7 +141,7 @@ def export_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "geojson",
     )
     documents = stage(documents)
-    write_geojson_lines(documents, new_folder(spark, "features"))
+    write_geojson_lines(documents, output_folder(spark, "features", output_dir))
     return documents
 
 
@@ -147,21 +149,41 @@ def _on_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.map_features(spark, data_dir).where(F.isnotnull("sheet_id"))
 
 
-def export_sheet_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_sheet_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each map sheet as one FeatureCollection file, and return the documents."""
     sheets = Collections.of_features(_on_sheets(spark, data_dir), "sheet_id", "feature_id")
-    sheets.write(new_folder(spark, "sheet-features"))
+    sheets.write(output_folder(spark, "sheet-features", output_dir))
     return sheets.documents().withColumnRenamed("elements", "features")
 
 
-def export_sheet_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_sheet_geometries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the bare shapes of each map sheet as one GeometryCollection file, and return the documents."""
     sheets = Collections.of_geometries(_on_sheets(spark, data_dir), "sheet_id", "feature_id")
-    sheets.write(new_folder(spark, "sheet-geometries"))
+    sheets.write(output_folder(spark, "sheet-geometries", output_dir))
     return sheets.documents().withColumnRenamed("elements", "geometries")
 
 
-def normalise_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_sheet_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish each map sheet, however large, as one FeatureCollection file, and return only its counts."""
+    sheets = Collections.of_features(_on_sheets(spark, data_dir), "sheet_id", "feature_id")
+    sheets.write(output_folder(spark, "sheet-features", output_dir))
+    return sheets.sizes.selectExpr("sheet_id", "elements AS features", "vertices")
+
+
+def publish_sheet_geometries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the bare shapes of each map sheet, however many, as one file, and return only their counts."""
+    sheets = Collections.of_geometries(_on_sheets(spark, data_dir), "sheet_id", "feature_id")
+    sheets.write(output_folder(spark, "sheet-geometries", output_dir))
+    return sheets.sizes.selectExpr("sheet_id", "elements AS geometries", "vertices")
+
+
+def fences_in_own_reference(documents: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Describe and rewrite documents of ``fence_id`` and ``geojson`` that may declare their spatial reference."""
+    rewritten = normalise_references(documents, output_folder(documents.sparkSession, "references", output_dir))
+    return rewritten.select("fence_id", "geometry.srid", *_type_and_vertices(), *_position("first", 1), "geojson")
+
+
+def normalise_feature_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the uploaded collections in a normal form, and verify that a second rewrite changes nothing."""
     files = read_documents(spark, data_dir, "feature_files")
-    return normalise_collections(files, "file_id", new_folder(spark, "normalised-files"))
+    return normalise_collections(files, "file_id", output_folder(spark, "normalised-files", output_dir))

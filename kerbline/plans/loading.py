@@ -20,14 +20,14 @@ from kerbline.plans.inputs_sql import TRIPS_SQL, labelled_sql, zoned_trips_sql
 from kerbline.sources.stored_table import StoredTable
 from kerbline.sources.tables import TRIP_CELLS, read_table, write_table
 from kerbline.sources.trip_csv import restore_trip_csv
-from kerbline.staging import new_folder
+from kerbline.staging import output_folder
 
 DELIVERIES_PER_RUN = 14
 
 
-def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the archived CSV files and read them as one table of text cells, matched by header name."""
-    return restore_trip_csv(read_table(spark, data_dir, "trip_lines"), new_folder(spark, "trip-csv")).records
+    return restore_trip_csv(read_table(spark, data_dir, "trip_lines"), output_folder(spark, "trip-csv", output_dir)).records
 
 
 _CSV_SQL = f"""
@@ -42,9 +42,9 @@ csv_records AS (
 CSV_RECORDS_SQL = f"WITH {_CSV_SQL} SELECT * FROM csv_records"
 
 
-def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the CSV files into a typed table and a quarantine, and account for each file."""
-    folder = new_folder(spark, "trip-ingest")
+    folder = output_folder(spark, "trip-ingest", output_dir)
     delivered = restore_trip_csv(read_table(spark, data_dir, "trip_lines"), f"{folder}/csv")
     return loading.ingest_files(delivered, f"{folder}/trips")
 
@@ -61,12 +61,12 @@ SELECT file_name, header_ok, count(parsed) AS records, count(*) FILTER (ok) AS g
 FROM checked GROUP BY file_name, header_ok"""
 
 
-def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the records that fail to parse, whole, and list what is wrong with each."""
     failed = trips.keep_failed(trips.parse_records(inputs.raw_trips(spark, data_dir)))
     first_error = F.substring_index("errors", ",", 1)
     first_bad_text = F.coalesce(*(F.when(first_error == cell, F.col(cell)) for cell in PARSED_CELLS))
-    stored = write_table(failed, new_folder(spark, "quarantine"))
+    stored = write_table(failed, output_folder(spark, "quarantine", output_dir))
     return stored.select("trip_id", "errors", first_bad_text.alias("first_bad_text"))
 
 
@@ -77,7 +77,7 @@ SELECT trip_id, concat_ws(',', {_BAD_NAMES_SQL}) AS errors, coalesce({_BAD_CELLS
 FROM typed WHERE NOT parsed"""
 
 
-def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the analysis table: clean trips with their boroughs, duration and kilometres."""
     prepared = inputs.zoned_clean_trips(spark, data_dir).select(
         "trip_id",
@@ -90,7 +90,7 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "pickup_zone",
         "dropoff_zone",
     )
-    return write_table(prepared, new_folder(spark, "clean-trips"))
+    return write_table(prepared, output_folder(spark, "clean-trips", output_dir))
 
 
 CLEAN_TABLE_SQL = f"""WITH {zoned_trips_sql()}
@@ -99,10 +99,10 @@ SELECT trip_id, license, pickup_ts, dropoff_ts, duration_secs, passengers, dista
 FROM zoned_clean"""
 
 
-def validation_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_by_vendor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate strictly, store accepted and rejected records, and count the verdicts per meter vendor."""
     raw, zones = inputs.raw_trips(spark, data_dir), inputs.zone_index(spark, data_dir)
-    return trips.verdict_shares(loading.validate_records(raw, zones, new_folder(spark, "validation")))
+    return trips.verdict_shares(loading.validate_records(raw, zones, output_folder(spark, "validation", output_dir)))
 
 
 VALIDATION_BY_VENDOR_SQL = f"""WITH {zoned_trips_sql()},
@@ -128,9 +128,9 @@ def _catch_up(
     return table.read()
 
 
-def latest_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_trip_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge all deliveries, two weeks per run, into a table in which corrections replace earlier versions."""
-    table = loading.trip_table(spark, new_folder(spark, "trip-table"))
+    table = loading.trip_table(spark, output_folder(spark, "trip-table", output_dir))
     stored = _catch_up(table, inputs.raw_trips(spark, data_dir), loading.merge_trip_versions)
     return stored.select("trip_id", "medallion", "license", "pickup_ts", "dropoff_ts", "passengers", "versions")
 
@@ -142,9 +142,9 @@ WINDOW trip AS (PARTITION BY medallion, license, pickup_ts,
 QUALIFY row_number() OVER (trip ORDER BY received_at DESC, trip_id DESC) = 1"""
 
 
-def incremental_driver_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_driver_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add all deliveries, two weeks per run, to a table of trips and passengers per driver and day."""
-    table = loading.driver_day_table(spark, new_folder(spark, "driver-days"))
+    table = loading.driver_day_table(spark, output_folder(spark, "driver-days", output_dir))
     return _catch_up(table, inputs.raw_trips(spark, data_dir), loading.add_driver_days)
 
 
@@ -154,10 +154,10 @@ SELECT license, pickup_date, count(*) AS trips, CAST(sum(passengers) AS BIGINT)
 FROM good WHERE license <> 'null' GROUP BY ALL"""
 
 
-def rezoning_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def rezoning_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store trips with their boroughs, relabel them for the revised borders and count the ends that moved."""
     good = inputs.good_trips(spark, data_dir).select("trip_id", *trips.TRIP_FIELDS)
-    table = loading.store_zoned_trips(good, inputs.zone_index(spark, data_dir), new_folder(spark, "zoned-trips"))
+    table = loading.store_zoned_trips(good, inputs.zone_index(spark, data_dir), output_folder(spark, "zoned-trips", output_dir))
     loading.relabel_zones(table, inputs.zone_index(spark, data_dir, inputs.REVISED_BOROUGHS), inputs.REVISED_BOROUGHS)
     return loading.zone_changes(table.read())
 

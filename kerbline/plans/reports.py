@@ -13,7 +13,7 @@ from kerbline.operators.zones import load_zones
 from kerbline.plans import demand, drivers, inputs, speed
 from kerbline.plans.inputs_sql import SPEEDS_SQL, waits_sql, zoned_trips_sql
 from kerbline.sources.tables import read_table
-from kerbline.staging import new_folder, stage
+from kerbline.staging import output_folder, stage
 
 PREVIEW_ROWS = 10
 
@@ -46,11 +46,12 @@ UNION ALL SELECT 'peak_hour', zone, pickup_hour, trips, NULL FROM ({demand.PEAK_
 UNION ALL SELECT 'passengers', license, NULL, passengers, per_day FROM ({drivers.PER_ACTIVE_DAY_SQL})"""
 
 
-def district_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the districts as one FeatureCollection with demand, speed and wait figures as properties."""
     districts = inputs.zoning(spark, data_dir, inputs.DISTRICTS)
     described = stage(report.zones_with_figures(inputs.good_trips(spark, data_dir), districts))
-    features.Collections.of_features(described, "layer", "zone_rank").write(new_folder(spark, "district-map"))
+    folder = output_folder(spark, "district-map", output_dir)
+    features.Collections.of_features(described, "layer", "zone_rank").write(folder)
     published = features.encode_features(described)
     return published.selectExpr("zone_rank", "zone AS district", *report.ZONE_FIGURES, "geojson")
 

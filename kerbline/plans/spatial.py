@@ -84,8 +84,8 @@ def fences_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polygon_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded polygon is valid, so that its area and relations can be trusted."""
-    files = features.readable(features.decode_feature_collections(read_documents(spark, data_dir, "feature_files")))
-    return audit_polygons(features.each_feature(files).select("file_id", "feature_pos", "geometry"))
+    uploaded = features.each_feature(read_documents(spark, data_dir, "feature_files"), "file_id")
+    return audit_polygons(uploaded.select("file_id", "feature_pos", "geometry"))
 
 
 def features_at_pickups(spark: SparkSession, data_dir: str) -> DataFrame:

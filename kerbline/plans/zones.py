@@ -9,18 +9,18 @@ from kerbline.operators.zones import load_zones
 from kerbline.plans import inputs
 from kerbline.plans.inputs_sql import ZONES_SQL, edges_sql, segment_distance_sql, zoned_trips_sql
 from kerbline.sources.tables import read_documents
-from kerbline.staging import new_folder
+from kerbline.staging import output_folder
 
 _PLAUSIBLE_SQL = "duration_secs > -3600 AND duration_secs < 14400"
 
 
-def priority_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def priority_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The zones of all layers with the rank that decides between overlapping ones.
 
-    Rejected files are logged, and listed with their problem in a new folder under ``spark.checkpoint.dir``.
+    Rejected files are logged, and listed with their problem in ``output_dir``.
     """
     zoning = load_zones(read_documents(spark, data_dir, "boundary_files"))
-    zoning.rejected.write.parquet(new_folder(spark, "rejected-boundaries"))
+    zoning.rejected.write.parquet(output_folder(spark, "rejected-boundaries", output_dir))
     return zoning.zones.select("file_name", "feature_pos", "layer", "zone", "priority", "area", "zone_rank")
 
 

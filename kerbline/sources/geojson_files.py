@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.staging import stage_and_measure
+from kerbline.staging import broadcast_if_small, stage_and_measure
 
 log = logging.getLogger(__name__)
 
-DECODED_COLUMNS = ("readable", "id", "properties", "geometry", "features", "geometries")
+DECODED_COLUMNS = ("readable", "id", "properties", "geometry", "geometries")
 
 
 def read_geojson_files(spark: SparkSession, path: str) -> DataFrame:
@@ -35,14 +35,16 @@ def write_geojson_lines(documents: DataFrame, folder: str) -> None:
     documents.select("geojson").write.text(folder)
 
 
-def write_geojson_files(documents: DataFrame, folder: str) -> None:
-    """Write each row's ``geojson`` and a line feed to a file of its own."""
-    documents.select("geojson").write.option("maxRecordsPerFile", 1).text(folder)
+def write_geojson_files(documents: DataFrame, folder: str, shelf: Column) -> None:
+    """Write each row's ``geojson`` and a line feed to a file of its own, in ``folder/shelf=<value>/``."""
+    shelved = documents.select(shelf.alias("shelf"), "geojson")
+    shelved.write.option("maxRecordsPerFile", 1).partitionBy("shelf").text(folder)
 
 
 def write_geojson_parts(parts: DataFrame, folder: str, key: str, order: str) -> None:
     """Write one file per ``key``, in ``folder/<key>=<value>/``, whose lines are its rows' ``geojson`` in ``order``."""
-    tasks = parts.sparkSession.sparkContext.defaultParallelism
+    spark = parts.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     in_order = parts.repartition(tasks, key).sortWithinPartitions(key, order)
     in_order.select(key, "geojson").write.option("maxRecordsPerFile", 0).partitionBy(key).text(folder)
 
@@ -55,3 +57,18 @@ def set_aside_unreadable(decoded: DataFrame, folder: str) -> DataFrame:
         lean.where("NOT readable").drop(*DECODED_COLUMNS).write.parquet(folder)
         log.warning("%d of %d documents are unreadable; see %s", seen["unreadable"], seen["documents"], folder)
     return lean.where("readable").drop("geojson", "readable")
+
+
+def without_unreadable_files(decoded: DataFrame, files: DataFrame, key: str, folder: str | None) -> DataFrame:
+    """Drop all rows of each ``key`` that has an unreadable one. Its row of ``files`` is written to ``folder``."""
+    decoded, seen = stage_and_measure(
+        decoded, bytes=F.expr(f"sum(IF(readable, NULL, 32L + coalesce(octet_length(string({key})), 0)))")
+    )
+    if not seen["bytes"]:
+        return decoded.drop("readable")
+    rejected = broadcast_if_small(decoded.where("NOT readable").select(key), seen["bytes"])
+    if folder:
+        written = Observation()
+        files.join(rejected, key, "left_semi").observe(written, F.count("*").alias("files")).write.parquet(folder)
+        log.warning("%d files are unreadable; see %s", written.get["files"], folder)
+    return decoded.join(rejected, key, "left_anti").drop("readable")

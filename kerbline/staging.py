@@ -7,10 +7,12 @@ never loses it.
 from __future__ import annotations
 
 import io
+import logging
 import os
 import uuid
 import weakref
 import zipfile
+from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
 
@@ -19,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbline.sources.files import publish_bytes, qualified
-from kerbline.sources.tables import write_table
+
+log = logging.getLogger(__name__)
 
 LOCAL_SCRATCH_VARIABLE = "KERBLINE_LOCAL_SCRATCH"
+OUTPUT_ROOT_SETTING = "spark.kerbline.outputRoot"
 BROADCAST_LIMIT_SETTING = "spark.kerbline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -47,10 +51,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for the outputs of one run."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str, named: str | None = None) -> str:
+    """Where a job publishes its files, which is also logged.
+
+    Unless the caller has ``named`` a folder, it is a new one under ``spark.kerbline.outputRoot``, or failing that
+    under ``outputs`` in the shared folder.
+    """
+    if not named:
+        root = spark.conf.get(OUTPUT_ROOT_SETTING, None) or f"{shared_folder(spark)}/outputs"
+        named = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    log.info("Writing %s to %s", purpose, named)
+    return named.rstrip("/")
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package, even if it is not installed there."""
     context, package = spark.sparkContext, Path(__file__).parent
@@ -73,9 +90,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage_columns(rows: DataFrame) -> DataFrame:
-    """Like :func:`stage`, but as Parquet: for wide rows of which each reader needs only some columns."""
-    return write_table(rows, new_folder(rows.sparkSession, "staged"))
+def stage_columns(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`stage`, but as Parquet: for large rows of which each reader needs only a part."""
+    folder = new_folder(rows.sparkSession, "staged")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def stage_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -108,6 +127,11 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return rows.hint("broadcast" if measured_bytes <= limit else "merge")
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that no session broadcasts it on a mere estimate."""
+    return rows.hint("merge")
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Stage the smaller side of a join and choose the join strategy by its true size."""
     staged, measured = stage_and_measure(rows, bytes=size_in_bytes(rows))

@@ -1,5 +1,6 @@
 import json
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -7,14 +8,26 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from kerbline.functions.json_values import json_integer
 from kerbline.functions.shapes import area
-from kerbline.operators import features
-from kerbline.operators.normalising import normalise_collections, verify_collections
+from kerbline.operators import features, normalising
 from kerbline.plans import geojson as jobs
 from kerbline.plans import reports
 from kerbline.sources import geojson_files
 from tests import brute_force as exact
-from tests.builders import assert_same, box, collection, feature, frame, ring, shape, shapes, stored_rows, tuples
+from tests.builders import (
+    assert_same,
+    box,
+    collection,
+    feature,
+    frame,
+    ring,
+    shape,
+    shapes,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 
 POINT = '{"type":"Point","coordinates":[1,2]}'
 
@@ -164,27 +177,80 @@ def test_whole_files_and_line_files_are_read(spark, tmp_path):
     (tmp_path / "whole").mkdir()
     (tmp_path / "whole" / "a.geojson").write_text(json.dumps(json.loads(collection(*members)), indent=2))
     (tmp_path / "whole" / "b.geojson").write_text(collection(members[0], {"type": "Feature"}))
-    decoded = features.decode_feature_collections(geojson_files.read_geojson_files(spark, str(tmp_path / "whole")))
-    rows = features.each_feature(geojson_files.set_aside_unreadable(decoded, str(tmp_path / "rejects")))
+    files = geojson_files.read_geojson_files(spark, str(tmp_path / "whole"))
+    rows = features.each_feature(files, "file_path", str(tmp_path / "rejects"))
     assert tuples(spark.read.parquet(str(tmp_path / "rejects")), "file_name") == [("b.geojson",)]
     geojson_files.write_geojson_lines(features.encode_features(rows), str(tmp_path / "lines"))
     lines = tuples(geojson_files.read_geojson_lines(spark, str(tmp_path / "lines")), "geojson")
     assert [json.loads(text) for (text,) in lines] == members
 
 
-def test_a_changed_file_fails_the_round_trip(spark, tmp_path):
-    normal = normalise_collections(
-        documents(spark, [collection(), collection(feature(box(0, 0, 1, 1))), None]), "key", str(tmp_path)
-    )
-    assert tuples(normal, "key", "features", "vertices") == [(0, 0, 0), (1, 1, 5)]
-    index = tuples(spark.read.parquet(f"{tmp_path}/index"))
-    assert [
-        (key, Path(path.removeprefix("file:")).read_text()[:-1]) for key, path in index
-    ] == tuples(normal, "key", "geojson")
+@pytest.mark.parametrize("files_per_shelf", [1, 100])
+def test_a_changed_file_fails_the_round_trip(spark, tmp_path, monkeypatch, files_per_shelf):
+    monkeypatch.setattr(normalising, "FILES_PER_SHELF", files_per_shelf)
+    monkeypatch.setattr(normalising, "read_geojson_files", reader := mock.Mock(wraps=geojson_files.read_geojson_files))
+    texts = [collection(), collection(feature(box(0, 0, 1, 1))), None, collection(), collection()]
+    normal = normalising.normalise_collections(documents(spark, texts), "key", str(tmp_path))
+    assert tuples(normal, "key", "features", "vertices") == [(0, 0, 0), (1, 1, 5), (3, 0, 0), (4, 0, 0)]
+    shelves = sorted(map(str, (tmp_path / "collections").glob("shelf=*")))
+    assert [call.args[1] for call in reader.call_args_list] == shelves and (len(shelves) > 1) == (files_per_shelf == 1)
+    index = tuples(spark.read.parquet(f"{tmp_path}/index"), "key", "file_path")
+    stored = [(key, Path(path.removeprefix("file:")).read_text()[:-1]) for key, path in index]
+    assert stored == tuples(normal, "key", "geojson")
+    changed = normal.selectExpr("key", "sha2(replace(geojson, '1.0', '2.0'), 256) AS digest")
     with pytest.raises(ValueError, match="change when rewritten"):
-        verify_collections(
-            normal.withColumn("geojson", F.expr("replace(geojson, '1.0', '2.0')")), "key", f"{tmp_path}/collections"
-        )
+        normalising.verify_collections(changed, "key", f"{tmp_path}/collections")
+
+
+def test_values_beyond_doubles_and_lone_surrogates_keep_their_text(spark):
+    values = ["1234567890" * 4 + "123", "9" * 5000, "1e999", "9007199254740993e0", r'"\ud800x"', '{"a b":[" ",-0.10]}']
+    members = [f'"id":{value},"properties":{{"\\ud800":1,"\\ud801":2,"v":{value}}}' for value in values]
+    texts = [f'{{{text},"geometry":{{"type":"Point","coordinates":[1,2,1e999]}}}}' for text in members]
+    spaced = documents(spark, [text.replace(":", " :\n").replace("[", "[ ") for text in texts])
+    written = features.encode_features(features.decode_features(spaced))
+    assert tuples(written, "key", "geojson") == [
+        (key, f'{{"type":"Feature",{text},"geometry":{{"type":"Point","coordinates":[1.0,2.0]}}}}')
+        for key, text in enumerate(members)
+    ]
+
+
+def test_a_collection_of_140_megabytes_gives_all_its_rows(spark, tmp_path):
+    one = json.dumps(feature(json.loads(POINT), note="x" * 1_000_000))
+    (tmp_path / "large.geojson").write_text(f'{{"features":[{",".join([one] * 140)}]}}')
+    rows = features.each_feature(geojson_files.read_geojson_files(spark, str(tmp_path)), "file_path")
+    assert tuples(rows, "feature_pos", F.length("properties.note")) == [(place, 1_000_002) for place in range(140)]
+
+
+def test_only_whole_numbers_are_integers(spark):
+    whole = {"7e2": 700, "-2147483648": -(2**31), "0.0e5": 0, "1200e-2": 12, "7." + "0" * 50: 7}
+    others = ["7." + "0" * 30 + "1", "1e-999", "1e999", "2147483648", "0.5", '"7"', "true"]
+    found = documents(spark, [*whole, *others]).select("geojson", json_integer(F.col("geojson"))).collect()
+    assert dict(found) == whole | dict.fromkeys(others)
+
+
+def test_a_declared_spatial_reference_is_kept_on_request(spark, tmp_path):
+    names = ["EPSG:4269", "urn:ogc:def:crs:EPSG::4267", "urn:ogc:def:crs:OGC:1.3:CRS84", "local"]
+    declared = [json.loads(POINT) | {"crs": {"type": "name", "properties": {"name": name}}} for name in names]
+    given_rows = documents(spark, [*map(json.dumps, declared), POINT, "{"])
+    assert set(tuples(features.decode_geometries(given_rows).where("readable"), "geometry.srid")) == {(4326,)}
+    once = normalising.normalise_references(given_rows, f"{tmp_path}/once")
+    assert tuples(once, "key", "geometry.srid") == list(enumerate([4269, 4267, 4326, None, 4326]))
+    assert json.loads(tuples(once, "key", "geojson")[0][1]) == declared[0]
+    assert tuples(spark.read.parquet(f"{tmp_path}/once/unknown-reference")) == [(3, json.dumps(declared[3]))]
+    twice = normalising.normalise_references(once.select("key", "geojson"), f"{tmp_path}/twice")
+    assert tuples(twice, "key", "geometry.srid", "geojson") == tuples(once.dropna(), "key", "geometry.srid", "geojson")
+
+
+def test_an_oversized_sheet_fails_by_name_but_can_be_published(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(features, "MAX_DOCUMENT_BYTES", 200)
+    rows = [(n, 7 if n else 3, json.dumps(feature(shape("Point", [n, 0])))) for n in range(9)]
+    folder = write_tables(tmp_path, map_features=rows)
+    with pytest.raises(ValueError, match="sheet_id 7"):
+        jobs.export_sheet_features(spark, folder)
+    for job, member in ((jobs.publish_sheet_features, "features"), (jobs.publish_sheet_geometries, "geometries")):
+        assert tuples(job(spark, folder, f"{tmp_path}/{member}")) == [(3, 1, 1), (7, 8, 8)]
+        (path,) = (tmp_path / member).glob("sheet_id=7/part-*")
+        assert len(json.loads(path.read_text())[member]) == 8
 
 
 def positions_of(geometry):
