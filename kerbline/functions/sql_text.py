@@ -6,3 +6,14 @@ from __future__ import annotations
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once, however often ``body`` refers to it by ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def running(values: str, combine: str) -> str:
+    """Fold each integer of an array with all earlier ones, by ``combine`` of ``{own}`` and ``{earlier}``.
+
+    Zero must be neutral for it. Doubling the stride takes n log n steps, where growing an array would take n².
+    """
+    step = combine.format(own="own", earlier="coalesce(get(folded, slot - shiftleft(1, stride)), 0)")
+    strides = "sequence(0, int(log2(greatest(size(items) - 0.5D, 1))))"
+    fold = f"aggregate({strides}, items, (folded, stride) -> transform(folded, (own, slot) -> {step}))"
+    return let("items", values, fold)

@@ -10,17 +10,19 @@ and Seeger, "Data Redundancy and Duplicate Detection in Spatial Join Processing"
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.staging import lookup_table, stage_and_measure
+from kerbline.spatial.crowds import join_on_cells
+from kerbline.staging import stage_and_measure
 
 BOX = ("xmin", "ymin", "xmax", "ymax")
 
-# A right side with this many times fewer rows than the left is worth measuring for a broadcast.
+# A side with this many times fewer rows than the other is worth measuring for a broadcast.
 LOPSIDED = 10
 
 
@@ -31,6 +33,21 @@ def log_size(box: Sequence[str] = BOX) -> str:
     return f"least(log2(greatest({xmax} - {xmin}, {ymax} - {ymin}, {least_size})), 1020D)"
 
 
+def with_home(rows: DataFrame, box: Sequence[str] = BOX) -> DataFrame:
+    """Add ``home``, the finest grid whose cells are at least half the size of each row's box."""
+    return rows.withColumn("home", F.expr(f"int(ceil(({log_size(box)} - 1) / 4))"))
+
+
+def side_profile() -> dict[str, Column]:
+    """Aggregates over :func:`with_home` that describe the two sides of a table, which ``is_left`` tells apart."""
+    homes = {"left": "IF(is_left, home, NULL)", "right": "IF(is_left, NULL, home)"}
+    return {
+        f"{side}_{name}": F.expr(f"{aggregate}({home})")
+        for side, home in homes.items()
+        for name, aggregate in (("levels", "collect_set"), ("count", "count"))
+    }
+
+
 @dataclass(frozen=True)
 class Boxes:
     """Staged rows with the columns in :data:`BOX`, the grids on which they live, and their number."""
@@ -41,28 +58,31 @@ class Boxes:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Boxes:
-        """Place each row on the finest grid whose cells are at least half its size."""
-        placed = rows.withColumn("home", F.expr(f"int(ceil(({log_size()} - 1) / 4))"))
-        staged, measured = stage_and_measure(placed, levels=F.collect_set("home"), count=F.count("*"))
+        """Stage and measure some rows."""
+        staged, measured = stage_and_measure(with_home(rows), levels=F.collect_set("home"), count=F.count("*"))
         return cls(staged, sorted(measured["levels"]) or [0], measured["count"])
 
-    def where(self, condition: Column | str) -> Boxes:
-        """Some of the rows, without staging or measuring them again."""
-        return replace(self, rows=self.rows.where(condition))
+    @classmethod
+    def sides(cls, staged: DataFrame, profile: Mapping[str, Any]) -> tuple[Boxes, ...]:
+        """The left and the right rows of a table that was staged with its :func:`side_profile`."""
+        return tuple(
+            cls(staged.where(is_own), sorted(profile[f"{side}_levels"]) or [0], profile[f"{side}_count"])
+            for side, is_own in (("left", "is_left"), ("right", "NOT is_left"))
+        )
 
 
 def overlapping_boxes(left: Boxes, right: Boxes, on: Sequence[str] = ()) -> DataFrame:
     """Each pair of rows whose closed boxes overlap and that agree in the columns ``on``, exactly once.
 
     The result has those columns and the structs ``a`` and ``b`` with the other columns of each side.
-    Adaptive execution splits the cell of a box so large that a good part of the other side visits it.
     """
     # Naming the host side in the key keeps visitors from being compared with each other.
     lefts = _in_cells(left, "a", on, right.levels, "level > home").withColumn("left_hosts", F.col("hosts"))
     rights = _in_cells(right, "b", on, left.levels, "level >= home").withColumn("left_hosts", ~F.col("hosts"))
-    rights = lookup_table(rights) if right.count * LOPSIDED < left.count else rights.hint("merge")
+    is_lopsided = LOPSIDED * min(left.count, right.count) < max(left.count, right.count)
+    small_side = ("left" if left.count < right.count else "right") if is_lopsided else None
     return (
-        lefts.join(rights, [*on, "cell_x", "cell_y", "scale", "left_hosts"])
+        join_on_cells(lefts, rights, [*on, "cell_x", "cell_y", "scale", "left_hosts"], small_side)
         .where("""a_xmin <= b_xmax AND b_xmin <= a_xmax AND a_ymin <= b_ymax AND b_ymin <= a_ymax
                   AND floor(greatest(a_xmin, b_xmin) * scale) = cell_x
                   AND floor(greatest(a_ymin, b_ymin) * scale) = cell_y""")

@@ -20,6 +20,7 @@ from kerbline.functions import planar
 from kerbline.functions.shapes import bounds, is_polygonal, vertex_count
 from kerbline.functions.sql_text import let
 from kerbline.spatial.boxes import BOX, log_size
+from kerbline.spatial.crowds import join_on_cells
 from kerbline.spatial.segments import paths, rising, segments
 from kerbline.staging import broadcast_if_small, size_in_bytes, stage_and_measure, with_columns_once
 
@@ -156,18 +157,22 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, at: planar.Point
     return points_in_cells(points, polygon_cells(sized, [*keys, "box"], profile), at)
 
 
-def points_in_cells(points: DataFrame, cells: DataFrame, at: planar.Point, on: Sequence[str] = ()) -> DataFrame:
+def points_in_cells(
+    points: DataFrame, cells: DataFrame, at: planar.Point, on: Sequence[str] = (), split_crowds: bool = False
+) -> DataFrame:
     """Join points with the :func:`polygon_cells`, keyed with ``box``, that contain them and agree in ``on``.
 
-    The cells are broadcast only if their measured size allows.
+    The cells are broadcast only if their measured size allows. ``split_crowds`` instead reads the points twice, to
+    spread the cells in which many of them meet many polygons.
     """
     x, y = at
     cells, measured = stage_and_measure(cells, scales=F.collect_set("scale"), bytes=size_in_bytes(cells))
-    in_box = (
-        points.withColumn("scale", F.explode(F.lit(sorted(measured["scales"]) or [1.0])))
-        .selectExpr("*", f"floor({x} * scale) AS cell_x", f"floor({y} * scale) AS cell_y")
-        .join(broadcast_if_small(cells, measured["bytes"]), [*CELL, *on])
-        .where(f"{x} > box.xmin AND {x} < box.xmax AND {y} > box.ymin AND {y} < box.ymax")
-    )
+    scaled = points.withColumn("scale", F.explode(F.lit(sorted(measured["scales"]) or [1.0])))
+    placed = scaled.selectExpr("*", f"floor({x} * scale) AS cell_x", f"floor({y} * scale) AS cell_y")
+    if split_crowds:
+        in_cell = join_on_cells(placed, cells, [*CELL, *on])
+    else:
+        in_cell = placed.join(broadcast_if_small(cells, measured["bytes"]), [*CELL, *on])
+    in_box = in_cell.where(f"{x} > box.xmin AND {x} < box.xmax AND {y} > box.ymin AND {y} < box.ymax")
     tested = with_columns_once(in_box, is_inside=F.expr(f"rings IS NULL OR {contains('rings', at)}"))
     return tested.where("is_inside").drop(*CELL, "rings", "box", "is_inside")

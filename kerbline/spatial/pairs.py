@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.shapes import dimension, shape_digest
-from kerbline.spatial.boxes import Boxes, overlapping_boxes
+from kerbline.spatial.boxes import BOX, Boxes, overlapping_boxes, side_profile, with_home
 from kerbline.spatial.containment import points_in_cells, polygon_cells, size_profile, with_sizes
 from kerbline.spatial.segments import SEGMENT, paths, segment_bounds, segments, turned_where, with_inner_side
 from kerbline.staging import broadcast_if_small, size_in_bytes, stage_and_measure
@@ -20,6 +20,7 @@ from kerbline.staging import broadcast_if_small, size_in_bytes, stage_and_measur
 # A shape's marks are the places where its paths start or end. A path that meets nothing lies where its mark
 # lies. The kinds: a point by itself, where an even or an odd number of line ends fall, and a ring's start.
 LONE_POINT, LINE_JOINT, LINE_END, RING_START = MARK_KINDS = range(4)
+BYTES_PER_ID = 16
 
 
 class ShapePairs:
@@ -48,7 +49,22 @@ class ShapePairs:
         )
         fingerprint = "xxhash64(geometry, transform(flatten(geometry.parts), path -> size(path))) AS fingerprint"
         outlined = with_sizes(_with_marks(distinct)).selectExpr("*", f"struct(dimension, box.*, {fingerprint}) outline")
-        self.shapes, self._profile = stage_and_measure(outlined, **size_profile())
+        placed = with_home(outlined, [f"box.{name}" for name in BOX])
+        self.shapes, self._profile = stage_and_measure(placed, **size_profile(), **side_profile())
+        if may_pair:
+            self.shapes, self._profile = stage_and_measure(self._with_candidate(), **size_profile())
+
+    def _with_candidate(self) -> DataFrame:
+        """The shapes whose box meets one that they may pair with. The others are never cut into pieces."""
+        outlines = self.shapes.select("shape", "is_left", *self.on, "outline", "box.*", "home")
+        candidates = (
+            overlapping_boxes(*Boxes.sides(outlines, self._profile), self.on)
+            .where(self.may_pair.format(a="a.outline", b="b.outline"))
+            .selectExpr("stack(2, a.shape, b.shape) AS shape")
+            .distinct()
+        )
+        shapes = self._profile["left_count"] + self._profile["right_count"]
+        return self.shapes.join(broadcast_if_small(candidates, BYTES_PER_ID * shapes), "shape", "left_semi")
 
     def rows(self, side: str) -> DataFrame:
         """The input rows of side ``a`` or ``b``, with its ``_shape``, ``_outline`` and ``_mark_counts``."""
@@ -93,8 +109,8 @@ class ShapePairs:
         edges = turned_where(steps, backward).distinct().selectExpr("*", "int(NULL) AS mark")
         marks = shapes.selectExpr(*owner, "inline(marks)").where(F.col("kind").isin(*mark_kinds))
         pieces = edges.union(marks.selectExpr(*owner, "x", "y", "x", "y", "0", "kind"))
-        boxes = Boxes.of(pieces.withColumns({"piece": F.monotonically_increasing_id(), **segment_bounds(reach / 2)}))
-        pairs = overlapping_boxes(boxes.where("is_left"), boxes.where("NOT is_left"), self.on)
+        boxes = with_home(pieces.withColumns({"piece": F.monotonically_increasing_id(), **segment_bounds(reach / 2)}))
+        pairs = overlapping_boxes(*Boxes.sides(*stage_and_measure(boxes, **side_profile())), self.on)
         if self.may_pair:
             pairs = pairs.where(self.may_pair.format(a="a.outline", b="b.outline"))
         lean = pairs.select(*(F.col(side).dropFields("is_left", "outline").alias(side) for side in "ab"))
@@ -105,7 +121,7 @@ class ShapePairs:
         marks = self.shapes.selectExpr("shape AS marked", "is_left AS of_a", *self.on, "inline(marks)")
         polygons = self.shapes.withColumn("of_a", ~F.col("is_left"))
         cells = polygon_cells(polygons, ["shape", "of_a", *self.on, "box"], self._profile, least_cells=1)
-        return points_in_cells(marks, cells, ("x", "y"), ["of_a", *self.on]).selectExpr(
+        return points_in_cells(marks, cells, ("x", "y"), ["of_a", *self.on], split_crowds=True).selectExpr(
             "IF(of_a, marked, shape) AS a_shape", "IF(of_a, shape, marked) AS b_shape", "of_a", "kind"
         )
 

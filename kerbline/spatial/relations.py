@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import planar
+from kerbline.functions.sql_text import running
 from kerbline.spatial.pairs import LINE_END, LINE_JOINT, LONE_POINT, MARK_KINDS, RING_START, ShapePairs
 from kerbline.spatial.segments import contacts, touch_points
-from kerbline.staging import stage, with_columns_once
+from kerbline.staging import shuffled, stage, with_columns_once
 
 INTERIOR, BOUNDARY, EXTERIOR = range(3)
 
@@ -59,6 +60,7 @@ _AROUND_MARK = {
 # The parts that lie across a segment of a line and of a polygon. Beside a line may lie more of the same line.
 _ACROSS_SEGMENT = {1: _AROUND_MARK[LINE_JOINT], 2: _AROUND_MARK[RING_START]}
 
+_GREATEST = "greatest({own}, {earlier})"
 _PAIR = ("a_shape", "b_shape")
 # The columns that count how many marks of each side and kind were found on or inside the other shape.
 _PLACED = {(side, kind): f"{side}_placed_{kind}" for side, kind in product("ab", MARK_KINDS)}
@@ -119,14 +121,14 @@ def count_disjoint(left: DataFrame, right: DataFrame) -> DataFrame:
     met = (
         touching.unionByName(pairs.enclosed_marks().select(*_PAIR))
         .distinct()
-        .join(pairs.shapes.selectExpr("shape AS a_shape", "copies").hint("merge"), "a_shape")
+        .join(shuffled(pairs.shapes.selectExpr("shape AS a_shape", "copies")), "a_shape")
         .groupBy("b_shape")
         .agg(F.sum("copies").alias("met"))
     )
     (left_rows,) = pairs.shapes.where("is_left").selectExpr("coalesce(sum(copies), 0)").first()
     return (
         pairs.rows("b")
-        .join(met, "b_shape", "left")
+        .join(shuffled(met), "b_shape", "left")
         .selectExpr(*pairs.columns["b"], f"{left_rows}L - coalesce(met, 0) AS disjoint", "met IS NULL AS isolated")
     )
 
@@ -176,7 +178,7 @@ def _nodes(met: DataFrame) -> DataFrame:
         met.where("is_crossing OR overlap > 0")
         .selectExpr("*", either_way)
         .selectExpr("*", "host.piece", "guest.shape")
-        .join(inner_nodes.hint("merge"), ["piece", "shape"])
+        .join(shuffled(inner_nodes), ["piece", "shape"])
         .where(planar.on_segment(*planar.ends("guest"), ("x", "y")))
     )
     return (
@@ -198,33 +200,42 @@ def _node_facts(nodes: DataFrame) -> DataFrame:
     ends = """flatten(transform(concat(a_pieces, b_pieces), piece -> array(
         struct(piece.shape AS shape, piece.x2 AS x, piece.y2 AS y, piece.inner_side > 0 AS opens),
         struct(piece.shape AS shape, piece.x1 AS x, piece.y1 AS y, piece.inner_side < 0 AS opens))))"""
-    rays = f"filter({ends}, ray -> ray.x != x OR ray.y != y)"
-    bearings = "transform(rays, ray -> atan2(ray.y - y, ray.x - x))"
-    # Rounded bearings order the rays that are clearly apart, and the exact turn orders the others.
-    turn = planar.orientation(("x", "y"), ("rays[m].x", "rays[m].y"), ("ray.x", "ray.y"))
-    is_before = f"m != n AND IF(abs(bearing - bearings[n]) > 1e-9, bearing < bearings[n], {turn} > 0)"
-    ranked = f"""transform(rays, (ray, n) -> struct(
-        ray.shape AS shape, ray.opens AS opens, size(filter(bearings, (bearing, m) -> {is_before})) AS angle))"""
-
-    # A shape's nearest ray at or clockwise of a given one, as twice the gap plus 1 if its interior follows.
+    rays = f"""transform(filter({ends}, ray -> ray.x != x OR ray.y != y), ray -> struct(
+        ray.shape AS shape, ray.x AS x, ray.y AS y, ray.opens AS opens, atan2(ray.y - y, ray.x - x) AS bearing))"""
+
+    def compared(one: str, other: str) -> str:
+        # Rounded bearings order the rays that are clearly apart, and the exact turn orders the others.
+        gap = f"{one}.bearing - {other}.bearing"
+        turn = planar.orientation(("x", "y"), (f"{other}.x", f"{other}.y"), (f"{one}.x", f"{one}.y"))
+        return f"IF(abs({gap}) > 1e-9, int(signum({gap})), coalesce({turn}, 0))"
+
+    # A ray's angle is the place, from 1, of the first ray that coincides with it.
+    firsts = f"transform(rays, (ray, n) -> IF(n = 0 OR {compared('rays[n - 1]', 'ray')} != 0, n + 1, 0))"
+    # Each shape's latest ray so far, as twice its angle plus 1 unless the shape's interior follows.
+    own_rays = "transform(rays, (ray, n) -> IF(ray.shape = {}_shape, 2 * angles[n] + int(NOT ray.opens), 0))"
+    latest = (f"{running(own_rays.format(side), _GREATEST)} AS {side}_latest" for side in "ab")
+    # What each angle sees of a shape: 2 unless one of its rays lies there, plus 1 if its interior follows.
     nearest = (
-        f"""coalesce(array_min(transform(ranked, other -> IF(other.shape = {side}_shape,
-            2 * pmod(ray.angle - other.angle, size(ranked)) + int(other.opens), NULL))), 2) AS {side}"""
+        f"""CASE WHEN {side}_latest[n] > 0 THEN IF({side}_latest[n] div 2 = angles[n], 1, 3) - {side}_latest[n] % 2
+                 WHEN element_at({side}_latest, -1) > 0 THEN 3 - element_at({side}_latest, -1) % 2
+                 ELSE 2 END AS {side}"""
         for side in "ab"
     )
+    views = f"""filter(transform(angles, (angle, n) -> struct({", ".join(nearest)})),
+        (view, n) -> NOT angles[n] <=> get(angles, n + 1))"""
     on_shape = {side: f"IF({side}_pieces[0].is_area, {BOUNDARY}, {INTERIOR})" for side in "ab"}
     sector = {side: f"IF(seen.{side} % 2 = 1, {INTERIOR}, {EXTERIOR})" for side in "ab"}
     along = (f"IF(seen.{side} < 2, {on_shape[side]}, {sector[side]})" for side in "ab")
     at_node = (f"IF({_PLACED[side, LINE_END]} > 0, {BOUNDARY}, {on_shape[side]})" for side in "ab")
-    facts = f"""aggregate(transform(ranked, ray -> struct({", ".join(nearest)})), {_fact(*at_node, 0)},
+    facts = f"""aggregate({views}, {_fact(*at_node, 0)},
         (facts, seen) -> facts | {_fact(*along, 1)} | {_fact(*sector.values(), 2)})"""
     placed = (
         f"size(filter({side}_pieces, piece -> piece.mark <=> {kind})) AS {name}"
         for (side, kind), name in _PLACED.items()
     )
     return (
-        nodes.selectExpr("*", f"{rays} AS rays", *placed)
-        .selectExpr("*", f"{bearings} AS bearings")
-        .selectExpr("*", f"{ranked} AS ranked")
+        nodes.selectExpr("*", f"array_sort({rays}, (one, other) -> {compared('one', 'other')}) AS rays", *placed)
+        .selectExpr("*", f"{running(firsts, _GREATEST)} AS angles")
+        .selectExpr("*", *latest)
         .selectExpr(*_PAIR, f"{facts} AS facts", "-absorbed AS crossings", *_PLACED.values())
     )

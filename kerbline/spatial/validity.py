@@ -12,7 +12,7 @@ from kerbline.graphs import connected_components
 from kerbline.spatial.boxes import Boxes, overlapping_boxes
 from kerbline.spatial.relations import holds, relate
 from kerbline.spatial.segments import contacts, paths, segment_bounds, segments, touch_points, without_repeats
-from kerbline.staging import stage, stage_and_measure
+from kerbline.staging import shuffled, stage, stage_and_measure
 
 
 def audit_polygons(shapes: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def audit_polygons(shapes: DataFrame) -> DataFrame:
     ranked = (found.withColumn("check", F.lit(place)) for place, found in enumerate(faults))
     first_fault = reduce(DataFrame.union, ranked).groupBy("polygon").agg(F.expr("min(struct(check, reason)) AS fault"))
     kept = (name for name in shapes.columns if name != "geometry")
-    return polygons.join(first_fault, "polygon", "left").select(*kept, F.isnull("fault").alias("valid"), "fault.reason")
+    judged = polygons.join(shuffled(first_fault), "polygon", "left")
+    return judged.select(*kept, F.isnull("fault").alias("valid"), "fault.reason")
 
 
 def _edge_faults(met: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def _split_interiors(met: DataFrame) -> list[DataFrame]:
     if not found["links"]:
         return []
     return [
-        links.join(connected_components(links).withColumnRenamed("node", "src"), "src")
+        links.join(shuffled(connected_components(links).withColumnRenamed("node", "src")), "src")
         .groupBy("polygon", "component")
         .agg(F.expr("count(*) >= count(DISTINCT src) + count(DISTINCT dst) AS has_cycle"))
         .where("has_cycle")

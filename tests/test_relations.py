@@ -1,6 +1,8 @@
+import json
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from kerbline.functions import planar
@@ -10,7 +12,7 @@ from kerbline.spatial.pairs import ShapePairs
 from kerbline.spatial.relations import RELATIONS, count_disjoint, holds, relate, spatial_join
 from kerbline.staging import BROADCAST_LIMIT_SETTING
 from tests import brute_force as exact
-from tests.builders import box, frame, ring, shape, shapes, stored_rows, tuples
+from tests.builders import box, feature, frame, ring, shape, shapes, stored_rows, tuples, write_tables
 
 SQUARE = box(0, 0, 4, 4)
 FRAME = shape("Polygon", [ring(0, 0, 4, 4), ring(1, 1, 3, 3)])
@@ -51,18 +53,59 @@ KNOWN_PAIRS = [
 ]
 
 
+def placed_sides():
+    """The left and the right shapes of the known pairs, each pair far from the others."""
+    return zip(
+        *([exact.moved(one, lambda x, y: (x + 20 * n, y)) for one in pair[:2]] for n, pair in enumerate(KNOWN_PAIRS))
+    )
+
+
 @pytest.fixture
 def known_sides(spark):
-    """The left and the right shapes of the known pairs, each pair far from the others."""
-    placed = [
-        [exact.moved(one, lambda x, y: (x + 20 * n, y)) for one in pair[:2]] for n, pair in enumerate(KNOWN_PAIRS)
-    ]
-    return [shapes(spark, side, key) for side, key in zip(zip(*placed), ("left_id", "right_id"))]
+    return [shapes(spark, side, key) for side, key in zip(placed_sides(), ("left_id", "right_id"))]
+
+
+@pytest.fixture
+def known_dir(tmp_path):
+    left, right = placed_sides()
+    return write_tables(
+        tmp_path,
+        geofences=[(n, "stand", json.dumps(one)) for n, one in enumerate(left)],
+        map_features=[(n, 1, json.dumps(feature(one))) for n, one in enumerate(right)],
+    )
+
+
+@pytest.mark.parametrize(
+    "relation, job",
+    [
+        ("contains", spatial.fences_containing),
+        ("within", spatial.fences_within),
+        ("overlaps", spatial.fences_overlapping),
+        ("touches", spatial.fences_touching),
+        ("crosses", spatial.fences_crossing),
+    ],
+)
+def test_ruling_pairs_out_early_loses_none(spark, known_dir, relation, job):
+    expected = [(n, n) for n, (*_, names) in enumerate(KNOWN_PAIRS) if names and relation in names]
+    assert tuples(job(spark, known_dir), "fence_id", "feature_id") == expected
+
+
+def test_known_pairs_that_meet_are_at_distance_zero(spark, known_dir):
+    assert tuples(spatial.fences_nearby(spark, known_dir)) == [(n, n, 0.0) for n, pair in enumerate(KNOWN_PAIRS) if pair[2]]
+
+
+def test_rays_of_a_crowded_node_are_ordered_exactly(spark):
+    def star(*slopes):
+        return shape("MultiLineString", [[[0, 0], [side, side * slope]] for slope in slopes for side in (-1, 1)])
+
+    even, odd = ([1 + step * 2.0**-50 for step in range(first, 40, 2)] for first in (0, 1))
+    found = relate(shapes(spark, [star(*even)], "i"), shapes(spark, [star(*odd), star(*odd, even[7])], "j"))
+    assert tuples(found, "j", "matrix") == [(0, "0F1FF0102"), (1, "1F1F00102")]
 
 
-def test_ruling_pairs_out_early_loses_none(known_sides):
-    expected = [(n,) for n, (*_, names) in enumerate(KNOWN_PAIRS) if names and "within" in names]
-    assert tuples(spatial_join(*known_sides, "within"), "left_id") == expected
+def test_thousands_of_near_copies_are_ruled_out_by_their_boxes(spark):
+    left, right = ([box(shift, 0, shift + 1, 1) for shift in (2 * np.arange(6000) + odd) / 2**20] for odd in (0, 1))
+    assert spatial_join(shapes(spark, left, "i"), shapes(spark, [*right, left[5]], "j"), "contains").count() == 1
 
 
 def test_named_relations_of_known_pairs(known_sides):
