@@ -3,11 +3,13 @@
 Points are gathered into groups and segments into clusters on a grid that is refined step by step, as in a
 dual-tree search (Gray and Moore, "N-Body Problems in Statistical Learning", 2000). Each step drops the
 clusters that cannot be nearest to any point of a group. A group leaves the search as soon as measuring its
-remaining candidates is cheaper than another step, so only crowded places are refined deeply.
+remaining candidates is cheaper than another step, so only crowded places are refined deeply. The steps work on a
+summary of the points per fine cell, and carry forward only the cells that are still open.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +19,7 @@ from kerbline.functions import planar
 from kerbline.functions.shapes import shape_digest
 from kerbline.spatial.containment import points_in_polygons
 from kerbline.spatial.segments import END, SEGMENT, START, paths, segments
-from kerbline.staging import broadcast_if_small, lookup_table, stage, stage_and_measure
+from kerbline.staging import broadcast_if_small, lookup_table, shuffled, stage, stage_and_measure
 
 # Addresses have this many bits per axis. Each step drops the last few of them, and fewer than the step before.
 ADDRESS_BITS = 32
@@ -29,6 +31,7 @@ FEW_PER_GROUP = 20_000
 
 # No row that describes cells is wider than this.
 ROW_BYTES = 120
+GROUP = ["level", "group_x", "group_y"]
 
 
 def nearest_shape(
@@ -49,6 +52,8 @@ def nearest_shape(
         x=F.min("x1"),
         y=F.min("y1"),
         size=F.expr("greatest(max(x1) - min(x1), max(y1) - min(y1), 1e-9)"),
+        pieces=F.count("*"),
+        length=F.expr(f"exp(avg(log({planar.length(START, END)})))"),
     )
     if extent["x"] is None:
         nothing = F.lit(None).cast(shapes.schema[shape_id].dataType)
@@ -67,21 +72,24 @@ def nearest_shape(
         )
 
     points = addressed(points, ("x", "y"))
-    inside = stage(points_in_polygons(points, shapes).selectExpr(*points.columns, shape_id, "0D AS gap"))
-    return _closest(points, addressed(pieces, START), inside, point_id, shape_id, tolerance)
+    # Cells finer than a typical segment, and than the gaps between segments, would rule out little more.
+    fine_size = min(extent["length"] or math.inf, extent["size"] / (16 * math.sqrt(extent["pieces"])))
+    steps = [bits for bits in DROPPED_BITS if 4 * 2**bits > fine_size * scale] or [DROPPED_BITS[0]]
+    candidates, levels = _candidates(points, addressed(pieces, START), steps, tolerance)
+    levelled = _in_cell(points, "fine", steps[-1]).join(levels, ["fine_x", "fine_y"])
+    grouped = _in_cell(levelled, "group", "level").select(point_id, "x", "y", *GROUP)
+    inside = stage(points_in_polygons(grouped, shapes).selectExpr(*grouped.columns, shape_id, "0D AS gap"))
+    return _closest(grouped, candidates, inside, point_id, shape_id, tolerance)
 
 
 def _closest(
-    points: DataFrame, pieces: DataFrame, inside: DataFrame, point_id: str, shape_id: str, tolerance: float
+    points: DataFrame, candidates: DataFrame, inside: DataFrame, point_id: str, shape_id: str, tolerance: float
 ) -> DataFrame:
     """Measure the candidates twice, for the least distance and then for ties, so as to shuffle one row per point."""
-    candidates, levels = _candidates(points, pieces, tolerance)
 
     def measured(rows: DataFrame) -> DataFrame:
-        near = _in_cell(rows.withColumn("level", F.explode(F.lit(levels))), "group", "level")
         gap = planar.distance_to_segment(START, END, ("x", "y"))
-        paired = near.join(candidates, ["level", "group_x", "group_y"])
-        return paired.selectExpr(*rows.columns, shape_id, f"{gap} AS gap")
+        return rows.join(candidates, GROUP).selectExpr(*rows.columns, shape_id, f"{gap} AS gap")
 
     least = measured(points).unionByName(inside).groupBy(*points.columns).agg(F.min("gap").alias("distance"))
     tied = measured(least).where(F.col("gap") <= F.col("distance") + tolerance)
@@ -97,47 +105,59 @@ def _in_cell(rows: DataFrame, name: str, dropped_bits: int | str) -> DataFrame:
     return rows.selectExpr("*", *(f"shiftright(address_{axis}, {dropped_bits}) AS {name}_{axis}" for axis in "xy"))
 
 
-def _candidates(points: DataFrame, pieces: DataFrame, tolerance: float) -> tuple[DataFrame, list[int]]:
-    """The segments that each group (``level``, ``group_x``, ``group_y``) must measure, and the levels in use."""
+def _candidates(
+    points: DataFrame, pieces: DataFrame, steps: list[int], tolerance: float
+) -> tuple[DataFrame, DataFrame]:
+    """The segments that each :data:`GROUP` must measure, and the ``level`` at which each fine cell is settled."""
     cells = ["group_x", "group_y", "cluster_x", "cluster_y"]
-    roots = _in_cell(points, "group", ADDRESS_BITS).selectExpr(*cells[:2], "0L AS cluster_x", "0L AS cluster_y")
-    pairs, progress = stage_and_measure(roots.distinct().withColumn("settled", F.lit(False)), open=F.count("*"))
-    parent_bits, settled = ADDRESS_BITS, {}
-    for bits in DROPPED_BITS:
-        still_open = broadcast_if_small(pairs.where("NOT settled").select(*cells), ROW_BYTES * progress["open"])
-        groups = _children(points, "group", still_open, parent_bits, bits, ("x", "y", "x", "y"))
-        clusters = _children(pieces, "cluster", still_open, parent_bits, bits, SEGMENT)
+    open_cells = stage(_summary(_in_cell(points, "fine", steps[-1]), ("x", "y", "x", "y"), "fine_x", "fine_y"))
+    piece_cells = stage(_summary(_in_cell(pieces, "fine", steps[-1]), SEGMENT, "fine_x", "fine_y"))
+    roots = _in_cell(open_cells, "group", ADDRESS_BITS).selectExpr(*cells[:2], "0L AS cluster_x", "0L AS cluster_y")
+    pairs, progress = stage_and_measure(roots.distinct(), open=F.count("*"))
+    still_open = broadcast_if_small(pairs, ROW_BYTES * progress["open"])
+    parent_bits, settled, levels = ADDRESS_BITS, {}, []
+    for bits in steps:
+        groups = _children(_in_cell(open_cells, "group", parent_bits), "group", bits)
+        in_play = _in_cell(piece_cells, "cluster", parent_bits).join(still_open, cells[2:], "left_semi")
         most_clusters = min(4 ** (ADDRESS_BITS - bits), 4 ** (parent_bits - bits) * progress["open"])
-        clusters = broadcast_if_small(clusters, ROW_BYTES * most_clusters)
+        clusters = broadcast_if_small(_children(in_play, "cluster", bits), ROW_BYTES * most_clusters)
         pairs, progress = stage_and_measure(
-            _prune(groups.join(still_open, cells[:2]).join(clusters, cells[2:]), tolerance, is_last=bits == 0),
+            _prune(groups.join(still_open, cells[:2]).join(clusters, cells[2:]), tolerance, is_last=bits == steps[-1]),
             open=F.expr("count_if(NOT settled)"),
             settled=F.count_if("settled"),
         )
+        still_open = broadcast_if_small(pairs.where("NOT settled").select(*cells), ROW_BYTES * progress["open"])
         if progress["settled"] or not progress["open"]:
             settled[bits] = pairs.where("settled").select(F.lit(bits).alias("level"), *cells)
-        if not progress["open"]:
-            break
+            in_groups = _in_cell(open_cells, "group", bits)
+            levels.append(in_groups.join(still_open, cells[:2], "left_anti").withColumn("level", F.lit(bits)))
+            if not progress["open"]:
+                break
+            open_cells = stage(in_groups.join(still_open, cells[:2], "left_semi").drop(*cells[:2]))
         parent_bits = bits
 
-    levels = list(settled)
-    placed = _in_cell(pieces.withColumn("level", F.explode(F.lit(levels))), "cluster", "level")
-    chosen = reduce(DataFrame.union, settled.values()).join(placed.hint("merge"), ["level", *cells[2:]])
-    return lookup_table(chosen.drop(*cells[2:], "address_x", "address_y")), levels
+    placed = _in_cell(pieces.withColumn("level", F.explode(F.lit(list(settled)))), "cluster", "level")
+    chosen = reduce(DataFrame.union, settled.values()).join(shuffled(placed), ["level", *cells[2:]])
+    cell_levels = reduce(DataFrame.unionByName, levels).select("fine_x", "fine_y", "level")
+    return lookup_table(chosen.drop(*cells[2:], "address_x", "address_y")), lookup_table(cell_levels)
 
 
-def _children(
-    rows: DataFrame, name: str, still_open: DataFrame, parent_bits: int, bits: int, segment: tuple[str, ...]
-) -> DataFrame:
-    """Under each open cell, a struct ``<name>_of`` per occupied finer cell: its rows' count, box and one position."""
+def _summary(rows: DataFrame, segment: tuple[str, ...], *cell: str) -> DataFrame:
+    """Per cell, the number of its segments or points as ``size``, their box, one position and one address."""
     x1, y1, x2, y2 = segment
-    parent = [f"{name}_x", f"{name}_y"]
-    summary = f"""struct(child_x AS x, child_y AS y, count(*) AS size, first({x1}) AS any_x, first({y1}) AS any_y,
+    described = f"""struct(count(*) AS size, first({x1}) AS any_x, first({y1}) AS any_y,
         min(least({x1}, {x2})) AS xmin, min(least({y1}, {y2})) AS ymin,
-        max(greatest({x1}, {x2})) AS xmax, max(greatest({y1}, {y2})) AS ymax)"""
-    in_play = _in_cell(rows, name, parent_bits).join(still_open, parent, "left_semi")
-    children = _in_cell(in_play, "child", bits).groupBy(*parent, "child_x", "child_y")
-    return children.agg(F.expr(summary).alias(f"{name}_of")).drop("child_x", "child_y")
+        max(greatest({x1}, {x2})) AS xmax, max(greatest({y1}, {y2})) AS ymax,
+        min(address_x) AS address_x, min(address_y) AS address_y) AS described"""
+    return rows.groupBy(*cell).agg(F.expr(described)).select(*cell, "described.*")
+
+
+def _children(summaries: DataFrame, name: str, bits: int) -> DataFrame:
+    """Under each cell ``<name>_x``, ``<name>_y``, a struct ``<name>_of`` that sums up each occupied finer cell."""
+    merged = """struct(child_x AS x, child_y AS y, sum(size) AS size, first(any_x) AS any_x, first(any_y) AS any_y,
+        min(xmin) AS xmin, min(ymin) AS ymin, max(xmax) AS xmax, max(ymax) AS ymax)"""
+    children = _in_cell(summaries, "child", bits).groupBy(f"{name}_x", f"{name}_y", "child_x", "child_y")
+    return children.agg(F.expr(merged).alias(f"{name}_of")).drop("child_x", "child_y")
 
 
 def _prune(pairs: DataFrame, tolerance: float, is_last: bool) -> DataFrame:
