@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import great_circle_km, miles_to_km
 from kerbline.operators.trips import DROPOFF, PICKUP, duration_secs
-from kerbline.staging import lookup_table, stage
+from kerbline.staging import lookup_table, stage_columns
 
 PEERS = ("zone", "length_band", "part_of_day")
-MIN_PEERS = 30
+# A group's quartiles are pulled toward those of the wider group, as if it had this many typical trips too.
+PRIOR_TRIPS = 30
 
 # Each signal, its least spread, and what an unusually low and an unusually high value is called.
 SIGNALS = {
@@ -40,14 +41,25 @@ def with_signals(trips: DataFrame) -> DataFrame:
 
 
 def learn_norms(signals: DataFrame) -> DataFrame:
-    """The quartiles of each signal per peer group of at least :data:`MIN_PEERS` trips, and for all trips.
+    """The quartiles of each signal per peer group, as ``norm``. Quartiles are not moved by the anomalies.
 
-    The row for all trips has a null ``zone``. Quartiles are not moved by the anomalies among the trips.
+    Those of a length band lean on all trips, and those of a peer group on its band: the fewer its own trips, the
+    more. So a rare kind of trip is measured against trips of its length, and no size of group is special.
     """
     quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75], 500).alias(name) for name in SIGNALS)
-    groups = signals.groupingSets([PEERS, []], *PEERS)
+    groups = signals.groupingSets([PEERS, ["length_band"], []], *PEERS)
     norms = groups.agg(F.count("*").alias("peers"), F.struct(*quartiles).alias("norm"))
-    return norms.where(F.isnull("zone") | (F.col("peers") >= MIN_PEERS))
+    trust = F.col("peers") / (F.col("peers") + PRIOR_TRIPS)
+    leaning = (
+        F.zip_with(f"norm.{name}", f"wider.{name}", lambda own, wider: wider + trust * (own - wider)).alias(name)
+        for name in SIGNALS
+    )
+    shrunk = F.struct(*leaning)
+    # The windows hold at most a few rows per zone.
+    overall = F.max(F.when(F.isnull("length_band"), F.col("norm"))).over(Window.partitionBy("zone"))
+    band = F.max(F.when(F.isnull("zone"), shrunk)).over(Window.partitionBy("length_band"))
+    with_band = norms.withColumn("wider", overall).withColumn("wider", band)
+    return with_band.where(F.isnotnull("zone")).select(*PEERS, shrunk.alias("norm"))
 
 
 def _finding(signal: str) -> Column:
@@ -62,15 +74,11 @@ def score_trips(trips: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Each ``trip_id`` with its ``score``, the ``reason`` for it and ``is_anomaly``.
 
     The score is the largest of the signals' distances from their peers' median, in robust standard
-    deviations. Peers start in the same zone at the same part of the day and go about as far; a trip with too
-    few of them is compared with all trips.
+    deviations. Peers start in the same zone at the same part of the day and go about as far.
     """
-    signals = stage(with_signals(trips))
-    norms = stage(learn_norms(signals))
-    overall = norms.where(F.isnull("zone")).select("norm").scalar()
+    signals = stage_columns(with_signals(trips))
     return (
-        signals.join(lookup_table(norms), list(PEERS), "left")
-        .withColumn("norm", F.coalesce("norm", overall))
+        signals.join(lookup_table(learn_norms(signals)), list(PEERS))
         .withColumn("worst", F.greatest(*map(_finding, SIGNALS)))
         .select("trip_id", "zone", "worst.*")
         .withColumn("is_anomaly", F.col("score") > threshold)

@@ -6,43 +6,70 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import grid_cell
 from kerbline.operators.trips import PICKUP
-from kerbline.staging import stage_and_measure
+from kerbline.staging import stage, stage_and_measure
 
 # About 100 m: far finer than the clusters of a city.
 CELLS_PER_DEGREE = 1024
-MIN_CELLS_PER_CENTRE = 50
+# The search ends when moving every centre to the mean of its pickups saves less than this share of the cost.
+MIN_GAIN = 0.002
 
 
 def learn_centres(pickups: DataFrame, centres: int = 20, seed: int = 1) -> list[tuple[float, float]]:
     """That many positions, or one per distinct pickup point if there are fewer.
 
-    Each small grid cell is replaced by the weighted mean of its pickups, so the iterations cost the same for
-    any number of trips. Where that leaves too few cells, the distinct points themselves are used.
+    A search over the means of small grid cells, which costs the same for any number of trips, gives the start.
+    Lloyd's steps on the exact points finish it. While centres are missing, they split the costliest clusters.
     """
+    points = stage(pickups.groupBy(*PICKUP).agg(F.count("*").alias("trips")))
+    learned = _starting_centres(points, centres, seed)
+    while learned:
+        clusters = _clusters(points, learned)
+        gain, cost = (sum(cluster[name] for cluster in clusters) for name in ("gain", "cost"))
+        divisible = sorted((one for one in clusters if one.west != one.east), key=lambda one: -one.cost)
+        split = divisible[: centres - len(clusters)]
+        if not split and gain <= MIN_GAIN * cost:
+            return sorted((cluster.centre_lon, cluster.centre_lat) for cluster in clusters)
+        # The mean of one repeated point may differ from it by rounding.
+        moved = [one.west if one.west == one.east else one.mean for one in clusters if one not in split]
+        learned = [tuple(position) for position in moved + [end for one in split for end in (one.west, one.east)]]
+    return []
 
-    def merged(*place: Column | str) -> tuple[DataFrame, dict]:
-        means = pickups.groupBy(*place).agg(*map(F.expr, ("avg(pickup_lon) x", "avg(pickup_lat) y", "count(*) trips")))
-        spread = F.expr("sqrt(var_pop(x) + var_pop(y))")
-        return stage_and_measure(means.select("x", "y", "trips"), rows=F.count("*"), spread=spread)
-
-    points, found = merged(*(grid_cell(name, CELLS_PER_DEGREE) for name in PICKUP))
-    if found["rows"] < MIN_CELLS_PER_CENTRE * centres:
-        points, found = merged(*PICKUP)
-    if found["rows"] <= centres:
-        return sorted((row["x"], row["y"]) for row in points.collect())
-
-    vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-    search = KMeans(k=centres, weightCol="trips", seed=seed, maxIter=100, tol=found["spread"] / 200)
-    learned = search.fit(vectors).clusterCenters()
-    if len(learned) < centres:
-        # The default seeding samples its candidates, and can come up short when there are few points.
-        learned = search.setInitMode("random").fit(vectors).clusterCenters()
-    return sorted((float(x), float(y)) for x, y in learned)
+
+def _weighted_mean(value: str) -> str:
+    return f"sum(trips * ({value})) / sum(trips)"
+
+
+def _starting_centres(points: DataFrame, centres: int, seed: int) -> list[tuple[float, float]]:
+    cells = points.groupBy(*(grid_cell(name, CELLS_PER_DEGREE) for name in PICKUP)).agg(
+        *(F.expr(_weighted_mean(name)).alias(axis) for name, axis in zip(PICKUP, "xy")), F.sum("trips").alias("trips")
+    )
+    means, found = stage_and_measure(cells.select("x", "y", "trips"), spread=F.expr("sqrt(var_pop(x) + var_pop(y))"))
+    if found["spread"] is None:
+        return []
+    vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(means)
+    search = KMeans(k=max(centres, 2), weightCol="trips", seed=seed, maxIter=100, tol=found["spread"] / 200)
+    return [(float(x), float(y)) for x, y in search.fit(vectors).clusterCenters()[:centres]]
+
+
+def _clusters(points: DataFrame, centres: Sequence[tuple[float, float]]) -> list[Row]:
+    """For each centre that has points: their ``cost``, ``mean`` and outermost two, and the ``gain`` of moving it."""
+    east, north = "pickup_lon - centre_lon", "pickup_lat - centre_lat"
+    shift_east, shift_north = _weighted_mean(east), _weighted_mean(north)
+    figures = (
+        f"sum(trips * (pow({east}, 2) + pow({north}, 2))) AS cost",
+        f"array(centre_lon + {shift_east}, centre_lat + {shift_north}) AS mean",
+        "sum(trips) AS weight",
+        "min(array(pickup_lon, pickup_lat)) AS west",
+        "max(array(pickup_lon, pickup_lat)) AS east",
+    )
+    clusters = with_nearest_centre(points, centres).groupBy("centre_lon", "centre_lat").agg(*map(F.expr, figures))
+    gain = F.expr("weight * (pow(mean[0] - centre_lon, 2) + pow(mean[1] - centre_lat, 2))")
+    return clusters.withColumn("gain", gain).collect()
 
 
 def with_nearest_centre(pickups: DataFrame, centres: Sequence[tuple[float, float]]) -> DataFrame:

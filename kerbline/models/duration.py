@@ -15,7 +15,7 @@ from kerbline.models.encoding import with_encoded_features
 from kerbline.models.holdout import Evaluation, is_training_day
 from kerbline.operators.ranking import summarise
 from kerbline.operators.trips import DROPOFF, PICKUP, TRIP_LIMIT_SECS, duration_secs
-from kerbline.staging import stage
+from kerbline.staging import stage_columns
 
 PLACES = ("pickup_zone", "dropoff_zone", "pickup_district", "dropoff_district")
 START_UP_KM = 0.2
@@ -66,7 +66,7 @@ class DurationModel:
 def evaluate_durations(trips: DataFrame) -> Evaluation:
     """Train on the first days of the month and predict the rest. The baseline is the training median."""
     timed = trips.where(duration_secs() > 0).withColumn("actual_secs", duration_secs())
-    timed = stage(timed.select("trip_id", "actual_secs", "pickup_ts", *PICKUP, *DROPOFF, *PLACES))
+    timed = stage_columns(timed.select("trip_id", "actual_secs", "pickup_ts", *PICKUP, *DROPOFF, *PLACES))
     training, test = timed.where(is_training_day("pickup_ts")), timed.where(~is_training_day("pickup_ts"))
     median = summarise(training, "actual_secs").first()["median"]
     actual = F.col("actual_secs")

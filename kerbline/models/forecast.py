@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.measures import SECS_PER_HOUR, epoch_hour, hour_of_day, is_weekend
 from kerbline.models.holdout import Evaluation
-from kerbline.staging import stage
+from kerbline.staging import shuffled, stage
 
 # A correction gets half its weight once this many trips were expected in the hours behind it.
 PRIOR_TRIPS = 30.0
@@ -32,7 +32,7 @@ def forecast_demand(pickups: DataFrame, first_day: dt.date, training_days: int,
         .select("zone")
         .distinct()
         .selectExpr("zone", f"explode(sequence({start}L, {end - 1}L)) AS hour")
-        .join(counts, ["zone", "hour"], "left")
+        .join(shuffled(counts), ["zone", "hour"], "left")
         .withColumn("hour_start", F.timestamp_seconds(F.col("hour") * SECS_PER_HOUR))
         .selectExpr("zone", "hour", "hour_start", "coalesce(count, 0) AS actual_trips")
         .withColumn("zone_mean", F.avg(F.when(is_training, F.col("actual_trips"))).over(Window.partitionBy("zone")))

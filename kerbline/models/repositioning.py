@@ -1,36 +1,64 @@
-"""Whether an empty driver should stay or move, by value iteration on a model learned from trips.
+"""Whether an empty driver should stay or move, so as to carry most fares in a shift.
 
-The model has three parts: how long a driver waits in each zone and hour, where fares from a zone go and how
-long they take, and how long it takes to drive empty between zones. Carrying most fares in a shift is the same
-as needing least time per fare, so a state's value is the expected time to complete the next few fares. Every
-table here has one row per zone or zone pair and hour, whatever the number of trips.
+The model is learned from trips and has three parts: how long a driver waits in each zone and hour, where the fares
+of that zone and hour go and how long they take, and the quickest empty drive between any two zones. A state's value
+is the number of fares expected in the rest of the shift. It is found backwards from the shift's end, hour by hour,
+and each hour is iterated until it is stable. Spark solves the shifts of the 24 starting hours side by side. Every
+table of the model has one row per zone or pair of zones and hour, whatever the number of trips.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import SECS_PER_HOUR, hour_of_day
+from kerbline.graphs import shortest_paths
+from kerbline.models.holdout import is_training_day
 from kerbline.operators.trips import duration_secs, has_known_ends
 from kerbline.operators.waits import TRIP_ORDER, between_fares, waits_after
 from kerbline.operators.zones import NO_ZONE
-from kerbline.staging import stage
+from kerbline.staging import ship_library, shuffled, stage, stage_columns
 
-# A mean of few waits is pulled toward the wider mean, as if this many typical waits had been seen too.
-PRIOR_WAITS = 10
+HOURS = 24
+SHIFT_HOURS = 8
+# A figure from few waits or fares is pulled toward the wider one, as if this many typical ones had been seen too.
+PRIOR_WAITS = PRIOR_FARES = 10
 UNKNOWN_WAIT_SECS = 900.0
-MIN_TRIPS_PER_MOVE = 3
-MAX_MOVE_SECS = 1800
+STABLE_WITHIN_FARES = 1e-7
+POLICY = """zone string, hour long, target string, move_secs double, wait_secs double, waits double,
+    fares_per_shift double, fares_if_waiting_here double, fares_if_never_moving double"""
+
+
+class Observed(NamedTuple):
+    """Totals of trips, apart for the training days and the others by ``is_training``.
+
+    ``fares`` has the ``trips`` and ``total_secs`` from each ``zone`` and ``hour`` to a ``target``, and ``waits``
+    the number of ``waits`` and the seconds ``waited`` per ``zone`` and ``hour``.
+    """
+
+    fares: DataFrame
+    waits: DataFrame
+
+    def where(self, condition: str) -> Observed:
+        """The totals of some days."""
+        return Observed(self.fares.where(condition), self.waits.where(condition))
+
+    def zones(self) -> DataFrame:
+        """Each ``zone`` in which a fare starts or ends."""
+        return self.fares.selectExpr("explode(array(zone, target)) AS zone").distinct()
 
 
 class CityModel(NamedTuple):
     """What a driver can expect.
 
-    ``waits`` has ``wait_secs`` for every ``zone`` and ``hour``. ``fares`` has the ``trips`` and mean ``secs`` from
-    each ``zone`` to a ``target``, and ``moves`` the ``secs`` of the empty drives on offer, staying put included.
+    ``waits`` has ``wait_secs`` for every ``zone`` and ``hour``, and the number of ``waits`` seen there. ``fares`` is
+    as in :class:`Observed`, and ``moves`` has the ``move_secs`` from each ``zone`` to every ``target`` it reaches.
     """
 
     waits: DataFrame
@@ -38,85 +66,171 @@ class CityModel(NamedTuple):
     moves: DataFrame
 
 
-def learn_city(trips: DataFrame) -> CityModel:
-    """The model of all zones in which a fare starts or ends, from labelled clean trips."""
-    trips = stage(trips.select("license", *TRIP_ORDER, "dropoff_ts", "pickup_zone", "dropoff_zone"))
-    fares = stage(
+def observe(trips: DataFrame) -> Observed:
+    """Reduce labelled clean trips to the totals that the model is learned from."""
+    trips = stage_columns(trips.select("license", *TRIP_ORDER, "dropoff_ts", "pickup_zone", "dropoff_zone"))
+
+    def state(zone: str, moment: str) -> list[Column]:
+        columns = {"zone": F.col(zone), "hour": hour_of_day(moment), "is_training": is_training_day(moment)}
+        return [column.alias(name) for name, column in columns.items()]
+
+    fares = (
         trips.where(has_known_ends() & (duration_secs() > 0))
-        .groupBy(F.col("pickup_zone").alias("zone"), F.col("dropoff_zone").alias("target"))
-        .agg(F.count("*").alias("trips"), F.avg(duration_secs()).alias("secs"))
+        .groupBy(*state("pickup_zone", "pickup_ts"), F.col("dropoff_zone").alias("target"))
+        .agg(F.count("*").alias("trips"), F.sum(duration_secs()).alias("total_secs"))
+    )
+    waits = (
+        between_fares(waits_after(trips))
+        .where(F.col("dropoff_zone") != NO_ZONE)
+        .groupBy(*state("dropoff_zone", "dropoff_ts"))
+        .agg(F.count("*").alias("waits"), F.sum("wait_secs").alias("waited"))
     )
-    zones = fares.selectExpr("explode(array(zone, target)) AS zone").distinct()
-    waits = stage(_expected_waits(trips, zones))
-    moves = fares.where(f"zone != target AND trips >= {MIN_TRIPS_PER_MOVE} AND secs <= {MAX_MOVE_SECS}").drop("trips")
-    moves = moves.unionByName(waits.where("hour = 0").selectExpr("zone", "zone AS target", "0D AS secs"))
-    # Where no fare has ever started, assume that one goes back the way the fares came.
-    fares = fares.unionByName(fares.selectExpr("target AS zone", "zone AS target", "1e-9 * trips AS trips", "secs"))
-    return CityModel(waits, fares, moves)
+    return Observed(stage(fares), stage(waits))
 
 
-def best_policy(city: CityModel, fares_ahead: int = 3, shift_hours: float = 8.0) -> DataFrame:
-    """Advice for each ``zone`` and ``hour``.
+def learn_city(seen: Observed, zones: DataFrame | None = None, moves: DataFrame | None = None) -> CityModel:
+    """The model that follows from some totals, over their own zones and roads unless others are given."""
+    waits = _expected_waits(seen.waits, seen.zones() if zones is None else zones)
+    return CityModel(stage(waits), seen.fares.drop("is_training"), _moves(seen.fares) if moves is None else moves)
 
-    ``action`` is stay or move, ``target`` the zone to wait in, ``move_secs`` the drive there and ``wait_secs``
-    the expected wait there. ``secs_saved`` compares that with staying, and ``fares_per_shift`` is the pace of
-    the next fares over a whole shift. The advice is for one cab: it ignores what happens if all follow it.
-    """
-    waits, fares, moves = city
-    values = waits.selectExpr("zone", "hour", "0D AS value")
-    for _ in range(fares_ahead):
-        staying = (
-            _arriving(fares, values)
-            .join(waits, ["zone", "hour"])
-            .groupBy("zone", "hour", "wait_secs")
-            .agg((F.sum(F.col("trips") * _total_after("wait_secs + secs")) / F.sum("trips")).alias("value"))
-        )
-        options = _arriving(moves, staying).withColumn("total", _total_after("secs"))
-        values = stage(
-            options.groupBy("zone", "hour").agg(
-                F.min("total").alias("value"),
-                F.min(F.struct("total", "secs", "target", "wait_secs")).alias("best"),
-                F.expr("min(IF(zone = target, total, NULL)) AS if_staying"),
-            )
-        )
-    return values.selectExpr(
-        "zone",
-        "hour",
-        "IF(best.target = zone, 'stay', 'move') AS action",
-        "best.target",
-        "best.secs AS move_secs",
-        "best.wait_secs",
-        "if_staying - value AS secs_saved",
-        f"{shift_hours * SECS_PER_HOUR * fares_ahead}D / value AS fares_per_shift",
-    )
+
+def _moves(fares: DataFrame) -> DataFrame:
+    """An empty drive takes as long as the quickest chain of fares, each at the mean time of both its directions."""
+    both_ways = fares.selectExpr("stack(2, zone, target, target, zone) AS (src, dst)", "trips", "total_secs")
+    links = both_ways.where("src != dst").groupBy("src", "dst").agg(F.expr("ceil(sum(total_secs) / sum(trips)) cost"))
+    return shortest_paths(stage(links)).toDF("zone", "target", "move_secs")
 
 
-def _expected_waits(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def _expected_waits(waits: DataFrame, zones: DataFrame) -> DataFrame:
     """``wait_secs`` for all zones and hours: the hour's mean, scaled for the zone, then the cell's own waits."""
-    seen = (
-        between_fares(waits_after(trips))
-        .where(F.col("dropoff_zone") != NO_ZONE)
-        .groupBy(F.col("dropoff_zone").alias("zone"), hour_of_day("dropoff_ts").alias("hour"))
-        .agg(F.count("*").alias("waits"), F.sum("wait_secs").alias("waited"))
-    )
-    cells = zones.selectExpr("zone", "explode(sequence(0L, 23L)) AS hour").join(seen, ["zone", "hour"], "left")
-    cells = cells.fillna(0).withColumn("wait_secs", F.lit(UNKNOWN_WAIT_SECS))
-    estimate = F.col("wait_secs")
+    seen = waits.groupBy("zone", "hour").agg(F.sum("waits").alias("waits"), F.sum("waited").alias("waited"))
+    states = zones.selectExpr("zone", f"explode(sequence(0L, {HOURS - 1}L)) AS hour")
+    cells = states.join(shuffled(seen), ["zone", "hour"], "left").fillna(0)
+    cells, estimate = cells.withColumn("wait_secs", F.lit(UNKNOWN_WAIT_SECS)), F.col("wait_secs")
     for alike in (["hour"], ["zone"], ["zone", "hour"]):
         group = Window.partitionBy(*alike)
         prior = PRIOR_WAITS * F.avg(estimate).over(group)
         correction = (F.sum("waited").over(group) + prior) / (F.sum(F.col("waits") * estimate).over(group) + prior)
         cells = cells.withColumn("wait_secs", estimate * correction)
-    return cells.select("zone", "hour", "wait_secs")
+    return cells.select("zone", "hour", "wait_secs", "waits")
 
 
-def _arriving(drives: DataFrame, values: DataFrame) -> DataFrame:
-    """Each drive at each hour, with its target's ``value`` in that hour and the ``next_value`` an hour later."""
-    clock = Window.partitionBy("target").orderBy("hour")
-    following = F.coalesce(F.lead("value").over(clock), F.first("value").over(clock))
-    return drives.join(values.withColumnRenamed("zone", "target").withColumn("next_value", following), "target")
+def best_policy(city: CityModel, shift_hours: int = SHIFT_HOURS) -> DataFrame:
+    """Advice for each ``zone`` and ``hour``, to a driver with a whole shift ahead.
+
+    ``action`` is stay or move, ``target`` the zone to wait in, ``move_secs`` the drive there and ``wait_secs`` the
+    expected wait there. ``fares_per_shift`` is what following the advice yields, and ``secs_saved`` the working time
+    that this move is worth against waiting here. The advice is for one cab: it ignores what happens if all follow it.
+    """
+    return _solved_shifts(city, shift_hours).selectExpr(
+        "zone",
+        "hour",
+        "IF(target = zone, 'stay', 'move') AS action",
+        "target",
+        "move_secs",
+        "wait_secs",
+        f"{shift_hours * SECS_PER_HOUR} * (1 - try_divide(fares_if_waiting_here, fares_per_shift)) AS secs_saved",
+        "fares_per_shift",
+    )
+
+
+def held_out_fares(seen: Observed, shift_hours: int = SHIFT_HOURS) -> tuple[float | None, float | None]:
+    """Fares per shift in the model of the held-out days: by the training days' advice, and by never moving.
+
+    Shifts start where and when drivers became free on the held-out days. Both are None without such days.
+    """
+    training = learn_city(seen.where("is_training"), seen.zones())
+    advice = best_policy(training, shift_hours).selectExpr("zone", "hour", "target AS advice")
+    test = learn_city(seen.where("NOT is_training"), seen.zones(), training.moves)
+    advised = test.waits.join(shuffled(advice), ["zone", "hour"], "left")
+    advised = advised.withColumn("advice", F.coalesce("advice", "zone"))
+    followed = _solved_shifts(test._replace(waits=advised), shift_hours)
+    means = (f"try_divide(sum(waits * {fares}), sum(waits))" for fares in ("fares_per_shift", "fares_if_never_moving"))
+    return tuple(followed.selectExpr(*means).first())
+
+
+def _solved_shifts(city: CityModel, shift_hours: int) -> DataFrame:
+    """Each starting hour gets the waits and fares of its own hours, the fares of all hours, and the moves."""
+    ship_library(city.waits.sparkSession)
+    pooled = city.fares.groupBy("zone", "target").agg(*(F.sum(name).alias(name) for name in ("trips", "total_secs")))
+    rows = city.waits
+    for part in (city.fares, pooled, city.moves):
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    dealt = rows.withColumn("start", F.explode(F.lit(list(range(HOURS)))))
+    needed = dealt.where(f"hour IS NULL OR pmod(hour - start, {HOURS}) < {shift_hours}")
+    tasks = min(HOURS, city.waits.sparkSession.sparkContext.defaultParallelism)
+    shifts = needed.repartition(tasks, "start").groupBy("start")
+    return shifts.applyInPandas(lambda shift: _solve_shift(shift, shift_hours), POLICY)
+
+
+def _solve_shift(rows: pd.DataFrame, shift_hours: int) -> pd.DataFrame:
+    states, fares = rows.dropna(subset="wait_secs").sort_values("zone"), rows.dropna(subset="trips")
+    if fares.empty:
+        return pd.DataFrame()
+    zones = pd.Index(states["zone"].unique())
+    here = np.arange(len(zones))
+
+    def matrix(pairs: pd.DataFrame, column: str) -> np.ndarray:
+        totals = np.zeros((len(zones), len(zones)))
+        np.add.at(totals, tuple(zones.get_indexer(pairs[end]) for end in ("zone", "target")), pairs[column].to_numpy())
+        return totals
+
+    def per_fare(own: pd.DataFrame, wider: np.ndarray) -> np.ndarray:
+        """From each zone, the chance of each target, and that chance times the seconds of the fare."""
+        totals = np.array([matrix(own, "trips"), matrix(own, "total_secs")]) + PRIOR_FARES * wider
+        return totals / totals[0].sum(axis=1, keepdims=True)
+
+    move_secs = matrix(rows.dropna(subset="move_secs"), "move_secs")
+    move_secs[(move_secs == 0) & (here != here[:, None])] = np.inf
+    pooled = fares[fares["hour"].isna()]
+    citywide = np.array([matrix(pooled, name).sum(axis=0, keepdims=True) for name in ("trips", "total_secs")])
+    by_zone = per_fare(pooled, citywide / citywide[0].sum())
+
+    moving, staying = _Shift(move_secs), _Shift(move_secs)
+    for hour in (rows["start"].iloc[0] + np.arange(shift_hours))[::-1] % HOURS:
+        now = states[states["hour"] == hour]
+        chances, weighted_secs = per_fare(fares[fares["hour"] == hour], by_zone)
+        demand = now["wait_secs"].to_numpy(), chances, weighted_secs / np.maximum(chances, 1e-300)
+        staying.prepend_hour(*demand, advice=here)
+        target = moving.prepend_hour(*demand, advice=zones.get_indexer(now["advice"]) if "advice" in now else None)
+    return now[["zone", "hour", "waits"]].assign(
+        target=zones[target],
+        move_secs=move_secs[here, target],
+        wait_secs=now["wait_secs"].to_numpy()[target],
+        fares_per_shift=moving.free[-1],
+        fares_if_waiting_here=moving.waiting[-1],
+        fares_if_never_moving=staying.free[-1],
+    )
 
 
-def _total_after(secs: str) -> Column:
-    """Elapsed time plus the value on arrival, which may already fall in the next hour."""
-    return F.expr(f"{secs} + value + (next_value - value) * least(({secs}) / {SECS_PER_HOUR}, 1)")
+class _Shift:
+    """The fares still to come, by whole hours left and zone, for a driver who is ``free`` or starts ``waiting``."""
+
+    def __init__(self, move_secs: np.ndarray):
+        self.move_secs, self.zones = move_secs, np.arange(len(move_secs))
+        self.free = self.waiting = np.zeros((1, len(move_secs)))
+
+    def prepend_hour(
+        self, wait_secs: np.ndarray, chances: np.ndarray, fare_secs: np.ndarray, advice: np.ndarray | None
+    ) -> np.ndarray:
+        """Start the shift an hour earlier. Returns each zone's target then: the advised one, or else the best."""
+        self.free, self.waiting = (np.vstack([values, values[-1]]) for values in (self.free, self.waiting))
+        busy_secs = wait_secs[:, None] + fare_secs
+        # A fare that outlasts the shift counts by the share of its time that lies within it.
+        earned = np.minimum((len(self.free) - 1) * SECS_PER_HOUR / busy_secs, 1)
+        after_fare, after_move = self._on_arrival(busy_secs), self._on_arrival(self.move_secs)
+        while True:
+            self.waiting[-1] = (chances * (earned + after_fare(self.free))).sum(axis=1)
+            options = after_move(self.waiting)
+            target = options.argmax(axis=1) if advice is None else advice
+            change = np.abs(options[self.zones, target] - self.free[-1]).max()
+            self.free[-1] = options[self.zones, target]
+            if change <= STABLE_WITHIN_FARES:
+                return target
+
+    def _on_arrival(self, secs: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """Look up each target's value ``secs`` from now, between those of the whole hours around that moment."""
+        left = np.maximum(len(self.free) - 1 - secs / SECS_PER_HOUR, 0)
+        below, above = (whole(left).astype(int) * len(self.zones) + self.zones for whole in (np.floor, np.ceil))
+        past, short = left % 1, 1 - left % 1
+        return lambda values: short * values.take(below) + past * values.take(above)

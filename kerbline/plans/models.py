@@ -14,19 +14,24 @@ from kerbline.operators import demand, waits
 from kerbline.operators.trips import DROPOFF, PICKUP, has_known_ends
 from kerbline.plans import inputs
 from kerbline.sources.files import publish_text
-from kerbline.staging import new_folder, stage
+from kerbline.staging import output_folder, stage
 
 log = logging.getLogger(__name__)
 
 FIRST_TRAINING_DAY = dt.date(2023, 1, 1)
 
 
-def _reported(model: str, evaluation: Evaluation) -> DataFrame:
-    """Log and store a model's test error beside the baseline's, and return its predictions."""
+def _report(spark: SparkSession, folder: str, metric: str, model: float | None, baseline: float | None) -> None:
+    """Log how a model and its baseline do on the held-out days, and store it as ``errors.json``."""
+    figures = json.dumps({"metric": metric, "model": model, "baseline": baseline})
+    publish_text(spark, f"{folder}/errors.json", figures)
+    log.info("On held-out days: %s", figures)
+
+
+def _reported(model: str, evaluation: Evaluation, output_dir: str | None) -> DataFrame:
     spark = evaluation.predictions.sparkSession
-    errors = json.dumps({"metric": evaluation.metric, "model": evaluation.error, "baseline": evaluation.baseline_error})
-    publish_text(spark, f"{new_folder(spark, model)}/errors.json", errors)
-    log.info("%s: %s", model, errors)
+    folder = output_folder(spark, model, output_dir)
+    _report(spark, folder, evaluation.metric, evaluation.error, evaluation.baseline_error)
     return evaluation.predictions
 
 
@@ -37,27 +42,29 @@ def pickup_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.with_nearest_centre(pickups, clusters.learn_centres(pickups)).drop(*PICKUP)
 
 
-def predicted_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def predicted_durations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn trip durations from days 1 to 24 of the month and predict the later trips."""
     known = inputs.zoned_clean_trips(spark, data_dir).where(has_known_ends())
     districts = inputs.zone_index(spark, data_dir, inputs.DISTRICTS)
     placed = districts.label(known, pickup_district=PICKUP, dropoff_district=DROPOFF)
-    return _reported("trip-duration", duration.evaluate_durations(placed))
+    return _reported("trip-duration", duration.evaluate_durations(placed), output_dir)
 
 
-def quick_fare_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+def quick_fare_chances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the chance of a fare within ten minutes from days 1 to 24, and predict the later drop-offs."""
     short = waits.between_fares(waits.waits_after(inputs.clean_trips(spark, data_dir)))
     in_boroughs = inputs.zone_index(spark, data_dir).label(short, zone=DROPOFF)
     placed = inputs.zone_index(spark, data_dir, inputs.DISTRICTS).label(in_boroughs, district=DROPOFF)
-    return _reported("quick-fare", quick_fare.evaluate_quick_fares(placed))
+    return _reported("quick-fare", quick_fare.evaluate_quick_fares(placed), output_dir)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_TRAINING_DAY) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_day: dt.date = FIRST_TRAINING_DAY
+) -> DataFrame:
     """Learn each borough's hourly pickups from 24 days and forecast the week after."""
     pickups = demand.known_pickups(inputs.good_trips(spark, data_dir), inputs.zone_index(spark, data_dir))
     evaluation = forecast.forecast_demand(pickups, first_day, LAST_TRAINING_DAY)
-    return _reported("demand-forecast", evaluation).drop("zone_mean")
+    return _reported("demand-forecast", evaluation, output_dir).drop("zone_mean")
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +73,14 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.score_trips(zones.label(inputs.clean_trips(spark, data_dir), zone=PICKUP))
 
 
-def repositioning_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each district and hour, whether an empty driver should stay or move, and where to."""
-    city = repositioning.learn_city(inputs.zoned_clean_trips(spark, data_dir, inputs.DISTRICTS))
-    return repositioning.best_policy(city).withColumnsRenamed({"zone": "district", "target": "target_district"})
+def repositioning_policy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For each district and hour, whether an empty driver should stay or move, and where to.
+
+    The advice is learned from all days. What the same method gains over staying put, when it is learned from days
+    1 to 24 and followed on the others, is reported.
+    """
+    seen = repositioning.observe(inputs.zoned_clean_trips(spark, data_dir, inputs.DISTRICTS))
+    folder = output_folder(spark, "repositioning", output_dir)
+    _report(spark, folder, "fares per shift", *repositioning.held_out_fares(seen))
+    policy = repositioning.best_policy(repositioning.learn_city(seen))
+    return policy.withColumnsRenamed({"zone": "district", "target": "target_district"})

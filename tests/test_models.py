@@ -1,7 +1,8 @@
 """Models beat their baselines on held-out days, never see those days, and find what is planted."""
 
 import datetime as dt
-import functools
+import json
+import math
 import random
 
 import numpy as np
@@ -15,11 +16,16 @@ from kerbline.plans.inputs_sql import waits_sql, zoned_trips_sql
 from tests.builders import frame, record, records, tuples
 
 
-def test_durations_halve_the_error_of_the_median(spark, sql, data_dir):
+def reported(folder):
+    return json.loads((folder / "errors.json").read_text())
+
+
+def test_durations_halve_the_error_of_the_median(spark, sql, data_dir, tmp_path):
     query = f"""WITH {zoned_trips_sql()} SELECT trip_id, duration_secs, day(pickup_ts) > 24 AS held_out
                 FROM zoned_clean WHERE 'NA' NOT IN (pickup_zone, dropoff_zone) AND duration_secs > 0 ORDER BY 1"""
     known = sql(query, data_dir).to_pandas()
-    ids, actual, predicted = np.array(tuples(models.predicted_durations(spark, data_dir))).T
+    ids, actual, predicted = np.array(tuples(models.predicted_durations(spark, data_dir, str(tmp_path)))).T
+    assert reported(tmp_path)["model"] == pytest.approx(np.abs(actual - predicted).mean())
     assert np.array_equal([ids, actual], known[known.held_out][["trip_id", "duration_secs"]].T)
     assert predicted.min() > 0
     assert np.abs(actual - predicted).mean() <= 0.5 * np.abs(
@@ -158,7 +164,7 @@ def test_policy_moves_only_when_the_wait_exceeds_an_average_fare(spark):
     labelled = trips.good_trips(records(spark, rows)).withColumnsRenamed(
         {"medallion": "pickup_zone", "vendor_id": "dropoff_zone"}
     )
-    policy = repositioning.best_policy(repositioning.learn_city(labelled)).collect()
+    policy = repositioning.best_policy(repositioning.learn_city(repositioning.observe(labelled))).collect()
     assert len(policy) == 3 * 24
     assert {(row.zone, row.action, row.target) for row in policy} == {
         ("hub", "stay", "hub"),
@@ -168,32 +174,59 @@ def test_policy_moves_only_when_the_wait_exceeds_an_average_fare(spark):
     assert all(row.secs_saved > 0 if row.action == "move" else row.secs_saved == 0 for row in policy)
 
 
-def test_policy_equals_a_search_of_all_choices(spark):
-    rng, zones = random.Random(2), "abcd"
+def test_policy_equals_a_search_of_all_choices_over_a_shift(spark):
+    rng, zones, shift_hours = random.Random(2), "abcd", 3
     waits = {(zone, hour): rng.uniform(60, 3000) for zone in zones for hour in range(24)}
-    fares = [(zone, target, rng.uniform(1, 9), rng.uniform(200, 2000)) for zone in zones for target in zones]
-    moves = [(zone, target, 0.0 if zone == target else secs / 2) for zone, target, _, secs in fares]
+    # Fares go the same ways from every zone, so pulling them toward the city's mean changes nothing.
+    fares = [(target, rng.uniform(1, 9), rng.uniform(200, 2000)) for target in zones]
+    moves = {(zone, target): rng.uniform(100, 4000) for zone in zones for target in zones[1:] if zone != target}
+
+    def solved(start):
+        free, waiting = ({(zone, left): 0.0 for zone in zones for left in range(shift_hours + 1)} for _ in range(2))
+
+        def after(secs, values, zone):
+            then = max(left - secs / 3600, 0)
+            return (1 - then % 1) * values[zone, math.floor(then)] + then % 1 * values[zone, math.ceil(then)]
+
+        best = {}
+        for left in range(1, shift_hours + 1):
+            for zone in zones * 60:
+                busy = [(waits[zone, (start + shift_hours - left) % 24] + secs, target) for target, _, secs in fares]
+                outcomes = [min(left * 3600 / secs, 1) + after(secs, free, target) for secs, target in busy]
+                waiting[zone, left] = np.average(outcomes, weights=[count for _, count, _ in fares])
+                drives = [(0, zone), *((secs, target) for (origin, target), secs in moves.items() if origin == zone)]
+                free[zone, left], best[zone] = max((after(secs, waiting, target), target) for secs, target in drives)
+        return [(zone, start, best[zone], pytest.approx(free[zone, shift_hours])) for zone in zones]
+
+    city = repositioning.CityModel(
+        frame(spark, [(*at, secs, 1) for at, secs in waits.items()], "zone string, hour long, wait_secs double, waits long"),
+        frame(
+            spark,
+            [(zone, 0, target, count, count * secs) for zone in zones for target, count, secs in fares],
+            "zone string, hour long, target string, trips double, total_secs double",
+        ),
+        frame(spark, [(*pair, secs) for pair, secs in moves.items()], "zone string, target string, move_secs double"),
+    )
+    found = tuples(repositioning.best_policy(city, shift_hours), "zone", "hour", "target", "fares_per_shift")
+    assert found == sorted((row for start in range(24) for row in solved(start)), key=lambda row: row[:2])
+    assert {zone == target for zone, _, target, _ in found} == {True, False}
 
-    def after(secs, value, left, zone, hour):
-        late = min(secs / 3600, 1)
-        return secs + (1 - late) * value(left, zone, hour) + late * value(left, zone, (hour + 1) % 24)
 
-    @functools.cache
-    def waiting(left, zone, hour):
-        own = [fare[1:] for fare in fares if fare[0] == zone]
-        times = [after(waits[zone, hour] + secs, empty, left - 1, target, hour) for target, _, secs in own]
-        return np.average(times, weights=[count for _, count, _ in own])
+def test_sample_policy_beats_staying_on_held_out_days(spark, data_dir, tmp_path):
+    policy = models.repositioning_policy(spark, data_dir, str(tmp_path)).collect()
+    assert len({row[:2] for row in policy}) == len(policy) == 24 * len({row.district for row in policy})
+    assert all(row.secs_saved >= 0 and (row.action == "stay") == (row.move_secs == 0) for row in policy)
+    assert reported(tmp_path)["model"] > reported(tmp_path)["baseline"]
 
-    def best(left, zone, hour):
-        return min((after(secs, waiting, left, target, hour), target) for start, target, secs in moves if start == zone)
 
-    def empty(left, zone, hour):
-        return best(left, zone, hour)[0] if left else 0.0
+def test_a_peer_group_is_trusted_more_with_every_trip(spark):
+    groups = {"usual": (9000, 0.0), **{f"{size} trips": (size, 1.0) for size in (1, 29, 30, 90)}}
+    rows = [(zone, 0, 0, *[value] * 4) for zone, (size, value) in groups.items() for _ in range(size)]
+    schema = "zone string, length_band long, part_of_day long, " + ", ".join(f"{one} double" for one in anomalies.SIGNALS)
+    medians = anomalies.learn_norms(frame(spark, rows, schema)).selectExpr("zone", "norm.pace[1]")
+    assert [median for _, median in tuples(medians)] == pytest.approx([1 / 31, 29 / 59, 30 / 60, 90 / 120, 0])
 
-    city = repositioning.CityModel(
-        frame(spark, [(*state, secs) for state, secs in waits.items()], "zone string, hour long, wait_secs double"),
-        frame(spark, fares, "zone string, target string, trips double, secs double"),
-        frame(spark, moves, "zone string, target string, secs double"),
-    )
-    found = tuples(repositioning.best_policy(city, fares_ahead=2), "zone", "hour", "target", "fares_per_shift")
-    assert found == [(*state, best(2, *state)[1], pytest.approx(2 * 8 * 3600 / empty(2, *state))) for state in waits]
+
+def test_every_clean_sample_trip_gets_a_score(spark, small_data_dir):
+    scores = tuples(models.anomaly_scores(spark, small_data_dir), "trip_id", "score")
+    assert [(trip,) for trip, score in scores if score >= 0] == tuples(inputs.clean_trips(spark, small_data_dir), "trip_id")
