@@ -101,9 +101,18 @@ def grid_cell(degrees: Column | str, cells_per_degree: int) -> Column:
     return F.floor(_column(degrees) * cells_per_degree)
 
 
-def count_total(counts: Column | str) -> Column:
-    """Aggregate: the sum of integer counts, or null if it overflows or one of them is unknown.
+def exact_total(counts: str) -> Column:
+    """Aggregate: the sum of 64-bit counts as a decimal, in which no partial sum overflows.
 
-    One absurd passenger count then spoils its own group and does not stop the job.
+    The two halves of the counts are summed apart, which is much faster than adding decimals.
     """
-    return F.when(F.count(counts) == F.count("*"), F.try_sum(counts))
+    high, low = (f"CAST(try_sum({counts} {operator} {2**32}) AS DECIMAL(20))" for operator in ("div", "%"))
+    return F.expr(f"CAST({high} * {2**32}BD + {low} AS DECIMAL(38))")
+
+
+def count_total(counts: str) -> Column:
+    """Aggregate: the sum of 64-bit counts, or null if that itself is beyond 64 bits.
+
+    Absurd passenger counts then spoil their own group and do not stop the job.
+    """
+    return exact_total(counts).try_cast("long")

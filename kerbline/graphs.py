@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.staging import ship_library, stage, stage_and_measure
+from kerbline.staging import ship_library, shuffled, stage, stage_and_measure
 
 BLOCK_LINKS_SETTING = "spark.kerbline.graphBlockLinks"
 DEFAULT_BLOCK_LINKS = 500_000
@@ -52,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = stage(pieces.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("rival")))
         passes.append(parents.select("node", "component"))
         links = (
-            pieces.join(parents.where("component != rival").hint("merge"), "node")
+            pieces.join(shuffled(parents.where("component != rival")), "node")
             .where("root != component")
             .selectExpr("root AS src", "component AS dst")
             .distinct()
@@ -60,7 +60,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = passes.pop()
     for parents in reversed(passes):
-        joined = parents.join(labels.toDF("component", "merged").hint("merge"), "component", "left")
+        joined = parents.join(shuffled(labels.toDF("component", "merged")), "component", "left")
         labels = joined.selectExpr("node", "coalesce(merged, component) AS component")
     return labels
 
@@ -104,7 +104,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     """
     outflow = links.groupBy("src").agg(F.sum("weight").alias("outflow"))
     share = damping * F.col("weight") / F.col("outflow")
-    flows = links.join(outflow, "src").select("src", "dst", share.alias("share"))
+    flows = links.join(shuffled(outflow), "src").select("src", "dst", share.alias("share"))
     # A link to itself that carries nothing gives a place to each node that nothing leads to.
     flows = flows.unionByName(outflow.selectExpr("src", "src AS dst", "0D AS share"))
     flows, size = stage_and_measure(flows, links=F.count("*"))
@@ -125,7 +125,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
         masses, now = stage_and_measure(settled, total=F.sum("mass"))
         if blocks == 1 or now["total"] - total <= tolerance * now["total"]:
             return masses.select("node", (F.col("mass") / F.lit(now["total"])).alias("score"))
-        inflows, total = flows.join(masses.withColumnRenamed("node", "src"), "src"), now["total"]
+        inflows, total = flows.join(shuffled(masses.withColumnRenamed("node", "src")), "src"), now["total"]
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:

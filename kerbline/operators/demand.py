@@ -12,7 +12,7 @@ from kerbline.graphs import connected_components
 from kerbline.operators.drivers import has_driver
 from kerbline.operators.trips import DROPOFF, PICKUP, has_coordinates
 from kerbline.operators.zones import NO_ZONE, ZoneIndex
-from kerbline.staging import stage_and_measure
+from kerbline.staging import shuffled, stage_and_measure
 
 
 def known_pickups(trips: DataFrame, zones: ZoneIndex) -> DataFrame:
@@ -122,7 +122,7 @@ def hotspots(pickups: DataFrame, cells_per_degree: int = 512, min_pickups: int =
     )
     hotspot = Window.partitionBy("component")
     lowest = F.min(F.struct("cell_x", "cell_y")).over(hotspot)
-    return dense.join(connected_components(corners), "node").select(
+    return dense.join(shuffled(connected_components(corners)), "node").select(
         "cell_x",
         "cell_y",
         "pickups",

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.measures import count_total, date_of
+from kerbline.functions.measures import count_total, date_of, exact_total
 from kerbline.graphs import connected_components
 from kerbline.operators.ranking import summarise, top
-from kerbline.staging import stage
+from kerbline.staging import lookup_table, shuffled, stage
 
 DAYS_IN_PERIOD = 31
 
@@ -24,23 +24,25 @@ def count_licenses(trips: DataFrame) -> DataFrame:
 
 
 def daily_totals(trips: DataFrame, *by: Column | str) -> DataFrame:
-    """``trips`` and ``passengers`` per ``license``, ``pickup_date`` and any further columns ``by``."""
+    """``trips`` and, as an exact decimal, ``passengers`` per ``license``, ``pickup_date`` and the columns ``by``."""
     return (
         trips.where(has_driver())
         .groupBy("license", date_of("pickup_ts").alias("pickup_date"), *by)
-        .agg(F.count("*").alias("trips"), count_total("passengers").alias("passengers"))
+        .agg(F.count("*").alias("trips"), exact_total("passengers").alias("passengers"))
     )
 
 
 def with_driver_mean(days: DataFrame) -> DataFrame:
     """Add to :func:`daily_totals` the mean over the same licence's days, of which there is one per date."""
-    return days.withColumn("driver_mean", F.avg("passengers").over(Window.partitionBy("license")))
+    licence, passengers = Window.partitionBy("license"), F.col("passengers")
+    mean = F.sum(passengers).over(licence).cast("double") / F.count("*").over(licence)
+    return days.withColumns({"passengers": passengers.try_cast("long"), "driver_mean": mean})
 
 
 def per_active_day(days: DataFrame) -> DataFrame:
     """From :func:`daily_totals` to each licence's ``passengers``, ``active_days`` and their ratio ``per_day``."""
-    passengers, active_days = count_total("passengers").alias("passengers"), F.count("*").alias("active_days")
-    totals = days.groupBy("license").agg(passengers, active_days)
+    passengers = F.sum("passengers").try_cast("long").alias("passengers")
+    totals = days.groupBy("license").agg(passengers, F.count("*").alias("active_days"))
     return totals.withColumn("per_day", F.col("passengers") / F.col("active_days"))
 
 
@@ -82,7 +84,7 @@ def fleets(trips: DataFrame) -> DataFrame:
     return (
         links.groupBy("license", F.col("src").alias("node"))
         .agg(F.count("*").alias("own_cabs"))
-        .join(members, "node")
-        .join(sizes, "component")
+        .join(shuffled(members), "node")
+        .join(lookup_table(sizes), "component")
         .select("license", "own_cabs", "fleet", "fleet_drivers", "fleet_cabs")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.measures import count_total, grid_cell
 from kerbline.graphs import page_rank, shortest_paths
 from kerbline.operators.trips import DROPOFF, PICKUP, duration_secs, has_known_ends
-from kerbline.staging import stage, stage_and_measure
+from kerbline.staging import shuffled, stage, stage_and_measure
 
 ZONE_PAIR = ("pickup_zone", "dropoff_zone")
 
@@ -57,7 +57,7 @@ def flow_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("leaving").alias("trips_out"), F.sum("arriving").alias("trips_in"))
     )
-    return degrees.join(page_rank(links, damping), "node").withColumnRenamed("node", "zone")
+    return degrees.join(shuffled(page_rank(links, damping)), "node").withColumnRenamed("node", "zone")
 
 
 def direct_times(trips: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def travel_times(trips: DataFrame) -> DataFrame:
     """The ``best_secs`` from zone to zone over any chain of :func:`direct_times`, beside ``direct_secs``."""
     links = stage(direct_times(trips).drop("trips"))
     best = shortest_paths(links).withColumnRenamed("cost", "best_secs")
-    return best.join(links, ["src", "dst"], "left").toDF("from_zone", "to_zone", "best_secs", "direct_secs")
+    compared = best.join(shuffled(links), ["src", "dst"], "left")
+    return compared.toDF("from_zone", "to_zone", "best_secs", "direct_secs")
 
 
 def frequent_corridors(trips: DataFrame, cells_per_degree: int = 128, one_in: int = 5000) -> DataFrame:

@@ -13,7 +13,7 @@ from kerbline.spatial.containment import points_in_polygons
 from kerbline.spatial.nearest import nearest_shape
 from kerbline.spatial.overlay import shared_areas
 from kerbline.spatial.relations import holds, relate
-from kerbline.staging import lookup_table, stage
+from kerbline.staging import lookup_table, shuffled, stage
 
 
 def _distinct_polygons(shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,7 +54,7 @@ def fence_activity(trips: DataFrame, fences: DataFrame) -> DataFrame:
             F.max("pickup_ts").alias("last_pickup"),
         )
     )
-    return rows.join(activity, "digest", "left").fillna(0, ["pickups", "dropoffs", "drivers"]).drop("digest")
+    return rows.join(shuffled(activity), "digest", "left").fillna(0, ["pickups", "dropoffs", "drivers"]).drop("digest")
 
 
 def nearest_zones(trips: DataFrame, zoning: Zoning) -> DataFrame:

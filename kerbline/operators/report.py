@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.measures import count_total, date_of
+from kerbline.functions.measures import date_of, exact_total
 from kerbline.operators import demand, drivers, speed, waits
 from kerbline.operators.features import set_properties
 from kerbline.operators.trips import has_coordinates, has_plausible_duration, with_end_zones
 from kerbline.operators.zones import NO_ZONE, ZoneIndex, Zoning
-from kerbline.staging import stage
+from kerbline.staging import shuffled, stage, stage_columns
 
 FASTEST_ZONES = 10
 ZONE_FIGURES = ("pickups", "peak_hour", "avg_speed_kmh", "avg_wait_secs")
@@ -48,7 +48,7 @@ def standard_report(trips: DataFrame, zones: ZoneIndex) -> DataFrame:
     )
     by_zone, by_driver = ["zone", "pickup_hour"], ["license", "pickup_date"]
     groups = facts.groupingSets([by_zone, by_driver], *by_zone, *by_driver)
-    totals = stage(groups.agg(*_trip_totals(), count_total("passengers").alias("passengers")))
+    totals = stage(groups.agg(*_trip_totals(), exact_total("passengers").alias("passengers")))
     hours, days = totals.where(F.col("zone") != NO_ZONE), totals.where(F.isnull("zone"))
     speeds = (
         hours.where("timed_trips > 0")
@@ -77,7 +77,7 @@ def _section(name: str, rows: DataFrame, subject: str, total: str, hour: str = "
 
 def zones_with_figures(trips: DataFrame, zoning: Zoning) -> DataFrame:
     """Add the :data:`ZONE_FIGURES` to each zone, as columns and as properties. Figures belong to a zone's name."""
-    facts = stage(
+    facts = stage_columns(
         with_end_zones(trips, zoning.index()).select(
             F.col("pickup_zone").alias("zone"),
             "pickup_hour",
@@ -102,4 +102,4 @@ def zones_with_figures(trips: DataFrame, zoning: Zoning) -> DataFrame:
     short_waits = waits.between_fares(waits.waits_after(facts.where("is_clean")))
     by_dropoff = waits.wait_stats(short_waits, "dropoff_zone").selectExpr("dropoff_zone AS zone", "avg_wait_secs")
     figures = by_pickup.join(by_dropoff, "zone", "full").where(F.col("zone") != NO_ZONE)
-    return set_properties(zoning.zones.join(figures, "zone", "left").fillna(0, ["pickups"]), ZONE_FIGURES)
+    return set_properties(zoning.zones.join(shuffled(figures), "zone", "left").fillna(0, ["pickups"]), ZONE_FIGURES)

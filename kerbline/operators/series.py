@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbline.staging import broadcast_if_small, lookup_table, size_in_bytes, stage, stage_and_measure
+from kerbline.staging import broadcast_if_small, lookup_table, shuffled, size_in_bytes, stage, stage_and_measure
 
 BLOCK_ROWS_SETTING = "spark.kerbline.seriesBlockRows"
 DEFAULT_BLOCK_ROWS = 160_000
@@ -111,7 +111,7 @@ def _choose_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> t
     long_keys = probes.groupBy(*key).agg(F.count("*").alias("probes")).where(F.col("probes") >= 2 * per_block)
     thinning = F.ceil(F.col("probes") / (MAX_BLOCKS_PER_KEY * per_block))
     cuts = (
-        probes.join(long_keys, list(key))
+        probes.join(shuffled(long_keys), list(key))
         .where(F.pmod(F.hash(order[-1]), thinning) == 0)
         .withColumn("probe_no", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
         .where(F.col("probe_no") % per_block == 0)

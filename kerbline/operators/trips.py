@@ -49,6 +49,12 @@ MAX_TRIP_HOURS = 3
 TRIP_LIMIT_SECS = (MAX_TRIP_HOURS + 1) * SECS_PER_HOUR
 
 
+def typed_fields(*fields: str) -> list[Column]:
+    """Some of the typed fields by themselves, so that only their own cells are read."""
+    casts = {field: cast(cell).alias(field) for cell, (field, cast) in PARSED_CELLS.items() if field in fields}
+    return [casts[field] for field in fields]
+
+
 def parse_records(raw: DataFrame) -> DataFrame:
     """Add the typed :data:`TRIP_FIELDS` to every record, beside its raw cells.
 

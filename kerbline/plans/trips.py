@@ -13,13 +13,13 @@ from kerbline.plans.inputs_sql import TRIPS_SQL
 _FIELDS = ", ".join(TRIP_FIELDS)
 
 
-def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trips.parse_records(inputs.raw_trips(spark, data_dir))
+def _typed(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return inputs.raw_trips(spark, data_dir).select("trip_id", *trips.typed_fields(*fields))
 
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its typed fields. A field is null if its cell fails to parse."""
-    return _typed(spark, data_dir).select("trip_id", *TRIP_FIELDS, "parsed")
+    return trips.parse_records(inputs.raw_trips(spark, data_dir)).select("trip_id", *TRIP_FIELDS, "parsed")
 
 
 TYPED_RECORDS_SQL = f"WITH {TRIPS_SQL} SELECT trip_id, {_FIELDS}, parsed FROM typed"
@@ -27,7 +27,7 @@ TYPED_RECORDS_SQL = f"WITH {TRIPS_SQL} SELECT trip_id, {_FIELDS}, parsed FROM ty
 
 def typed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both times of every record: the start of 1970 if missing, null if unreadable."""
-    return _typed(spark, data_dir).select("trip_id", "pickup_ts", "dropoff_ts")
+    return _typed(spark, data_dir, "pickup_ts", "dropoff_ts")
 
 
 TYPED_TIMES_SQL = f"WITH {TRIPS_SQL} SELECT trip_id, pickup_ts, dropoff_ts FROM typed"
@@ -35,7 +35,7 @@ TYPED_TIMES_SQL = f"WITH {TRIPS_SQL} SELECT trip_id, pickup_ts, dropoff_ts FROM
 
 def typed_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance and coordinates of every record: 0 if missing, null if unreadable."""
-    return _typed(spark, data_dir).select("trip_id", "distance_miles", *PICKUP, *DROPOFF)
+    return _typed(spark, data_dir, "distance_miles", *PICKUP, *DROPOFF)
 
 
 TYPED_DECIMALS_SQL = f"WITH {TRIPS_SQL} SELECT trip_id, distance_miles, {', '.join(PICKUP + DROPOFF)} FROM typed"
@@ -43,7 +43,7 @@ TYPED_DECIMALS_SQL = f"WITH {TRIPS_SQL} SELECT trip_id, distance_miles, {', '.jo
 
 def typed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metered seconds and passengers of every record: 0 if missing, null if unreadable."""
-    return _typed(spark, data_dir).select("trip_id", "trip_secs", "passengers")
+    return _typed(spark, data_dir, "trip_secs", "passengers")
 
 
 TYPED_COUNTS_SQL = f"WITH {TRIPS_SQL} SELECT trip_id, trip_secs, passengers FROM typed"
