@@ -42,15 +42,18 @@ def join_on_cells(left: DataFrame, right: DataFrame, cell: Sequence[str], small_
 
     # A stated number of partitions keeps adaptive execution from merging the tiles again.
     tasks = max(found["tiles"] // TILES_PER_TASK, 2 * left.sparkSession.sparkContext.defaultParallelism)
-    tile = [*cell, "tile_row", "tile_column"]
+    # A join on a double would shuffle once more to normalise it. The hash of eight bytes is one to one.
+    hashed = {name: f"{name}_hash" for name, kind in left.select(cell).dtypes if kind == "double"}
+    tile = [*(hashed.get(name, name) for name in cell), "tile_row", "tile_column"]
 
     def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
         return (
             rows.join(broadcast_if_small(crowded, found["bytes"]), cell, "left")
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}s", F.lit(1))))
             .select(*rows.columns, own, F.expr(f"explode(sequence(0L, coalesce({every}s, 1) - 1)) AS {every}"))
+            .withColumns({key: F.xxhash64(name) for name, key in hashed.items()})
             .repartition(tasks, *tile)
         )
 
     lefts, rights = tiled(left, "tile_row", "tile_column"), tiled(right, "tile_column", "tile_row")
-    return lefts.join(shuffled(rights), tile).drop("tile_row", "tile_column")
+    return lefts.join(shuffled(rights.drop(*hashed)), tile).drop("tile_row", "tile_column", *hashed.values())

@@ -5,12 +5,15 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from kerbline import staging
-from kerbline.plans import demand, drivers, speed, waits, zones
+from kerbline.plans import demand, drivers, inputs, spatial, speed, trips, waits, zones
+from kerbline.spatial import nearest
 from kerbline.spatial.boxes import Boxes, overlapping_boxes
 from kerbline.spatial.containment import points_in_polygons
-from tests.builders import box, shapes, zone_index
+from kerbline.spatial.pairs import ShapePairs
+from tests.builders import box, shape, shapes, tuples, zone_index
 
 
 @pytest.fixture
@@ -66,6 +69,67 @@ def test_a_hot_cell_is_split_when_nothing_is_broadcast(spark, setting, plan_of):
         assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+@pytest.mark.parametrize("job, cells", [(trips.typed_times, 2), (trips.typed_decimals, 5), (trips.typed_counts, 2)])
+def test_casts_read_only_their_own_cells(spark, setting, plan_of, data_dir, job, cells):
+    setting("spark.sql.maxMetadataStringLength", 2000)
+    assert re.search("ReadSchema: (.*)", plan_of(job(spark, data_dir)))[1].count(":string") == cells
+
+
+@pytest.fixture
+def staged_plans(plan_of, monkeypatch):
+    """The plans of everything that is staged during a test."""
+    plans, checkpoint = [], ClassicDataFrame.checkpoint
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(ClassicDataFrame, "checkpoint", recording)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "job", [drivers.fleets, demand.hotspots, demand.flow_rank, spatial.fence_activity, spatial.disjoint_fence_counts]
+)
+def test_nothing_is_broadcast_on_an_estimate_whatever_the_session_allows(
+    spark, setting, plan_of, staged_plans, monkeypatch, small_data_dir, job
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "1g")
+    setting(staging.BROADCAST_LIMIT_SETTING, -1)
+    monkeypatch.setattr(inputs, "zone_index", inputs.zone_index.__wrapped__)
+    assert "Broadcast" not in plan_of(job(spark, small_data_dir)) + "".join(staged_plans)
+
+
+def test_the_pairs_of_a_crowded_cell_are_spread_over_all_tasks(spark):
+    corners = "id / 1e7 + 0.1 AS xmin", "0.1D AS ymin", "xmin + 0.5 AS xmax", "0.6D AS ymax"
+    near_copies = Boxes.of(spark.range(0, 6000, 1, 1).selectExpr("id", *corners))
+    per_task = tuples(overlapping_boxes(near_copies, near_copies).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(pairs for (pairs,) in per_task) == 6000**2
+    assert len(per_task) >= spark.sparkContext.defaultParallelism and max(per_task)[0] < 3 * 6000**2 / len(per_task)
+
+
+@pytest.mark.parametrize("sizes", [(500, 1), (1, 500)])
+def test_the_few_pieces_of_one_side_are_broadcast(spark, plan_of, sizes):
+    sides = (shapes(spark, [box(n, 0, n + 1, 1) for n in range(size)], key) for size, key in zip(sizes, "ij"))
+    plan = plan_of(ShapePairs(*sides).nearby_pieces())
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_the_points_are_read_as_often_however_deep_the_nearest_search_goes(spark, plan_of, staged_plans, monkeypatch):
+    points = spark.range(300).selectExpr("id AS pickup", "id % 17 / 17 AS x", "id / 300 AS y")
+    stands = shapes(spark, [shape("Point", [(n % 9 / 9) ** 3, (n / 80) ** 3]) for n in range(80)], "stand")
+
+    def effort(few_per_group):
+        monkeypatch.setattr(nearest, "FEW_PER_GROUP", few_per_group)
+        monkeypatch.setattr(nearest, "FEW_PER_POINT", 1)
+        staged_plans.clear()
+        plans = plan_of(nearest.nearest_shape(points, stands, "pickup", ("x", "y"), "stand")) + "".join(staged_plans)
+        return len(staged_plans), plans.count("ExistingRDD[pickup")
+
+    (shallow_steps, shallow_scans), (deep_steps, deep_scans) = effort(10**9), effort(0)
+    assert deep_steps > shallow_steps and deep_scans == shallow_scans > 0
+
+
 def test_sizes_include_strings_inside_arrays(spark):
     rows = spark.range(10).select(F.array_repeat(F.struct(F.repeat(F.lit("x"), 1000).alias("text")), 5).alias("items"))
     assert 50_000 < rows.select(staging.size_in_bytes(rows)).first()[0] < 55_000
