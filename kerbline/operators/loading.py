@@ -9,7 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from itertools import batched
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +31,20 @@ from kerbline.operators.zones import ZoneIndex
 from kerbline.sources.stored_table import StoredTable
 from kerbline.sources.tables import write_with_quarantine
 from kerbline.sources.trip_csv import TripFiles, with_trip_ids
-from kerbline.staging import lookup_table, stage_and_measure
+from kerbline.staging import lookup_table, shuffled
 
 log = logging.getLogger(__name__)
 
 TRIP_VERSIONS = """trip_id long, medallion string, license string, pickup_ts timestamp, dropoff_ts timestamp,
     pickup_lon double, pickup_lat double, dropoff_lon double, dropoff_lat double, distance_miles double,
     trip_secs long, passengers long, received_at timestamp_ntz, keyless_id long, versions long"""
-DRIVER_DAYS = "license string, pickup_date date, trips long, passengers long, deliveries long, last_delivery date"
+DRIVER_DAYS = """license string, pickup_date date, trips long, passengers decimal(38,0), deliveries long,
+    last_delivery date"""
+BACKFILL_STEP_BYTES = 256 * 1024**3
+
+
+class NoUsableFilesError(ValueError):
+    """Not one of the CSV files has the columns that trips need."""
 
 
 def _checked_headers(delivered: TripFiles) -> DataFrame:
@@ -45,27 +52,40 @@ def _checked_headers(delivered: TripFiles) -> DataFrame:
     return delivered.headers.select("file_name", is_complete.alias("header_ok"))
 
 
-def usable_records(delivered: TripFiles) -> DataFrame:
-    """The records of the files whose header has every column that trips need. Other files are logged."""
+def store_records(delivered: TripFiles, folder: str, zones: ZoneIndex | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the records of CSV files to a table of typed trips and a quarantine, and return both as stored.
+
+    All records of a file fail if its header lacks a column that trips need. Records get a ``trip_id`` unless they
+    have one and, if ``zones`` are given, the zones of their ends.
+    """
+    records = delivered.records if "trip_id" in delivered.records.columns else with_trip_ids(delivered.records)
+    errors = F.expr("concat_ws(',', IF(header_ok, NULL, 'header'), nullif(errors, ''))")
+    records = parse_records(records).join(lookup_table(_checked_headers(delivered)), "file_name")
+    records = records.withColumn("errors", errors).drop("parsed", "header_ok")
+    labelled = with_end_zones(records, zones) if zones else records
+    return write_with_quarantine(labelled, F.col("errors") == "", USED_CELLS, folder)
+
+
+def usable_records(delivered: TripFiles, quarantine: str) -> DataFrame:
+    """The records of the files whose header has every column that trips need. The others go to ``quarantine``.
+
+    Raises if that would be all of them.
+    """
     lacking = _checked_headers(delivered).where("NOT header_ok")
     files, example = lacking.agg(F.count("*"), F.min("file_name")).first()
     if not files:
         return delivered.records
-    log.warning("Left out %d file(s) whose header lacks a needed column, such as %s", files, example)
-    return delivered.records.join(lookup_table(lacking), "file_name", "left_anti")
+    if files == delivered.headers.count():
+        raise NoUsableFilesError(f"No header has all the needed columns. Are the cells of {example} quoted?")
+    lacking = lookup_table(lacking)
+    store_records(delivered._replace(records=delivered.records.join(lacking, "file_name", "left_semi")), quarantine)
+    log.warning("The header of %d file(s) lacks a needed column, such as %s; see %s", files, example, quarantine)
+    return delivered.records.join(lacking, "file_name", "left_anti")
 
 
 def ingest_files(delivered: TripFiles, folder: str) -> DataFrame:
-    """Store the good trips and the failed records of CSV files, and account for every file.
-
-    All records of a file fail if its header lacks a column that trips need. The figures come from what was
-    written.
-    """
-    headers = _checked_headers(delivered)
-    errors = F.expr("concat_ws(',', IF(header_ok, NULL, 'header'), nullif(errors, ''))")
-    records = parse_records(with_trip_ids(delivered.records)).join(lookup_table(headers), "file_name")
-    records = records.withColumn("errors", errors).drop("parsed", "header_ok")
-    trips, quarantine = write_with_quarantine(records, F.col("errors") == "", USED_CELLS, folder)
+    """Like :func:`store_records`, and account for every file. The figures come from what was written."""
+    trips, quarantine = store_records(delivered, folder)
     good = trips.groupBy("file_name").agg(
         F.count("*").alias("good"),
         count_total("passengers").alias("passengers"),
@@ -75,8 +95,9 @@ def ingest_files(delivered: TripFiles, folder: str) -> DataFrame:
     )
     failed = quarantine.groupBy("file_name").agg(F.count("*").alias("failed"))
     return (
-        headers.join(good, "file_name", "left")
-        .join(failed, "file_name", "left")
+        _checked_headers(delivered)
+        .join(shuffled(good), "file_name", "left")
+        .join(shuffled(failed), "file_name", "left")
         .fillna(0, ["good", "failed"])
         .selectExpr("file_name", "header_ok", "good + failed AS records", "good", "failed", *good.columns[2:])
     )
@@ -157,7 +178,7 @@ def add_driver_days(table: StoredTable, raw: DataFrame, deliveries: Sequence[dt.
             .groupBy("license", "pickup_date")
             .agg(
                 F.sum("trips").alias("trips"),
-                count_total("passengers").alias("passengers"),
+                F.sum("passengers").alias("passengers"),
                 F.sum("deliveries").alias("deliveries"),
                 F.max("last_delivery").alias("last_delivery"),
             )
@@ -176,22 +197,25 @@ def store_zoned_trips(trips: DataFrame, zones: ZoneIndex, path: str) -> StoredTa
     return table
 
 
-def relabel_zones(table: StoredTable, zones: ZoneIndex, revision: str, days_per_step: int = 128) -> None:
+def relabel_zones(table: StoredTable, zones: ZoneIndex, revision: str, step_bytes: int = BACKFILL_STEP_BYTES) -> None:
     """Bring the zones of :func:`store_zoned_trips` up to a named ``revision`` of the borders.
 
-    Only days on which a trip changes zone are rewritten. Progress is recorded after every step.
+    A scan of the positions finds the days on which a trip changes zone, and only those are rewritten. Progress is
+    recorded after every step of about ``step_bytes`` of stored trips.
     """
-    applied = table.applied()
-    remaining = [day for day in table.partitions() if f"{revision}/{day}" not in applied]
-    for days in batched(remaining, days_per_step):
+
+    def relabelled(days: Sequence[int]) -> DataFrame:
         before = table.read(days).selectExpr("*", "array(pickup_zone, dropoff_zone) AS stored_zones")
-        has_moved = F.expr("array(pickup_zone, dropoff_zone) != stored_zones")
-        after, moved = stage_and_measure(
-            zones.label(before, pickup_zone=PICKUP, dropoff_zone=DROPOFF),
-            days=F.collect_set(F.when(has_moved, table.partition)),
-        )
-        changed = sorted(moved["days"])
-        table.replace(changed, after.where(table.partition.isin(changed)), [f"{revision}/{day}" for day in days])
+        return with_end_zones(before, zones)
+
+    applied, sizes = table.applied(), table.partition_bytes()
+    remaining = [day for day in table.partitions() if f"{revision}/{day}" not in applied]
+    steps = (before // step_bytes for before in accumulate((sizes[day] for day in remaining), initial=0))
+    for _, members in groupby(zip(steps, remaining), itemgetter(0)):
+        days = [day for _, day in members]
+        moved = relabelled(days).where("array(pickup_zone, dropoff_zone) != stored_zones")
+        (changed,) = moved.agg(F.collect_set(table.partition)).first()
+        table.replace(changed, relabelled(changed), [f"{revision}/{day}" for day in days])
 
 
 def zone_changes(zoned: DataFrame) -> DataFrame:

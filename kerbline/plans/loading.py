@@ -1,11 +1,13 @@
-"""Jobs that write tables. Each run writes to a new folder under ``spark.checkpoint.dir``.
+"""Jobs that write tables, to ``output_dir`` or else to a new folder that is logged.
 
-To keep tables in a place of your own, call the functions in ``kerbline.operators.loading`` with its path.
+The incremental jobs go on from where they stopped when they are given the same folder again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import math
 from collections.abc import Callable, Sequence
 from itertools import batched
 
@@ -22,12 +24,15 @@ from kerbline.sources.tables import TRIP_CELLS, read_table, write_table
 from kerbline.sources.trip_csv import restore_trip_csv
 from kerbline.staging import output_folder
 
+log = logging.getLogger(__name__)
+
 DELIVERIES_PER_RUN = 14
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the archived CSV files and read them as one table of text cells, matched by header name."""
-    return restore_trip_csv(read_table(spark, data_dir, "trip_lines"), output_folder(spark, "trip-csv", output_dir)).records
+    folder = output_folder(spark, "trip-csv", output_dir)
+    return restore_trip_csv(read_table(spark, data_dir, "trip_lines"), folder).records
 
 
 _CSV_SQL = f"""
@@ -121,17 +126,26 @@ FROM checked GROUP BY vendor_id, verdict"""
 
 
 def _catch_up(
-    table: StoredTable, raw: DataFrame, merge: Callable[[StoredTable, DataFrame, Sequence[dt.date]], None]
+    table: StoredTable,
+    raw: DataFrame,
+    merge: Callable[[StoredTable, DataFrame, Sequence[dt.date]], None],
+    deliveries_per_run: int,
 ) -> DataFrame:
-    for deliveries in batched(loading.list_deliveries(raw), DELIVERIES_PER_RUN):
+    """Merge the deliveries that the table lacks, in order. Two or more never make a single run."""
+    applied = table.applied()
+    pending = [day for day in loading.list_deliveries(raw) if day.isoformat() not in applied]
+    for deliveries in batched(pending, min(deliveries_per_run, math.ceil(len(pending) / 2)) or 1):
+        log.info("Merging the deliveries from %s to %s", deliveries[0], deliveries[-1])
         merge(table, raw, deliveries)
     return table.read()
 
 
-def latest_trip_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge all deliveries, two weeks per run, into a table in which corrections replace earlier versions."""
+def latest_trip_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries_per_run: int = DELIVERIES_PER_RUN
+) -> DataFrame:
+    """Merge the new deliveries into a table in which corrections replace earlier versions."""
     table = loading.trip_table(spark, output_folder(spark, "trip-table", output_dir))
-    stored = _catch_up(table, inputs.raw_trips(spark, data_dir), loading.merge_trip_versions)
+    stored = _catch_up(table, inputs.raw_trips(spark, data_dir), loading.merge_trip_versions, deliveries_per_run)
     return stored.select("trip_id", "medallion", "license", "pickup_ts", "dropoff_ts", "passengers", "versions")
 
 
@@ -142,10 +156,13 @@ WINDOW trip AS (PARTITION BY medallion, license, pickup_ts,
 QUALIFY row_number() OVER (trip ORDER BY received_at DESC, trip_id DESC) = 1"""
 
 
-def incremental_driver_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add all deliveries, two weeks per run, to a table of trips and passengers per driver and day."""
+def incremental_driver_days(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries_per_run: int = DELIVERIES_PER_RUN
+) -> DataFrame:
+    """Add the new deliveries to a table of trips and passengers per driver and day."""
     table = loading.driver_day_table(spark, output_folder(spark, "driver-days", output_dir))
-    return _catch_up(table, inputs.raw_trips(spark, data_dir), loading.add_driver_days)
+    stored = _catch_up(table, inputs.raw_trips(spark, data_dir), loading.add_driver_days, deliveries_per_run)
+    return stored.withColumn("passengers", F.col("passengers").try_cast("long"))
 
 
 INCREMENTAL_DRIVER_DAYS_SQL = f"""WITH {TRIPS_SQL}
@@ -157,7 +174,8 @@ FROM good WHERE license <> 'null' GROUP BY ALL"""
 def rezoning_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store trips with their boroughs, relabel them for the revised borders and count the ends that moved."""
     good = inputs.good_trips(spark, data_dir).select("trip_id", *trips.TRIP_FIELDS)
-    table = loading.store_zoned_trips(good, inputs.zone_index(spark, data_dir), output_folder(spark, "zoned-trips", output_dir))
+    folder = output_folder(spark, "zoned-trips", output_dir)
+    table = loading.store_zoned_trips(good, inputs.zone_index(spark, data_dir), folder)
     loading.relabel_zones(table, inputs.zone_index(spark, data_dir, inputs.REVISED_BOROUGHS), inputs.REVISED_BOROUGHS)
     return loading.zone_changes(table.read())
 

@@ -1,8 +1,8 @@
 """Jobs that replay stored records through the streaming jobs and return the tables those end up with.
 
 The records reach a landing folder in several batches. The queries stop after each batch and start again from
-their checkpoints, as they do when a scheduler runs them. Everything is written to a new folder under
-``spark.checkpoint.dir``.
+their checkpoints, as they do when a scheduler runs them. Everything is written to ``output_dir``, by default a new
+folder that is logged. A job that is given the same folder again goes on from where it stopped.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from kerbline.functions.measures import as_utc, count_total, date_of
 from kerbline.plans import inputs
 from kerbline.plans.inputs_sql import ROUTES_SQL, SPEEDS_SQL, TRIPS_SQL, great_circle_sql, waits_sql, zoned_trips_sql
 from kerbline.sources.tables import TRIP_CELLS, read_table, table_bytes
-from kerbline.staging import new_folder
+from kerbline.staging import output_folder
 from kerbline.streaming import jobs
 from kerbline.streaming.runner import drain, read_landing, replay
 
@@ -38,12 +38,13 @@ def _state_partitions(spark: SparkSession, data_dir: str) -> int:
 def _replayed(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None,
     build: Callable[..., jobs.StreamJob],
     *arguments: object,
     tables: Sequence[str] = ("raw_trips",),
 ) -> DataFrame:
     """The result of the job ``build(*streams, *arguments, folder)`` once all of ``tables`` has passed through it."""
-    folder = new_folder(spark, "stream")
+    folder = output_folder(spark, "stream", output_dir)
     # Routes have no time of arrival. In hash order some come before their trip and some after.
     orders = {"raw_trips": F.unix_micros(as_utc("received_at")), "trip_routes": F.hash("trip_id")}
     landing = {name: f"{folder}/landing/{name}" for name in tables}
@@ -56,9 +57,10 @@ def _replayed(
     return job.result()
 
 
-def ingested_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingested_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the records without resent copies, then count the stored trips and passengers per date."""
-    by_date = _replayed(spark, data_dir, jobs.ingest_trips).groupBy(date_of("pickup_ts").alias("pickup_date"))
+    stored = _replayed(spark, data_dir, output_dir, jobs.ingest_trips)
+    by_date = stored.groupBy(date_of("pickup_ts").alias("pickup_date"))
     return by_date.agg(F.count("*").alias("trips"), count_total("passengers").alias("passengers"))
 
 
@@ -67,9 +69,9 @@ SELECT pickup_date, count(*) AS trips, CAST(sum(passengers) AS BIGINT) AS passen
 FROM (SELECT DISTINCT {", ".join(TRIP_CELLS)}, pickup_date, passengers FROM good) GROUP BY ALL"""
 
 
-def hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_pickups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the timely pickups and their passengers per borough and clock hour."""
-    return _replayed(spark, data_dir, jobs.hourly_pickups, inputs.zone_index(spark, data_dir))
+    return _replayed(spark, data_dir, output_dir, jobs.hourly_pickups, inputs.zone_index(spark, data_dir))
 
 
 HOURLY_PICKUPS_SQL = f"""WITH {zoned_trips_sql()}
@@ -78,9 +80,9 @@ SELECT pickup_zone AS zone, date_trunc('hour', pickup_ts) AS hour_start, count(*
 FROM zoned WHERE pickup_zone <> 'NA' AND {_TIMELY_SQL} GROUP BY ALL"""
 
 
-def sliding_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_speeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow each borough's mean speed over an hour, every quarter of an hour."""
-    return _replayed(spark, data_dir, jobs.sliding_speeds, inputs.zone_index(spark, data_dir))
+    return _replayed(spark, data_dir, output_dir, jobs.sliding_speeds, inputs.zone_index(spark, data_dir))
 
 
 SLIDING_SPEEDS_SQL = f"""WITH {zoned_trips_sql()}, {SPEEDS_SQL}
@@ -90,9 +92,9 @@ FROM (SELECT zone, pickup_ts, speed_kmh, unnest([0, 15, 30, 45]) AS earlier FROM
 GROUP BY ALL"""
 
 
-def driver_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_passengers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow every driver's passengers per day worked."""
-    return _replayed(spark, data_dir, jobs.driver_passengers)
+    return _replayed(spark, data_dir, output_dir, jobs.driver_passengers)
 
 
 DRIVER_PASSENGERS_SQL = f"""WITH {TRIPS_SQL}
@@ -101,9 +103,9 @@ SELECT license, count(*) AS trips, CAST(sum(passengers) AS BIGINT) AS passengers
 FROM good WHERE license <> 'null' GROUP BY ALL"""
 
 
-def daily_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_waits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the wait for the next fare per borough and day, while trips arrive out of order."""
-    return _replayed(spark, data_dir, jobs.daily_waits, inputs.zone_index(spark, data_dir))
+    return _replayed(spark, data_dir, output_dir, jobs.daily_waits, inputs.zone_index(spark, data_dir))
 
 
 DAILY_WAITS_SQL = f"""WITH {zoned_trips_sql()}, {waits_sql(f"(FROM zoned_clean WHERE {_TIMELY_SQL})")}
@@ -112,9 +114,9 @@ SELECT dropoff_zone AS zone, CAST(dropoff_ts AS DATE) AS dropoff_date, count(*)
 FROM short_waits GROUP BY ALL"""
 
 
-def matched_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match records with their routes as both arrive, to compare the metered with the driven distance."""
-    return _replayed(spark, data_dir, jobs.match_routes, tables=("raw_trips", "trip_routes"))
+    return _replayed(spark, data_dir, output_dir, jobs.match_routes, tables=("raw_trips", "trip_routes"))
 
 
 MATCHED_ROUTES_SQL = f"""WITH {TRIPS_SQL}, {ROUTES_SQL},

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Collection
 from typing import Any
 
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.sources import files
-from kerbline.staging import stage_and_measure
+from kerbline.staging import shuffled, stage_and_measure
+
+MAX_WRITES_PER_PARTITION = 16
 
 
 class StoredTable:
@@ -44,20 +46,30 @@ class StoredTable:
         """The partitions that hold rows."""
         return sorted({part for part, _ in self._manifest()["parts"]})
 
+    def partition_bytes(self) -> Counter[int]:
+        """The stored size of each partition."""
+        sizes = Counter()
+        for part, folder in self._folders():
+            sizes[part] += files.stored_bytes(self.spark, folder)
+        return sizes
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of some partitions, or of all."""
-        paths = [
-            f"{self.path}/data/{write}/part={part}"
-            for part, write in self._manifest()["parts"]
-            if partitions is None or part in partitions
-        ]
+        paths = [folder for part, folder in self._folders() if partitions is None or part in partitions]
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def append(self, rows: DataFrame, labels: Collection[str]) -> None:
-        """Add rows."""
-        self.replace((), rows, labels)
+    def append(
+        self, rows: DataFrame, labels: Collection[str], compact: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows. Partitions that have gathered many appends are rewritten with them, through ``compact``."""
+        writes = Counter(part for part, _ in self._folders())
+        scattered = {part for part, count in writes.items() if count >= MAX_WRITES_PER_PARTITION}
+        if scattered:
+            stored = self.read(scattered)
+            rows = rows.select(*self.schema.names).unionByName(compact(stored) if compact else stored)
+        self.replace(scattered, rows, labels)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], labels: Collection[str]
@@ -69,7 +81,7 @@ class StoredTable:
 
     def upsert(self, changes: DataFrame, key: list[str], labels: Collection[str]) -> None:
         """Insert rows, in place of stored ones with the same ``key``."""
-        self.merge(changes, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new), labels)
+        self.merge(changes, lambda stored, new: stored.join(shuffled(new), key, "anti").unionByName(new), labels)
 
     def replace(self, partitions: Collection[int], rows: DataFrame, labels: Collection[str]) -> None:
         """Drop some partitions and add rows in one step. Does nothing if all ``labels`` are applied."""
@@ -100,6 +112,9 @@ class StoredTable:
             if f"{write}/{part}" not in current
         ]
 
+    def _folders(self) -> list[tuple[int, str]]:
+        return [(part, f"{self.path}/data/{write}/part={part}") for part, write in self._manifest()["parts"]]
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:012d}.json"
 

@@ -25,6 +25,8 @@ from kerbline.operators.trips import DROPOFF, clean_trips, good_trips, keep_fail
 from kerbline.operators.zones import ZoneIndex
 from kerbline.sources.stored_table import StoredTable
 from kerbline.sources.tables import TRIP_CELLS
+from kerbline.staging import stage
+from kerbline.streaming.route_matcher import match_once
 from kerbline.streaming.runner import append_to
 from kerbline.streaming.wait_ledger import WaitLedger
 
@@ -53,18 +55,17 @@ def _with_watermark(timely: DataFrame) -> DataFrame:
     return timely.withWatermark("pickup_ts", f"{MAX_DELAY_HOURS + 1} hours")
 
 
-def _first_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key over the whole life of the stream.
+def _thinned(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the repeats of a key within each Arrow batch.
 
-    Streaming deduplication has no map-side step, so a flood of copies would all reach one task. Dropping the
-    repeats within each Arrow batch first keeps that from happening.
+    Stateful streaming has no map-side step, so without this a flood of copies would all reach one task.
     """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
-    return rows.mapInArrow(distinct, rows.schema).dropDuplicates([key])
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def _appended(rows: DataFrame, folder: str, name: str, *more: DataStreamWriter) -> StreamJob:
@@ -92,7 +93,8 @@ def ingest_trips(raw: DataFrame, folder: str) -> StreamJob:
     digest of every record and has no watermark.
     """
     digest = F.unhex(F.sha2(F.to_json(F.array(*TRIP_CELLS)), 256))
-    distinct = _first_copies(good_trips(raw.withColumn("digest", digest)), "digest").drop("digest")
+    digested = _thinned(good_trips(raw.withColumn("digest", digest)), "digest")
+    distinct = digested.dropDuplicates(["digest"]).drop("digest")
     return _appended(distinct, folder, "trips", append_to(keep_failed(parse_records(raw)), folder, "quarantine"))
 
 
@@ -117,10 +119,11 @@ def sliding_speeds(raw: DataFrame, zones: ZoneIndex, folder: str) -> StreamJob:
     return _upserted(means, folder, "zone_speeds", ["zone", "period_start"], epoch_day("period_start") / 7)
 
 
-def driver_passengers(raw: DataFrame, folder: str, buckets: int = 8) -> StreamJob:
+def driver_passengers(raw: DataFrame, folder: str) -> StreamJob:
     """Keep each licence's ``trips``, ``passengers``, ``active_days`` and ``per_day``. No record is too late.
 
-    A licence's state is two counts and its set of dates, however many trips it has.
+    A licence's state is two counts and its set of dates, however many trips it has. A batch appends only the
+    drivers that it changed. Readers take each one's latest row, and older rows go when the table is compacted.
     """
     totals = (
         good_trips(raw)
@@ -133,7 +136,15 @@ def driver_passengers(raw: DataFrame, folder: str, buckets: int = 8) -> StreamJo
         )
         .withColumn("per_day", F.col("passengers") / F.col("active_days"))
     )
-    return _upserted(totals, folder, "drivers", ["license"], F.pmod(F.xxhash64("license"), F.lit(buckets)))
+
+    def latest(versions: DataFrame) -> DataFrame:
+        # Every change adds a trip, so the count of trips orders a driver's rows.
+        figures = F.max(F.struct("trips", "passengers", "active_days", "per_day")).alias("figures")
+        return versions.groupBy("license").agg(figures).select("license", "figures.*")
+
+    table = StoredTable(raw.sparkSession, f"{folder}/drivers", totals.schema, F.lit(0), labels_kept=1)
+    query = _each_batch(totals, folder, "drivers", lambda batch, label: table.append(stage(batch), [label], latest))
+    return StreamJob([query], lambda: latest(table.read()))
 
 
 def daily_waits(raw: DataFrame, zones: ZoneIndex, folder: str) -> StreamJob:
@@ -148,8 +159,8 @@ def match_routes(raw: DataFrame, routes: DataFrame, folder: str) -> StreamJob:
     """Append ``metered_km`` and ``route_km`` once for each trip that has both a record and a readable route.
 
     The two may arrive arbitrarily far apart, so there is no watermark. Routes are reduced to their length
-    before they enter the state.
+    before they enter the state, and a matched trip leaves one bit behind.
     """
     metered = good_trips(raw).select("trip_id", "license", miles_to_km("distance_miles").alias("metered_km"))
     driven = readable(decode_geometry_collections(routes)).select("trip_id", route_km().alias("route_km"))
-    return _appended(metered.join(_first_copies(driven, "trip_id"), "trip_id"), folder, "matches")
+    return _appended(match_once(metered, _thinned(driven, "trip_id")), folder, "matches")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from kerbline.session import changed_settings
 from kerbline.sources import files
 from kerbline.sources.tables import SCHEMAS
 
@@ -47,7 +48,7 @@ def drain(spark: SparkSession, queries: Sequence[DataStreamWriter], state_partit
     running = []
     try:
         # A query copies the session's settings when it starts, so they can be put back right afterwards.
-        with _changed_settings(spark, STATE_SETTINGS | partitions):
+        with changed_settings(spark, STATE_SETTINGS | partitions):
             for query in queries:
                 running.append(query.trigger(availableNow=True).start())
         for query in running:
@@ -57,36 +58,29 @@ def drain(spark: SparkSession, queries: Sequence[DataStreamWriter], state_partit
             query.stop()
 
 
-@contextmanager
-def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def replay(rows: DataFrame, folder: str, position: Column, batches: int) -> Iterator[int]:
     """Copy a table into a landing folder in about equal batches, ordered by a long ``position``.
 
-    Yields after each batch, so that the caller can process it before the next one arrives.
+    Yields after each batch, so that the caller can process it before the next one arrives. A replay that was
+    stopped goes on with the batches that are still waiting.
     """
     spark, waiting = rows.sparkSession, f"{folder}-waiting"
-    shares = [step / batches for step in range(1, batches + 1)]
-    count, limits = rows.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
-    batch_no = sum(((position > limit).cast("int") for limit in (limits or [])[:-1]), F.lit(0))
-    # Enough files for every core to share in reading each batch.
-    rows_per_file = max(count // (batches * spark.sparkContext.defaultParallelism), MIN_ROWS_PER_FILE)
-    writer = rows.withColumn("batch", batch_no).write.option("maxRecordsPerFile", rows_per_file)
-    writer.partitionBy("batch").parquet(waiting)
+    if not files.exists(spark, waiting):
+        draft = f"{waiting}-{uuid.uuid4().hex}"
+        _write_batches(rows, draft, position, batches)
+        files.move(spark, draft, waiting)
     files.make_folder(spark, folder)
     for batch in range(batches):
         if files.exists(spark, f"{waiting}/batch={batch}"):
             files.move(spark, f"{waiting}/batch={batch}", f"{folder}/batch-{batch}")
         yield batch
+
+
+def _write_batches(rows: DataFrame, folder: str, position: Column, batches: int) -> None:
+    shares = [step / batches for step in range(1, batches + 1)]
+    count, limits = rows.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
+    batch_no = sum(((position > limit).cast("int") for limit in (limits or [])[:-1]), F.lit(0))
+    # Enough files for every core to share in reading each batch.
+    rows_per_file = max(count // (batches * rows.sparkSession.sparkContext.defaultParallelism), MIN_ROWS_PER_FILE)
+    writer = rows.withColumn("batch", batch_no).write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy("batch").parquet(folder)

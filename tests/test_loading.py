@@ -1,17 +1,31 @@
 """CSV files, stored tables, and jobs that are stopped and run again."""
 
 import datetime as dt
+import logging
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbline.operators import loading, trips
 from kerbline.plans import loading as jobs
-from kerbline.sources import files
+from kerbline.sources import files, stored_table
 from kerbline.sources.stored_table import StoredTable
 from kerbline.sources.tables import TRIP_CELLS, read_table
 from kerbline.sources.trip_csv import read_trip_csv, restore_trip_csv
-from tests.builders import NOON, assert_same, box, frame, record, records, stops_once, tuples, write_tables, zone_index
+from tests.builders import (
+    NOON,
+    assert_same,
+    box,
+    collection,
+    feature,
+    frame,
+    record,
+    records,
+    stops_once,
+    tuples,
+    write_tables,
+    zone_index,
+)
 
 HEADER = ",".join(TRIP_CELLS)
 
@@ -139,13 +153,45 @@ def test_backfill_resumes_and_leaves_unchanged_days_alone(spark, tmp_path):
     old = zone_index(spark, [("a", box(0, 0, 2, 2))])
     new = zone_index(spark, [("a", box(0, 0, 1.2, 2)), ("b", box(1.2, 0, 3, 2))])
     table = loading.store_zoned_trips(trips.good_trips(records(spark, rows)), old, str(tmp_path))
-    loading.relabel_zones(table, new, "reform", days_per_step=2)
+    loading.relabel_zones(table, new, "reform", step_bytes=1)
     assert len(table.superseded_folders()) == 2
     with stops_once(after=1), pytest.raises(OSError):
-        loading.relabel_zones(table, new, "recheck", days_per_step=2)
+        loading.relabel_zones(table, new, "recheck", step_bytes=1)
     loading.relabel_zones(table, new, "recheck")
     assert tuples(loading.zone_changes(table.read())) == [
         ("NA", "b", 1, 0, True),
         ("a", "a", 2, 1, False),
         ("a", "b", 0, 2, True),
     ]
+
+
+@pytest.mark.parametrize(
+    "job, query, merged_later",
+    [
+        (jobs.latest_trip_versions, jobs.LATEST_TRIP_VERSIONS_SQL, [12, 13]),
+        (jobs.incremental_driver_days, jobs.INCREMENTAL_DRIVER_DAYS_SQL, [12, 13]),
+        (jobs.rezoning_backfill, jobs.ZONE_CHANGES_SQL, []),
+    ],
+    ids=["trip versions", "driver days", "backfill"],
+)
+def test_a_stopped_job_resumes_in_its_folder(spark, sql, tmp_path, caplog, job, query, merged_later):
+    layers = {"borough": box(0, 0, 2, 2), "borough_revised": box(0, 0, 1.2, 2)}
+    boundaries = [(name, name, collection(feature(one, name="a", cartodb_id=1))) for name, one in layers.items()]
+    data_dir, folder = write_tables(tmp_path, raw_trips=DELIVERED, boundary_files=boundaries), tmp_path / "table"
+    with stops_once(after=1), pytest.raises(OSError):
+        job(spark, data_dir, str(folder))
+    with caplog.at_level(logging.INFO, "kerbline"):
+        caplog.clear()
+        assert_same(job(spark, data_dir, str(folder)), sql(query, data_dir))
+    assert str(folder) in caplog.text
+    assert [entry.args[0].day for entry in caplog.records if entry.msg.startswith("Merging")] == merged_later
+    assert len(list(folder.glob("manifests/*.json"))) == 1 + max(len(merged_later), 1)
+
+
+def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_WRITES_PER_PARTITION", 2)
+    table = StoredTable(spark, str(tmp_path), spark.range(1).schema, F.lit(0))
+    for number in range(5):
+        table.append(spark.range(number, number + 1), [str(number)])
+        assert len(table.read().inputFiles()) <= 2
+    assert tuples(table.read()) == [(number,) for number in range(5)]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbline.plans import streams
+from kerbline.sources import stored_table
 from kerbline.sources.tables import SCHEMAS
 from kerbline.streaming import jobs
 from kerbline.streaming.runner import STATE_SETTINGS, drain, read_landing
@@ -123,3 +124,32 @@ def test_routes_match_once_whichever_side_comes_first(spark, tmp_path):
     routes.deliver(route(1, shape("Point", [0, 0])), route(3, north))
     drain(spark, job.queries, 2)
     assert tuples(job.result(), "trip_id", "route_km") == [(1, 0.0), (2, 0.0), (3, pytest.approx(222.38985))]
+    state = spark.read.format("statestore").load(f"{tmp_path}/progress/matches")
+    waiting = tuples(state, "value.groupState.trip_id", "value.groupState.route_id")
+    assert waiting == [([5], [4])]
+
+
+def test_a_batch_writes_only_the_drivers_that_it_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_WRITES_PER_PARTITION", 2)
+    landing = Landing(spark, tmp_path)
+    job = jobs.driver_passengers(landing.stream, str(tmp_path))
+
+    def rows_written_after(*rows):
+        landing.deliver(*rows)
+        drain(spark, job.queries, 2)
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("drivers/data/*/*/*.parquet"))
+
+    assert rows_written_after(*(record(n, hack_license=str(n)) for n in range(50))) == 50
+    assert rows_written_after(record(50, DAY, hack_license="7"), record(51, hack_license="8")) == 52
+    # The third batch finds the table due for compaction, which drops the two superseded rows.
+    assert rows_written_after(record(52, hack_license="7")) == 52 + 51
+    assert job.result().count() == 50
+    assert tuples(job.result().where("trips > 1")) == [("7", 3, 3, 2, 1.5), ("8", 2, 2, 1, 2.0)]
+
+
+def test_a_stopped_replay_resumes_in_its_folder(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_trips=[record(n, n * DAY) for n in range(6)])
+    with stops_once(after=1), pytest.raises(StreamingQueryException):
+        streams.driver_passengers(spark, data_dir, f"{tmp_path}/stream")
+    assert tuples(streams.driver_passengers(spark, data_dir, f"{tmp_path}/stream")) == [("ann", 6, 6, 6, 1.0)]
+    assert len(list(tmp_path.glob("stream/drivers/manifests/*.json"))) == streams.BATCHES
