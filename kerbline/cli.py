@@ -5,21 +5,31 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
+import os
 import pkgutil
+import tempfile
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbline import plans
-from kerbline.operators.loading import usable_records
+from kerbline.operators import prepared
+from kerbline.operators.loading import NoUsableFilesError, usable_records
+from kerbline.operators.zones import NoZonesError, Zoning, load_zones
 from kerbline.plans import inputs
 from kerbline.plans.reports import report_on
-from kerbline.session import build_session
-from kerbline.sources.geojson_files import read_geojson_files
+from kerbline.session import build_session, changed_settings
+from kerbline.sources.files import publish_text
+from kerbline.sources.geojson_files import read_boundary_files
 from kerbline.sources.tables import TRIP_CELLS, table_path
-from kerbline.sources.trip_csv import read_trip_csv, with_trip_ids
+from kerbline.sources.trip_csv import TripFiles, read_trip_csv, with_trip_ids
+from kerbline.staging import LOCAL_SCRATCH_VARIABLE, output_folder
+
+_NOW = "convert_timezone('UTC', localtimestamp())"
+RECEIVED_AT = {"now": _NOW, "dropoff": f"coalesce(try_cast(dropoff_datetime AS TIMESTAMP_NTZ), {_NOW})"}
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -35,9 +45,12 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, plain, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    session, zones, plain, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    zones.add_argument("--label", help="the property that names a zone (default: name)")
+    zones.add_argument("--priority", help="the property that orders zones (default: cartodb_id)")
     plain.add_argument("--trips", required=True, help="a trip CSV file, folder or glob")
+    plain.add_argument("--quoted", action="store_true", help="cells may stand in double quotes")
     plain.add_argument("--boundaries", required=True, help="a FeatureCollection file, folder or glob of boroughs")
     result.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
     result.add_argument("--show", type=int, default=50, help="how many rows to show (default: %(default)s)")
@@ -46,40 +59,80 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the ready-made jobs")
 
-    run = commands.add_parser("run", parents=[session, result], help="run a ready-made job")
+    def command(name: str, handler: Callable, purpose: str, *shared: argparse.ArgumentParser):
+        added = commands.add_parser(name, parents=[session, *shared], help=purpose)
+        added.set_defaults(handler=handler)
+        return added
+
+    run = command("run", _run, "run a ready-made job", zones, result)
     run.add_argument("job", choices=available_jobs(), metavar="job", help="a name that 'kerbline jobs' lists")
     run.add_argument("--data", required=True, help="the folder of input tables")
+    run.add_argument("--folder", help="where the job keeps its own files and tables; name it again to resume")
 
-    load = commands.add_parser("load", parents=[session, plain], help="turn plain files into a folder of tables")
+    load = command("load", _load, "turn plain files into a folder of tables", zones, plain)
     load.add_argument("--districts", help="FeatureCollections of a finer zoning than the boroughs")
     load.add_argument("--data", required=True, help="the folder in which to create the tables")
-
-    report = commands.add_parser("report", parents=[session, plain, result], help="report on plain files")
-    report.add_argument("--label", default="name", help="the property that names a zone (default: %(default)s)")
-    report.add_argument("--priority", default="cartodb_id", help="the one that orders zones (default: %(default)s)")
+    load.add_argument(
+        "--received-at",
+        choices=RECEIVED_AT,
+        default="dropoff",
+        help="when the records count as received; streams ignore those over a day late (default: %(default)s)",
+    )
+
+    command("report", _report, "report on plain files", zones, plain, result)
+    prepare = command("prepare", _prepare, "parse plain files and index the zones once", zones, plain)
+    prepare.add_argument("--folder", required=True, help="a new folder for the prepared tables")
+    analyse = command("analyse", _analyse, "answer one question from prepared tables", result)
+    analyse.add_argument("analysis", choices=prepared.ANALYSES)
+    analyse.add_argument("--folder", required=True, help="the folder that 'prepare' filled")
     return parser
 
 
-def _boundary_files(spark: SparkSession, path: str, layer: str) -> DataFrame:
-    files = read_geojson_files(spark, path)
-    return files.select(F.col("file_path").alias("file_name"), F.lit(layer).alias("layer"), "geojson")
+def _zone_properties(options: argparse.Namespace) -> dict[str, str]:
+    return {role: name for role in inputs.ZONE_PROPERTY_SETTINGS if (name := getattr(options, role))}
+
+
+def _boroughs(spark: SparkSession, options: argparse.Namespace) -> Zoning:
+    files = read_boundary_files(spark, options.boundaries, inputs.BOROUGHS)
+    return load_zones(files, **_zone_properties(options)).required()
+
+
+def _delivered(spark: SparkSession, options: argparse.Namespace) -> TripFiles:
+    return read_trip_csv(spark, options.trips, quoted=options.quoted)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    records = with_trip_ids(usable_records(read_trip_csv(spark, options.trips)))
-    received = "convert_timezone('UTC', localtimestamp()) AS received_at"
+    paths = {inputs.BOROUGHS: options.boundaries, inputs.DISTRICTS: options.districts}
+    layers = [read_boundary_files(spark, path, layer) for layer, path in paths.items() if path]
+    for files in layers:
+        load_zones(files, **_zone_properties(options)).required()
+    records = with_trip_ids(usable_records(_delivered(spark, options), f"{options.data}/quarantine"))
+    received = f"{RECEIVED_AT[options.received_at]} AS received_at"
     records.selectExpr("trip_id", *TRIP_CELLS, received).write.parquet(table_path(options.data, "raw_trips"))
-    boundaries = _boundary_files(spark, options.boundaries, inputs.BOROUGHS)
-    if options.districts:
-        boundaries = boundaries.union(_boundary_files(spark, options.districts, inputs.DISTRICTS))
-    boundaries.write.parquet(table_path(options.data, "boundary_files"))
+    reduce(DataFrame.union, layers).write.parquet(table_path(options.data, "boundary_files"))
+    publish_text(spark, f"{options.data}/{inputs.ZONE_PROPERTIES_FILE}", json.dumps(_zone_properties(options)))
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.show, truncate=60)
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    job = available_jobs()[options.job]
+    if options.folder and "output_dir" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.job} keeps no files, so it takes no --folder")
+    chosen = {inputs.ZONE_PROPERTY_SETTINGS[role]: name for role, name in _zone_properties(options).items()}
+    with changed_settings(spark, {**chosen, inputs.REQUIRE_ZONES_SETTING: "true"}):
+        return job(spark, options.data, **({"output_dir": options.folder} if options.folder else {}))
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    boroughs = _boroughs(spark, options)
+    return report_on(usable_records(_delivered(spark, options), output_folder(spark, "quarantine")), boroughs)
+
+
+def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
+    prepared.prepare(_delivered(spark, options), _boroughs(spark, options), options.folder)
+
+
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return prepared.analyse(spark, options.folder, options.analysis)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -91,12 +144,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(options.master)
-    if options.command == "load":
-        _load(spark, options)
-    elif options.command == "run":
-        _deliver(available_jobs()[options.job](spark, options.data), options)
+    os.environ.setdefault(LOCAL_SCRATCH_VARIABLE, os.path.join(tempfile.gettempdir(), f"kerbline-{os.getpid()}"))
+    try:
+        result = options.handler(SparkSession.getActiveSession() or build_session(options.master), options)
+    except (NoZonesError, NoUsableFilesError) as error:
+        raise SystemExit(str(error)) from None
+    if result is None:
+        return
+    if options.output:
+        result.write.parquet(options.output)
     else:
-        records = usable_records(read_trip_csv(spark, options.trips))
-        boundaries = _boundary_files(spark, options.boundaries, inputs.BOROUGHS)
-        _deliver(report_on(records, boundaries, options.label, options.priority), options)
+        result.show(options.show, truncate=60)

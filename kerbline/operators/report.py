@@ -57,21 +57,25 @@ def standard_report(trips: DataFrame, zones: ZoneIndex) -> DataFrame:
     )
     per_driver = drivers.per_active_day(days.where(drivers.has_driver()))
     sections = [
-        _section("licenses", drivers.count_licenses(days), "'all'", "drivers"),
-        _section("speed", speed.rank_zones(speeds, FASTEST_ZONES), "zone", "trips", mean="avg_speed_kmh"),
-        _section("peak_hour", demand.peak_hours(hours), "zone", "trips", hour="pickup_hour"),
-        _section("passengers", per_driver, "license", "passengers", mean="per_day"),
+        section("licenses", drivers.count_licenses(days), "'all'", "drivers"),
+        section("speed", speed.rank_zones(speeds, FASTEST_ZONES), "zone", "trips", mean="avg_speed_kmh"),
+        section("peak_hour", demand.peak_hours(hours), "zone", "trips", hour="pickup_hour"),
+        section("passengers", per_driver, "license", "passengers", mean="per_day"),
     ]
-    return reduce(DataFrame.unionByName, sections)
+    return reduce(DataFrame.unionByName, sections).drop("stddev")
 
 
-def _section(name: str, rows: DataFrame, subject: str, total: str, hour: str = "NULL", mean: str = "NULL") -> DataFrame:
+def section(
+    name: str, rows: DataFrame, subject: str, total: str, hour: str = "NULL", mean: str = "NULL", stddev: str = "NULL"
+) -> DataFrame:
+    """Rows in the columns that all sections share, each given as SQL."""
     return rows.selectExpr(
         f"'{name}' AS section",
         f"{subject} AS subject",
         f"bigint({hour}) AS pickup_hour",
         f"{total} AS total",
         f"double({mean}) AS mean",
+        f"double({stddev}) AS stddev",
     )
 
 

@@ -43,14 +43,16 @@ def number_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def waits_after(trips: DataFrame, of_next: Sequence[str] = (), key: Sequence[str] = ("license",)) -> DataFrame:
+def waits_after(
+    trips: DataFrame, of_next: Sequence[str] = (), key: Sequence[str] = ("license",), order: Sequence[str] = TRIP_ORDER
+) -> DataFrame:
     """Every trip that has a next one, with ``wait_secs`` from its drop-off to that pickup.
 
     Waits can be negative. The next trip's ``trip_id``, ``pickup_ts`` and columns ``of_next`` are added
-    with the prefix ``next_``.
+    with the prefix ``next_``. Another ``order`` must also end in ``trip_id``.
     """
     following = {f"next_{column}": column for column in (*TRIP_ORDER, *of_next)}
-    paired = look_ahead(_licensed(trips), key, TRIP_ORDER, following).where(F.isnotnull("next_trip_id"))
+    paired = look_ahead(_licensed(trips), key, order, following).where(F.isnotnull("next_trip_id"))
     return paired.withColumn("wait_secs", seconds_between("dropoff_ts", "next_pickup_ts"))
 
 

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators import features, trips
 from kerbline.operators.zones import ZoneIndex, Zoning, load_zones
+from kerbline.sources.files import exists, read_text
 from kerbline.sources.tables import read_documents, read_table, table_bytes
 
 BOROUGHS, REVISED_BOROUGHS, DISTRICTS = "borough", "borough_revised", "district"
 
+# The properties that name and order the zones: as a data folder records them, and as settings that go before that.
+ZONE_PROPERTIES_FILE = "zone_properties.json"
+ZONE_PROPERTY_SETTINGS = {"label": "spark.kerbline.zoneLabel", "priority": "spark.kerbline.zonePriority"}
+REQUIRE_ZONES_SETTING = "spark.kerbline.requireZones"
+
 TRIP_BYTES_PER_CELL = 700
 MAX_INDEX_CELLS = 200_000
 
@@ -30,9 +38,19 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.clean_trips(good_trips(spark, data_dir))
 
 
+def zone_properties(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The ``label`` and ``priority`` with which to load a folder's zones, where they are not the usual ones."""
+    path = f"{data_dir}/{ZONE_PROPERTIES_FILE}"
+    recorded = json.loads(read_text(spark, path)) if exists(spark, path) else {}
+    chosen = {role: spark.conf.get(setting, None) for role, setting in ZONE_PROPERTY_SETTINGS.items()}
+    return recorded | {role: name for role, name in chosen.items() if name}
+
+
 def zoning(spark: SparkSession, data_dir: str, layer: str = BOROUGHS) -> Zoning:
     """The ranked zones of one layer of the boundary files."""
-    return load_zones(read_table(spark, data_dir, "boundary_files").where(F.col("layer") == layer))
+    files = read_table(spark, data_dir, "boundary_files").where(F.col("layer") == layer)
+    loaded = load_zones(files, **zone_properties(spark, data_dir))
+    return loaded.required() if spark.conf.get(REQUIRE_ZONES_SETTING, "false") == "true" else loaded
 
 
 def zone_index(spark: SparkSession, data_dir: str, layer: str = BOROUGHS) -> ZoneIndex:

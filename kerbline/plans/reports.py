@@ -4,37 +4,35 @@ from __future__ import annotations
 
 import sys
 from contextlib import redirect_stdout
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kerbline.operators import features, report, trips
-from kerbline.operators.zones import load_zones
+from kerbline.operators import features, prepared, report, trips
+from kerbline.operators.zones import Zoning
 from kerbline.plans import demand, drivers, inputs, speed
 from kerbline.plans.inputs_sql import SPEEDS_SQL, waits_sql, zoned_trips_sql
 from kerbline.sources.tables import read_table
+from kerbline.sources.trip_csv import restore_trip_csv
 from kerbline.staging import output_folder, stage
 
 PREVIEW_ROWS = 10
 
 
-def report_on(
-    raw: DataFrame, boundary_files: DataFrame, label: str = "name", priority: str = "cartodb_id"
-) -> DataFrame:
-    """The standard report for any meter records and one layer of boundary files.
+def report_on(raw: DataFrame, zoning: Zoning) -> DataFrame:
+    """The standard report for any meter records and one layer of zones.
 
     A few good trips are shown on standard error first, so that a wrong input is noticed early.
     """
     good = trips.good_trips(raw)
     with redirect_stdout(sys.stderr):
         good.select(*trips.TRIP_FIELDS).show(PREVIEW_ROWS)
-    return report.standard_report(good, load_zones(boundary_files, label, priority).index())
+    return report.standard_report(good, zoning.index())
 
 
 def taxi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences, speed and peak hour per borough, and passengers per driver and day, from one pass over the trips."""
-    boroughs = read_table(spark, data_dir, "boundary_files").where(F.col("layer") == inputs.BOROUGHS)
-    return report_on(inputs.raw_trips(spark, data_dir), boroughs)
+    return report_on(inputs.raw_trips(spark, data_dir), inputs.zoning(spark, data_dir))
 
 
 TAXI_REPORT_SQL = f"""
@@ -46,6 +44,14 @@ UNION ALL SELECT 'peak_hour', zone, pickup_hour, trips, NULL FROM ({demand.PEAK_
 UNION ALL SELECT 'passengers', license, NULL, passengers, per_day FROM ({drivers.PER_ACTIVE_DAY_SQL})"""
 
 
+def stored_analyses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parse the CSV files and index the boroughs once, then answer all four questions from what was stored."""
+    folder = output_folder(spark, "prepared-trips", output_dir)
+    delivered = restore_trip_csv(read_table(spark, data_dir, "trip_lines"), f"{folder}/csv")
+    prepared.prepare(delivered, inputs.zoning(spark, data_dir), folder)
+    return reduce(DataFrame.unionByName, (prepared.analyse(spark, folder, name) for name in prepared.ANALYSES))
+
+
 def district_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the districts as one FeatureCollection with demand, speed and wait figures as properties."""
     districts = inputs.zoning(spark, data_dir, inputs.DISTRICTS)

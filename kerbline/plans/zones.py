@@ -19,7 +19,7 @@ def priority_order(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Rejected files are logged, and listed with their problem in ``output_dir``.
     """
-    zoning = load_zones(read_documents(spark, data_dir, "boundary_files"))
+    zoning = load_zones(read_documents(spark, data_dir, "boundary_files"), **inputs.zone_properties(spark, data_dir))
     zoning.rejected.write.parquet(output_folder(spark, "rejected-boundaries", output_dir))
     return zoning.zones.select("file_name", "feature_pos", "layer", "zone", "priority", "area", "zone_rank")
 

@@ -24,6 +24,12 @@ def read_geojson_files(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("_metadata.file_path", "_metadata.file_name", "value AS geojson")
 
 
+def read_boundary_files(spark: SparkSession, path: str, layer: str) -> DataFrame:
+    """The files of one zoning as rows of ``file_name``, ``layer`` and ``geojson``."""
+    files = read_geojson_files(spark, path)
+    return files.select(F.col("file_path").alias("file_name"), F.lit(layer).alias("layer"), "geojson")
+
+
 def read_geojson_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``file_path``, ``file_name`` and ``geojson`` per non-blank line. Large files are split."""
     lines = spark.read.text(path, recursiveFileLookup=True).where("trim(value) != ''")

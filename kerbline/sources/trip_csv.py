@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.sources.tables import TRIP_CELLS
-from kerbline.staging import lookup_table, with_columns_once
+from kerbline.staging import lookup_table, shuffled, with_columns_once
 
 LINES_PER_PART = 500_000
+QUOTED_NAMES = """transform(regexp_extract_all(header || ',', '((?:"[^"]*+"|[^,])*+),'),
+    name -> regexp_replace(trim(name), '^"|"$|"(?=")', ''))"""
 
 
 class TripFiles(NamedTuple):
@@ -33,33 +35,59 @@ def _without_return(line: str) -> Column:
     return F.expr(rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
 
 
-def read_trip_csv(spark: SparkSession, path: str, file_name: str = "file_path") -> TripFiles:
+def read_trip_csv(
+    spark: SparkSession, path: str, file_name: str = "file_path", quoted: bool = False, extra: Sequence[str] = ()
+) -> TripFiles:
     """Read all files under a path or glob. ``file_name`` is SQL that derives a name from ``file_path``.
 
-    Blank lines are skipped, and a file's first other line is its header. Cells are split at every comma and
-    are not trimmed. An empty cell, one beyond the end of a short line and one that the header lacks are null.
+    Blank lines are skipped, and a file's first other line is its header. Cells are not trimmed. An empty cell, one
+    beyond the end of a short line and one that the header lacks are null. ``extra`` names more columns to read.
+
+    Plain files are split at every comma. In ``quoted`` ones a cell may stand in double quotes, and then hold
+    commas, line breaks and doubled quotes. A record can then start anywhere, so each file is read by one task.
     """
+    wanted = [*extra, *TRIP_CELLS]
     lines = (
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        .select("_metadata.file_path", "_metadata.file_block_start", _without_return("value").alias("line"))
+        .select("_metadata.file_path", "_metadata.file_block_start", "value", _without_return("value").alias("line"))
         .where("trim(line) != ''")
     )
     # Within one split the generated ids rise in file order.
-    first_line = F.expr("min_by(line, struct(file_block_start, row_id)) AS header")
-    places = ", ".join(f"int(array_position(names, '{cell}')) - 1" for cell in TRIP_CELLS)
+    first_line = F.expr("min_by(value, struct(file_block_start, row_id)) AS header")
+    names = QUOTED_NAMES if quoted else "transform(split(header, ','), name -> trim(name))"
     headers = lookup_table(
         lines.withColumn("row_id", F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(first_line)
-        .selectExpr("*", f"{file_name} AS file_name", "transform(split(header, ','), name -> trim(name)) AS names")
-        .selectExpr("*", f"array({places}) AS places")
+        .withColumns({"header": _without_return("header"), "has_returns": F.col("header").endswith("\r")})
+        .selectExpr("*", f"{file_name} AS file_name", f"{names} AS names")
+        .withColumn("places", F.transform(F.lit(wanted), lambda name: F.array_position("names", name).cast("int") - 1))
     )
+    rows = _quoted_records(path, headers) if quoted else _plain_records(lines, headers)
+    cells = (f"nullif(get(cells, places[{place}]), '') AS `{cell}`" for place, cell in enumerate(wanted))
+    return TripFiles(rows.selectExpr("file_name", *cells), headers.select("file_name", "names"))
+
+
+def _plain_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     matched, columns = lines.join(headers, "file_path"), ("file_name", "places", "line")
-    cells = (f"nullif(get(cells, places[{place}]), '') AS {cell}" for place, cell in enumerate(TRIP_CELLS))
     header_copies = _all_but_one(matched.where("line = header"), columns)
     record_lines = matched.where("line != header").select(*columns).union(header_copies)
-    records = with_columns_once(record_lines, cells=F.split("line", ",")).selectExpr("file_name", *cells)
-    return TripFiles(records, headers.select("file_name", "names"))
+    return with_columns_once(record_lines, cells=F.split("line", ","))
+
+
+def _quoted_records(path: str, headers: DataFrame) -> DataFrame:
+    """Spark's CSV reader gives the cells by position, as many as the widest header has."""
+    (width,) = headers.agg(F.coalesce(F.max(F.size("names")), F.lit(1))).first()
+    positions = [f"cell_{place}" for place in range(width)]
+    reader = headers.sparkSession.read.schema(", ".join(f"{name} string" for name in positions))
+    # Left to detect the line ending, the reader would also rewrite it inside quotes.
+    rows = reader.csv(path, header=True, multiLine=True, lineSep="\n", escape='"', recursiveFileLookup=True)
+    is_last = "forall(slice(cells, place + 2, size(cells)), later -> later IS NULL)"
+    trimmed = rf"IF(endswith(cell, '\r') AND {is_last}, left(cell, length(cell) - 1), cell)"
+    matched = rows.select("_metadata.file_path", F.array(*positions).alias("cells")).join(headers, "file_path")
+    cells = F.expr(f"IF(has_returns, transform(cells, (cell, place) -> {trimmed}), cells)")
+    is_blank = "trim(cells[0]) <=> '' AND size(array_compact(cells)) = 1"
+    return with_columns_once(matched, cells=cells).where(f"NOT ({is_blank})")
 
 
 def _all_but_one(header_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -114,5 +142,5 @@ def restore_trip_csv(lines: DataFrame, folder: str, lines_per_part: int = LINES_
     written = read_trip_csv(lines.sparkSession, folder, "regexp_extract(file_path, '.*/file_key=([0-9a-f]+)/')")
     names = files.selectExpr("file_key AS file_name", "file_name AS archived_name")
     records = written.records.join(names, "file_name").selectExpr("archived_name AS file_name", *TRIP_CELLS)
-    headers = names.join(written.headers.distinct(), "file_name", "left")
+    headers = names.join(shuffled(written.headers.distinct()), "file_name", "left")
     return TripFiles(records, headers.selectExpr("archived_name AS file_name", "coalesce(names, array()) AS names"))

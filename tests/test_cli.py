@@ -2,7 +2,7 @@ import pytest
 
 from kerbline.cli import main
 from kerbline.sources.tables import TRIP_CELLS
-from tests.builders import box, collection, feature, record, tuples
+from tests.builders import NOON, box, collection, feature, record, tuples
 
 
 @pytest.fixture
@@ -21,6 +21,34 @@ def test_plain_files_become_tables_that_jobs_can_use(spark, tmp_path, plain_file
     main(["load", *plain_files, f"--data={tmp_path}/tables"])
     main(["run", "waits.stats_by_zone", f"--data={tmp_path}/tables", f"--output={tmp_path}/waits"])
     assert tuples(spark.read.parquet(f"{tmp_path}/waits")) == [("T", 1, 400.0, None)]
+    quarantine = spark.read.parquet(f"{tmp_path}/tables/quarantine")
+    assert tuples(quarantine, "raw.hack_license", "errors") == [("bob", "header")]
+
+
+def test_quoted_files_with_another_label_feed_a_stream(spark, tmp_path, plain_files):
+    lines = [TRIP_CELLS, [record(1, medallion="a,b")[cell] for cell in TRIP_CELLS]]
+    (tmp_path / "quoted.txt").write_text("\n".join(",".join(f'"{cell}"' for cell in line) for line in lines))
+    load = ["load", f"--trips={tmp_path}/quoted.txt", plain_files[1], "--label=borough", f"--data={tmp_path}/tables"]
+    with pytest.raises(SystemExit, match="quoted"):
+        main(load)
+    main([*load, "--quoted"])
+    run = ["run", "streams.hourly_pickups", f"--data={tmp_path}/tables", f"--folder={tmp_path}/stream"]
+    with pytest.raises(SystemExit, match="no usable zone"):
+        main([*run, "--priority=rank"])
+    main([*run, f"--output={tmp_path}/pickups"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/pickups")) == [("Town", NOON, 1, 1)]
+
+
+def test_boundaries_without_a_usable_zone_are_an_error(spark, tmp_path, plain_files):
+    with pytest.raises(SystemExit, match="no string 'ward'"):
+        main(["load", *plain_files, "--label=ward", f"--data={tmp_path}/tables"])
+    assert not (tmp_path / "tables").exists()
+
+
+def test_files_are_prepared_once_and_analysed_later(spark, tmp_path, plain_files):
+    main(["prepare", *plain_files, f"--folder={tmp_path}/prepared"])
+    main(["analyse", "peak_hour", f"--folder={tmp_path}/prepared", f"--output={tmp_path}/peaks"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/peaks")) == [("peak_hour", "T", 12, 1, None, None)]
 
 
 def test_report_on_plain_files(spark, tmp_path, plain_files, capsys):
