@@ -12,7 +12,8 @@ from kerbline.spatial.overlay import cut_at_borders
 from kerbline.spatial.segments import SEGMENT, segments, turned_where
 
 
-def _lines() -> Column:
+def route_lines() -> Column:
+    """The lines of a route in document order, each an array of positions."""
     return F.expr("flatten(flatten(filter(geometries, member -> member.type LIKE '%LineString').parts))")
 
 
@@ -25,12 +26,12 @@ def route_km() -> Column:
             F.slice(line, 1, steps), F.slice(line, 2, steps), lambda a, b: great_circle_km(a[0], a[1], b[0], b[1])
         )
 
-    return F.aggregate(F.flatten(F.transform(_lines(), legs)), F.lit(0.0), lambda total, leg: total + leg)
+    return F.aggregate(F.flatten(F.transform(route_lines(), legs)), F.lit(0.0), lambda total, leg: total + leg)
 
 
 def driven_segments(routes: DataFrame) -> DataFrame:
     """One row per ``trip_id`` and step between two different positions, with the lower end first."""
-    steps = segments(routes.select("trip_id", F.explode(_lines()).alias("path"))).where("x1 != x2 OR y1 != y2")
+    steps = segments(routes.select("trip_id", F.explode(route_lines()).alias("path"))).where("x1 != x2 OR y1 != y2")
     return turned_where(steps, "x1 > x2 OR (x1 = x2 AND y1 > y2)").select("trip_id", *SEGMENT)
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.operators import demand, flows
+from kerbline.operators import demand, flows, sharing
+from kerbline.operators.trips import has_known_ends
 from kerbline.plans import inputs
 from kerbline.plans.inputs_sql import TRIPS_SQL, zoned_trips_sql
 
@@ -122,3 +123,9 @@ def flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest time between any two districts, by chaining observed trips."""
     return _named_for_districts(flows.travel_times(inputs.zoned_clean_trips(spark, data_dir, inputs.DISTRICTS)))
+
+
+def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each trip within the boroughs, the trips of other cabs that it could have shared a ride with."""
+    counted = inputs.zoned_clean_trips(spark, data_dir).where(has_known_ends()).where("medallion != ''")
+    return sharing.with_partners(counted, "pickup_zone")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.json_values import json_string
-from kerbline.operators import features, places, routes
+from kerbline.operators import features, places, roads, routes
 from kerbline.operators.trips import PICKUP
 from kerbline.plans import inputs
 from kerbline.plans.inputs_sql import (
@@ -162,3 +162,8 @@ def route_length_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance driven in each borough, through traffic included."""
     driven = features.readable(inputs.decoded_routes(spark, data_dir))
     return routes.length_by_zone(driven, inputs.zoning(spark, data_dir))
+
+
+def route_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's length beside the shortest way between its ends, on the roads that all routes together use."""
+    return roads.detours(features.readable(inputs.decoded_routes(spark, data_dir)))

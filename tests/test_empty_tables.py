@@ -2,7 +2,7 @@
 
 import pytest
 
-from kerbline.plans import demand, loading, models, reports, spatial, streams
+from kerbline.plans import demand, geojson, loading, models, reports, spatial, streams
 from tests.builders import record, tuples, write_tables
 
 
@@ -16,10 +16,15 @@ def empty_dir(tmp_path_factory):
     [
         demand.flow_rank,
         demand.hotspots,
+        demand.shareable_trips,
+        geojson.normalise_feature_files,
         loading.ingest_csv_files,
         loading.latest_trip_versions,
         models.pickup_clusters,
+        models.repositioning_policy,
+        reports.stored_analyses,
         spatial.disjoint_fence_counts,
+        spatial.route_detours,
         streams.daily_waits,
         streams.matched_routes,
     ],
