@@ -23,7 +23,6 @@ from kerbline.llm.batches import (
     Words,
     bounded_slices,
     bounds_of,
-    owners_of,
     ranges,
     run_sums,
     spans_by_text,
@@ -159,8 +158,9 @@ def find_contamination(
     min_hit_percent: int = MIN_HIT_PERCENT,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Add ``n_words``, ``n_hit``, ``hit_spans``, ``item_ids`` and ``contaminated``, for items with ``item_id``, ``text``.
+    """Add ``n_words``, ``n_hit``, ``hit_spans``, ``item_ids`` and ``contaminated``.
 
+    The items of the ``benchmark`` have an ``item_id`` and a ``text``. Each document is judged by its text alone.
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. Any
     ``window_words`` consecutive words of an item are a window, and a shorter item is one window. A word is hit if
     it lies in an occurrence of a window; ``hit_spans`` counts words from 0, end exclusive. A document is

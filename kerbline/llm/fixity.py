@@ -16,6 +16,7 @@ from functools import reduce
 from hashlib import sha256
 from itertools import batched, count
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.task_files import open_file
 from kerbline.sources.files import qualified
-from kerbline.staging import broadcast_if_small, new_folder, ship_library, size_in_bytes, stage_and_measure
+from kerbline.staging import broadcast_if_small, ship_library, size_in_bytes, stage_and_measure, stage_columns
 
 FANOUT = 16
 READ_BYTES = 4 * 1024 * 1024
@@ -53,7 +54,7 @@ def merkle_trees(catalog: DataFrame, replica: str | None, fanout: int = FANOUT)
         name = records["file"][0].as_py()
         leaves = sorted({Node(**entry) for entry in records.drop("file").to_pylist()})
         leaves.append(Node(leaves[-1].end, leaves[-1].end, sha256().digest()))
-        levels = [list(_as_stored(f"{folder}/{name}", leaves)) if folder else leaves]
+        levels = [list(_as_stored(f"{folder}/{quote(name)}", leaves)) if folder else leaves]
         while len(levels[0]) > 1:
             levels.insert(0, [_parent(children) for children in batched(levels[0], fanout)])
         return pa.Table.from_pylist(
@@ -125,14 +126,11 @@ def audit_replicas(catalog: DataFrame, replicas: Mapping[str, str], fanout: int
     looked at, nor are catalog rows without a place or a hash, and a repeated row counts once. A sound or empty
     archive gives no rows.
     """
-    spark = catalog.sparkSession
     forests = (
         merkle_trees(catalog, folder, fanout).withColumn("replica", F.lit(name).cast("string"))
         for name, folder in [(None, None), *replicas.items()]
     )
     # Stored by depth, so that each step of the descent reads one level.
-    folder = new_folder(spark, "merkle-trees")
-    reduce(DataFrame.union, forests).write.partitionBy("depth").parquet(folder)
-    trees = spark.read.schema(f"{NODES}, replica string").parquet(folder)
+    trees = stage_columns(reduce(DataFrame.union, forests), partition_by=["depth"])
     leaves = mismatching_nodes(trees, fanout).where("is_leaf")
     return leaves.selectExpr("file", "start AS offset", "end - start AS length", "damaged_replicas")

@@ -6,8 +6,6 @@ in place of texts and ids, so that two runs can be compared cheaply.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +21,7 @@ from kerbline.llm.token_files import read_token_files, write_token_files
 from kerbline.llm.tokenizing import tokenizer_path
 from kerbline.llm.toxicity import fit_toxicity, score_toxicity
 from kerbline.sources.tables import table_bytes, table_path
-from kerbline.staging import new_folder
-
-log = logging.getLogger(__name__)
+from kerbline.staging import output_folder
 
 TEXT_BYTES_PER_CORE = 4 * 1024 * 1024
 TOXIC_FROM = 0.3
@@ -121,7 +117,7 @@ def graded_by_labels(docs: DataFrame, data_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade from 0 to 2 and its chance of not being junk."""
     return graded_by_labels(read_texts(spark, data_dir), data_dir).select(
-        "doc_id", is_held_out().alias("held_out"), "expected_grade", "tail_probability", F.col("selected").alias("kept")
+        "doc_id", F.col("selected").alias("kept"), "expected_grade", "tail_probability", is_held_out().alias("held_out")
     )
 
 
@@ -200,8 +196,7 @@ def token_file_contents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the corpus as compressed token ids, and report each document as it reads back from the files."""
-    folder = output_dir or new_folder(spark, "token-files")
-    log.info("Writing token files to %s", folder)
+    folder = output_folder(spark, "token-files", output_dir)
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_files(docs, folder, tokenizer_path("word_bpe_49k.json", tokenizer_dir), end_id=1)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

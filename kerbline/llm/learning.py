@@ -107,7 +107,8 @@ def labelled_sample(
 
     rows = stage(with_measures(texts, listed, "terms array<int>, values array<float>").drop("text"))
     sizes = rows.select("doc_id", F.size("terms").alias("n_terms"))
-    affordable = sizes.withColumn("total", F.sum("n_terms").over(Window.orderBy(*draw))).where(f"total <= {bound.terms}")
+    totals = sizes.withColumn("total", F.sum("n_terms").over(Window.orderBy(*draw)))
+    affordable = totals.where(F.col("total") <= bound.terms)
     sample = rows.join(F.broadcast(affordable), "doc_id", "left_semi").toArrow().sort_by("doc_id")
     terms, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("terms", "values"))
     bounds = bounds_of(pc.list_value_length(sample["terms"]).to_numpy())

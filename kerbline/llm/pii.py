@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.sql_text import let
+from kerbline.functions.sql_text import let, running
 
 SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 CONTEXT_CHARS = 40
@@ -168,7 +168,7 @@ def _spans(recognizer: Recognizer, min_score: float) -> str:
     span = f"""named_struct('kind', '{recognizer.kind}', 'start', ends[at] - length(found), 'end', ends[at],
         'score', greatest(least({let("context", context, points)}, 100), 0) / 100D)"""
     confirmed = f"transform(matches, (found, at) -> IF({recognizer.confirm}, {span}, NULL))"
-    ends = _running("transform(matches, (found, at) -> length(gaps[at]) + length(found))", "own + earlier")
+    ends = running("transform(matches, (found, at) -> length(gaps[at]) + length(found))", "{own} + {earlier}")
     located = let("ends", ends, f"filter({confirmed}, span -> span.score >= {float(min_score)}D)")
     return let(
         "matches",
@@ -177,14 +177,6 @@ def _spans(recognizer: Recognizer, min_score: float) -> str:
     )
 
 
-def _running(values: str, combine: str) -> str:
-    """Fold each value of an array with all earlier ones. Doubling the stride takes n log n steps, not n²."""
-    earlier = "coalesce(get(folded, slot - shiftleft(1, stride)), 0)"
-    step = f"transform(folded, (own, slot) -> {let('earlier', earlier, combine)})"
-    strides = "sequence(0, int(log2(size(items) + 1)))"
-    return let("items", values, f"aggregate({strides}, items, (folded, stride) -> {step})")
-
-
 def redact(docs: DataFrame) -> DataFrame:
     """Replace the ``pii_spans`` in each ``text`` by their kind, as in ``<email>``.
 
@@ -199,7 +191,7 @@ def redact(docs: DataFrame) -> DataFrame:
         array_sort(transform(pii_spans, span -> named_struct(
             'start', span.start, 'end', span.end, 'mark', concat('<', span.kind, '>')))),
         named_struct('start', length(text), 'end', length(text), 'mark', ''))"""
-    reach = _running("transform(marks, span -> span.end)", "greatest(own, earlier)")
+    reach = running("transform(marks, span -> span.end)", "greatest({own}, {earlier})")
     joined = f"array_join(transform(marks, (span, at) -> {piece}), '')"
     redacted = let("chunks", chunks, let("marks", marks, let("reach", reach, joined)))
     return docs.withColumn("text", F.expr(f"IF(size(pii_spans) > 0, {redacted}, text)"))

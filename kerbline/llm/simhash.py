@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from kerbline.graphs import connected_components, merge_roots
 from kerbline.llm.batches import doc_id, map_batches, unused_name, with_measures
-from kerbline.staging import broadcast_if_small, lookup_table, size_in_bytes, stage, stage_and_measure
+from kerbline.staging import broadcast_if_small, lookup_table, shuffled, size_in_bytes, stage, stage_and_measure
 
 BITS = 64
 SEED = 42
@@ -122,7 +122,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_b
 def _split_crowded(entries: DataFrame, ring: Ring, max_bucket: int) -> DataFrame:
     """Deal the bits that vary in a crowded bucket into ``t + 1`` hands. A close pair agrees on one whole hand."""
     hands = f"""transform(sequence(0, {ring.max_distance}), hand -> aggregate(
-        filter(varying, (bit, place) -> place % {ring.segments} = hand), 0L, (mask, bit) -> mask | shiftleft(1L, bit)))"""
+        filter(varying, (bit, place) -> place % {ring.segments} = hand),
+        0L, (mask, bit) -> mask | shiftleft(1L, bit)))"""
     small_enough = []
     while True:
         crowded = (
@@ -138,7 +139,8 @@ def _split_crowded(entries: DataFrame, ring: Ring, max_bucket: int) -> DataFrame
         crowded = broadcast_if_small(crowded, found["bytes"])
         small_enough.append(entries.join(crowded, "bucket", "left_anti"))
         dealt = entries.join(crowded, "bucket").withColumn("hand", F.explode("hands"))
-        entries = stage(dealt.selectExpr("fingerprint", "start", "xxhash64(bucket, hand, fingerprint & hand) AS bucket"))
+        narrower = "xxhash64(bucket, hand, fingerprint & hand) AS bucket"
+        entries = stage(dealt.selectExpr("fingerprint", "start", narrower))
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[pa.RecordBatch]:
@@ -197,7 +199,7 @@ def near_duplicate_groups(
     shares = prints.join(named, "fingerprint", "left").selectExpr(
         "fingerprint", "explode(salts) AS salt", "coalesce(least_id, first_id) AS component_id"
     )
-    grouped = members.join(shares.hint("merge"), ["fingerprint", "salt"])
+    grouped = members.join(shuffled(shares), ["fingerprint", "salt"])
     return grouped.select("doc_id", "text_hash", "fingerprint", "component_id")
 
 

@@ -44,7 +44,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """A tokenizer with a bounded memory of words. It adds no special tokens, truncation or padding."""
+    """A tokenizer with a bounded memory of words.
+
+    It adds no special tokens, truncation or padding. A text that spells out a special token gets that token's id.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)

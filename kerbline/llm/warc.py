@@ -9,17 +9,18 @@ from __future__ import annotations
 import gzip
 import re
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from datetime import UTC, datetime
 from hashlib import sha256
-from itertools import chain, count, groupby
+from itertools import batched, chain, count, groupby, starmap
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,6 +32,8 @@ from kerbline.sources.tables import write_table
 FILE_BYTES = 1_000_000_000
 FILE_RECORDS = 100_000
 COMPRESSION_LEVEL = 1
+GZIP_WINDOW = 16 + zlib.MAX_WBITS
+SCAN_BYTES = 16 * 1024
 NO_URL = "about:invalid"
 END_OF_HEADERS = b"\r\n\r\n"
 HTTP_PAGE = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n%b"
@@ -80,7 +83,7 @@ def write_warc(
                 offset += len(stored)
                 if offset >= file_bytes or len(entries) == FILE_RECORDS:
                     break
-        return pa.record_batch(list(map(list, zip(*entries))), schema=CATALOG)
+        return _catalog_rows(entries)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -108,20 +111,61 @@ def _response_record(place: str, date: str, url: str | None, html: bytes | None)
     return gzip.compress(head.encode() + END_OF_HEADERS + block + END_OF_HEADERS, COMPRESSION_LEVEL, mtime=0)
 
 
+def catalog_files(spark: SparkSession, folder: str, catalog_folder: str) -> DataFrame:
+    """Catalog the ``.warc.gz`` files that another tool put in a folder, so that replicas can be audited against them.
+
+    Their records have no ``page_id``. A file that is damaged already fails the job: it must not be sealed as sound.
+    """
+    uri = qualified(spark, folder)
+
+    def scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
+            entries = ((name, record, None, *member) for record, member in enumerate(_members(f"{uri}/{quote(name)}")))
+            yield from map(_catalog_rows, batched(entries, FILE_RECORDS))
+
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
+    names = listed.select(F.substring_index("path", "/", -1).alias("file"))
+    return write_table(map_batches(names, scan_files, from_arrow_schema(CATALOG).toDDL()), catalog_folder)
+
+
+def _members(uri: str) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and hash of each gzip member of a file."""
+    with open_file(uri) as file, pa.BufferedInputStream(file, SLICE_BYTES) as stream:
+        offset, chunk = 0, b""
+        while chunk := chunk or stream.read(SCAN_BYTES):
+            inflater, digest, length = zlib.decompressobj(GZIP_WINDOW), sha256(), 0
+            while not inflater.eof:
+                if not (chunk := chunk or stream.read(SCAN_BYTES)):
+                    raise ValueError(f"{uri} ends inside the record at byte {offset}")
+                inflater.decompress(chunk)
+                used, chunk = chunk[: len(chunk) - len(inflater.unused_data)], inflater.unused_data
+                digest.update(used)
+                length += len(used)
+            yield offset, length, digest.digest()
+            offset += length
+
+
+def _catalog_rows(entries: Sequence[tuple]) -> pa.RecordBatch:
+    return pa.record_batch(list(map(list, zip(*entries))), schema=CATALOG)
+
+
 def read_warc(catalog: DataFrame, replica: str) -> DataFrame:
     """The ``page_id``, ``url`` and ``html`` of the records in a catalog, or in any part of one.
 
-    A damaged record fails the job. :func:`kerbline.llm.fixity.audit_replicas` tells which replica has it intact.
+    ``html`` is a response's body as it was sent, and null for other records. A damaged record fails the job;
+    :func:`kerbline.llm.fixity.audit_replicas` tells which replica has it intact.
     """
     folder = qualified(catalog.sparkSession, replica)
 
+    def read_file(name: str, entries: Iterator[dict]) -> pa.RecordBatch:
+        with open_file(f"{folder}/{quote(name)}") as stream:
+            pages = [{**entry, **_page(stream.read_at(entry["length"], entry["offset"]))} for entry in entries]
+        return pa.RecordBatch.from_pylist(pages, PAGES)
+
     def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(batch["length"].to_numpy(), SLICE_BYTES):
-                for name, entries in groupby(batch[part].to_pylist(), itemgetter("file")):
-                    with open_file(f"{folder}/{name}") as stream:
-                        pages = [{**entry, **_page(stream.read_at(entry["length"], entry["offset"]))} for entry in entries]
-                    yield pa.RecordBatch.from_pylist(pages, PAGES)
+                yield from starmap(read_file, groupby(batch[part].to_pylist(), itemgetter("file")))
 
     places = catalog.select("file", "offset", "length", "page_id").repartition("file")
     pages = map_batches(places.sortWithinPartitions("file", "offset"), read_records, from_arrow_schema(PAGES).toDDL())
@@ -130,9 +174,10 @@ def read_warc(catalog: DataFrame, replica: str) -> DataFrame:
 
 def _page(stored: bytes) -> dict:
     head, _, rest = gzip.decompress(stored).partition(END_OF_HEADERS)
-    headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block, url = rest[: int(headers["Content-Length"])], headers["WARC-Target-URI"]
+    headers = dict(line.partition(": ")[::2] for line in head.decode(errors="replace").split("\r\n"))
+    block, url = rest[: int(headers["Content-Length"])], headers.get("WARC-Target-URI", NO_URL)
+    has_page = headers["WARC-Type"] == "response" and block != HTTP_NO_PAGE
     return {
         "url": None if url == NO_URL else url,
-        "html": None if block == HTTP_NO_PAGE else block.partition(END_OF_HEADERS)[2],
+        "html": block.partition(END_OF_HEADERS)[2] if has_page else None,
     }

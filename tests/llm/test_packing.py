@@ -52,9 +52,10 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, tokenizer_file, encode, m
     )
     checked_sequences(pieces, limits)
     same_rows(shuffled, pieces)
+    whole = [(number, [*encode(text), 7]) for number, text in rows]
     same_rows(
-        [(piece.doc_id, piece.doc_tokens, *placed) for piece in pieces for placed in enumerate(ids_of(piece), piece.start)],
-        [(number, len(ids), *placed) for number, text in rows for ids in [[*encode(text), 7]] for placed in enumerate(ids)],
+        [(one.doc_id, one.doc_tokens, *placed) for one in pieces for placed in enumerate(ids_of(one), one.start)],
+        [(number, len(ids), *placed) for number, ids in whole for placed in enumerate(ids)],
     )
 
 

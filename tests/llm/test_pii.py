@@ -45,7 +45,8 @@ def finds(spark, texts):
 
 def test_certain_kinds_equal_plain_regular_expressions(spark):
     rng = random.Random(1)
-    parts = [*"a@.-+ _(𝄞é\n٣", "b@c.d", "1.2.3.4", "256", "000000000000255", "4111 1111 1111 1111", "+49 30 1234567", "7"]
+    parts = [*"a@.-+ _(𝄞é\n٣", "b@c.d", "1.2.3.4", "256", "000000000000255"]
+    parts += ["4111 1111 1111 1111", "+49 30 1234567", "7"]
     rows = odd_rows(["a@b.c_d@e.f", *("".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(400))])
     found = find_personal_data(documents(spark, rows), CERTAIN).collect()
     expected = [(number, plain_spans(text)) for number, text in rows]

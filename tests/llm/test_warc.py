@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.llm.fixity import audit_replicas, merkle_trees, mismatching_nodes
-from kerbline.llm.warc import read_warc, write_warc
+from kerbline.llm.warc import catalog_files, read_warc, write_warc
 from tests.builders import frame
 from tests.llm.corpora import same_rows
 
@@ -30,7 +30,8 @@ def flip(path, offset):
 
 
 def test_odd_pages_survive_a_round_trip(spark, tmp_path):
-    rows = [(1, None, None), (None, "", ""), *[(2, "http://é/", "a\r\n\r\nWARC/1.1\r\n𝄞")] * 2, (3, "u", "x" * 5_000_000)]
+    rows = [(1, None, None), (None, "", ""), (3, "u", "x" * 5_000_000)]
+    rows += [(2, "http://é/", "a\r\n\r\nWARC/1.1\r\n𝄞")] * 2
     pages = frame(spark, [*rows, (4, "a b\r\nX: y", "z")], PAGES).withColumns({"file": F.lit(1), "offset": F.lit("")})
     catalog = write_warc(pages, [f"{tmp_path}/a b"], f"{tmp_path}/catalog")
     same_rows(read_warc(catalog, f"{tmp_path}/a b").collect(), [*rows, (4, "a%20b%0D%0AX:%20y", "z")])
@@ -50,6 +51,16 @@ def test_files_are_plain_gzip_with_well_framed_records(archive, tmp_path):
     assert records == 100
 
 
+def test_existing_files_are_cataloged_as_the_writer_would(spark, archive, tmp_path):
+    catalog, replicas = archive
+    info = gzip.compress(b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 0\r\n\r\n\r\n\r\n")
+    (tmp_path / "east" / "other tool.warc.gz").write_bytes(info)
+    found = catalog_files(spark, replicas["east"], f"{tmp_path}/found")
+    added = ("other tool.warc.gz", 0, 0, len(info), hashlib.sha256(info).digest())
+    same_rows(found.drop("page_id").collect(), [*catalog.drop("page_id").collect(), added])
+    assert read_warc(found, replicas["east"]).where("html IS NOT NULL").count() == 100
+
+
 def test_the_audit_locates_every_kind_of_damage(archive, tmp_path):
     catalog, replicas = archive
     entries = catalog.orderBy("file", "offset").collect()
