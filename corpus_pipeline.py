@@ -19,7 +19,7 @@ from kerbline.llm.jobs import graded_by_labels, packed_for_pretraining, read_cor
 from kerbline.llm.line_dedup import drop_shared_lines
 from kerbline.llm.simhash import drop_near_duplicates
 from kerbline.sources.files import exists, move
-from kerbline.staging import new_folder
+from kerbline.staging import output_folder
 
 log = logging.getLogger("kerbline.corpus_pipeline")
 
@@ -76,10 +76,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each writing the Parquet table that the next one reads.
 
-    The tables go to ``output_dir``, by default a new shared folder. A table gets its stage's name only when it is
+    The tables go to ``output_dir``, by default a new folder. A table gets its stage's name only when it is
     whole, so a run that was stopped goes on after its last finished stage if it is given the same folder.
     """
-    folder = output_dir or new_folder(spark, "corpus")
+    folder = output_folder(spark, "corpus", output_dir)
     docs = read_texts(spark, sf_dir)
     for name, step in STAGES:
         table = f"{folder}/{name}"
