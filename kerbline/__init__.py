@@ -1,3 +1,3 @@
 """Geospatial and temporal analytics for large tables of taxi trips, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -18,15 +18,7 @@ from pyspark.sql.types import StructType
 
 from kerbline.functions.measures import count_total, epoch_day
 from kerbline.operators.drivers import daily_totals
-from kerbline.operators.trips import (
-    DROPOFF,
-    PICKUP,
-    USED_CELLS,
-    good_trips,
-    parse_records,
-    with_end_zones,
-    with_verdict,
-)
+from kerbline.operators.trips import USED_CELLS, good_trips, parse_records, with_end_zones, with_verdict
 from kerbline.operators.zones import ZoneIndex
 from kerbline.sources.stored_table import StoredTable
 from kerbline.sources.tables import write_with_quarantine

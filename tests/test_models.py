@@ -198,8 +198,9 @@ def test_policy_equals_a_search_of_all_choices_over_a_shift(spark):
                 free[zone, left], best[zone] = max((after(secs, waiting, target), target) for secs, target in drives)
         return [(zone, start, best[zone], pytest.approx(free[zone, shift_hours])) for zone in zones]
 
+    states = [(*state, secs, 1) for state, secs in waits.items()]
     city = repositioning.CityModel(
-        frame(spark, [(*at, secs, 1) for at, secs in waits.items()], "zone string, hour long, wait_secs double, waits long"),
+        frame(spark, states, "zone string, hour long, wait_secs double, waits long"),
         frame(
             spark,
             [(zone, 0, target, count, count * secs) for zone in zones for target, count, secs in fares],
@@ -222,11 +223,13 @@ def test_sample_policy_beats_staying_on_held_out_days(spark, data_dir, tmp_path)
 def test_a_peer_group_is_trusted_more_with_every_trip(spark):
     groups = {"usual": (9000, 0.0), **{f"{size} trips": (size, 1.0) for size in (1, 29, 30, 90)}}
     rows = [(zone, 0, 0, *[value] * 4) for zone, (size, value) in groups.items() for _ in range(size)]
-    schema = "zone string, length_band long, part_of_day long, " + ", ".join(f"{one} double" for one in anomalies.SIGNALS)
+    schema = "zone string, length_band long, part_of_day long"
+    schema += "".join(f", {signal} double" for signal in anomalies.SIGNALS)
     medians = anomalies.learn_norms(frame(spark, rows, schema)).selectExpr("zone", "norm.pace[1]")
     assert [median for _, median in tuples(medians)] == pytest.approx([1 / 31, 29 / 59, 30 / 60, 90 / 120, 0])
 
 
 def test_every_clean_sample_trip_gets_a_score(spark, small_data_dir):
     scores = tuples(models.anomaly_scores(spark, small_data_dir), "trip_id", "score")
-    assert [(trip,) for trip, score in scores if score >= 0] == tuples(inputs.clean_trips(spark, small_data_dir), "trip_id")
+    clean = tuples(inputs.clean_trips(spark, small_data_dir), "trip_id")
+    assert [(trip,) for trip, score in scores if score >= 0] == clean

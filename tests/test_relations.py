@@ -91,7 +91,8 @@ def test_ruling_pairs_out_early_loses_none(spark, known_dir, relation, job):
 
 
 def test_known_pairs_that_meet_are_at_distance_zero(spark, known_dir):
-    assert tuples(spatial.fences_nearby(spark, known_dir)) == [(n, n, 0.0) for n, pair in enumerate(KNOWN_PAIRS) if pair[2]]
+    expected = [(n, n, 0.0) for n, pair in enumerate(KNOWN_PAIRS) if pair[2]]
+    assert tuples(spatial.fences_nearby(spark, known_dir)) == expected
 
 
 def test_rays_of_a_crowded_node_are_ordered_exactly(spark):

@@ -96,8 +96,8 @@ def town_dir(tmp_path_factory):
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 def test_job_gives_the_rows_worked_out_by_hand(spark, town_dir, job):
-    expected = [tuple(pytest.approx(cell) if isinstance(cell, float) else cell for cell in row) for row in EXPECTED[job]]
-    assert tuples(job(spark, town_dir)) == expected
+    rows = [tuple(pytest.approx(cell) if isinstance(cell, float) else cell for cell in row) for row in EXPECTED[job]]
+    assert tuples(job(spark, town_dir)) == rows
 
 
 def test_a_district_needs_five_waits_in_an_hour_to_be_among_the_best(spark, tmp_path):
