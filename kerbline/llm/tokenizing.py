@@ -66,9 +66,11 @@ class TextEncoder:
         """The ids of all texts, and the bounds of each text in them."""
         data, text_bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_bounds] = True
         if self.divider is not None:
             is_cut[_word_edges(data)] = True
+            # A space that ends a text does not belong to the first word of the next.
+            is_cut[text_bounds - 1] = False
+        is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = Words(cut_strings(data, cuts), np.searchsorted(cuts, text_bounds))
         numbers, vocabulary = words.numbered()

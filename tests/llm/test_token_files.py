@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from kerbline.llm import jobs, tokenizing
 from kerbline.llm.range_coder import MAX_VOCABULARY, decode_ids, encode_ids
@@ -45,6 +45,14 @@ def test_a_tokenizer_that_cannot_be_cut_at_spaces_gets_whole_texts(tmp_path):
     assert encoded_by(TextEncoder(path), ["a b c", ""]) == library_ids(path, ["a b c", ""])
 
 
+def test_spaces_that_end_a_text_stay_together(tmp_path):
+    tokenizer, path = Tokenizer(models.BPE({"a": 0, "Ġ": 1, "ĠĠ": 2}, [("Ġ", "Ġ")])), str(tmp_path / "spaces.json")
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(path)
+    assert TextEncoder(path).divider is not None
+    assert encoded_by(TextEncoder(path), ["a  ", "a"]) == [[0, 2], [0]]
+
+
 @pytest.mark.parametrize("n_ids", [1, 2, 511, 513, 40_000])
 @pytest.mark.parametrize("vocabulary", [1, 3, 49_408, MAX_VOCABULARY])
 def test_ids_survive_the_range_coder(n_ids, vocabulary):
