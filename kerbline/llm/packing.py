@@ -26,6 +26,7 @@ from kerbline.llm.batches import doc_id, map_batches, sliced, whole_text
 from kerbline.llm.tokenizing import ID_TYPE, encode_documents
 
 POOL_EXAMPLES = 1024
+POOLS_PER_TASK = 64
 # A pool of very long examples is packed in several goes of this many pieces.
 PIECES_AT_ONCE = 8192
 COUNTS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset")
@@ -86,12 +87,14 @@ def pack_examples(
     if min(limits) < 1:
         raise ValueError("Every limit must be at least 1")
     pools = max(math.ceil(examples.count() / pool_examples), 1)
+    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(pools, partitions), pools // POOLS_PER_TASK)
     prompts = whole_text(prompt) if prompt else F.lit("")
     pooled = (
         examples.select(doc_id(), prompts.alias("prompt"), whole_text().alias("text"))
         .withColumn("draw", F.xxhash64("doc_id", "prompt", "text"))
         .withColumn("pool", F.pmod("draw", F.lit(pools)))
-        .repartition("pool")
+        .repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
         .sortWithinPartitions("pool", F.asc_nulls_last("doc_id"), "draw")
     )
 
