@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,47 +10,35 @@ from pyspark.sql import functions as F
 from kerbline.functions.geojson import COLLECTION_END, FEATURE_COLLECTION_START, encode_geometry
 from kerbline.functions.shapes import vertex_count
 from kerbline.operators.features import decode_feature_collections, decode_geometries, encode_features
-from kerbline.sources.files import list_names
 from kerbline.sources.geojson_files import (
-    read_geojson_files,
+    read_indexed_files,
     set_aside_unreadable,
     without_unreadable_files,
     write_geojson_files,
 )
-from kerbline.staging import broadcast_if_small, stage_and_measure, stage_columns
 
 log = logging.getLogger(__name__)
 
-FILES_PER_SHELF = 50_000
-
 
 def normalise_collections(files: DataFrame, key: str, folder: str) -> DataFrame:
     """Rewrite each readable collection to ``folder/collections``, and the others to ``folder/unreadable``.
 
-    The files are dealt into subfolders of bounded size, which are read back one after another, so that no
-    listing holds them all. ``folder/index`` tells the ``file_path`` of each unique ``key``.
+    ``folder/index`` tells the ``file_path`` of each unique ``key``, so the files are never listed.
     Returns the key, the numbers of ``features`` and ``vertices``, and the new ``geojson``.
     """
-    documents = without_unreadable_files(_rewritten(files, key), files, key, f"{folder}/unreadable")
-    shelves = max(math.ceil(documents.count() / FILES_PER_SHELF), 1)
-    shelf = F.pmod(F.xxhash64(key), F.lit(shelves))
-    write_geojson_files(documents, f"{folder}/collections", shelf)
-    digests = documents.select(key, F.sha2("geojson", 256).alias("digest"), shelf.alias("shelf"))
-    if shelves > 1:
-        digests = stage_columns(digests, partition_by=["shelf"])
-    for name in list_names(files.sparkSession, f"{folder}/collections"):
-        expected = digests.where(F.col("shelf") == int(name.removeprefix("shelf=")))
-        verify_collections(expected, key, f"{folder}/collections/{name}").write.parquet(f"{folder}/index/{name}")
+    documents = without_unreadable_files(_rewritten(files.select(key, "geojson")), files, key, f"{folder}/unreadable")
+    digested = documents.select(key, F.sha2("geojson", 256).alias("digest"), "geojson")
+    verify_collections(write_geojson_files(digested, key, f"{folder}/collections", f"{folder}/index"))
     return documents
 
 
-def _rewritten(files: DataFrame, key: str) -> DataFrame:
+def _rewritten(files: DataFrame) -> DataFrame:
     """Each file's features, encoded one by one and put together again. A group is no larger than its file."""
     in_order = F.sort_array(F.collect_list(F.struct("feature_pos", "geojson")))["geojson"]
     document = F.concat(F.lit(FEATURE_COLLECTION_START), F.array_join(in_order, ","), F.lit(COLLECTION_END))
     return (
-        encode_features(decode_feature_collections(files.select(key, "geojson")))
-        .groupBy(key)
+        encode_features(decode_feature_collections(files))
+        .groupBy(files.drop("geojson").columns)
         .agg(
             F.count("feature_pos").cast("int").alias("features"),
             F.coalesce(F.sum(vertex_count()), F.lit(0)).alias("vertices"),
@@ -61,25 +48,12 @@ def _rewritten(files: DataFrame, key: str) -> DataFrame:
     )
 
 
-def verify_collections(digests: DataFrame, key: str, folder: str) -> DataFrame:
-    """Raise unless the files in ``folder``, read and written again, are exactly the expected documents.
-
-    ``digests`` has the SHA-256 of each in ``digest``. Returns each ``key`` with a ``file_path`` that holds it.
-    """
-    files = _rewritten(read_geojson_files(digests.sparkSession, folder), "file_path")
-    first = digests.select(key, "digest")
-    second = files.select("file_path", F.sha2("geojson", 256).alias("digest"))
-    paths, unmatched = stage_and_measure(
-        first.unionByName(second, allowMissingColumns=True)
-        .groupBy("digest")
-        .agg(F.min("file_path").alias("file_path"), (F.count(key) - F.count("file_path")).alias("surplus")),
-        bytes=F.expr("coalesce(sum(128L + octet_length(file_path)), 0L)"),
-        texts=F.expr("count_if(surplus != 0)"),
-        example=F.expr("min(IF(surplus < 0, file_path, NULL))"),
-    )
-    if unmatched["texts"]:
-        raise ValueError(f"Documents are lost or change when rewritten; see {unmatched['example'] or folder}")
-    return first.join(broadcast_if_small(paths, unmatched["bytes"]), "digest").select(key, "file_path")
+def verify_collections(index: DataFrame) -> None:
+    """Raise unless each ``file_path``, read and written again, gives the text whose SHA-256 is its ``digest``."""
+    changed = _rewritten(read_indexed_files(index)).where("NOT readable OR sha2(geojson, 256) != digest")
+    count, example = changed.agg(F.count("*"), F.min("file_path")).first()
+    if count:
+        raise ValueError(f"{count} document(s) change when rewritten, such as {example}")
 
 
 def normalise_references(documents: DataFrame, folder: str) -> DataFrame:

@@ -7,14 +7,19 @@ folder that already exists.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.staging import broadcast_if_small, stage_and_measure
+from kerbline.sources.tables import write_table
+from kerbline.sources.task_files import create_folder, open_file, publishing
+from kerbline.staging import broadcast_if_small, ship_library, stage_and_measure
 
 log = logging.getLogger(__name__)
 
+BATCH_BYTES = 16 * 1024 * 1024
 DECODED_COLUMNS = ("readable", "id", "properties", "geometry", "geometries")
 
 
@@ -41,10 +46,43 @@ def write_geojson_lines(documents: DataFrame, folder: str) -> None:
     documents.select("geojson").write.text(folder)
 
 
-def write_geojson_files(documents: DataFrame, folder: str, shelf: Column) -> None:
-    """Write each row's ``geojson`` and a line feed to a file of its own, in ``folder/shelf=<value>/``."""
-    shelved = documents.select(shelf.alias("shelf"), "geojson")
-    shelved.write.option("maxRecordsPerFile", 1).partitionBy("shelf").text(folder)
+def write_geojson_files(documents: DataFrame, key: str, folder: str, index_folder: str) -> DataFrame:
+    """Write each row's ``geojson`` and a line feed to a file of its own, and return the index of the files.
+
+    That is a Parquet table of the other columns and ``file_path``, so nobody has to list the files. They are named
+    by a hash of their unique ``key``, which also deals them into 4096 subfolders.
+    """
+    ship_library(documents.sparkSession)
+    uri, name = create_folder(documents.sparkSession, folder), F.sha2(F.col(key).cast("string"), 256)
+    placed = documents.withColumn("file_path", F.format_string("%s/%.3s/%s.geojson", F.lit(uri), name, name))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, text in zip(batch["file_path"].to_pylist(), batch["geojson"]):
+                with publishing(path) as stream:
+                    stream.write(text.as_buffer())
+                    stream.write(b"\n")
+            yield batch.drop_columns("geojson")
+
+    return write_table(placed.mapInArrow(write, placed.drop("geojson").schema), index_folder)
+
+
+def read_indexed_files(index: DataFrame) -> DataFrame:
+    """Add to each row the ``geojson`` in its ``file_path``."""
+    ship_library(index.sparkSession)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, size = [], 0
+            for end, path in enumerate(batch["file_path"].to_pylist(), start=1):
+                with open_file(path) as stream:
+                    texts.append(stream.read())
+                size += len(texts[-1])
+                if size >= BATCH_BYTES or end == len(batch):
+                    yield batch[end - len(texts) : end].append_column("geojson", pa.array(texts, pa.string()))
+                    texts, size = [], 0
+
+    return index.mapInArrow(read, index.withColumn("geojson", F.lit(None).cast("string")).schema)
 
 
 def write_geojson_parts(parts: DataFrame, folder: str, key: str, order: str) -> None:

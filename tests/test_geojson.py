@@ -1,6 +1,5 @@
 import json
 from pathlib import Path
-from unittest import mock
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -185,21 +184,17 @@ def test_whole_files_and_line_files_are_read(spark, tmp_path):
     assert [json.loads(text) for (text,) in lines] == members
 
 
-@pytest.mark.parametrize("files_per_shelf", [1, 100])
-def test_a_changed_file_fails_the_round_trip(spark, tmp_path, monkeypatch, files_per_shelf):
-    monkeypatch.setattr(normalising, "FILES_PER_SHELF", files_per_shelf)
-    monkeypatch.setattr(normalising, "read_geojson_files", reader := mock.Mock(wraps=geojson_files.read_geojson_files))
-    texts = [collection(), collection(feature(box(0, 0, 1, 1))), None, collection(), collection()]
+def test_a_changed_file_fails_the_round_trip(spark, tmp_path):
+    texts = [collection(), collection(feature(box(0, 0, 1, 1))), None, collection()]
     normal = normalising.normalise_collections(documents(spark, texts), "key", str(tmp_path))
-    assert tuples(normal, "key", "features", "vertices") == [(0, 0, 0), (1, 1, 5), (3, 0, 0), (4, 0, 0)]
-    shelves = sorted(map(str, (tmp_path / "collections").glob("shelf=*")))
-    assert [call.args[1] for call in reader.call_args_list] == shelves and (len(shelves) > 1) == (files_per_shelf == 1)
-    index = tuples(spark.read.parquet(f"{tmp_path}/index"), "key", "file_path")
-    stored = [(key, Path(path.removeprefix("file:")).read_text()[:-1]) for key, path in index]
-    assert stored == tuples(normal, "key", "geojson")
-    changed = normal.selectExpr("key", "sha2(replace(geojson, '1.0', '2.0'), 256) AS digest")
-    with pytest.raises(ValueError, match="change when rewritten"):
-        normalising.verify_collections(changed, "key", f"{tmp_path}/collections")
+    assert tuples(normal, "key", "features", "vertices") == [(0, 0, 0), (1, 1, 5), (3, 0, 0)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/unreadable")) == [(2, None)]
+    index = spark.read.parquet(f"{tmp_path}/index")
+    paths = {key: Path(path.removeprefix("file:")) for key, path in tuples(index, "key", "file_path")}
+    assert [(key, path.read_text()[:-1]) for key, path in paths.items()] == tuples(normal, "key", "geojson")
+    paths[1].write_text(paths[1].read_text().replace("1.0", "2.0"))
+    with pytest.raises(ValueError, match=f"change when rewritten.*{paths[1].name}"):
+        normalising.verify_collections(index)
 
 
 def test_values_beyond_doubles_and_lone_surrogates_keep_their_text(spark):
