@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One spatial join generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column was written costs several calls to the JVM per column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one session and no JARs of its own, a class loader per session only slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

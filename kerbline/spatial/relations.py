@@ -24,7 +24,7 @@ from kerbline.functions import planar
 from kerbline.functions.sql_text import running
 from kerbline.spatial.pairs import LINE_END, LINE_JOINT, LONE_POINT, MARK_KINDS, RING_START, ShapePairs
 from kerbline.spatial.segments import contacts, touch_points
-from kerbline.staging import shuffled, stage, with_columns_once
+from kerbline.staging import shuffled, side_by_side, stage, with_columns_once
 
 INTERIOR, BOUNDARY, EXTERIOR = range(3)
 
@@ -74,12 +74,10 @@ def relate(left: DataFrame, right: DataFrame, on: Sequence[str] = (), may_pair:
     :class:`ShapePairs`.
     """
     pairs = ShapePairs(left, right, on, may_pair)
-    met = stage(contacts(pairs.nearby_pieces(mark_kinds=MARK_KINDS)))
-    evidence = (
-        _node_facts(_nodes(met))
-        .unionByName(_segment_facts(met), allowMissingColumns=True)
-        .unionByName(_enclosure_facts(pairs.enclosed_marks()), allowMissingColumns=True)
+    on_outlines, inside = side_by_side(
+        left.sparkSession, lambda: _contact_facts(pairs), lambda: _enclosure_facts(pairs.enclosed_marks())
     )
+    evidence = on_outlines.unionByName(inside, allowMissingColumns=True)
     sums = (f"coalesce(sum({name}), 0) AS {name}" for name in ("crossings", "shared_length", *_PLACED.values()))
     merged = evidence.groupBy(*_PAIR).agg(F.expr("coalesce(bit_or(facts), 0) AS facts"), *map(F.expr, sums))
 
@@ -149,6 +147,11 @@ def _crossing_facts(a_dimension: int, b_dimension: int) -> str:
     return " | ".join(_fact(in_a, in_b, a_size + b_size - 2) for (in_a, a_size), (in_b, b_size) in parts)
 
 
+def _contact_facts(pairs: ShapePairs) -> DataFrame:
+    met = stage(contacts(pairs.nearby_pieces(mark_kinds=MARK_KINDS)))
+    return _node_facts(_nodes(met)).unionByName(_segment_facts(met), allowMissingColumns=True)
+
+
 def _segment_facts(met: DataFrame) -> DataFrame:
     through = met.where("is_crossing OR overlap > 0")
     return through.selectExpr(*_PAIR, "int(is_crossing) AS crossings", "overlap AS shared_length")

@@ -12,10 +12,12 @@ import os
 import uuid
 import weakref
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,6 +106,13 @@ def stage_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame
     return staged, observation.get
 
 
+def side_by_side(spark: SparkSession, *branches: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Build independent branches of a job at the same time, so that their stages share the cluster."""
+    with ThreadPoolExecutor(len(branches)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(branch)) for branch in branches]
+        return [branch.result() for branch in started]
+
+
 def size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate for the memory that ``rows`` take, strings and nested arrays included."""
     sizes = (_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema)

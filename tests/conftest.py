@@ -27,8 +27,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.artifact.isolation.enabled": "false",
             # No result may depend on the session's time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
         },
