@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.task_files import open_file
 from kerbline.sources.files import qualified
+from kerbline.sources.task_files import open_file
 from kerbline.staging import broadcast_if_small, ship_library, size_in_bytes, stage_and_measure, stage_columns
 
 FANOUT = 16

@@ -8,7 +8,8 @@ one row per block. A shard is a run of blocks. A block holds whole documents and
     code      the ids, as :mod:`kerbline.llm.range_coder` writes them
     trailer   CRC-32 of all the above
 
-Numbers are little-endian. One range shuffle orders the documents; each task then tokenizes and writes one shard.
+Numbers are little-endian. One range shuffle orders the documents, and each of its partitions becomes a shard. Set
+``spark.sql.shuffle.partitions`` for the size of shard that you want.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.batches import bounds_of, doc_id, map_batches, sliced, whole_text
 from kerbline.llm.range_coder import decode_ids, encode_ids
-from kerbline.llm.task_files import create_folder, open_file, publishing
 from kerbline.llm.tokenizing import ID_TYPE, encode_documents
 from kerbline.sources.files import qualified
 from kerbline.sources.tables import write_table
+from kerbline.sources.task_files import create_folder, open_file, publishing
 from kerbline.staging import stage
 
 MAGIC = b"KID1"
