@@ -53,4 +53,5 @@ def match_block(key: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupS
     waiting = ([reading[field] for reading in meters.values()] for field in range(2))
     state.update((matched.to_bytes(BLOCK_TRIPS // 8), list(meters), *waiting, list(routes), list(routes.values())))
     if matches:
-        yield pd.DataFrame(matches, columns=MATCH_COLUMNS)
+        # Spark pads these rows with nulls, which must not turn the ids into floats.
+        yield pd.DataFrame(matches, columns=MATCH_COLUMNS, dtype=object)
