@@ -129,7 +129,8 @@ def fill_sequences(pieces: Iterable[Piece], limits: Limits, max_gap: int | None)
             waiting.append(piece)
 
     demands = np.array([piece.demand for piece in waiting], float).reshape(-1, 3).T.copy()
-    is_open, weights = np.ones(len(waiting), bool), 1 / np.square(limits)
+    # Each limit weighs as much as the number of sequences that it alone would call for.
+    is_open, weights = np.ones(len(waiting), bool), demands.sum(axis=1) / limits / np.square(limits)
     was_cut = np.array([piece.end - piece.start < len(piece.ids) for piece in waiting], bool)
     while is_open.any():
         room, sequence = np.array(limits, float), []
