@@ -4,8 +4,8 @@ Besides its own weight, every term has a short vector, and each pair of terms in
 their vectors. So an insult and the mention of a group can be harmless apart and toxic together, which no sum of
 single weights can express. All pairs are summed in time linear in the number of terms.
 
-A term is a word or its stem. Its value does not depend on the length of the text, so one toxic sentence is not
-diluted by a long one. The model is fitted on a bounded sample and scores every document without a shuffle.
+A term is a word or the stem of a long one. Its value does not depend on the length of the text, so one toxic sentence
+is not diluted by the rest. The model is fitted on a bounded sample and scores every document without a shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import split_words, with_measures
+from kerbline.llm.batches import owners_of, split_words, with_measures
 from kerbline.llm.learning import (
     SampleBound,
     TermRows,
@@ -37,9 +37,12 @@ SATURATION = 2
 MAX_TERMS = 4096
 # The G statistic that chance exceeds once in a hundred terms.
 MIN_EVIDENCE = 6.63
+# So many of the commonest terms are also tested in pairs.
+PAIRED_TERMS = 256
 FACTORS = 4
-WEIGHT_PENALTY = 0.5
+WEIGHT_PENALTY = 0.25
 FACTOR_PENALTY = 4.0
+LEAST_DOUBT = 0.25
 SMOOTHING = 0.05
 ITERATIONS = 100
 
@@ -49,7 +52,8 @@ def toxicity_terms(texts: pa.Array) -> TermRows:
     words = split_words(texts)
     numbers, vocabulary = words.numbered()
     plain = plain_words(vocabulary)
-    kinds = plain, pc.utf8_slice_codeunits(plain, 0, STEM_CHARS)
+    has_ending = pc.greater(pc.utf8_length(plain), STEM_CHARS)
+    kinds = plain, pc.if_else(has_ending, pc.utf8_slice_codeunits(plain, 0, STEM_CHARS), "")
     rows = count_terms(words.bounds, (hash_strings(kind, seed)[numbers] for seed, kind in enumerate(kinds)), TERM_BITS)
     return TermRows(rows.bounds, rows.terms, (1 + SATURATION) * rows.values / (rows.values + SATURATION))
 
@@ -82,24 +86,57 @@ def fit_toxicity(
     return fit_machine(rows, (targets > 0).astype(float), factors)
 
 
-def _telling_terms(rows: TermRows, targets: np.ndarray) -> np.ndarray:
-    """The terms whose presence depends most on the label, by the G-test."""
-    holders = np.bincount(rows.terms)
-    terms = np.flatnonzero(holders > 1)
-    holders, toxic = holders[terms], np.bincount(rows.terms, np.repeat(targets, np.diff(rows.bounds)))[terms]
+def _g_statistic(holders: np.ndarray, toxic: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """How much the label depends on a trait that so many texts have, so many of them toxic."""
 
     def log_likelihood(hits, trials):
         return sum(n * np.log(np.maximum(n, 1) / np.maximum(trials, 1)) for n in (hits, trials - hits))
 
     apart = log_likelihood(toxic, holders) + log_likelihood(targets.sum() - toxic, len(targets) - holders)
-    evidence = 2 * (apart - log_likelihood(targets.sum(), len(targets)))
+    return 2 * (apart - log_likelihood(targets.sum(), len(targets))) * (holders > 1)
+
+
+def _own_evidence(rows: TermRows, targets: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """For each of the terms, the G statistic of having it or that of having it repeatedly, whichever is higher."""
+    is_toxic, size = np.repeat(targets > 0, np.diff(rows.bounds)), terms.max(initial=0) + 1
+
+    def of_trait(counted: np.ndarray) -> np.ndarray:
+        counts = (np.bincount(rows.terms[which], minlength=size)[terms] for which in (counted, counted & is_toxic))
+        return _g_statistic(*counts, targets)
+
+    return np.maximum(of_trait(rows.values > 0), of_trait(rows.values > 1))
+
+
+def _pair_evidence(rows: TermRows, targets: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """For each of the terms, what its best pair tells beyond both members, less what the best of so many gets free."""
+    rows, held = rows.within(terms), np.zeros((len(rows), len(terms)))
+    held[owners_of(rows.bounds), rows.terms] = 1
+    together = _g_statistic(held.T @ held, held[targets > 0].T @ held[targets > 0], targets)
+    alone = np.diag(together)
+    return (together - alone - alone[:, None]).max(axis=1, initial=0) - 2 * np.log(max(len(terms), 1))
+
+
+def _telling_terms(rows: TermRows, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms on which the label depends most, alone or in a pair, and the doubt about each.
+
+    The doubt is 1 at the evidence that the luckiest of all terms gets by chance, and falls with its square.
+    """
+    holders = np.bincount(rows.terms)
+    terms = np.flatnonzero(holders > 1)
+    evidence = _own_evidence(rows, targets, terms)
+    common = np.argsort(-holders[terms], kind="stable")[:PAIRED_TERMS]
+    evidence[common] = np.maximum(evidence[common], _pair_evidence(rows, targets, terms[common]))
     best = np.argsort(-evidence, kind="stable")[:MAX_TERMS]
-    return terms[best[evidence[best] >= MIN_EVIDENCE]]
+    best, by_chance = best[evidence[best] >= MIN_EVIDENCE], 2 * np.log(max(len(terms), 1))
+    return terms[best], np.maximum(np.square(by_chance / evidence[best]), LEAST_DOUBT)
 
 
 def fit_machine(rows: TermRows, targets: np.ndarray, factors: int = FACTORS) -> FactorizationMachine:
-    """Minimise the log loss. Lasso penalties on weights and vectors silence the terms that matter only by chance."""
-    vocabulary = _telling_terms(rows, targets)
+    """Minimise the log loss under adaptive lasso penalties (Zou, 2006) on weights and vectors.
+
+    A term is penalised by the doubt about it, which silences those that matter by chance and spares the sure ones.
+    """
+    vocabulary, doubt = _telling_terms(rows, targets)
     rows, size = rows.within(vocabulary), len(vocabulary)
 
     def machine(point: np.ndarray) -> FactorizationMachine:
@@ -113,11 +150,11 @@ def fit_machine(rows: TermRows, targets: np.ndarray, factors: int = FACTORS) ->
         by_factor = np.array([rows.transposed_times(errors * total, size) for total in sums]).reshape(factors, size)
         weight_norms = np.hypot(model.weights, SMOOTHING)
         vector_norms = np.hypot(np.linalg.norm(model.factors, axis=0), SMOOTHING)
-        penalty = WEIGHT_PENALTY * weight_norms.sum() + FACTOR_PENALTY * vector_norms.sum()
+        penalty = doubt @ (WEIGHT_PENALTY * (weight_norms - SMOOTHING) + FACTOR_PENALTY * (vector_norms - SMOOTHING))
         gradient = (
             [errors.sum()],
-            by_weight + WEIGHT_PENALTY * model.weights / weight_norms,
-            (by_factor + (FACTOR_PENALTY / vector_norms - by_weight) * model.factors).ravel(),
+            by_weight + WEIGHT_PENALTY * doubt * model.weights / weight_norms,
+            (by_factor + (FACTOR_PENALTY * doubt / vector_norms - by_weight) * model.factors).ravel(),
         )
         return (np.logaddexp(0, odds) - targets * odds).sum() + penalty, np.concatenate(gradient)
 

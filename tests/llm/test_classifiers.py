@@ -34,6 +34,24 @@ def test_factors_learn_pairs_that_single_weights_cannot(spark):
     assert held_out_accuracy() > 0.99 and held_out_accuracy(factors=0) < 0.9
 
 
+def test_a_pair_is_found_though_neither_term_tells_anything_alone(spark):
+    rng = random.Random(3)
+    cases = [("rusty robots", 1), ("rusty", 0), ("robots", 0), ("", 1)] * 200
+    docs = documents(spark, [f"{prose(rng, 9)} {phrase}" for phrase, _ in cases])
+    labels = labelled(spark, [(number, toxic) for number, (_, toxic) in enumerate(cases[:600])], "toxic")
+    scores = score_toxicity(docs.where("doc_id >= 600"), fit_toxicity(docs, labels)).collect()
+    assert np.mean([(row.toxicity > 0.5) == cases[row.doc_id][1] for row in scores]) > 0.99
+
+
+def test_a_word_that_every_text_has_counts_where_it_is_repeated(spark):
+    rng = random.Random(4)
+    truth = [int(number % 8 == 0) for number in range(400)]
+    docs = documents(spark, [prose(rng, 40) + " soggy" * (1 + 4 * toxic) for toxic in truth])
+    model = fit_toxicity(docs, labelled(spark, list(enumerate(truth[:200])), "toxic"))
+    scores = score_toxicity(docs.where("doc_id >= 200"), model).collect()
+    assert all((row.toxicity > 0.5) == truth[row.doc_id] for row in scores)
+
+
 def test_sample_toxicity_is_found_in_held_out_documents(spark, data_dir):
     truth = {row["doc_id"]: row["toxic"] for row in stored_rows(data_dir, "labels")}
     rows = [row for row in jobs.toxicity_scores(spark, data_dir).collect() if row.held_out and row.doc_id in truth]
