@@ -175,10 +175,11 @@ def _spanning_forest(entries: pa.RecordBatch, ring: Ring) -> pa.RecordBatch:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """For each row its ``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``.
+    """For each row its ``doc_id``, ``text_hash``, ``fingerprint``, ``group_key`` and ``component_id``.
 
     That is the smallest ``doc_id`` reached through links of at most ``max_distance`` bits, the row's own included,
-    and null only if the whole group has no id. Null, empty and blank texts have fingerprint 0 and form a group.
+    and null only if the whole group has no id. ``group_key``, one of the group's fingerprints, tells groups apart
+    even where ids repeat or are missing. Null, empty and blank texts have fingerprint 0 and form a group.
     """
     fingerprinted = with_fingerprints(docs.select(doc_id(), "text"), shingle_words)
     members = stage(fingerprinted.select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"))
@@ -195,19 +196,40 @@ def near_duplicate_groups(
         )
     )
     least_ids = lookup_table(linked.groupBy("component").agg(F.min("first_id").alias("least_id")))
-    named = lookup_table(linked.join(least_ids, "component").select("fingerprint", "least_id"))
+    named = lookup_table(linked.join(least_ids, "component").select("fingerprint", "component", "least_id"))
     shares = prints.join(named, "fingerprint", "left").selectExpr(
-        "fingerprint", "explode(salts) AS salt", "coalesce(least_id, first_id) AS component_id"
+        "fingerprint",
+        "explode(salts) AS salt",
+        "coalesce(bigint(component), fingerprint) AS group_key",
+        "coalesce(least_id, first_id) AS component_id",
     )
     grouped = members.join(shuffled(shares), ["fingerprint", "salt"])
-    return grouped.select("doc_id", "text_hash", "fingerprint", "component_id")
+    return grouped.select("doc_id", "text_hash", "fingerprint", "group_key", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep of each group the document with the smallest id. Rows of a group that repeat that id all stay."""
-    groups, copy = near_duplicate_groups(docs, shingle_words, max_distance), unused_name(docs, "copy")
-    copies = groups.where("NOT doc_id <=> component_id").select(F.struct("doc_id", "text_hash").alias(copy))
-    is_copy = F.expr(f"bigint(doc_id) <=> {copy}.doc_id AND xxhash64(text) = {copy}.text_hash")
-    return docs.join(lookup_table(copies), is_copy, "left_anti")
+    """Keep exactly one row of each group: that with the smallest id, or one without an id if none has any.
+
+    Where that id repeats within the group, the text with the smallest hash stays, and of rows that agree in both
+    id and text, any one. Only those last rows are shuffled with their texts to settle it.
+    """
+    groups, copy = stage(near_duplicate_groups(docs, shingle_words, max_distance)), unused_name(docs, "copy")
+    is_first, key = F.expr("doc_id <=> component_id"), F.struct("doc_id", "text_hash").alias(copy)
+    ties = (
+        groups.where(is_first)
+        .groupBy("group_key", "doc_id")
+        .agg(F.min("text_hash").alias("text_hash"), F.count("*").alias("firsts"))
+        .where("firsts > 1")
+    )
+    ties, tied = stage_and_measure(ties, bytes=size_in_bytes(ties))
+
+    matches = F.expr(f"bigint(doc_id) <=> {copy}.doc_id AND xxhash64(text) = {copy}.text_hash")
+    later = groups.where(~is_first).select(key)
+    if not tied["bytes"]:
+        return docs.join(lookup_table(later), matches, "left_anti")
+    ties = broadcast_if_small(ties, tied["bytes"])
+    rivals = groups.where(is_first).join(ties, "group_key", "left_semi").select(key)
+    winners = docs.join(ties.select(key), matches).dropDuplicates([copy]).drop(copy)
+    return docs.join(lookup_table(later.union(rivals)), matches, "left_anti").union(winners)

@@ -59,6 +59,17 @@ def test_one_document_of_each_group_stays(spark):
     same_rows(drop_near_duplicates(documents(spark, rows)).collect(), [rows[n] for n in (1, 3, 5, 6)])
 
 
+@pytest.mark.parametrize("broadcast_limit", [2**26, 0])
+def test_one_row_stays_where_the_smallest_id_repeats_or_is_missing(spark, setting, broadcast_limit):
+    setting(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    repeated = [(1, "a b c")] * 50 + [(1, "A B C"), (2, "a b c"), (1, "other text"), (3, None), (3, None)]
+    rows = [*repeated, (None, "no id"), (None, "NO ID"), (None, "nor has this"), (4, "alone")]
+    kept = drop_near_duplicates(documents(spark, rows).withColumn("count", F.create_map(F.lit("own"), F.lit(1))))
+    assert kept.columns == ["doc_id", "text", "count"]
+    expected = [(1, "a b c"), (1, "other text"), (3, None), (None, "no id"), (None, "nor has this"), (4, "alone")]
+    same_rows(kept.select("doc_id", F.lower("text")).collect(), expected)
+
+
 @pytest.mark.parametrize("distance, max_bucket", [(0, 4096), (1, 4096), (3, 4096), (3, 60), (6, 4096)])
 def test_no_link_is_lost_to_chains_or_crowded_buckets(spark, setting, distance, max_bucket):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
