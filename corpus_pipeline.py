@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder that holds
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns they were given, whatever their
-names. A null text counts as empty, rows that repeat an id and a text share one fate, and an empty table stays empty.
+names. A null text counts as empty, and an empty table stays empty. Rows that repeat an id and a text share one fate,
+except that near-dedup keeps at most one of them.
 """
 
 from __future__ import annotations
