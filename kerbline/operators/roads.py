@@ -4,15 +4,17 @@ A way no longer than ``reach`` stays within that distance of its start. So the s
 and by a tile of about that size around their start, and each group gets just the roads that it can reach. No task
 needs the whole network. A route's own length gives its first reach. Only a route with gaps can need more, and is
 searched again with a longer one until its way is found or its search runs out of roads.
+
+All ways from one corner share a search. So the searches and the copies of the roads grow with the network, and not
+with the number of routes that use it.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from functools import reduce
-from heapq import heappop, heappush
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from kerbline.staging import broadcast_if_small, ship_library, shuffled, size_in
 # Reaches are this many kilometres times a power of four.
 LEAST_REACH_KM = 16
 SEARCHES_PER_TASK = 500
+WAYS_PER_TASK = 200_000
+# The searches that advance together, times the corners and steps of their tile.
+ENTRIES_AT_ONCE = 16_000_000
 TILE = ["reach", "tile_0", "tile_1", "tile_2"]
 ENDS = "x1 double, y1 double, x2 double, y2 double"
 
@@ -68,7 +73,7 @@ def shortest_ways(roads: DataFrame, asked: DataFrame) -> DataFrame:
     ``guess_km`` is how long an asked way may be. A wrong guess costs time and changes no result.
     """
     ship_library(roads.sparkSession)
-    places = {"start": _in_space(*START), "end": _in_space(*END)}
+    places = {"start": _in_space(*START)}
     steps = roads.selectExpr("stack(2, x1, y1, x2, y2, x2, y2, x1, y1) AS (x1, y1, x2, y2)")
     steps = stage(steps.withColumns({"km": great_circle_km(*SEGMENT), **places}))
     first_reach = f"{LEAST_REACH_KM} * pow(4, ceil(log(4, greatest(1.001 * guess_km / {LEAST_REACH_KM}, 1))))"
@@ -84,7 +89,8 @@ def shortest_ways(roads: DataFrame, asked: DataFrame) -> DataFrame:
 def _search_tiles(steps: DataFrame, searches: DataFrame) -> DataFrame:
     """A tile with many searches is shared among several tasks, each with a copy of its roads."""
     placed = searches.selectExpr("*", *(f"floor(start[{axis}] / (2 * reach)) AS tile_{axis}" for axis in range(3)))
-    tiles = placed.groupBy(TILE).agg(F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("shares"))
+    tasks = F.greatest(F.count_distinct(*START) / SEARCHES_PER_TASK, F.count("*") / WAYS_PER_TASK)
+    tiles = placed.groupBy(TILE).agg(F.ceil(tasks).alias("shares"))
     tiles, found = stage_and_measure(
         tiles, reaches=F.collect_set("reach"), bytes=size_in_bytes(tiles), shares=F.sum("shares")
     )
@@ -96,40 +102,66 @@ def _search_tiles(steps: DataFrame, searches: DataFrame) -> DataFrame:
 
     def dealt(rows: DataFrame, share: Column):
         # Fresh column identities keep the two sides apart, although both derive from the tiles.
-        shared = rows.join(tiles, TILE).withColumn("share", share)
+        shared = rows.drop("start").join(tiles, TILE).withColumn("share", share)
         return shared.toDF(*shared.columns).repartition(found["shares"] or 1, *TILE, "share").groupBy(*TILE, "share")
 
-    groups = dealt(placed, F.pmod(F.xxhash64(*SEGMENT), "shares"))
+    groups = dealt(placed, F.pmod(F.xxhash64(*START), "shares"))
     with_roads = groups.cogroup(dealt(nearby, F.expr("explode(sequence(0L, shares - 1))")))
     return with_roads.applyInArrow(_search_tile, f"{ENDS}, reach double, shortest_km double, is_open boolean")
 
 
+class _Network(NamedTuple):
+    """Steps ordered by the corner that they leave: those of corner ``i`` are ``bounds[i]:bounds[i + 1]``."""
+
+    bounds: np.ndarray
+    # What a step adds to the number of the corner.
+    onward: np.ndarray
+    km: np.ndarray
+
+
 def _search_tile(searches: pa.Table, steps: pa.Table) -> pa.Table:
-    corners = defaultdict(lambda: len(corners))
-    onward = defaultdict(list)
-    for x1, y1, x2, y2, km, end in zip(*(steps[name].to_pylist() for name in (*SEGMENT, "km", "end"))):
-        onward[corners[x1, y1]].append((corners[x2, y2], km, tuple(end)))
-    outcomes = [
-        _a_star(onward, corners[one["x1"], one["y1"]], corners[one["x2"], one["y2"]], tuple(one["end"]), one["reach"])
-        for one in searches.to_pylist()
-    ]
-    kms, still_open = pa.array(outcomes, pa.struct({"km": pa.float64(), "is_open": pa.bool_()})).flatten()
-    return searches.select([*SEGMENT, "reach"]).append_column("shortest_km", kms).append_column("is_open", still_open)
-
-
-def _a_star(onward: dict, start: int, goal: int, goal_at: tuple, reach: float) -> tuple[float | None, bool]:
-    """The length of the shortest way, or None, and whether a way beyond the reach may exist."""
-    best, frontier = {start: 0.0}, [(0.0, 0.0, start)]
-    while frontier:
-        at_least, km, corner = heappop(frontier)
-        if at_least > reach:
-            return None, True
-        if corner == goal:
-            return km, False
-        if km > best[corner]:
-            continue
-        for neighbour, step_km, position in onward[corner]:
-            if (further := km + step_km) < best.get(neighbour, math.inf):
-                best[neighbour] = further
-                heappush(frontier, (further + math.dist(position, goal_at), further, neighbour))
-    return None, False
+    positions = [np.column_stack([rows[x], rows[y]]) for rows in (steps, searches) for x, y in (START, END)]
+    corners, numbers = np.unique(np.concatenate(positions, dtype=float).view(complex).ravel(), return_inverse=True)
+    tails, heads, starts, goals = np.split(numbers, np.cumsum([len(steps), len(steps), len(searches)]))
+    order = np.argsort(tails)
+    bounds = tails[order].searchsorted(np.arange(len(corners) + 1))
+    network = _Network(bounds, (heads - tails)[order], steps["km"].to_numpy()[order])
+
+    reach, kms, was_cut = searches["reach"].to_numpy(), np.empty(len(searches)), np.empty(len(searches), bool)
+    turn = np.unique(starts, return_inverse=True)[1] * (len(corners) + len(steps)) // ENTRIES_AT_ONCE
+    for members in (turn == number for number in np.unique(turn)):
+        kms[members], was_cut[members] = _spread(network, starts[members], goals[members], reach[0])
+    found = searches.select([*SEGMENT, "reach"]).append_column("shortest_km", pa.array(kms, mask=kms > reach))
+    return found.append_column("is_open", pa.array(was_cut & (kms > reach)))
+
+
+def _spread(network: _Network, starts: np.ndarray, goals: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each way, which is the least if within the reach, and whether its search was cut off there.
+
+    This is delta-stepping from all distinct starts at once. Each has a label for every corner, and stops as soon as
+    none of its goals can come any closer.
+    """
+    corners, degree = len(network.bounds) - 1, np.diff(network.bounds)
+    stride = np.nansum(network.km) / max(len(network.km), 1)
+    origins, search = np.unique(starts, return_inverse=True)
+    frontier, goals = np.arange(len(origins)) * corners + origins, search * corners + goals
+    best, was_cut = np.full(len(origins) * corners, np.inf), np.zeros(len(origins), bool)
+    best[frontier] = 0
+    while len(frontier):
+        farthest_goal = np.zeros(len(origins))
+        np.maximum.at(farthest_goal, search, best[goals])
+        km, owner = best[frontier], frontier // corners
+        was_cut[owner[km > reach]] = True
+        is_useful, is_due = (km <= reach) & (km < farthest_goal[owner]), km <= km.min() + stride
+
+        due = np.flatnonzero(is_useful & is_due)
+        corner = frontier[due] - owner[due] * corners
+        ways_on = degree[corner]
+        tail = np.repeat(np.arange(len(due)), ways_on)
+        step = (network.bounds[corner + 1] - np.cumsum(ways_on))[tail] + np.arange(len(tail))
+        reached, further = frontier[due][tail] + network.onward[step], km[due][tail] + network.km[step]
+        closer = np.flatnonzero(further < best[reached])
+        np.minimum.at(best, reached[closer], further[closer])
+        frontier = np.sort(np.concatenate([[-1], frontier[is_useful & ~is_due], reached[closer]]))
+        frontier = frontier[np.flatnonzero(frontier[1:] != frontier[:-1]) + 1]
+    return best[goals], was_cut[search]
