@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from itertools import accumulate, groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.functions.measures import count_total, epoch_day
 from kerbline.operators.drivers import daily_totals
-from kerbline.operators.trips import USED_CELLS, good_trips, parse_records, with_end_zones, with_verdict
+from kerbline.operators.trips import USED_CELLS, good_trips, parse_records, typed_fields, with_end_zones, with_verdict
 from kerbline.operators.zones import ZoneIndex
 from kerbline.sources.stored_table import StoredTable
 from kerbline.sources.tables import write_with_quarantine
@@ -143,12 +143,11 @@ def merge_trip_versions(table: StoredTable, raw: DataFrame, deliveries: Sequence
     key, order = ["medallion", "license", "pickup_ts", "keyless_id"], ["received_at", "trip_id"]
     values = [name for name in table.schema.names if name not in (*key, *order, "versions")]
 
-    def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        grouped = stored.unionByName(new).groupBy(*key)
+    def latest(grouped: GroupedData) -> DataFrame:
         merged = grouped.agg(F.max(F.struct(*order, *values)).alias("winner"), F.sum("versions").alias("versions"))
-        return merged.select(*key, "winner.*", "versions")
+        return merged.select("*", "winner.*")
 
-    table.merge(arrived, latest, labels)
+    table.merge_groups(arrived, records.select(typed_fields("pickup_ts")).dropna(), key, latest, labels)
 
 
 def driver_day_table(spark: SparkSession, path: str) -> StoredTable:

@@ -6,9 +6,10 @@ import json
 import uuid
 from collections import Counter, deque
 from collections.abc import Callable, Collection
+from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,8 @@ from kerbline.sources import files
 from kerbline.staging import shuffled, stage_and_measure
 
 MAX_WRITES_PER_PARTITION = 16
+# Enough rows for a file of their own, and few enough to sort in memory.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 500_000
 
 
 class StoredTable:
@@ -79,12 +82,49 @@ class StoredTable:
         parts = set(touched["parts"])
         self.replace(parts, combine(self.read(parts), changes), labels)
 
+    def merge_groups(
+        self,
+        changes: DataFrame,
+        outline: DataFrame,
+        key: list[str],
+        combine: Callable[[GroupedData], DataFrame],
+        labels: Collection[str],
+    ) -> None:
+        """Like :meth:`merge` for many changes: ``combine`` aggregates the stored and new rows that share a ``key``.
+
+        The key must decide the partition. ``outline`` is cheap to read and has a row in the partition of each change;
+        a few more do no harm. By its counts the rows are dealt into equal runs of partitions. So nothing is staged,
+        and one shuffle and one sort serve both grouping and writing.
+        """
+
+        def counted(rows: DataFrame) -> Counter[int]:
+            return Counter(dict(rows.groupBy(self.partition).count().collect()))
+
+        sizes = counted(outline)
+        stored = self.read(sizes)
+        sizes += counted(stored)
+        per_core = sizes.total() // self.spark.sparkContext.defaultParallelism + 1
+        per_task = min(max(per_core, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+        largest_first = dict(sizes.most_common())
+        runs = zip(largest_first.items(), accumulate(largest_first.values(), initial=0))
+        entries = ", ".join(f"{part}L, array({first}L, {size}L)" for (part, size), first in runs)
+        run = F.expr(f"CAST(map({entries}) AS map<long, array<long>>)[part]")
+        task = F.floor((run[0] + F.pmod(F.xxhash64(*key), run[1])) / per_task).cast("int")
+
+        rows = stored.unionByName(changes).withColumn("part", self.partition).withColumn("task", task)
+        dealt = rows.repartitionById(sizes.total() // per_task + 1, "task")
+        self._commit(sizes, combine(dealt.groupBy("part", *key, "task")).select(*self.schema.names, "part"), labels)
+
     def upsert(self, changes: DataFrame, key: list[str], labels: Collection[str]) -> None:
         """Insert rows, in place of stored ones with the same ``key``."""
         self.merge(changes, lambda stored, new: stored.join(shuffled(new), key, "anti").unionByName(new), labels)
 
     def replace(self, partitions: Collection[int], rows: DataFrame, labels: Collection[str]) -> None:
         """Drop some partitions and add rows in one step. Does nothing if all ``labels`` are applied."""
+        partitioned = rows.select(*self.schema.names, self.partition.alias("part"))
+        self._commit(partitions, partitioned.hint("rebalance", "part"), labels)
+
+    def _commit(self, partitions: Collection[int], partitioned: DataFrame, labels: Collection[str]) -> None:
         before = self._manifest()
         repeated = set(labels) & set(before["applied"])
         if repeated == set(labels):
@@ -94,8 +134,7 @@ class StoredTable:
 
         write = uuid.uuid4().hex
         folder = f"{self.path}/data/{write}"
-        partitioned = rows.select(*self.schema.names, self.partition.alias("part"))
-        partitioned.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        partitioned.write.partitionBy("part").parquet(folder)
         kept = [entry for entry in before["parts"] if entry[0] not in partitions]
         written = [[int(name.removeprefix("part=")), write] for name in files.list_names(self.spark, folder)]
         applied = deque([*before["applied"], *labels], maxlen=self.labels_kept)

@@ -3,6 +3,7 @@
 import datetime as dt
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +149,22 @@ def test_deliveries_count_once_in_any_order_and_across_a_stop(spark, sql, tmp_pa
     assert_same(open_table(spark, path).read().select(*expected.column_names), expected)
 
 
+def test_trip_versions_are_shuffled_once_into_bounded_tasks(spark, sql, tmp_path, monkeypatch, capsys):
+    rows = [record(n, 300 * (n % 600), received_at=received(n % 2 + n // 600)) for n in range(800)]
+    rows += [record(800, pickup_datetime="?"), record(801, -2 * 10**9), record(802, 10**7, trip_distance="?")]
+    raw, table = records(spark, rows), loading.trip_table(spark, str(tmp_path / "table"))
+    writer = type(raw).write.fget
+    monkeypatch.setattr(type(raw), "write", property(lambda written: written.explain() or writer(written)))
+    monkeypatch.setattr(stored_table, "MAX_ROWS_PER_TASK", 100, raising=False)
+    for day in loading.list_deliveries(raw):
+        loading.merge_trip_versions(table, raw, [day])
+        plan = capsys.readouterr().out
+        assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("table/data/*/*/*.parquet")) < 150
+    expected = sql(jobs.LATEST_TRIP_VERSIONS_SQL, write_tables(tmp_path, raw_trips=rows))
+    assert_same(table.read().select(*expected.column_names), expected)
+
+
 def test_backfill_resumes_and_leaves_unchanged_days_alone(spark, tmp_path):
     rows = [record(1), record(2, 86400, dropoff_longitude="0.5"), record(3, 2 * 86400, pickup_longitude="2.5")]
     old = zone_index(spark, [("a", box(0, 0, 2, 2))])
