@@ -31,11 +31,16 @@ def match_once(metered: DataFrame, driven: DataFrame) -> DataFrame:
         driven.withColumn("is_route", F.lit(True)), allowMissingColumns=True
     )
     blocks = arrivals.withColumn("block", F.shiftright("trip_id", BLOCK_BITS)).groupBy("block")
-    return blocks.applyInPandasWithState(match_block, MATCHES, STATE, "append", GroupStateTimeout.NoTimeout)
+    matches = blocks.applyInPandasWithState(match_block, MATCHES, STATE, "append", GroupStateTimeout.NoTimeout)
+    return matches.where(F.isnotnull("trip_id"))
 
 
 def match_block(key: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add one batch's arrivals to the state of their block, and give the matches that they complete."""
+    """Add one batch's arrivals to the state of their block, and give the matches that they complete.
+
+    Without any, it gives one row of nulls. A Python worker holds back all new states until it has a batch of rows to
+    send with them, so silent blocks would pile up in its memory.
+    """
     bits, trip_ids, licenses, metered_kms, route_ids, route_kms = state.getOption or (b"", *[()] * 5)
     matched = int.from_bytes(bits)
     meters, routes = dict(zip(trip_ids, zip(licenses, metered_kms))), dict(zip(route_ids, route_kms))
@@ -52,6 +57,5 @@ def match_block(key: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupS
     matched |= sum(1 << trip % BLOCK_TRIPS for trip, *_ in matches)
     waiting = ([reading[field] for reading in meters.values()] for field in range(2))
     state.update((matched.to_bytes(BLOCK_TRIPS // 8), list(meters), *waiting, list(routes), list(routes.values())))
-    if matches:
-        # Spark pads these rows with nulls, which must not turn the ids into floats.
-        yield pd.DataFrame(matches, columns=MATCH_COLUMNS, dtype=object)
+    # Spark pads these rows with nulls, which must not turn the ids into floats.
+    yield pd.DataFrame(matches or [[None] * len(MATCH_COLUMNS)], columns=MATCH_COLUMNS, dtype=object)

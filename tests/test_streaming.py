@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from kerbline.plans import streams
 from kerbline.sources import stored_table
 from kerbline.sources.tables import SCHEMAS
-from kerbline.streaming import jobs
+from kerbline.streaming import jobs, route_matcher
 from kerbline.streaming.runner import STATE_SETTINGS, drain, read_landing
 from tests.builders import (
     NOON,
@@ -129,6 +129,25 @@ def test_routes_match_once_whichever_side_comes_first(spark, tmp_path):
     assert waiting == [([5], [4])]
 
 
+def test_the_matcher_gets_small_batches_and_no_block_stays_silent(spark, tmp_path, monkeypatch):
+    def watched(key, arrivals, state):
+        from kerbline.streaming.route_matcher import match_block
+
+        arrivals = list(arrivals)
+        answers = list(match_block(key, iter(arrivals), state))
+        if max(map(len, arrivals)) > 1000 or not sum(map(len, answers)):
+            raise MemoryError("States would pile up in this worker")
+        yield from answers
+
+    monkeypatch.setattr(route_matcher, "match_block", watched)
+    meters, routes = Landing(spark, tmp_path), Landing(spark, tmp_path, "trip_routes")
+    job = jobs.match_routes(meters.stream, routes.stream, str(tmp_path))
+    meters.deliver(*map(record, [*range(3 * route_matcher.BLOCK_TRIPS), 2**60 + 1]))
+    routes.deliver((2**60 + 1, json.dumps({"geometries": []})))
+    drain(spark, job.queries, 1)
+    assert tuples(job.result(), "trip_id", "route_km") == [(2**60 + 1, 0.0)]
+
+
 def test_a_batch_writes_only_the_drivers_that_it_changes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "MAX_WRITES_PER_PARTITION", 2)
     landing = Landing(spark, tmp_path)
