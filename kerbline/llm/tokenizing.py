@@ -11,21 +11,24 @@ import os
 import string
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import batched, chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from kerbline.llm.batches import Words, bounds_of, cut_strings, flat_bytes, ranges
+from kerbline.llm.word_memory import WordMemory
 
 # Token ids travel in binary columns, as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_BYTES = 160 * 1024 * 1024
-BYTES_PER_ENTRY = 140
 WORDS_PER_CALL = 128
 # New words are encoded many at a time with this rare one between them, which is cheaper than a call for each.
 DIVIDER = " ~"
+# These need no divider if the tokenizer marks the last token of a word.
+PLAIN_WORD = r"^ \pL*[A-Za-z]$"
 PROBE = "It's a  probe,\nof the 12, Ways.\n\nAnd\t (été).,. an.end "
 
 
@@ -53,14 +56,18 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.remembered: dict[bytes, bytes] = {}
-        self.remembered_bytes = 0
+        self.remembered, self.ends_word = WordMemory(REMEMBERED_BYTES), self._word_ends()
         (divider,) = self._ids([DIVIDER])
         self.divider = divider[0] if len(divider) == 1 else None
         # A tokenizer that encodes the probe differently when it is cut is given whole texts.
         probe = PROBE + " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         if not np.array_equal(self.encode(pa.array([probe]))[0], *self._ids([probe])):
-            self.divider, self.remembered, self.remembered_bytes = None, {}, 0
+            self.divider, self.remembered = None, WordMemory(REMEMBERED_BYTES)
+
+    @property
+    def remembered_bytes(self) -> int:
+        """The memory that the remembered words take."""
+        return self.remembered.used_bytes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text in them."""
@@ -75,39 +82,62 @@ class TextEncoder:
         words = Words(cut_strings(data, cuts), np.searchsorted(cuts, text_bounds))
         numbers, vocabulary = words.numbered()
 
-        encoded, bounds = flat_bytes(self._look_up(vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)))
+        encoded, bounds = flat_bytes(self._look_up(vocabulary.cast(pa.large_binary())))
         bounds = bounds // ID_TYPE.itemsize
         lengths = np.diff(bounds)[numbers]
         return encoded.view(ID_TYPE)[ranges(bounds[numbers], lengths)], bounds_of(lengths)[words.bounds]
 
-    def _look_up(self, words: np.ndarray) -> pa.Array:
-        encoded = list(map(self.remembered.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        learned = self._learn(words[new].tolist())
-        for place in new:
-            encoded[place] = learned[words[place]]
-
-        self.remembered.update(learned)
-        self.remembered_bytes += sum(map(len, chain(learned, learned.values()))) + BYTES_PER_ENTRY * len(learned)
-        if self.remembered_bytes > REMEMBERED_BYTES:
-            # Frequent words were met early, so the latest are the ones to forget.
-            while self.remembered_bytes > 0.8 * REMEMBERED_BYTES:
-                self.remembered_bytes -= sum(map(len, self.remembered.popitem())) + BYTES_PER_ENTRY
-        return pa.array(encoded, pa.large_binary())
-
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        learned = {}
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        encoded = self.remembered.get(words)
+        if not encoded.null_count:
+            return encoded
+        new = words.filter(encoded.is_null())
+        learned = self._learn(new)
+        self.remembered.add(new, learned)
+        return pc.replace_with_mask(encoded, encoded.is_null(), learned)
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Each word's ids from the library, in the cheapest way that tells the words apart."""
+        strings = words.cast(pa.large_string())
+        texts, learned = strings.to_numpy(zero_copy_only=False), np.empty(len(words), object)
+        is_left, ways = np.ones(len(words), bool), [(True, self._one_by_one)]
         if self.divider is not None:
-            after_cut = (word for word in words if len(word) > 1 and word[0] == ord(" ") and OPENS_WORD[word[1]])
-            for group in batched(after_cut, WORDS_PER_CALL):
-                (ids,) = self._ids([DIVIDER.encode().join(group).decode()])
-                dividers, raw = ID_TYPE.itemsize * np.flatnonzero(ids == self.divider), ids.tobytes()
-                if len(dividers) == len(group) - 1:
-                    edges = zip([0, *(dividers + ID_TYPE.itemsize).tolist()], [*dividers.tolist(), len(raw)])
-                    learned.update(zip(group, [raw[start:end] for start, end in edges]))
-        for group in batched([word for word in words if word not in learned], WORDS_PER_CALL):
-            learned.update(zip(group, (ids.tobytes() for ids in self._ids([word.decode() for word in group]))))
-        return learned
+            data, bounds = flat_bytes(words)
+            first, second = np.pad(data, (0, 2))[bounds[:-1] + [[0], [1]]]
+            ways.append(((np.diff(bounds) > 1) & (first == ord(" ")) & OPENS_WORD[second], self._between_dividers))
+            if self.ends_word is not None:
+                is_plain = pc.match_substring_regex(strings, PLAIN_WORD).to_numpy(zero_copy_only=False)
+                ways.append((is_plain, self._by_word_ends))
+        for is_suited, encode in reversed(ways):
+            chosen = np.flatnonzero(is_suited & is_left)
+            for start in range(0, len(chosen), WORDS_PER_CALL):
+                group = chosen[start : start + WORDS_PER_CALL]
+                if len(encoded := encode(texts[group].tolist())) == len(group):
+                    learned[group], is_left[group] = np.array(encoded, object), False
+        return pa.array(learned, pa.large_binary())
+
+    def _by_word_ends(self, words: list[str]) -> list[bytes]:
+        (ids,) = self._ids(["".join(words)])
+        ends, raw = ID_TYPE.itemsize * (np.flatnonzero(self.ends_word[ids]) + 1), ids.tobytes()
+        return [raw[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _between_dividers(self, words: list[str]) -> list[bytes]:
+        (ids,) = self._ids([DIVIDER.join(words)])
+        dividers, raw = ID_TYPE.itemsize * np.flatnonzero(ids == self.divider), ids.tobytes()
+        edges = zip([0, *(dividers + ID_TYPE.itemsize).tolist()], [*dividers.tolist(), len(raw)])
+        return [raw[start:end] for start, end in edges]
+
+    def _one_by_one(self, words: list[str]) -> list[bytes]:
+        return [ids.tobytes() for ids in self._ids(words)]
+
+    def _word_ends(self) -> np.ndarray | None:
+        """Whether each id ends a word, if the tokenizer marks that after every letter."""
+        if not (suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None)):
+            return None
+        vocabulary = self.tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends_word if all(ends_word[ids[-1:]].any() for ids in self._ids(list(string.ascii_letters))) else None
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -1,6 +1,6 @@
 import random
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
-from kerbline.llm import jobs, tokenizing
+from kerbline.llm import jobs, tokenizing, word_memory
 from kerbline.llm.range_coder import MAX_VOCABULARY, decode_ids, encode_ids
 from kerbline.llm.token_files import decode_block, encode_block, read_token_files, shard_name, write_token_files
 from kerbline.llm.tokenizing import TextEncoder, tokenizer_path
@@ -38,6 +38,25 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
         assert 0 < encoder.remembered_bytes <= 50_000
 
 
+def test_the_library_sees_a_plain_word_about_once_and_without_a_divider(monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 400_000)
+    path, sent = tokenizer_path("word_bpe_49k.json"), []
+    encoder, text = TextEncoder(path), "".join(f" É{''.join(letters)}" for letters in product("abcdefgh", repeat=4))
+    ask_library = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: sent.extend(texts) or ask_library(texts))
+    for _ in range(5):
+        assert encoded_by(encoder, [text]) == library_ids(path, [text])
+    assert sum(map(len, sent)) < 1.25 * len(text)
+
+
+def test_words_with_the_same_hash_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(word_memory, "_hashes", lambda words: np.zeros(len(words), np.int64))
+    path = tokenizer_path("word_bpe_49k.json")
+    encoder = TextEncoder(path)
+    for texts in (["one two İki three", ""], ["three İki two one four"], [""]):
+        assert encoded_by(encoder, texts) == library_ids(path, texts)
+
+
 def test_a_tokenizer_that_cannot_be_cut_at_spaces_gets_whole_texts(tmp_path):
     tokenizer, path = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")), str(tmp_path / "marked.json")
     tokenizer.normalizer = normalizers.Prepend("#")
