Shuffle only what the nodes need in spatial_touches_join

Symptom: spatial_touches_join wrote and read 617 MB of shuffle for 15 MB of geofences and map features.
Evidence: 215 MB went into finding the points where two outlines meet: every crossing was shuffled twice to look for a third segment's vertex on it (116 MB), and whole segments were then gathered per point (98 MB).
Fix: That search can only add something for a shape that passes through one of its own vertices, so shapes known not to do so stay out of it, and each point gathers the far ends of its segments instead of the segments.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1953 -> 1956 s, shuffle 7.36 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 7804 -> 8156 s, shuffle 44.85 -> 25.00 GB, spill 1.09 -> 1.09 GB, read 0.91 -> 0.91 GB, longest task 32 -> 42 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 1613 -> 2028 s, shuffle 7.36 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 14 -> 27 s, peak JVM execution memory of a task 361 -> 361 MB.

@@ -78,6 +78,17 @@ def on_segment(a: Point, b: Point, p: Point) -> str:
     return f"({in_box(a, b, p)} AND {orientation(a, b, p)} = 0)"
 
 
+def off_ends(a: Point, b: Point, p: Point) -> str:
+    """Whether ``p`` differs from both ``a`` and ``b``."""
+    ends_differ = (f"({p[0]} != {x} OR {p[1]} != {y})" for x, y in (a, b))
+    return f"({' AND '.join(ends_differ)})"
+
+
+def inside_segment(a: Point, b: Point, p: Point) -> str:
+    """Whether ``p`` lies exactly on the segment from ``a`` to ``b``, and at neither end."""
+    return f"({off_ends(a, b, p)} AND {on_segment(a, b, p)})"
+
+
 def shared_extent(first: Segment, second: Segment, axis: int) -> str:
     """How far two segments' boxes overlap along x (0) or y (1); negative if there is a gap."""
     (a, b), (c, d) = ((start[axis], end[axis]) for start, end in (first, second))

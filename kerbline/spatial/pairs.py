@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions import planar
 from kerbline.functions.shapes import dimension, shape_digest
+from kerbline.functions.sql_text import let
 from kerbline.spatial.boxes import BOX, Boxes, overlapping_boxes, side_profile, with_home
 from kerbline.spatial.containment import points_in_cells, polygon_cells, size_profile, with_sizes
 from kerbline.spatial.segments import SEGMENT, paths, segment_bounds, segments, turned_where, with_inner_side
@@ -22,6 +24,9 @@ from kerbline.staging import broadcast_if_small, size_in_bytes, stage_and_measur
 LONE_POINT, LINE_JOINT, LINE_END, RING_START = MARK_KINDS = range(4)
 BYTES_PER_ID = 16
 
+# Testing a shape against itself takes quadratic time, so one with more vertices is assumed to touch itself.
+MAX_SELF_TEST_VERTICES = 32
+
 
 class ShapePairs:
     """Finds evidence about pairs of a left shape ``a_shape`` and a right shape ``b_shape``.
@@ -49,7 +54,7 @@ class ShapePairs:
         )
         fingerprint = "xxhash64(geometry, transform(flatten(geometry.parts), path -> size(path))) AS fingerprint"
         outlined = with_sizes(_with_marks(distinct)).selectExpr("*", f"struct(dimension, box.*, {fingerprint}) outline")
-        placed = with_home(outlined, [f"box.{name}" for name in BOX])
+        placed = with_home(_with_self_contact(outlined), [f"box.{name}" for name in BOX])
         self.shapes, self._profile = stage_and_measure(placed, **size_profile(), **side_profile())
         if may_pair:
             self.shapes, self._profile = stage_and_measure(self._with_candidate(), **size_profile())
@@ -97,7 +102,7 @@ class ShapePairs:
 
         A piece is a segment, or a mark of one of the given kinds, which has length zero and its kind in ``mark``.
         """
-        owner = ["shape", "is_left", *self.on, "is_area", *(["outline"] if self.may_pair else [])]
+        owner = ["shape", "is_left", *self.on, "is_area", "may_touch_itself", *(["outline"] if self.may_pair else [])]
         shapes = self.shapes.withColumn("is_area", F.col("dimension") == 2)
         # A stretch that a line runs over again and again counts once, whichever way it is run.
         backward = "x1 > x2 OR (x1 = x2 AND y1 > y2)"
@@ -126,6 +131,16 @@ class ShapePairs:
         )
 
 
+def _with_self_contact(shapes: DataFrame) -> DataFrame:
+    """Add ``may_touch_itself``. Where it is false, no vertex of a shape lies inside one of its own segments."""
+    is_passed = planar.inside_segment(*map(planar.position, ("start", "stop", "corner")))
+    passing = f"""zip_with(slice(path, 1, size(path) - 1), slice(path, 2, size(path) - 1),
+        (start, stop) -> exists(corners, corner -> {is_passed}) IS NOT FALSE)"""
+    any_passes = f"exists(flatten(geometry.parts), path -> array_contains({passing}, true))"
+    touches = let("corners", "flatten(flatten(geometry.parts))", any_passes)
+    return shapes.selectExpr("*", f"vertices > {MAX_SELF_TEST_VERTICES} OR {touches} AS may_touch_itself")
+
+
 def _with_marks(shapes: DataFrame) -> DataFrame:
     """Add ``marks``, an array of distinct structs of x, y and ``kind``."""
     tips = """sort_array(flatten(transform(flatten(geometry.parts), path -> transform(

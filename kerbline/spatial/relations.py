@@ -165,31 +165,43 @@ def _enclosure_facts(marks: DataFrame) -> DataFrame:
 
 
 def _nodes(met: DataFrame) -> DataFrame:
-    """One row per pair and node (``x``, ``y``), with all ``a_pieces`` and ``b_pieces`` that reach it.
+    """One row per pair and node (``x``, ``y``), with the ``rays`` that leave it and the marks that lie on it.
 
     Two segments can also pass through a node that is a third one's vertex. They are found by testing the
     nodes inside a segment against whatever crosses or overlaps it. ``absorbed`` counts such crossings.
+    One of the two passes through a vertex of its own shape, so only shapes that may touch themselves take part.
     """
     direct = touch_points(met).select(*_PAIR, "a", "b", "is_crossing", "x", "y")
     either_way = "stack(2, a, b, b, a) AS (host, guest)"
     inner_nodes = (
         direct.selectExpr("x", "y", either_way)
-        .where("(x != host.x1 OR y != host.y1) AND (x != host.x2 OR y != host.y2)")
+        .where("guest.may_touch_itself")
+        .where(planar.off_ends(*planar.ends("host"), ("x", "y")))
         .selectExpr("host.piece", "guest.shape", "x", "y")
     )
     passing = (
         met.where("is_crossing OR overlap > 0")
         .selectExpr("*", either_way)
+        .where("guest.may_touch_itself")
         .selectExpr("*", "host.piece", "guest.shape")
         .join(shuffled(inner_nodes), ["piece", "shape"])
-        .where(planar.on_segment(*planar.ends("guest"), ("x", "y")))
+        .where(planar.inside_segment(*planar.ends("guest"), ("x", "y")))
     )
+    # Of a piece, a node needs only the ends that lie elsewhere.
+    rays = {
+        f"{side}_{way}": F.expr(f"""IF({x} = x AND {y} = y, NULL,
+            struct({side == "a"} AS of_a, {x} AS x, {y} AS y, {side}.inner_side = {left} AS opens))""")
+        for side in "ab"
+        for way, (x, y), left in zip(("back", "ahead"), planar.ends(side), (-1, 1))
+    }
     return (
         direct.unionByName(passing.select(*direct.columns))
+        .withColumns(rays)
         .groupBy(*_PAIR, "x", "y")
         .agg(
-            F.collect_set("a").alias("a_pieces"),
-            F.collect_set("b").alias("b_pieces"),
+            F.concat(*map(F.collect_set, rays)).alias("rays"),
+            *(F.expr(f"bool_or({side}.is_area) AS {side}_is_area") for side in "ab"),
+            *(F.expr(f"max(int({side}.mark <=> {kind})) AS {name}") for (side, kind), name in _PLACED.items()),
             F.expr("size(collect_set(IF(is_crossing, array(a.piece, b.piece), NULL))) AS absorbed"),
         )
     )
@@ -200,11 +212,8 @@ def _node_facts(nodes: DataFrame) -> DataFrame:
 
     A ray ``opens`` if its shape's interior lies counterclockwise of it. Rays that coincide get the same angle.
     """
-    ends = """flatten(transform(concat(a_pieces, b_pieces), piece -> array(
-        struct(piece.shape AS shape, piece.x2 AS x, piece.y2 AS y, piece.inner_side > 0 AS opens),
-        struct(piece.shape AS shape, piece.x1 AS x, piece.y1 AS y, piece.inner_side < 0 AS opens))))"""
-    rays = f"""transform(filter({ends}, ray -> ray.x != x OR ray.y != y), ray -> struct(
-        ray.shape AS shape, ray.x AS x, ray.y AS y, ray.opens AS opens, atan2(ray.y - y, ray.x - x) AS bearing))"""
+    rays = """transform(rays, ray -> struct(
+        ray.of_a AS of_a, ray.x AS x, ray.y AS y, ray.opens AS opens, atan2(ray.y - y, ray.x - x) AS bearing))"""
 
     def compared(one: str, other: str) -> str:
         # Rounded bearings order the rays that are clearly apart, and the exact turn orders the others.
@@ -215,8 +224,8 @@ def _node_facts(nodes: DataFrame) -> DataFrame:
     # A ray's angle is the place, from 1, of the first ray that coincides with it.
     firsts = f"transform(rays, (ray, n) -> IF(n = 0 OR {compared('rays[n - 1]', 'ray')} != 0, n + 1, 0))"
     # Each shape's latest ray so far, as twice its angle plus 1 unless the shape's interior follows.
-    own_rays = "transform(rays, (ray, n) -> IF(ray.shape = {}_shape, 2 * angles[n] + int(NOT ray.opens), 0))"
-    latest = (f"{running(own_rays.format(side), _GREATEST)} AS {side}_latest" for side in "ab")
+    own_rays = "transform(rays, (ray, n) -> IF(ray.of_a = {}, 2 * angles[n] + int(NOT ray.opens), 0))"
+    latest = (f"{running(own_rays.format(side == 'a'), _GREATEST)} AS {side}_latest" for side in "ab")
     # What each angle sees of a shape: 2 unless one of its rays lies there, plus 1 if its interior follows.
     nearest = (
         f"""CASE WHEN {side}_latest[n] > 0 THEN IF({side}_latest[n] div 2 = angles[n], 1, 3) - {side}_latest[n] % 2
@@ -226,18 +235,14 @@ def _node_facts(nodes: DataFrame) -> DataFrame:
     )
     views = f"""filter(transform(angles, (angle, n) -> struct({", ".join(nearest)})),
         (view, n) -> NOT angles[n] <=> get(angles, n + 1))"""
-    on_shape = {side: f"IF({side}_pieces[0].is_area, {BOUNDARY}, {INTERIOR})" for side in "ab"}
+    on_shape = {side: f"IF({side}_is_area, {BOUNDARY}, {INTERIOR})" for side in "ab"}
     sector = {side: f"IF(seen.{side} % 2 = 1, {INTERIOR}, {EXTERIOR})" for side in "ab"}
     along = (f"IF(seen.{side} < 2, {on_shape[side]}, {sector[side]})" for side in "ab")
     at_node = (f"IF({_PLACED[side, LINE_END]} > 0, {BOUNDARY}, {on_shape[side]})" for side in "ab")
     facts = f"""aggregate({views}, {_fact(*at_node, 0)},
         (facts, seen) -> facts | {_fact(*along, 1)} | {_fact(*sector.values(), 2)})"""
-    placed = (
-        f"size(filter({side}_pieces, piece -> piece.mark <=> {kind})) AS {name}"
-        for (side, kind), name in _PLACED.items()
-    )
     return (
-        nodes.selectExpr("*", f"array_sort({rays}, (one, other) -> {compared('one', 'other')}) AS rays", *placed)
+        nodes.withColumn("rays", F.expr(f"array_sort({rays}, (one, other) -> {compared('one', 'other')})"))
         .selectExpr("*", f"{running(firsts, _GREATEST)} AS angles")
         .selectExpr("*", *latest)
         .selectExpr(*_PAIR, f"{facts} AS facts", "-absorbed AS crossings", *_PLACED.values())
