Cut shapes up without dealing them out again in spatial_relation_matrix

Symptom: spatial_relation_matrix wrote and read 477 MB of shuffle for 15 MB of geofences and map features.
Evidence: Shapes that were already spread evenly went through five more exchanges while being cut up: one to drop repeated segments, which most shapes cannot have, and four to index polygons, two of them only because the key held a box of doubles.
Fix: Only shapes that may touch themselves have their segments shuffled to drop repeats, and polygons are indexed after one exchange by shape id and grid row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1814 -> 1551 s, shuffle 7.36 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 6702 -> 6827 s, shuffle 44.85 -> 25.00 GB, spill 1.09 -> 1.09 GB, read 0.91 -> 0.91 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 1671 -> 1672 s, shuffle 7.36 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 361 -> 361 MB.

@@ -53,17 +53,25 @@ def size_profile() -> dict[str, Column]:
 
 
 def polygon_cells(
-    sized: DataFrame, keys: Sequence[str], profile: Mapping[str, float], least_cells: int = DEFAULT_CELLS
+    sized: DataFrame,
+    keys: Sequence[str],
+    profile: Mapping[str, float],
+    least_cells: int = DEFAULT_CELLS,
+    spread_id: str | None = None,
 ) -> DataFrame:
     """One row per polygon, identified by ``keys``, and cell that it reaches. Points and lines give none.
 
     ``rings`` is null where the polygon covers the whole cell, and otherwise the input of :func:`contains`.
-    More cells take longer to build and leave fewer points to test.
+    More cells take longer to build and leave fewer points to test. Polygons that are already spread evenly over
+    tasks take one shuffle if ``spread_id`` names an integer among the ``keys`` that tells them apart.
     """
     polygons = sized.where(is_polygonal()).select(*keys, _scale(profile, least_cells).alias("scale"), "geometry")
     if profile["vertices"] <= FEW_VERTICES:
         # Dividing by row alone saves a shuffle when the cells are later merged across polygons.
         edges = _edge_cells(polygons).repartition(sized.sparkSession.sparkContext.defaultParallelism, "cell_y")
+    elif spread_id:
+        # Grouping normalises doubles, so dividing by a key such as a box would make the steps below shuffle again.
+        edges = _edge_cells(polygons).repartition(spread_id, "cell_y")
     else:
         edges = _edge_cells(polygons.hint("rebalance")).repartition(*keys, "cell_y")
     ring_row = [*keys, "scale", "cell_y", "member_pos", "ring_pos"]

@@ -104,14 +104,18 @@ class ShapePairs:
         """
         owner = ["shape", "is_left", *self.on, "is_area", "may_touch_itself", *(["outline"] if self.may_pair else [])]
         shapes = self.shapes.withColumn("is_area", F.col("dimension") == 2)
-        # A stretch that a line runs over again and again counts once, whichever way it is run.
         backward = "x1 > x2 OR (x1 = x2 AND y1 > y2)"
+        # Adding zero turns -0.0 into 0.0, which would otherwise give equal rays opposite bearings.
+        ends = (f"{name} + 0D AS {name}" for name in SEGMENT)
         steps = (
             segments(with_inner_side(paths(shapes.select(*owner, "geometry"))))
             .where("x1 != x2 OR y1 != y2")
-            .selectExpr(*owner, *SEGMENT, f"IF(is_area, inner_side * IF({backward}, -1, 1), 0) AS inner_side")
+            .selectExpr(*owner, *ends, f"IF(is_area, inner_side * IF({backward}, -1, 1), 0) AS inner_side")
         )
-        edges = turned_where(steps, backward).distinct().selectExpr("*", "int(NULL) AS mark")
+        # A stretch that a line runs over again and again counts once, whichever way it is run.
+        forward = turned_where(steps, backward)
+        once = forward.where("may_touch_itself").distinct().union(forward.where("NOT may_touch_itself"))
+        edges = once.selectExpr("*", "int(NULL) AS mark")
         marks = shapes.selectExpr(*owner, "inline(marks)").where(F.col("kind").isin(*mark_kinds))
         pieces = edges.union(marks.selectExpr(*owner, "x", "y", "x", "y", "0", "kind"))
         boxes = with_home(pieces.withColumns({"piece": F.monotonically_increasing_id(), **segment_bounds(reach / 2)}))
@@ -125,19 +129,25 @@ class ShapePairs:
         """One row per mark that lies strictly inside a polygon of the other side, with ``of_a`` and ``kind``."""
         marks = self.shapes.selectExpr("shape AS marked", "is_left AS of_a", *self.on, "inline(marks)")
         polygons = self.shapes.withColumn("of_a", ~F.col("is_left"))
-        cells = polygon_cells(polygons, ["shape", "of_a", *self.on, "box"], self._profile, least_cells=1)
+        keys = ["shape", "of_a", *self.on, "box"]
+        cells = polygon_cells(polygons, keys, self._profile, least_cells=1, spread_id="shape")
         return points_in_cells(marks, cells, ("x", "y"), ["of_a", *self.on], split_crowds=True).selectExpr(
             "IF(of_a, marked, shape) AS a_shape", "IF(of_a, shape, marked) AS b_shape", "of_a", "kind"
         )
 
 
 def _with_self_contact(shapes: DataFrame) -> DataFrame:
-    """Add ``may_touch_itself``. Where it is false, no vertex of a shape lies inside one of its own segments."""
+    """Add ``may_touch_itself``.
+
+    Where it is false, no vertex of a shape lies inside one of its own segments or repeats, except to close a ring.
+    """
+    rings = "filter(flatten(geometry.parts), path -> size(path) > 3 AND path[0] = element_at(path, -1))"
+    any_repeats = f"size(array_distinct(corners)) + size({rings}) < vertices"
     is_passed = planar.inside_segment(*map(planar.position, ("start", "stop", "corner")))
     passing = f"""zip_with(slice(path, 1, size(path) - 1), slice(path, 2, size(path) - 1),
         (start, stop) -> exists(corners, corner -> {is_passed}) IS NOT FALSE)"""
     any_passes = f"exists(flatten(geometry.parts), path -> array_contains({passing}, true))"
-    touches = let("corners", "flatten(flatten(geometry.parts))", any_passes)
+    touches = let("corners", "flatten(flatten(geometry.parts))", f"{any_repeats} OR {any_passes}")
     return shapes.selectExpr("*", f"vertices > {MAX_SELF_TEST_VERTICES} OR {touches} AS may_touch_itself")
 
 

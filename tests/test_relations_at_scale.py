@@ -3,13 +3,15 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from kerbline.plans import spatial
-from kerbline.spatial.relations import spatial_join
+from kerbline.spatial import containment
+from kerbline.spatial.relations import relate, spatial_join
 from tests import brute_force as exact
 from tests.builders import box, feature, ring, shape, shapes, tuples, write_tables
-from tests.test_relations import all_pairs, line
+from tests.test_relations import all_pairs, line, random_sides
 
 
 def exchanges_below(node):
@@ -78,3 +80,27 @@ def test_odd_rows_and_shapes_that_touch_themselves_keep_their_matrix(spark, tmp_
     matrices = all_pairs(odd, odd, exact.matrix)
     expected = [(ids[i], ids[j], matrix) for (i, j), matrix in matrices.items() if exact.meets(matrix)] * 2
     assert sorted(tuples(spatial.relation_matrix(spark, folder)), key=str) == sorted(expected, key=str)
+
+
+def test_only_segments_that_may_repeat_are_shuffled_to_drop_repeats(spark, shuffles_of):
+    shuttles = [line((0, 0), (3, 0), (0, 0)), line(*[(0, 1), (2, 1)] * 30)]
+    related = relate(shapes(spark, shuttles, "i"), shapes(spark, [box(0, 0, 4, 1), box(8, 0, 9, 1)], "j"))
+    assert sum(rows for keys, _, rows in shuffles_of(related) if "inner_side#" in keys) == len(shuttles)
+    assert tuples(related, "i", "j", "shared_length") == [(0, 0, 3.0), (1, 0, 2.0)]
+
+
+def test_many_polygons_are_cut_into_cells_with_one_shuffle(spark, shuffles_of, monkeypatch):
+    monkeypatch.setattr(containment, "FEW_VERTICES", 0)
+    left, right = random_sides(6, 16)
+    related = relate(shapes(spark, left, "i"), shapes(spark, right, "j"))
+    dealt_by = [keys for keys, *_ in shuffles_of(related)]
+    assert sum("RoundRobin" in keys or ("shape#" in keys and "cell_y#" in keys) for keys in dealt_by) == 1
+    expected = [(*pair, matrix) for pair, matrix in all_pairs(left, right, exact.matrix).items() if exact.meets(matrix)]
+    assert tuples(related, "i", "j", "matrix") == expected
+
+
+def test_negative_zero_is_the_same_place_as_zero(spark):
+    mirrored = F.expr("array(array(transform(geometry.parts[0][0], at -> array(at[0], -at[1]))))")
+    left = shapes(spark, [line((-4, 0), (4, 0))], "i")
+    left = left.withColumn("geometry", F.col("geometry").withField("parts", mirrored))
+    assert tuples(relate(left, shapes(spark, [line((-2, 0), (1, 0))], "j")), "matrix") == [("101FF0FF2",)]
