@@ -71,32 +71,46 @@ class Boxes:
         )
 
 
-def overlapping_boxes(left: Boxes, right: Boxes, on: Sequence[str] = ()) -> DataFrame:
+def overlapping_boxes(left: Boxes, right: Boxes, on: Sequence[str] = (), keep_boxes: bool = False) -> DataFrame:
     """Each pair of rows whose closed boxes overlap and that agree in the columns ``on``, exactly once.
 
-    The result has those columns and the structs ``a`` and ``b`` with the other columns of each side.
+    The result has those columns and the structs ``a`` and ``b`` with the other columns of each side. Those in
+    :data:`BOX` are among them only with ``keep_boxes``.
     """
-    # Naming the host side in the key keeps visitors from being compared with each other.
-    lefts = _in_cells(left, "a", on, right.levels, "level > home").withColumn("left_hosts", F.col("hosts"))
-    rights = _in_cells(right, "b", on, left.levels, "level >= home").withColumn("left_hosts", ~F.col("hosts"))
     is_lopsided = LOPSIDED * min(left.count, right.count) < max(left.count, right.count)
     small_side = ("left" if left.count < right.count else "right") if is_lopsided else None
+    # One side also visits its own grid and so is sent twice. Where both are shuffled, it is the one with fewer rows.
+    left_twice = left.count < right.count and not is_lopsided
+    # Naming the host side in the key keeps visitors from being compared with each other.
+    lefts = _in_cells(left, "a", on, right.levels, left_twice).withColumn("left_hosts", F.col("hosts"))
+    rights = _in_cells(right, "b", on, left.levels, not left_twice).withColumn("left_hosts", ~F.col("hosts"))
+    # The structs are built after the join, so that columns which nobody reads are pruned before its shuffle.
+    left_out = (*on, "home", *(() if keep_boxes else BOX))
+    structs = (
+        F.struct(*(F.col(f"{side}_{name}").alias(name) for name in boxes.rows.drop(*left_out).columns)).alias(side)
+        for side, boxes in (("a", left), ("b", right))
+    )
     return (
         join_on_cells(lefts, rights, [*on, "cell_x", "cell_y", "scale", "left_hosts"], small_side)
         .where("""a_xmin <= b_xmax AND b_xmin <= a_xmax AND a_ymin <= b_ymax AND b_ymin <= a_ymax
                   AND floor(greatest(a_xmin, b_xmin) * scale) = cell_x
                   AND floor(greatest(a_ymin, b_ymin) * scale) = cell_y""")
-        .select(*on, "a", "b")
+        .select(*on, *structs)
     )
 
 
-def _in_cells(boxes: Boxes, side: str, on: Sequence[str], other_levels: Sequence[int], visits: str) -> DataFrame:
-    """One row per box and cell: on its own grid, where it ``hosts``, and on the other side's grids it ``visits``."""
-    payload = ", ".join(name for name in boxes.rows.columns if name not in (*on, *BOX, "home"))
+def _in_cells(boxes: Boxes, side: str, on: Sequence[str], other_levels: Sequence[int], visits_home: bool) -> DataFrame:
+    """One row per box and cell: on its own grid, where it ``hosts``, and on the other side's grids it visits.
+
+    Exactly one of the two sides ``visits_home``. A box does not host on a grid that no visitor comes to.
+    """
+    finest = min(other_levels)
+    visits = "level >= home" if visits_home else "level > home"
+    is_visited = f"home > {finest}" if visits_home else f"home >= {finest}"
     own_and_others = ", ".join(["NULL", *map(str, other_levels)])
     return (
         boxes.rows.selectExpr("*", f"explode(array({own_and_others})) AS level")
-        .where(f"level IS NULL OR {visits}")
+        .where(f"IF(level IS NULL, {is_visited}, {visits})")
         .selectExpr("*", "level IS NULL AS hosts", "pow(16, -coalesce(level, home)) AS scale")
         .selectExpr("*", "explode(sequence(floor(xmin * scale), floor(xmax * scale))) AS cell_x")
         .selectExpr(
@@ -105,7 +119,6 @@ def _in_cells(boxes: Boxes, side: str, on: Sequence[str], other_levels: Sequence
             "scale",
             "cell_x",
             "explode(sequence(floor(ymin * scale), floor(ymax * scale))) AS cell_y",
-            *(f"{name} AS {side}_{name}" for name in BOX),
-            f"struct({payload}) AS {side}",
+            *(f"{name} AS {side}_{name}" for name in boxes.rows.columns if name not in (*on, "home")),
         )
     )

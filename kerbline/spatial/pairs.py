@@ -118,11 +118,12 @@ class ShapePairs:
         edges = once.selectExpr("*", "int(NULL) AS mark")
         marks = shapes.selectExpr(*owner, "inline(marks)").where(F.col("kind").isin(*mark_kinds))
         pieces = edges.union(marks.selectExpr(*owner, "x", "y", "x", "y", "0", "kind"))
-        boxes = with_home(pieces.withColumns({"piece": F.monotonically_increasing_id(), **segment_bounds(reach / 2)}))
-        pairs = overlapping_boxes(*Boxes.sides(*stage_and_measure(boxes, **side_profile())), self.on)
+        numbered = pieces.withColumns({"piece": F.monotonically_increasing_id(), "rises": F.expr("y1 < y2")})
+        boxes = with_home(numbered.withColumns(segment_bounds(reach / 2)))
+        pairs = overlapping_boxes(*Boxes.sides(*stage_and_measure(boxes, **side_profile())), self.on, keep_boxes=True)
         if self.may_pair:
             pairs = pairs.where(self.may_pair.format(a="a.outline", b="b.outline"))
-        lean = pairs.select(*(F.col(side).dropFields("is_left", "outline").alias(side) for side in "ab"))
+        lean = pairs.selectExpr(*(_piece(side, fills_box=not reach) for side in "ab"))
         return lean.selectExpr("a.shape AS a_shape", "b.shape AS b_shape", "a", "b")
 
     def enclosed_marks(self) -> DataFrame:
@@ -136,6 +137,21 @@ class ShapePairs:
         )
 
 
+def _piece(side: str, fills_box: bool) -> str:
+    """SQL for one side of a pair of pieces. Ends that follow from the piece's box stay out of the shuffle."""
+    ends = {name: f"{side}.{name}" for name in SEGMENT}
+    if fills_box:
+        ends = {
+            "x1": f"{side}.xmin",
+            "y1": f"IF({side}.rises, {side}.ymin, {side}.ymax)",
+            "x2": f"{side}.xmax",
+            "y2": f"IF({side}.rises, {side}.ymax, {side}.ymin)",
+        }
+    fields = [f"{side}.{name}" for name in ("shape", "is_area", "may_touch_itself", "inner_side", "mark", "piece")]
+    fields += [f"{end} AS {name}" for name, end in ends.items()]
+    return f"struct({', '.join(fields)}) AS {side}"
+
+
 def _with_self_contact(shapes: DataFrame) -> DataFrame:
     """Add ``may_touch_itself``.
 

@@ -1,6 +1,7 @@
 """What the joins of two tables of shapes send through the shuffle, and the odd shapes that must survive the savings."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,18 +9,19 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from kerbline.plans import spatial
 from kerbline.spatial import containment
+from kerbline.spatial.boxes import Boxes, overlapping_boxes
 from kerbline.spatial.relations import relate, spatial_join
 from tests import brute_force as exact
-from tests.builders import box, feature, ring, shape, shapes, tuples, write_tables
+from tests.builders import box, feature, frame, ring, shape, shapes, tuples, write_tables
 from tests.test_relations import all_pairs, line, random_sides
 
 
 def exchanges_below(node):
-    """The keys, the column names and the number of rows of each shuffle in a plan that has run."""
+    """The keys, the schema and the number of rows of each shuffle in a plan that has run."""
     name = node.nodeName()
     if name == "Exchange":
         keys = node.outputPartitioning().toString()
-        yield keys, list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()
+        yield keys, node.schema().catalogString(), node.metrics().apply("shuffleRecordsWritten").value()
     if name == "AdaptiveSparkPlan":
         children = [node.executedPlan()]
     elif name.endswith("QueryStage"):
@@ -104,3 +106,40 @@ def test_negative_zero_is_the_same_place_as_zero(spark):
     left = shapes(spark, [line((-4, 0), (4, 0))], "i")
     left = left.withColumn("geometry", F.col("geometry").withField("parts", mirrored))
     assert tuples(relate(left, shapes(spark, [line((-2, 0), (1, 0))], "j")), "matrix") == [("101FF0FF2",)]
+
+
+def test_the_box_joins_carry_neither_segment_ends_nor_unread_parts_of_outlines(spark, shuffles_of):
+    left, right = [box(0, 0, 2, 2), line((0, 4), (4, 0))], [box(1, 1, 3, 3), line((2, 2), (6, -2))]
+    overlapping = spatial_join(shapes(spark, left, "i"), shapes(spark, right, "j"), "overlaps")
+    carried = "".join(schema for keys, schema, _ in shuffles_of(overlapping) if "left_hosts#" in keys)
+    assert "xmin" in carried and "x1" not in carried and "fingerprint" not in carried
+    assert tuples(overlapping, "i", "j") == [(0, 0), (1, 1)]
+
+
+def squares(spark, corners_and_sizes):
+    rows = [(n, x, y, x + size, y + size) for n, (x, y, size) in enumerate(corners_and_sizes)]
+    return Boxes.of(frame(spark, rows, "id long, xmin double, ymin double, xmax double, ymax double"))
+
+
+@pytest.mark.parametrize("counts", [(20, 60), (60, 20)])
+def test_only_the_smaller_side_is_sent_twice_to_its_own_grid(spark, shuffles_of, counts):
+    sides = (squares(spark, [(n + 0.25, 0.25, size) for n in range(count) for size in (0.0, 0.5)]) for count in counts)
+    sent = [rows for _, schema, rows in shuffles_of(overlapping_boxes(*sides)) if "xmin" in schema]
+    # Each point goes to both grids, and each square fits one cell.
+    assert sorted(sent) == [(2 + 2) * 20, (2 + 1) * 60]
+
+
+@pytest.mark.parametrize("counts", [(50, 120), (120, 50), (0, 5)])
+def test_boxes_meet_once_whichever_side_is_smaller(spark, counts):
+    rng = random.Random(7)
+    left, right = (
+        [(rng.randint(-8, 8) / 4, rng.randint(-8, 8) / 4, rng.choice(sizes)) for _ in range(count)]
+        for count, sizes in zip(counts, ([0.0, 0.1, 0.5], [0.1, 0.5, 9.0]))
+    )
+    expected = [
+        (i, j)
+        for i, (*a, a_size) in enumerate(left)
+        for j, (*b, b_size) in enumerate(right)
+        if all(p <= q + b_size and q <= p + a_size for p, q in zip(a, b))
+    ]
+    assert tuples(overlapping_boxes(squares(spark, left), squares(spark, right)), "a.id", "b.id") == expected
